@@ -17,6 +17,11 @@ from callsift.sources.tables import SCHEMAS
 
 # The folders of a review delivery that hold labelled texts.
 REVIEW_FOLDERS = ("train/pos", "train/neg", "test/pos", "test/neg")
+# Delivered files have no Hadoop checksums, and looking for one fails on a name with a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def _stays_inside(path: str) -> bool:
@@ -77,7 +82,8 @@ def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
     present = [folder for folder in folders if filesystem.exists(spark, folder)]
     if not present:
         return local_frame(spark, [], SCHEMAS["raw_reviews"])
-    files = spark.read.load(present, "binaryFile", pathGlobFilter="*.txt", recursiveFileLookup=True)
+    reader = spark.read.options(**_WITHOUT_CHECKSUMS)
+    files = reader.load(present, "binaryFile", pathGlobFilter="*.txt", recursiveFileLookup=True)
     source_file = F.substr("path", F.lit(len(root) + 2))
     segments = F.split(source_file, "/")
     return files.where((F.size(segments) == 3) & (F.col("length") > 0)).select(

@@ -3,20 +3,61 @@
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from callsift.model import LinearModel, Vocabulary
 from callsift.sources.tables import SCHEMAS, table_path
 
+START = datetime(2026, 3, 2, tzinfo=UTC)
+TINY_MODEL = LinearModel(Vocabulary(("calm", "pain"), (1.0, 2.0)), (2.0, -3.0), 0.0)
+MANY_SLICES = {
+    "spark.sql.shuffle.partitions": 13,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
+
+def at(seconds: float) -> datetime:
+    """Return the instant that many seconds after ``START``."""
+    return START + timedelta(seconds=seconds)
+
+
+def log_row(
+    event_id: int,
+    instance: str = "api",
+    second: float | None = None,
+    delay: float = 0,
+    latency: float = 5.0,
+    error: bool = False,
+    prediction: int | None = 1,
+    confidence: float | None = 0.9,
+    tokens: int | None = 10,
+) -> tuple:
+    """Return a row of the request log. By default, event n happens at second n."""
+    second = event_id if second is None else second
+    answer = (None, None) if error else (prediction, confidence)
+    return event_id, instance, at(second), at(second + delay), latency, error, *answer, tokens
+
 
 def data_set(name: str) -> str:
     """Return the folder of one of the test data sets."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def write_delivery(folder: Path, files: dict[str, str]) -> str:
+    """Write texts under their relative paths, and return the root of that tree."""
+    for name, text in files.items():
+        path = folder / "delivery" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    return str(folder / "delivery")
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
@@ -48,6 +89,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: {ours} != {theirs}")
 
 
+def assert_near_rank(value: float, ordered: np.ndarray, rank: float) -> None:
+    """Check that a value occurs within half a percent of the rows, plus one, of a sorted rank."""
+    positions = np.flatnonzero(ordered == value)
+    assert np.abs(positions - rank).min() <= 0.005 * len(ordered) + 1
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Collect some or all columns as sorted tuples, with nulls first."""
     selected = rows.select(*(columns or rows.columns))
