@@ -7,6 +7,7 @@ inside its row, so the same code serves training, batch scoring and streams.
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -108,6 +109,13 @@ def fit_vocabulary(examples: DataFrame, settings: Settings) -> FittedVocabulary:
     return fit_vocabularies(examples, [(settings, None)])[0]
 
 
+def _count_vectorizer(vocabulary: Iterable[str]) -> CountVectorizerModel:
+    """Like ``CountVectorizerModel.from_vocabulary``, without its call to the JVM for every term."""
+    jvm, separator = SparkSession.active()._jvm, f"<{uuid4().hex}>"
+    listed = jvm.java.util.regex.Pattern.compile(separator).split(separator.join(vocabulary), -1)
+    return CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(listed))
+
+
 class TermSpace:
     """One numbering of the terms of several vocabularies.
 
@@ -121,7 +129,7 @@ class TermSpace:
             raise ValueError(f"{len(self.terms):,} terms are too many to send to every executor")
         self.ngram_max = 2 if any(" " in term for term in self.terms) else 1
         self._index = {term: index for index, term in enumerate(self.terms or [_EVERY_TEXT])}
-        self._counter = CountVectorizerModel.from_vocabulary(list(self._index), "terms", "counts")
+        self._counter = _count_vectorizer(self._index).setInputCol("terms").setOutputCol("counts")
 
     def positions(self, vocabulary: Vocabulary) -> list[int]:
         """Return where a vocabulary's terms stand in the space's vectors."""

@@ -1,4 +1,4 @@
-"""Finding the lexicon's urgency and medication phrases in texts."""
+"""Finding the phrases of a lexicon ``(entry_id, kind, phrase)`` in texts."""
 
 from collections.abc import Sequence
 
@@ -6,28 +6,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_literal, bind
-from callsift.runtime import collect_bounded
+from callsift.runtime import collect_bounded, lookup_table
 
 KEYWORD_KINDS = ("urgency", "medication")
-# The lexicon is kept by hand and travels with every task, so its size is checked.
-MAX_PHRASES = 50_000
+# Up to this many phrases travel with the tasks. A larger lexicon is joined instead.
+MAX_INLINE_PHRASES = 2_000
+MAX_PHRASE_LENGTHS = 100_000
 
-_ENTRY = "struct<entry_id: bigint, kind: string, phrase: string>"
+ENTRY_TYPE = "struct<entry_id: bigint, kind: string, phrase: string>"
 
 
 class KeywordMatcher:
-    """Matches a lexicon ``(entry_id, kind, phrase)``, read once, inside each row."""
+    """Tags texts with every entry whose phrase is part of the lower-cased text."""
 
     def __init__(self, lexicon: DataFrame, kinds: Sequence[str] = KEYWORD_KINDS):
-        wanted = lexicon.where(F.col("kind").isin(*kinds)).select("entry_id", "kind", "phrase")
-        entries = sorted(collect_bounded(wanted, MAX_PHRASES, "keyword phrases"))
-        self._entries = array_literal([entry.asDict() for entry in entries], _ENTRY)
+        wanted = lexicon.where(F.col("kind").isin(*kinds))
+        self._entries = wanted.select("entry_id", "kind", "phrase")
+        head = self._entries.limit(MAX_INLINE_PHRASES + 1).collect()
+        self._inline = sorted(head) if len(head) <= MAX_INLINE_PHRASES else None
 
-    def matches(self, text: Column) -> Column:
-        """Return, in lexicon order, the entries whose phrase is part of the lower-cased text."""
-        return bind(
+    def tag(self, rows: DataFrame, text: Column, name: str = "keywords") -> DataFrame:
+        """Add the list of matching entries, in lexicon order. A null text has none."""
+        if self._inline is None:
+            return self._tag_by_join(rows, F.lower(text), name)
+        entries = array_literal([entry.asDict() for entry in self._inline], ENTRY_TYPE)
+        matches = bind(
             F.lower(text),
-            lambda lowered: F.filter(self._entries, lambda entry: lowered.contains(entry.phrase)),
+            lambda lowered: F.filter(entries, lambda entry: lowered.contains(entry.phrase)),
+        )
+        return rows.withColumn(name, matches)
+
+    def _tag_by_join(self, rows: DataFrame, lowered: Column, name: str) -> DataFrame:
+        """Join on the pieces of each distinct text that are as long as some phrase."""
+        lengths = self._entries.select(F.length("phrase")).distinct()
+        lengths = [row[0] for row in collect_bounded(lengths, MAX_PHRASE_LENGTHS, "phrase lengths")]
+        keyed = rows.withColumn("_text_key", F.sha2(lowered, 256))
+        pieces = F.transform(
+            "letters", lambda _, index: F.array_join(F.slice("letters", index + 1, "length"), "")
+        )
+        found = (
+            keyed.select("_text_key", lowered.alias("lowered"))
+            .distinct()
+            .select("_text_key", F.split("lowered", "").alias("letters"))
+            .withColumn("length", F.explode(array_literal(lengths, "int")))
+            .select("_text_key", F.explode(F.array_distinct(pieces)).alias("phrase"))
+            .join(self._entries, "phrase")
+            .groupBy("_text_key")
+            .agg(F.sort_array(F.collect_set(F.struct(*self._entries.columns))).alias("_found"))
+        )
+        matches = F.coalesce("_found", array_literal([], ENTRY_TYPE))
+        return keyed.join(lookup_table(found), "_text_key", "left").select(
+            *rows.columns, matches.alias(name)
         )
 
 
@@ -39,9 +68,6 @@ def keywords_as_text(keywords: Column) -> Column:
 
 def keyword_tags(requests: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Return one row per distinct request and matching entry, with its ``place`` from 1."""
-    matches = KeywordMatcher(lexicon).matches(F.col("text"))
-    return (
-        requests.select("request_id", F.posexplode(matches).alias("index", "entry"))
-        .select("request_id", "entry.*", (F.col("index") + 1).alias("place"))
-        .distinct()
-    )
+    tagged = KeywordMatcher(lexicon).tag(requests, F.col("text"))
+    placed = F.transform("keywords", lambda entry, index: entry.withField("place", index + 1))
+    return tagged.select("request_id", F.inline(placed)).distinct()

@@ -7,12 +7,15 @@ came, so the batch snapshot and the streaming monitors share one definition.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_sum
 from callsift.functions.numeric import ratio_or_zero, whole_quotient
+from callsift.operators.ordering import sort_key
 
 INSTANCE = "instance_name"
 COUNTER_COLUMNS = ("requests_total", "requests_errors", "error_rate", "uptime_s")
@@ -113,8 +116,10 @@ def summarise(
     Spark applies the rank limit in every task before the shuffle, so a busy instance sends a few
     hundred rows per task instead of its whole history.
     """
+    # With no null keys left for the join to filter out, both its sides can share one scan.
+    requests = requests.where(reduce(and_, map(F.isnotnull, by)))
     # Ranking rows apart by which measures they have lets one limit serve all three windows.
-    alike = Window.partitionBy(*by, F.isnull("confidence"), F.isnull("prediction"))
+    alike = Window.partitionBy(*sort_key(*by), F.isnull("confidence"), F.isnull("prediction"))
     age = F.row_number().over(alike.orderBy(F.desc("ts"), F.desc("event_id")))
     sizes = settings.window_sizes()
     candidates = requests.withColumn("age", age).where(F.col("age") <= max(sizes.values()))

@@ -18,6 +18,15 @@ POSITION = "_position"
 MAX_VALUE_SLICES = 10_000
 
 
+def sort_key(*names: str) -> list[str | Column]:
+    """Lead grouping columns with their hash, where the order of the groups does not matter.
+
+    Spark sorts fastest when the first eight bytes decide, which they do not for names that differ
+    only at the end.
+    """
+    return [F.xxhash64(*names), *names]
+
+
 def range_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """Sort the rows into slices, adding ``SLICE`` and a ``POSITION`` that steps by 1 inside it.
 

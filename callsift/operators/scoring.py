@@ -28,17 +28,9 @@ def sentiment(prediction: Column) -> Column:
     return F.get(F.lit(SENTIMENTS), prediction)
 
 
-def with_margins(
-    texts: DataFrame,
-    models: Sequence[LinearModel],
-    text: str = "text",
-    space: TermSpace | None = None,
-) -> DataFrame:
-    """Add the array ``margins``, one per model, from a single tokenisation of each text.
-
-    Pass a ``space`` that covers the models' terms if there is one already.
-    """
-    space = space or TermSpace(model.vocabulary for model in models)
+def with_margins(texts: DataFrame, models: Sequence[LinearModel], text: str = "text") -> DataFrame:
+    """Add the array ``margins``, one per model, from a single tokenisation of each text."""
+    space = TermSpace(model.vocabulary for model in models)
     names = [f"_margin_{number}" for number in range(len(models))]
     rows = space.count(texts, text)
     for name, model in zip(names, models, strict=True):
@@ -46,11 +38,9 @@ def with_margins(
     return rows.select(*texts.columns, F.array(*names).alias("margins"))
 
 
-def score(
-    texts: DataFrame, model: LinearModel, text: str = "text", space: TermSpace | None = None
-) -> DataFrame:
+def score(texts: DataFrame, model: LinearModel, text: str = "text") -> DataFrame:
     """Add the model's ``probability``, ``prediction`` and ``confidence`` for each text."""
-    scored = with_margins(texts, [model], text, space)
+    scored = with_margins(texts, [model], text)
     return with_decision(scored, sigmoid(F.col("margins")[0])).drop("margins")
 
 

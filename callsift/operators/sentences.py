@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_literal
-from callsift.operators.keywords import MAX_PHRASES
 from callsift.operators.ordering import number_rows
 from callsift.runtime import collect_bounded
 
 # The lexicon kind that fills each slot, from the slowest to the fastest changing.
 SLOTS = {"person": "{p}", "symptom": "{s}", "medication": "{m}"}
+# Slot phrases travel with the tasks. Far fewer would already give billions of sentences.
+MAX_PHRASES = 50_000
 # A cached clip is named by this prefix, its sentence number, its variant's suffix and ".wav".
 CLIP_PREFIX = "synthetic/care_"
 VARIANTS = (

@@ -23,7 +23,7 @@ from callsift.operators.monitoring import (
     newest,
     summarise,
 )
-from callsift.operators.ordering import POSITION, SLICE, range_slices
+from callsift.operators.ordering import POSITION, SLICE, range_slices, sort_key
 from callsift.runtime import lookup_table
 
 _COUNTS = ("n_requests", "n_errors", "n_answers")
@@ -103,7 +103,7 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
     their ``SLICE``, for later work that needs them in order.
     """
     requests = monitored_columns(log).drop("confidence").distinct()
-    sliced = range_slices(requests, [INSTANCE, "ts", "event_id"]).withColumns(
+    sliced = range_slices(requests, [*sort_key(INSTANCE), "ts", "event_id"]).withColumns(
         {
             "confidence": F.lit(None).cast("double"),
             "n_requests": F.lit(1),

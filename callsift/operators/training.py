@@ -22,10 +22,16 @@ from callsift.functions.arrays import array_literal, array_sum
 from callsift.functions.numeric import sigmoid
 from callsift.model import LinearModel, Settings, Vocabulary
 from callsift.operators.calibration import fit_sigmoids
-from callsift.operators.features import FittedVocabulary, TermSpace, fit_vocabularies
+from callsift.operators.features import (
+    FittedVocabulary,
+    TermSpace,
+    fit_vocabularies,
+    fit_vocabulary,
+)
 from callsift.runtime import cached, in_parallel, union_all
 
-MAX_ITERATIONS = 500
+# MLlib's own tolerance of 1e-6 leaves the weights of rare terms visibly short of the optimum.
+MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-9
 SVC_ITERATIONS = 100
 SVC_TOLERANCE = 1e-4
@@ -149,6 +155,8 @@ def prepare(
     vocabularies = fit_vocabularies(examples, wanted)
     space = TermSpace(vocabularies)
     with cached(space.count(examples).drop("text")) as counted:
+        # Filled now, so that fits that start together do not each count the same texts.
+        counted.count()
         yield Trainer(space, counted, dict(zip(wanted, vocabularies, strict=True)))
 
 
@@ -158,6 +166,14 @@ def fit_logistic_regressions(examples: DataFrame, trials: Sequence[Settings]) ->
         return in_parallel(examples.sparkSession, trainer.logistic_regression, trials)
 
 
+def fit_naive_bayes_table(examples: DataFrame, settings: Settings) -> DataFrame:
+    """Return ``Trainer.naive_bayes_table``, which alone takes one pass and needs no cache."""
+    vocabulary = fit_vocabulary(examples, settings)
+    space = TermSpace([vocabulary])
+    trainer = Trainer(space, space.count(examples), {(settings, None): vocabulary})
+    return trainer.naive_bayes_table(settings)
+
+
 def mean_probability(margins: Column) -> Column:
     """Average the probabilities that an array of margins stands for."""
     return array_sum(F.transform(margins, sigmoid)) / F.size(margins)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from callsift.functions.clock import utc_date
 from callsift.model import LinearModel
-from callsift.operators.features import TermSpace
 from callsift.operators.keywords import KeywordMatcher, keywords_as_text
 from callsift.operators.scoring import score, sentiment
 
@@ -42,33 +41,36 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def triage(requests: DataFrame, model: LinearModel, lexicon: DataFrame | None = None) -> DataFrame:
-    """Give each distinct request, in a table or a stream, its outcome.
+def answer(texts: DataFrame, model: LinearModel, matcher: KeywordMatcher | None) -> DataFrame:
+    """Replace each row's ``text`` with its outcome.
 
-    That is a rejection ``reason``, or else a ``sentiment``, a ``confidence`` and, if a lexicon is
-    given, a list of ``keywords``.
+    That is a rejection ``reason``, or else a ``sentiment``, a ``confidence`` and, given a matcher,
+    a list of ``keywords``.
     """
-    accepted = F.col("reason").isNull()
-    checked = requests.withColumn("reason", rejection_reason(F.col("text")))
-    scored = score(checked.withColumn("text", F.when(accepted, F.col("text"))), model)
-    outcome = [
-        F.when(accepted, sentiment(F.col("prediction"))).alias("sentiment"),
-        F.when(accepted, F.round("confidence", CONFIDENCE_DECIMALS)).alias("confidence"),
-    ]
-    if lexicon is not None:
-        outcome.append(KeywordMatcher(lexicon).matches(F.col("text")).alias("keywords"))
-    outcomes = scored.select(*REQUEST_KEYS, "reason", *outcome)
-    return outcomes.dropDuplicates(["request_id"]) if requests.isStreaming else outcomes.distinct()
+    is_valid = F.col("reason").isNull()
+    checked = texts.withColumn("reason", rejection_reason(F.col("text")))
+    scored = score(checked.withColumn("text", F.when(is_valid, F.col("text"))), model).select(
+        *checked.columns,
+        F.when(is_valid, sentiment(F.col("prediction"))).alias("sentiment"),
+        F.when(is_valid, F.round("confidence", CONFIDENCE_DECIMALS)).alias("confidence"),
+    )
+    return (matcher.tag(scored, F.col("text")) if matcher else scored).drop("text")
+
+
+def triage(requests: DataFrame, model: LinearModel, lexicon: DataFrame) -> DataFrame:
+    """Give each distinct request its outcome, keywords included."""
+    return answer(requests.select(*REQUEST_KEYS, "text"), model, KeywordMatcher(lexicon)).distinct()
 
 
-def answers(outcomes: DataFrame) -> DataFrame:
-    """Keep the requests that were answered."""
-    return outcomes.where(F.col("reason").isNull()).drop("reason")
+def accepted(requests: DataFrame) -> DataFrame:
+    """Keep the requests that can be answered."""
+    return requests.where(is_acceptable(F.col("text")))
 
 
-def rejections(outcomes: DataFrame) -> DataFrame:
-    """Keep the requests that were refused, with the reason."""
-    return outcomes.where(F.col("reason").isNotNull()).select(*REQUEST_KEYS, "reason")
+def rejected(requests: DataFrame) -> DataFrame:
+    """Keep the other requests, with the ``reason`` in place of their text."""
+    reason = rejection_reason(F.col("text"))
+    return requests.where(reason.isNotNull()).select(*REQUEST_KEYS, reason.alias("reason"))
 
 
 def flatten_keywords(answered: DataFrame) -> DataFrame:
@@ -92,17 +94,15 @@ def daily_trend(outcomes: DataFrame) -> DataFrame:
 
 def transcription_impact(pairs: DataFrame, model: LinearModel, lexicon: DataFrame) -> DataFrame:
     """Count, per speech model, how often mishearing flips a label or loses an urgency keyword."""
-    space, matcher = TermSpace([model.vocabulary]), KeywordMatcher(lexicon, ["urgency"])
+    matcher = KeywordMatcher(lexicon, ["urgency"])
     compared = F.col("compared")
     clips = pairs.withColumn(
         "compared", is_acceptable(F.col("ref_text")) & is_acceptable(F.col("hyp_text"))
     )
     for side, text in (("said", "ref_text"), ("heard", "hyp_text")):
-        clips = score(clips, model, text, space).select(
-            *clips.columns,
-            (compared & (F.col("prediction") == 0)).alias(f"{side}_urgent"),
-            matcher.matches(F.when(compared, F.col(text)))["entry_id"].alias(f"{side}_keywords"),
-        )
+        is_urgent = compared & (F.col("prediction") == 0)
+        clips = score(clips, model, text).select(*clips.columns, is_urgent.alias(f"{side}_urgent"))
+        clips = matcher.tag(clips, F.when(compared, F.col(text)), f"{side}_keywords")
     said_urgent, heard_urgent = F.col("said_urgent"), F.col("heard_urgent")
     findings = clips.select(
         "clip_id",

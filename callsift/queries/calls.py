@@ -52,7 +52,7 @@ def score_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the offline fallback agrees with the full model on accepted calls."""
-    accepted = _requests(spark, data_dir).where(triage.is_acceptable(F.col("text")))
+    accepted = triage.accepted(_requests(spark, data_dir))
     full, compact = _model(spark, data_dir), _model(spark, data_dir, "compact")
     return scoring.scorer_agreement(accepted, full, compact)
 

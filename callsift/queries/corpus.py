@@ -7,7 +7,7 @@ from callsift.functions import text
 from callsift.operators import cleaning, lengths, quality, splitting
 from callsift.plans import audit
 from callsift.plans.corpus import CorpusLayers, build_summary
-from callsift.runtime import lookup_table
+from callsift.runtime import lookup_table, materialize
 from callsift.sources.file_tree import unpack_files
 from callsift.sources.tables import read_table, table_path
 from callsift.sources.workspace import Workspace
@@ -212,5 +212,5 @@ def quantile_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the shortest quarter of each split, ties included."""
     corpus = read_table(spark, data_dir, "labelled_reviews", spread=True)
     measured = lengths.with_token_count(corpus).select("review_id", "split", "token_count")
-    cohort = lengths.shortest_quarter(measured, ["split"])
+    cohort = lengths.shortest_quarter(materialize(measured), ["split"])
     return cohort.select(*measured.columns, "quartile", "strictly_below")

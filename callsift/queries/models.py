@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callsift.model import FULL
 from callsift.operators import evaluation, features, scoring
 from callsift.operators.splitting import training_examples
-from callsift.operators.training import fit_logistic_regressions, prepare
+from callsift.operators.training import fit_logistic_regressions, fit_naive_bayes_table
 from callsift.plans import release, retraining, selection, training
 from callsift.queries.corpus import unpack_delivery
 from callsift.sources import model_exports
@@ -53,9 +53,7 @@ def train_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit multinomial naive Bayes on the TF-IDF weights and list its parameters."""
-    examples = training_examples(*_corpus_and_sentences(spark, data_dir))
-    with prepare(examples, [FULL]) as trainer:
-        return trainer.naive_bayes_table(FULL)
+    return fit_naive_bayes_table(training_examples(*_corpus_and_sentences(spark, data_dir)), FULL)
 
 
 def train_calibrated_svc(spark: SparkSession, data_dir: str) -> DataFrame:

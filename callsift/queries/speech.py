@@ -27,9 +27,9 @@ def ingest_audio_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog a folder of recordings, flagging unreadable clips and wrong sample rates."""
     workspace = Workspace.scratch(spark)
     recordings = workspace.path("recordings")
-    unpack_files(_clips(spark, data_dir), recordings)
-    listing = _clips(spark, data_dir, spread=True).drop("content")
-    return speech.write_catalog(workspace, listing, recordings)
+    clips = _clips(spark, data_dir, spread=True)
+    unpack_files(clips, recordings)
+    return speech.write_catalog(workspace, clips.drop("content"), recordings)
 
 
 def filter_clips(spark: SparkSession, data_dir: str) -> DataFrame:

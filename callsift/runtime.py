@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from callsift.sources import filesystem
+from callsift.sources.filesystem import TransientFolder
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -38,7 +37,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    return filesystem.make_transient_folder(spark, shared_folder(spark), f"callsift-{uuid4().hex}")
+    return TransientFolder(spark, shared_folder(spark)).path
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,10 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy outlives its executors, so values that a recomputation might change
     (partition numbers, approximate quantiles) stay fixed.
     """
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy lasts only for a ``with`` block."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with TransientFolder(spark, shared_folder(spark)) as folder:
+        yield _store(rows, folder)
 
 
 @contextmanager

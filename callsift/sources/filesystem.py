@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on any URI that Spark itself can read."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -44,11 +46,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_transient_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a folder that did not exist before, to be removed when the application ends."""
-    system, location = _resolve(spark, f"{parent}/{name}")
-    if system.exists(location):
-        raise FileExistsError(location.toString())
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TransientFolder:
+    """A newly made folder with a random name, removed after a ``with`` block or else at exit.
+
+    These are the only folders that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._location = _resolve(spark, f"{parent}/callsift-{uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path: str = self._system.makeQualified(self._location).toString()
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

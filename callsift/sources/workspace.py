@@ -137,9 +137,13 @@ class StoredLog(_VersionedRows):
         """Read everything that was appended so far."""
         return self._load([version.path for version in self.versions()], schema)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add all the rows or none. A micro-batch that is stored already adds nothing."""
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add all the rows or none, and return them as read back.
+
+        The latest micro-batch may be offered again, and then adds nothing.
+        """
         self._save(rows.write, batch_id)
+        return self._load([self.latest().path], rows.schema)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not in the log yet, and return the whole log."""

@@ -5,16 +5,23 @@ these jobs set no watermark and remember every request id, and nothing else, in
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.model import LinearModel
 from callsift.operators import triage
+from callsift.operators.keywords import ENTRY_TYPE, KeywordMatcher
 from callsift.operators.monitoring import DEFAULT_MONITOR, DRIFT_COLUMNS, INSTANCE, MonitorSettings
-from callsift.streaming.job import BatchwiseJob
+from callsift.streaming.job import BatchwiseJob, thin_copies
 from callsift.streaming.monitors import SnapshotTable
 
+_ANSWER_SCHEMA = (
+    "request_id bigint, instance_name string, ts timestamp, sentiment string, confidence double, "
+    f"keywords array<{ENTRY_TYPE}>"
+)
+
 
 @dataclass
 class AnalysisStream(BatchwiseJob):
@@ -26,15 +33,20 @@ class AnalysisStream(BatchwiseJob):
     model: LinearModel
     lexicon: DataFrame
 
+    @cached_property
+    def matcher(self) -> KeywordMatcher:
+        return KeywordMatcher(self.lexicon)
+
     def transform(self, source: DataFrame) -> DataFrame:
-        return triage.triage(source, self.model, self.lexicon)
+        return thin_copies(source, "request_id").dropDuplicates(["request_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.home.log("answers").append(triage.answers(batch), batch_id)
-        self.home.log("rejections").append(triage.rejections(batch), batch_id)
+        answers = triage.answer(triage.accepted(batch), self.model, self.matcher)
+        self.home.log("answers").append(answers.drop("reason"), batch_id)
+        self.home.log("rejections").append(triage.rejected(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.home.log("answers").read(triage.answers(self.stream).schema)
+        return self.home.log("answers").read(_ANSWER_SCHEMA)
 
 
 @dataclass
@@ -52,12 +64,12 @@ class ScoringMonitorStream(BatchwiseJob):
         return SnapshotTable(self.home.table("snapshots"), self.settings)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        accepted = source.where(triage.is_acceptable(F.col("text")))
-        return triage.answers(triage.triage(accepted, self.model))
+        return thin_copies(triage.accepted(source), "request_id").dropDuplicates(["request_id"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.home.log("scored").append(batch, batch_id)
-        as_log = batch.withColumns(
+        answers = triage.answer(batch, self.model, matcher=None).drop("reason")
+        scored = self.home.log("scored").append(answers, batch_id)
+        as_log = scored.withColumns(
             {
                 "event_id": F.col("request_id"),
                 "is_error": F.lit(False),

@@ -10,10 +10,12 @@ from itertools import pairwise
 from math import inf
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callsift.runtime import cached
+from callsift.runtime import materialized
 from callsift.sources.tables import SCHEMAS
 from callsift.sources.workspace import Workspace
 
@@ -44,6 +46,20 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that share an Arrow batch, by a numeric key, without a shuffle.
+
+    Streaming deduplication has no map-side step of its own, so without this a storm of retries
+    would send every copy of a row to the same task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 @dataclass
 class StreamJob(ABC):
     """Processes each Parquet file that appears in ``inbox`` exactly once.
@@ -113,10 +129,11 @@ class BatchwiseJob(StreamJob):
         return writer.foreachBatch(self._handle)
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting runs the stateful operators once and in full, whatever is written after it.
-        with cached(batch):
-            if batch.count():
-                self.store(batch, batch_id)
+        # The copy makes the stateful operators run once and in full, whatever is done with the
+        # rows. A cache would not: Spark overlooks it on one side of a self-join.
+        with materialized(batch) as rows:
+            if not rows.isEmpty():
+                self.store(rows, batch_id)
 
 
 def replay(rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = 3) -> DataFrame:

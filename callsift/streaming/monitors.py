@@ -15,15 +15,20 @@ from callsift.runtime import local_frame
 from callsift.sources import filesystem
 from callsift.sources.tables import SCHEMAS
 from callsift.sources.workspace import StoredTable, Version
-from callsift.streaming.job import BatchwiseJob
+from callsift.streaming.job import BatchwiseJob, thin_copies
 
 # A request that is logged later than this after it was made no longer counts in the live rates.
 MAX_RATE_DELAY = timedelta(minutes=10)
 RATE_WINDOW = timedelta(minutes=5)
 
 
-def _interval(span: timedelta) -> str:
-    return f"{span.total_seconds():.0f} seconds"
+def _once(log: DataFrame, clock: str, patience: timedelta) -> DataFrame:
+    """Pass each event on once, remembering it until ``clock`` has moved on by ``patience``."""
+    return (
+        thin_copies(log, "event_id")
+        .withWatermark(clock, f"{patience.total_seconds():.0f} seconds")
+        .dropDuplicates([clock, "event_id"])
+    )
 
 
 @dataclass(frozen=True)
@@ -71,8 +76,7 @@ class LogStream(BatchwiseJob):
     arrival_slack: timedelta = field(default=timedelta(hours=1), kw_only=True)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        bounded = source.withWatermark("logged_at", _interval(self.arrival_slack))
-        return bounded.dropDuplicates(["event_id", "logged_at"])
+        return _once(source, "logged_at", self.arrival_slack)
 
 
 @dataclass
@@ -126,11 +130,9 @@ class RateStream(LogStream):
 
     def transform(self, source: DataFrame) -> DataFrame:
         delay = F.unix_micros("logged_at") - F.unix_micros("ts")
-        requests = (
-            source.where(delay <= MAX_RATE_DELAY // timedelta(microseconds=1))
-            .withWatermark("ts", _interval(MAX_RATE_DELAY + self.arrival_slack))
-            .dropDuplicates(["event_id", "ts"])
-        )
+        on_time = source.where(delay <= MAX_RATE_DELAY // timedelta(microseconds=1))
+        needed = on_time.select("event_id", INSTANCE, "ts", "is_error")
+        requests = _once(needed, "ts", MAX_RATE_DELAY + self.arrival_slack)
         return windowed_rates(requests, F.lit(1), F.col("is_error").cast("int"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -167,7 +169,8 @@ class InputDriftStream(LogStream):
     baseline: drift.Baseline
 
     def transform(self, source: DataFrame) -> DataFrame:
-        measured = super().transform(source.where(F.col("token_count").isNotNull()))
+        needed = source.select("event_id", "ts", "logged_at", "token_count")
+        measured = super().transform(needed.dropna(subset="token_count"))
         texts = measured.withColumns({"request_date": utc_date(F.col("ts")), "n_texts": F.lit(1)})
         days = drift.psi(texts, ["request_date"], self.baseline)
         return days.withColumn("retrain_recommended", drift.input_has_drifted())

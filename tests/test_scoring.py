@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from callsift.operators import keywords, scoring
 from callsift.plans import release, service
+from callsift.queries import calls as call_queries
+from callsift.queries import calls_sql
 from callsift.sources import model_exports
 from callsift.sources.tables import read_table
-from tests.support import TINY_MODEL, at, physical_plan, tuples
+from tests.support import TINY_MODEL, assert_same_rows, at, physical_plan, run_sql, tuples
 
 SOUND = TINY_MODEL.to_export()
 
@@ -95,6 +97,13 @@ def test_nested_keywords_match_once_each_in_lexicon_order(table):
     assert tuples(keywords.keyword_tags(calls, table("lexicon", []))) == []
 
 
+@pytest.mark.parametrize("name", ["keyword_tags", "stream_analyze", "transcript_triage_impact"])
+def test_a_lexicon_too_large_to_inline_gives_the_same_tags(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(keywords, "MAX_INLINE_PHRASES", 2)
+    expected = run_sql(getattr(calls_sql, name.upper()), awkward_dir)
+    assert_same_rows(getattr(call_queries, name)(spark, awkward_dir).toArrow(), expected)
+
+
 def test_refused_calls_are_set_aside_with_their_reason(workspace, table):
     texts = [None, "", "x" * 10_001, " ", "pain"]
     calls = table("call_texts", [(n, "api", at(0), text) for n, text in enumerate(texts)] * 2)
