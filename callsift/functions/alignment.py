@@ -1,0 +1,77 @@
+"""Matching the frames of one clip to words, each word being a short sequence of spectra."""
+
+import numpy as np
+
+from callsift.functions.sound import MEL_BANDS, mel_levels
+
+STATES_PER_WORD = 3
+# Bands more than 60 dB under a frame's strongest hold only noise.
+_DYNAMIC_RANGE = 6
+_FRAMES_AT_ONCE = 64
+
+
+def spectra(samples: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Return the shape of each frame's spectrum, with loudness taken out, one frame per row."""
+    if not len(samples):
+        return np.zeros((0, MEL_BANDS), np.float32)
+    levels = mel_levels(samples, filters)
+    levels = np.maximum(levels, levels.max(axis=0) - _DYNAMIC_RANGE)
+    return (levels - levels.mean(axis=0)).T.astype(np.float32)
+
+
+def _distances(frames: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """Return the mean squared difference between every frame and every state."""
+    squares = (frames**2).sum(axis=1)[:, None] + (states**2).sum(axis=1)
+    return (squares - 2 * frames @ states.T) / MEL_BANDS
+
+
+def even_starts(n_frames: int, n_parts: int) -> np.ndarray:
+    """Return the first frame of each of so many equally long parts."""
+    return np.arange(n_parts) * n_frames // n_parts
+
+
+def word_states(frames: np.ndarray, word_starts: np.ndarray) -> np.ndarray:
+    """Return the mean spectrum of each word's start, middle and end."""
+    words = np.split(frames, word_starts[1:])
+    return np.array(
+        [[part.mean(axis=0) for part in np.array_split(word, STATES_PER_WORD)] for word in words]
+    )
+
+
+def cheapest_starts(frames: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """Return each word's first frame on the cheapest path through all the states, in order."""
+    costs = _distances(frames, states.reshape(-1, MEL_BANDS))
+    n_frames, n_states = costs.shape
+    spent = np.vstack([np.zeros(n_states), np.cumsum(costs, axis=0, dtype=float)])
+    finished = np.append(0, np.full(n_frames, np.inf))
+    entering = np.empty((n_states, n_frames))
+    for state in range(n_states):
+        entering[state] = (finished - spent[:, state])[:-1]
+        finished = np.append(np.inf, np.minimum.accumulate(entering[state])) + spent[:, state]
+    starts = [n_frames]
+    for state in reversed(range(n_states)):
+        starts.append(entering[state, : starts[-1]].argmin())
+    return np.array(starts[:0:-STATES_PER_WORD])
+
+
+def cheapest_words(frames: np.ndarray, states: np.ndarray, word_cost: float) -> list[int]:
+    """Return the numbers of the words that best explain the frames, in one pass (Ney, 1984)."""
+    flat = states.transpose(1, 0, 2).reshape(-1, MEL_BANDS)
+    # Row 0 stands for entering a word; ``entered`` notes the frame at which each path did.
+    totals = np.full((STATES_PER_WORD + 1, len(states)), np.inf, np.float32)
+    entered = np.zeros(totals.shape, np.int32)
+    endings = []
+    totals[0] = 0
+    for first in range(0, len(frames), _FRAMES_AT_ONCE):
+        for costs in _distances(frames[first : first + _FRAMES_AT_ONCE], flat):
+            advance = totals[:-1] < totals[1:]
+            entered[1:] = np.where(advance, entered[:-1], entered[1:])
+            totals[1:] = np.minimum(totals[:-1], totals[1:]) + costs.reshape(STATES_PER_WORD, -1)
+            word = totals[-1].argmin()
+            endings.append((int(word), entered[-1, word]))
+            totals[0], entered[0] = totals[-1, word] + word_cost, len(endings)
+    words, end = [], len(frames)
+    while end >= STATES_PER_WORD:
+        word, end = endings[end - 1]
+        words.append(word)
+    return words[::-1]

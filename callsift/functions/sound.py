@@ -66,17 +66,20 @@ def mel_filters() -> np.ndarray:
     )
 
 
+def mel_levels(samples: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Return the base-10 logarithm of each band's power in each frame of a whole 16 kHz clip."""
+    mirrored = np.pad(samples / FULL_SCALE, FRAME_LENGTH // 2, "reflect")
+    frames = sliding_window_view(mirrored, FRAME_LENGTH)[::FRAME_STEP]
+    power = np.abs(np.fft.rfft(frames * _periodic_hann(FRAME_LENGTH))) ** 2
+    return np.log10(np.maximum(filters @ power.T, 1e-10))
+
+
 def log_mel(samples: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """Return the bands-by-frames features of a 16 kHz clip, fitted to the model's 30 seconds."""
-    span, margin = N_FRAMES * FRAME_STEP, FRAME_LENGTH // 2
-    sound = samples[:span] / FULL_SCALE
     # Frames that lie wholly in the padding are silent and need no transform.
-    n_sounding = min(N_FRAMES, (len(sound) + margin) // FRAME_STEP + 1)
-    padded = np.pad(sound, (0, min(span - len(sound), 2 * FRAME_LENGTH)))
-    frames = sliding_window_view(np.pad(padded, margin, "reflect"), FRAME_LENGTH)[::FRAME_STEP]
-    power = np.abs(np.fft.rfft(frames[:n_sounding] * _periodic_hann(FRAME_LENGTH))) ** 2
-    levels = np.log10(np.maximum(filters @ power.T, 1e-10))
+    padded = np.pad(samples, (0, 2 * FRAME_LENGTH))[: N_FRAMES * FRAME_STEP]
+    levels = mel_levels(padded, filters)[:, :N_FRAMES]
     floor = max(levels.max() - 8, -10)
     features = np.full((MEL_BANDS, N_FRAMES), (floor + 4) / 4, "<f4")
-    features[:, :n_sounding] = (np.maximum(levels, floor) + 4) / 4
+    features[:, : levels.shape[1]] = (np.maximum(levels, floor) + 4) / 4
     return features

@@ -7,6 +7,7 @@ from callsift.functions.arrays import bind
 
 # White space: Unicode's, plus the separators U+001C to U+001F. Java's own \s knows only ASCII.
 SPACES = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
+TOKEN = f"[^{SPACES}]+"
 # Markup that cleaning removes, and the start of markup that must not survive it.
 TAG = r"<[^>]+>"
 TAG_START = r"<[a-zA-Z/]"
@@ -33,7 +34,7 @@ def strip_spaces(text: Column) -> Column:
 
 def token_count(text: Column) -> Column:
     """Count the runs between white space; blank text has none."""
-    return F.regexp_count(text, F.lit(f"[^{SPACES}]+"))
+    return F.regexp_count(text, F.lit(TOKEN))
 
 
 def words(text: Column, pattern: str = MODEL_WORD) -> Column:

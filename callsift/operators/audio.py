@@ -4,6 +4,7 @@ Clips are decoded where they are read, in Arrow batches. A damaged clip never st
 """
 
 import io
+import time
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import Any, BinaryIO
@@ -86,7 +87,7 @@ def usable_public_clips(clips: DataFrame) -> DataFrame:
     return describe_clips(worded).where(F.col("duration_s").between(*SECONDS_RANGE))
 
 
-def _map_readable(
+def map_readable(
     clips: DataFrame, convert: Callable[[Clip, wav.Header, np.ndarray], Clip | None], schema: str
 ) -> DataFrame:
     """Make a row of each readable clip's columns and what ``convert`` returns for its sound."""
@@ -121,7 +122,7 @@ def normalize(clips: DataFrame) -> DataFrame:
             "content": wav.encode(result),
         }
 
-    return _map_readable(
+    return map_readable(
         clips,
         convert,
         "file_path string, source_rate int, source_channels int, converted boolean, "
@@ -145,7 +146,7 @@ def log_mel_features(clips: DataFrame) -> DataFrame:
         bands = zip(range(sound.MEL_BANDS), means.tolist(), peaks.tolist(), strict=True)
         return {"features": features.tobytes(), "bands": list(bands)}
 
-    return _map_readable(
+    return map_readable(
         clips,
         convert,
         "file_path string, transcript string, features binary, "
@@ -153,6 +154,25 @@ def log_mel_features(clips: DataFrame) -> DataFrame:
     )
 
 
+def transcribe(clips: DataFrame, recognise: Callable[[np.ndarray], str]) -> DataFrame:
+    """Return what a recogniser ``heard`` in each readable clip, and how long it took.
+
+    ``recognise`` is sent to the tasks and gets a whole clip as 16 kHz mono samples.
+    """
+
+    def convert(clip: Clip, header: wav.Header, samples: np.ndarray) -> Clip:
+        start = time.perf_counter()
+        heard = recognise(sound.resample(samples, header.sample_rate))
+        return {
+            "heard": heard,
+            "decode_s": time.perf_counter() - start,
+            "audio_s": header.n_samples / header.sample_rate,
+        }
+
+    schema = "file_path string, transcript string, heard string, decode_s double, audio_s double"
+    return map_readable(clips, convert, schema)
+
+
 def missing_tempo_variants(clips: DataFrame) -> DataFrame:
     """Make the slow and fast variants that cached base clips lack, at unchanged pitch."""
     cache = cached_clips(clips)
@@ -173,7 +193,7 @@ def missing_tempo_variants(clips: DataFrame) -> DataFrame:
             "content": wav.encode(result),
         }
 
-    return _map_readable(
+    return map_readable(
         sources.join(lookup_table(wanted), "source_path"),
         convert,
         "file_path string, source_path string, variant string, tempo double, "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import array_literal, count_leading
 from callsift.functions.numeric import whole_quotient
 from callsift.operators.ordering import SLICE, running_totals, value_slice
-from callsift.runtime import lookup_table
+from callsift.runtime import for_sketching, lookup_table
 
 N_BINS = 10
 N_ROC_STEPS = 100
@@ -96,7 +96,9 @@ def _sketched_bins(
     usable = _usable(scored)
     sketch = F.percentile_approx("score", array_literal(shares, "double"), SKETCH_ACCURACY)
     groups = lookup_table(
-        usable.groupBy(*by).agg(F.count("*").alias("group_rows"), sketch.alias("edges"))
+        for_sketching(usable)
+        .groupBy(*by)
+        .agg(F.count("*").alias("group_rows"), sketch.alias("edges"))
     )
     filled = usable.join(groups, list(by)).select(
         *by, place(F.col("edges")).alias("number"), "score", "label"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import array_literal, array_sum, value_counts
 from callsift.functions.text import terms
 from callsift.model import MAX_TERMS, LinearModel, Settings, Vocabulary
-from callsift.runtime import cached, in_parallel, local_frame
+from callsift.runtime import cached, in_parallel, local_frame, top_rows
 
 # No real term is empty. Every text is given this one, so its document count is the corpus size.
 _EVERY_TEXT = ""
@@ -73,13 +73,9 @@ def _choose_terms(totals: DataFrame, settings: Settings, fold: int | None) -> Fi
     eligible = docs >= settings.min_df
     if settings.ngram_max == 1:
         eligible &= ~term.contains(" ")
-    top = (
-        totals.where(eligible | (is_corpus & docs.isNotNull()))
-        .select(term, total, docs)
-        .orderBy(is_corpus.desc(), total.desc(), term)
-        .limit(settings.max_features + 1)
-        .collect()
-    )
+    candidates = totals.where(eligible | (is_corpus & docs.isNotNull())).select(term, total, docs)
+    commonest_first = [is_corpus.desc(), total.desc(), term]
+    top = top_rows(candidates, commonest_first, settings.max_features + 1).collect()
     if not top:
         return FittedVocabulary((), (), (), (), 0)
     (_, *chosen), (_, *total_counts), (n_texts, *doc_counts) = zip(*sorted(top), strict=True)
@@ -97,8 +93,6 @@ def fit_vocabularies(
     """
     ngram_max = max(settings.ngram_max for settings, _ in wanted)
     totals = _term_totals(examples, ngram_max, {fold for _, fold in wanted})
-    if len(wanted) == 1:
-        return [_choose_terms(totals, *wanted[0])]
     with cached(totals):
         totals.count()
         return in_parallel(examples.sparkSession, lambda one: _choose_terms(totals, *one), wanted)

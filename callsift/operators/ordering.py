@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_literal, count_leading
-from callsift.runtime import lookup_table, materialize
+from callsift.runtime import lookup_table, materialize, quantile_cuts, shuffle_partitions
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -46,10 +46,8 @@ def value_slice(rows: DataFrame, column: str) -> Column:
     The cuts become constants of the plan, so nothing needs storing. They decide only where the
     work is split, never what it returns.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(4 * partitions, MAX_VALUE_SLICES)
-    shares = [number / n_slices for number in range(1, n_slices)]
-    cuts = rows.approxQuantile(column, shares, 0.25 / n_slices)
+    n_slices = min(4 * shuffle_partitions(rows), MAX_VALUE_SLICES)
+    cuts = quantile_cuts(rows, F.col(column), n_slices)
     return count_leading(array_literal(cuts, "double"), lambda cut: cut < F.col(column), n_slices)
 
 

@@ -4,6 +4,7 @@ Chance comes from a hash of the seed and the row's key, never from the row's pla
 so a result does not change when the input is reordered or a task runs again.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import array_literal, bind, count_leading
 from callsift.functions.numeric import whole_quotient
 from callsift.operators.ordering import number_rows
-from callsift.runtime import collect_bounded, local_frame
+from callsift.runtime import collect_bounded, local_frame, shuffle_partitions
 
 SEED = 42
 SPLITS = ("train", "val", "test")
@@ -23,7 +24,7 @@ N_FOLDS = 5
 SENTENCE_COPIES = 100
 
 MAX_CUTS = 10_000
-_BUCKET_DIGITS = 4
+_BUCKETS_PER_PARTITION = 4
 
 
 def seeded_draw(key: Sequence[str], seed: int) -> Column:
@@ -44,10 +45,11 @@ def _draws_at_ranks(
 ) -> dict[str, list[str]]:
     """Find each stratum's draws at the ranks that its size calls for, without sorting it.
 
-    Counts per leading digits show which of 65,536 even buckets holds a rank. Only those few
+    Counts per leading digits show which of many even buckets holds a rank. Only those few
     buckets are then sorted.
     """
-    bucketed = draws.withColumn("bucket", F.substring("draw", 1, _BUCKET_DIGITS))
+    digits = math.ceil(math.log(_BUCKETS_PER_PARTITION * shuffle_partitions(draws), 16))
+    bucketed = draws.withColumn("bucket", F.substring("draw", 1, digits))
     stratum = Window.partitionBy("stratum")
     targets = (
         bucketed.groupBy("stratum", "bucket")

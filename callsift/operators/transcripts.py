@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import SPOKEN_WORD, word_edits, words
-from callsift.runtime import collect_bounded, local_frame, materialize
+from callsift.runtime import materialize, pinned
 
 BEFORE_TUNING = "base"
 AFTER_TUNING = "tuned"
 MAX_MEAN_WER = 0.50
 # Mean word error rates are compared to this many decimals.
 WER_DECIMALS = 4
-MAX_MODELS = 50_000
 
 
 def comparable(mean_wer: Column) -> Column:
@@ -55,11 +54,11 @@ def model_summary(errors: DataFrame) -> DataFrame:
 
 def model_verdicts(errors: DataFrame) -> DataFrame:
     """Say of each model whether it meets the floor and is no worse than the untuned one."""
-    summary = model_summary(errors)
-    models = collect_bounded(summary, MAX_MODELS, "speech models")
-    base = next((model.mean_wer for model in models if model.model_name == BEFORE_TUNING), None)
+    summary = pinned(model_summary(errors))
+    untuned = summary.where(F.col("model_name") == BEFORE_TUNING).first()
+    base = untuned.mean_wer if untuned else None
     mean = comparable(F.col("mean_wer"))
-    return local_frame(errors.sparkSession, models, summary.schema).withColumns(
+    return summary.withColumns(
         {
             "meets_floor": mean < MAX_MEAN_WER,
             "no_worse_than_base": mean <= comparable(F.lit(base).cast("double")),

@@ -110,8 +110,8 @@ def transcription_impact(pairs: DataFrame, model: LinearModel, lexicon: DataFram
         compared,
         said_urgent,
         heard_urgent,
-        F.size("said_keywords").alias("n_keywords"),
-        F.size(F.array_except("said_keywords", "heard_keywords")).alias("n_keywords_lost"),
+        F.array_size("said_keywords").alias("n_keywords"),
+        F.array_size(F.array_except("said_keywords", "heard_keywords")).alias("n_keywords_lost"),
     ).distinct()
     return findings.groupBy("model_name").agg(
         F.count("*").alias("n_clips"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.operators import audio, sentences, transcripts
-from callsift.runtime import lookup_table
+from callsift.runtime import lookup_table, union_all
 from callsift.sources.workspace import Workspace
 
 # A clip can take a megabyte. Parquet's defaults, made for small values, would have writers and
@@ -60,18 +60,14 @@ def write_training_set(
             "file_path", F.col("sentence").alias("transcript")
         )
     )
-    synthetic = audio.describe_clips(cache).join(spoken, "file_path")
-    is_usable = F.col("status") == "ok"
-
-    def entries(rows: DataFrame, origin: str) -> DataFrame:
-        named = rows.withColumn("origin", F.lit(origin))
-        return named.select("file_path", "origin", "transcript", "duration_s", "content")
-
-    public = entries(audio.usable_public_clips(clips), "public")
-    selected = public.unionByName(entries(synthetic.where(is_usable), "synthetic"))
+    synthetic = audio.describe_clips(cache).where(F.col("status") == "ok").join(spoken, "file_path")
+    selected = union_all(
+        rows.select("file_path", F.lit(name).alias("origin"), "transcript", "duration_s", "content")
+        for name, rows in (("public", audio.usable_public_clips(clips)), ("synthetic", synthetic))
+    )
     stored = _store_clips(workspace, "training_set", selected)
     unusable = workspace.table("speech/unusable_cache").replace(
-        synthetic.where(~is_usable).select("file_path", "status", "sample_rate")
+        spoken.select("file_path").subtract(stored.select("file_path"))
     )
     workspace.record(
         "speech/training_set",

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.operators import audio, sentences, transcripts
-from callsift.plans import speech
+from callsift.operators import audio, recognition, sentences, transcripts, triage
+from callsift.plans import speech, transcription
 from callsift.sources.file_tree import unpack_files
+from callsift.sources.model_exports import load_model
 from callsift.sources.tables import read_table
 from callsift.sources.workspace import Workspace
 
@@ -74,6 +75,33 @@ def speech_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("content")
 
 
+def _pretrained(workspace: Workspace, clips: DataFrame) -> DataFrame:
+    model = recognition.pretrain(audio.usable_public_clips(clips))
+    return workspace.table("speech/base_model").replace(model)
+
+
+def speech_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune a recogniser pretrained on the public clips; give held-out WER before and after."""
+    workspace, clips = Workspace.scratch(spark), _clips(spark, data_dir, spread=True)
+    base = _pretrained(workspace, clips)
+    chosen = speech.write_training_set(workspace, clips, *_templates_and_lexicon(spark, data_dir))
+    tuned = transcription.finetune(workspace, "first", base, chosen)
+    return transcription.compare_on_held_out(workspace, clips, base, tuned).drop("mean_rtf")
+
+
+def transcribe_and_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transcribe each recording with a recogniser trained on the public clips, and triage it."""
+    workspace, clips = Workspace.scratch(spark), _clips(spark, data_dir, spread=True)
+    outcomes = transcription.transcribe_and_triage(
+        workspace,
+        clips,
+        recognition.WordRecogniser(_pretrained(workspace, clips)),
+        load_model(read_table(spark, data_dir, "model_exports"), "full"),
+        read_table(spark, data_dir, "lexicon"),
+    )
+    return triage.flatten_keywords(outcomes)
+
+
 def transcript_wer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each transcribed clip its word error rate and real-time factor."""
     return transcripts.clip_errors(_pairs(spark, data_dir))

@@ -8,7 +8,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ from callsift.sources.filesystem import TransientFolder
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_TOP_CANDIDATES = 2_000_000
 PARALLEL_JOBS = 6
 
 
@@ -80,6 +81,32 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
+    """Keep the first rows in an order.
+
+    Each task hands in its own first rows, so the tasks are kept few enough for those to fit in one
+    place. The rows should be stored or cached, or the work before them is narrowed too.
+    """
+    return rows.coalesce(max(1, MAX_TOP_CANDIDATES // limit)).orderBy(*order).limit(limit)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Return the session's number of shuffle partitions: how finely it wants work divided."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Merge a scan's many small tasks, since the quantile sketches of all tasks meet in one."""
+    return rows.coalesce(shuffle_partitions(rows))
+
+
+def quantile_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[float]:
+    """Return the values that cut the rows into parts of roughly equal size."""
+    values = for_sketching(rows.select(value.cast("double").alias("value")))
+    shares = [number / n_parts for number in range(1, n_parts)]
+    return values.approxQuantile("value", shares, min(0.01, 0.5 / n_parts)) if shares else []
+
+
 def _local_if_small(rows: DataFrame) -> DataFrame | None:
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:

@@ -86,7 +86,8 @@ def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
     files = reader.load(present, "binaryFile", pathGlobFilter="*.txt", recursiveFileLookup=True)
     source_file = F.substr("path", F.lit(len(root) + 2))
     segments = F.split(source_file, "/")
-    return files.where((F.size(segments) == 3) & (F.col("length") > 0)).select(
+    is_review = source_file.rlike(r"\A[^/]+/[^/]+/[^/._][^/]*\z") & (F.col("length") > 0)
+    return files.where(is_review).select(
         F.regexp_replace(F.array_join(segments, "_"), r"\.txt\z", "").alias("review_id"),
         F.col("content").cast("string").alias("text"),
         (segments[1] == "pos").cast("bigint").alias("label"),

@@ -1,5 +1,6 @@
 """The few file operations the jobs need, on any URI that Spark itself can read."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,12 +23,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """List the names directly inside a folder, sorted; anything but a folder has none."""
+def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """List, sorted, the names directly inside a folder that match a regular expression."""
     system, location = _resolve(spark, path)
     if not system.isDirectory(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The listing crosses over from the JVM as one string, not with a call per entry.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    parent = re.escape(system.makeQualified(location).toString())
+    return sorted(re.findall(rf"{parent}/({pattern})[,}}]", listing))
+
+
+def count_row_groups(spark: SparkSession, uri: str) -> int:
+    """Return the number of row groups of a Parquet file: the most tasks that can read it."""
+    jvm = spark._jvm
+    _, location = _resolve(spark, jvm.java.net.URI(uri))
+    configuration = spark._jsc.hadoopConfiguration()
+    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(configuration, location)
+    return footer.getBlocks().size()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -31,8 +31,10 @@ SCHEMAS = {
     ),
 }
 
-# Parquet's usual row group size: a scan cannot be split any finer than this.
-ROW_GROUP_BYTES = 128 << 20
+# Spark gives a scan task at least this much of a file, and never part of a row group.
+_MIN_SPLIT_BYTES = 4 << 20
+# An input with more files than this is taken to be divided well enough.
+_FEW_FILES = 16
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,16 +50,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
     """Read a Parquet file or folder.
 
-    Pass ``spread`` ahead of costly per-row work. An input too small to give every core a row
-    group is then dealt out over the cores; a large one is never shuffled for this.
+    Pass ``spread`` ahead of costly per-row work. An input whose layout would leave half the cores
+    idle is then dealt out over all of them; any other is never shuffled for this.
     """
     declared = StructType.fromDDL(schema)
     rows = spark.read.schema(declared).parquet(path).select(*declared.names)
     cores = spark.sparkContext.defaultParallelism
-    if (
-        spread
-        and len(rows.inputFiles()) < cores
-        and filesystem.size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES
-    ):
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores) if spread and _fills_at_most(rows, path, cores // 2) else rows
+
+
+def _fills_at_most(rows: DataFrame, path: str, n_tasks: int) -> bool:
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    if len(files) > min(n_tasks, _FEW_FILES):
+        return False
+    return (
+        filesystem.size_in_bytes(spark, path) <= n_tasks * _MIN_SPLIT_BYTES
+        or sum(filesystem.count_row_groups(spark, file) for file in files) <= n_tasks
+    )

@@ -7,8 +7,7 @@ that it is stored already, and no job ever has to delete a user's files.
 
 import json
 import logging
-import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any, NamedTuple, Self
@@ -24,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 MAX_REPORT_ROWS = 10_000
 
-_VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
+_VERSION_NAME = r"v\d{10}-[0-9a-f]{8}"
 _EXACT_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Options under which each format gives back exactly the values that were written.
 _FORMAT_OPTIONS = {
@@ -66,8 +65,8 @@ class _Versioned:
         return next(self.versions(), None)
 
     def _attempts(self) -> list[Version]:
-        names = map(_VERSION_NAME.fullmatch, filesystem.child_names(self.spark, self.path))
-        return [Version(int(name[1]), f"{self.path}/{name[0]}") for name in names if name]
+        names = filesystem.child_names(self.spark, self.path, _VERSION_NAME)
+        return [Version(int(name[1:].partition("-")[0]), f"{self.path}/{name}") for name in names]
 
     def _next_number(self) -> int:
         latest = self.latest()

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callsift.runtime import materialized
+from callsift.runtime import materialized, quantile_cuts
 from callsift.sources.tables import SCHEMAS
 from callsift.sources.workspace import Workspace
 
@@ -143,9 +143,7 @@ def replay(rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = 3
     stopped after it, so it resumes from its checkpoint every time.
     """
     arrival = arrival.cast("double")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    for after, through in pairwise([-inf, *cuts, inf]):
+    for after, through in pairwise([-inf, *quantile_cuts(rows, arrival, deliveries), inf]):
         rows.where((arrival > after) & (arrival <= through)).write.mode("append").parquet(job.inbox)
         job.drain()
     return job.result()

@@ -40,7 +40,7 @@ def _with_copies(chance: Random, rows: list[tuple]) -> list[tuple]:
 
 def _review_files(chance: Random) -> list[tuple]:
     folders = ("train/pos", "train/neg", "test/neg", "Train/pos", "train/pos/k=v", "x/train/pos")
-    names = ("{}.txt", "{} b%20+é.txt", "{}.txt.txt", "{}.TXT", "_{}.txt", "[{}]*?.txt", "{}:#.txt")
+    names = ("{}.txt", "{} b%20+é.txt", "{}.txt.txt", "{}.TXT", "_{}=.txt", "[{}]*?:#.txt")
     texts = ("", "rain", *[f"<p>\ufeff{_text(chance)}</p>" for _ in range(60)])
     return [
         (f"{folder}/{name.format(number)}", chance.choice(texts))

@@ -1,6 +1,8 @@
 """Helpers shared by the tests."""
 
+import io
 import os
+import wave
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -44,6 +46,20 @@ def log_row(
     return event_id, instance, at(second), at(second + delay), latency, error, *answer, tokens
 
 
+def tone(hertz: float = 440, seconds: float = 1.0, rate: int = 16_000) -> np.ndarray:
+    """Return the samples of a sine wave."""
+    return np.rint(10_000 * np.sin(2 * np.pi * hertz * np.arange(round(seconds * rate)) / rate))
+
+
+def clip(*channels: np.ndarray, rate: int = 16_000, width: int = 2) -> bytes:
+    """Return a WAV file of these channels."""
+    content = io.BytesIO()
+    with wave.open(content, "wb") as file:
+        file.setparams((len(channels), width, rate, 0, "NONE", ""))
+        file.writeframes(np.column_stack(channels).astype("<i2").tobytes())
+    return content.getvalue()
+
+
 def data_set(name: str) -> str:
     """Return the folder of one of the test data sets."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

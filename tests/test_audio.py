@@ -14,19 +14,7 @@ from callsift.queries import speech as queries
 from callsift.queries.speech_sql import TEMPLATE_EXPAND
 from callsift.sources.file_tree import unpack_files
 from tests import brute_force
-from tests.support import data_set, run_sql, tuples
-
-
-def tone(hertz=440, seconds=1.0, rate=16_000):
-    return np.rint(10_000 * np.sin(2 * np.pi * hertz * np.arange(round(seconds * rate)) / rate))
-
-
-def clip(*channels, rate=16_000, width=2):
-    content = io.BytesIO()
-    with wave.open(content, "wb") as file:
-        file.setparams((len(channels), width, rate, 0, "NONE", ""))
-        file.writeframes(np.column_stack(channels).astype("<i2").tobytes())
-    return content.getvalue()
+from tests.support import clip, data_set, run_sql, tone, tuples
 
 
 def samples_of(content):
@@ -149,7 +137,7 @@ def test_the_training_set_keeps_bounds_and_reports_a_bad_cache(workspace, table)
         ("synthetic/care_000.wav", "Jo fell", second),
     ]
     unusable = workspace.table("speech/unusable_cache").read()
-    assert tuples(unusable, "status") == [("unreadable",), ("wrong_rate",)]
+    assert tuples(unusable) == [("synthetic/care_000_fast.wav",), ("synthetic/care_000_slow.wav",)]
     record = workspace.last_record("speech/training_set")
     assert record["clips_per_origin"] == {"public": 2, "synthetic": 1}
 
