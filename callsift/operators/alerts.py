@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callsift.functions.numeric import whole_quotient
 from callsift.operators.monitoring import INSTANCE
-from callsift.operators.ordering import SLICE
+
+STEPS_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -38,87 +40,76 @@ MODEL_DRIFT = AlertRule("ModelDrift", "warning", "drift_score", 0.3, 3)
 RULES = (HIGH_ERROR_RATE, HIGH_LATENCY, MODEL_DRIFT)
 
 
-def check_rules(snapshots: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
-    """Return one row per snapshot and rule. Earlier snapshots play no part."""
-    checks = (
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.severity).alias("severity"),
-            F.lit(rule.condition).alias("condition"),
-            F.col(rule.metric).cast("double").alias("metric_value"),
-            F.lit(float(rule.threshold)).alias("threshold"),
-            rule.fires().alias("fired"),
+def _checks(rules: Sequence[AlertRule]) -> Column:
+    return F.array(
+        *(
+            F.struct(
+                F.lit(rule.name).alias("rule_name"),
+                F.lit(rule.severity).alias("severity"),
+                F.lit(rule.condition).alias("condition"),
+                F.col(rule.metric).cast("double").alias("metric_value"),
+                F.lit(float(rule.threshold)).alias("threshold"),
+                rule.fires().alias("fired"),
+            )
+            for rule in rules
         )
-        for rule in rules
-    )
-    checked = snapshots.select(
-        INSTANCE, F.col("last_ts").alias("checked_at"), F.inline(F.array(*checks))
     )
+
+
+def check_rules(snapshots: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
+    """Return one row per snapshot and rule. Earlier snapshots play no part."""
+    checked_at = F.col("last_ts").alias("checked_at")
+    checked = snapshots.select(INSTANCE, checked_at, F.inline(_checks(rules)))
     return checked.withColumn("fired_at", F.when(F.col("fired"), F.col("checked_at")))
 
 
-def _runs_in_slices(series: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
-    """Return the runs of firing steps inside each slice, and a slice's first step if quiet."""
-    in_slice = Window.partitionBy(INSTANCE, SLICE).orderBy("step")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The steps of one run have all seen the same number of quiet steps.
-    states = (
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.severity).alias("severity"),
-            F.col(rule.metric).cast("double").alias("value"),
-            rule.fires().alias("fired"),
-            F.count_if(~rule.fires()).over(so_far).alias("quiet_steps"),
-        )
-        for rule in rules
-    )
-    steps = series.withColumns(
-        {
-            "opens_slice": F.lag("step").over(in_slice).isNull(),
-            "next_ts": F.lead("ts").over(in_slice),
-            "states": F.array(*states),
-        }
-    )
+def _join_runs(runs: DataFrame, among: Column) -> DataFrame:
+    """Merge runs that follow each other without a gap and agree in ``among``."""
+    chain = (INSTANCE, "rule_name", "severity", "among")
+    covered = F.sum("n_steps").over(Window.partitionBy(*chain).orderBy("first_step"))
     return (
-        steps.select("*", F.inline_outer("states"))
-        .where(F.col("fired") | F.col("opens_slice"))
-        .groupBy(INSTANCE, SLICE, "rule_name", "severity", "fired", "quiet_steps")
+        runs.withColumn("among", among)
+        .withColumn("quiet_steps", F.col("first_step") + F.col("n_steps") - covered)
+        .groupBy(*chain, "quiet_steps")
         .agg(
-            F.bool_or(F.col("opens_slice") | F.col("next_ts").isNull()).alias("at_edge"),
-            F.min("step").alias("first_step"),
-            F.min_by("event_id", "step").alias("first_event_id"),
-            F.min("ts").alias("first_ts"),
-            F.max_by("next_ts", "step").alias("next_ts"),
-            F.count("*").alias("n_steps"),
-            F.max("value").alias("peak_value"),
+            F.min_by("first_event_id", "first_step").alias("first_event_id"),
+            F.min("fired_at").alias("fired_at"),
+            F.max_by("cleared_at", "first_step").alias("cleared_at"),
+            F.sum("n_steps").alias("n_steps"),
+            F.max("peak_value").alias("peak_value"),
+            F.min("first_step").alias("first_step"),
         )
     )
 
 
-def alert_episodes(series: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
+def alert_episodes(
+    series: DataFrame, rules: Sequence[AlertRule] = RULES, block: int = STEPS_PER_BLOCK
+) -> DataFrame:
     """Return each unbroken run of steps of a ``metric_series`` at which a rule fired.
 
-    Runs are found slice by slice. Only those at the edge of a slice, a few per slice, meet in one
-    place to be joined up with their neighbours.
+    Only firing steps are shuffled. They are joined up within blocks of steps first, and then only
+    the runs at the edges of blocks meet in one task, however long an instance keeps firing.
     """
-    runs = _runs_in_slices(series, rules).withColumn(
-        "inner_run", F.when(~F.col("at_edge"), F.col("first_step"))
+    firing = series.select("*", F.inline(_checks(rules))).where("fired")
+    steps = firing.withColumn("n_steps", F.lit(1)).withColumnsRenamed(
+        {
+            "step": "first_step",
+            "event_id": "first_event_id",
+            "ts": "fired_at",
+            "next_ts": "cleared_at",
+            "metric_value": "peak_value",
+        }
     )
-    chain = (INSTANCE, "rule_name", "inner_run")
-    in_order = Window.partitionBy(*chain).orderBy("first_step")
-    skipped = F.col("first_step") + F.col("n_steps") - F.sum("n_steps").over(in_order)
-    return (
-        runs.withColumn("next_ts", F.coalesce("next_ts", F.lead("first_ts").over(in_order)))
-        .where("fired")
-        .withColumn("skipped_steps", skipped)
-        .groupBy(*chain, "skipped_steps")
-        .agg(
-            F.min_by("first_event_id", "first_step").alias("first_event_id"),
-            F.first("severity").alias("severity"),
-            F.min("first_ts").alias("fired_at"),
-            F.max_by("next_ts", "first_step").alias("cleared_at"),
-            F.sum("n_steps").alias("n_steps"),
-            F.max("peak_value").alias("peak_value"),
-        )
-        .drop("inner_run", "skipped_steps")
+    first = F.col("first_step")
+    runs = _join_runs(steps, whole_quotient(first, block))
+    is_inner = (first % block > 0) & ((first + F.col("n_steps")) % block > 0)
+    return _join_runs(runs, F.when(is_inner, first)).select(
+        INSTANCE,
+        "rule_name",
+        "first_event_id",
+        "severity",
+        "fired_at",
+        "cleared_at",
+        "n_steps",
+        "peak_value",
     )

@@ -5,6 +5,7 @@ that continues an instance is primed with a few hundred warm-up rows, which stan
 before it: the newest values, and the counts so far.
 """
 
+import sys
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,33 +21,40 @@ from callsift.operators.monitoring import (
     INSTANCE,
     MonitorSettings,
     monitored_columns,
-    newest,
     summarise,
 )
 from callsift.operators.ordering import POSITION, SLICE, range_slices, sort_key
-from callsift.runtime import lookup_table
+from callsift.runtime import lookup_table, shuffle_partitions
 
 _COUNTS = ("n_requests", "n_errors", "n_answers")
 
 
-def _warm_up_rows(sliced: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """Return the rows that bring each continuing slice up to date, at negative positions."""
+def _handovers(sliced: DataFrame) -> DataFrame:
+    """Return the counts so far wherever an instance continues in another slice.
+
+    Only the last instance of a slice can do so, which makes at most one row per slice.
+    """
     in_order = Window.partitionBy(INSTANCE).orderBy(SLICE)
-    # Only the last instance of a slice can continue, so there is at most one handover per slice.
-    handovers = lookup_table(
+    return lookup_table(
         sliced.groupBy(INSTANCE, SLICE)
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .agg(F.min("ts").alias("ts"), *(F.sum(name).alias(name) for name in _COUNTS))
         .withColumns({name: F.sum(name).over(in_order) for name in _COUNTS})
         .withColumn("next_slice", F.lead(SLICE).over(in_order))
+        .withColumn("next_ts", F.lead("ts").over(in_order))
         .where(F.col("next_slice").isNotNull())
     )
+
+
+def _warm_up_rows(sliced: DataFrame, handovers: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """Return the rows that bring each continuing slice up to date, at negative positions."""
+    in_order = Window.partitionBy(INSTANCE).orderBy(SLICE)
     continued = sliced.join(handovers, [INSTANCE, SLICE], "left_semi")
     tails = summarise(continued, settings, [INSTANCE, SLICE]).join(handovers, [INSTANCE, SLICE])
 
     def carried(measure: str, slices: WindowSpec) -> Column:
         size = settings.window_sizes()[measure]
-        reach = F.collect_list(f"recent_{measure}").over(slices.rowsBetween(1 - size, 0))
-        return newest(F.flatten(reach), size)["value"]
+        reach = F.collect_list(f"recent_{measure}.value").over(slices.rowsBetween(1 - size, 0))
+        return F.slice(F.flatten(F.reverse(reach)), 1, size)
 
     # Answers may lie any number of failed slices back, so those slices are stepped over.
     answered = F.size("recent_prediction") > 0
@@ -68,6 +76,17 @@ def _warm_up_rows(sliced: DataFrame, settings: MonitorSettings) -> DataFrame:
     )
 
 
+def _look_ahead_rows(handovers: DataFrame) -> DataFrame:
+    """Return a last row for each slice that is continued, with the time of the next request."""
+    return handovers.select(
+        INSTANCE,
+        SLICE,
+        F.lit(sys.maxsize).alias(POSITION),
+        F.col("next_ts").alias("ts"),
+        F.lit(0.0).alias("latency_ms"),
+    )
+
+
 def _slide(
     batches: Iterator[pa.RecordBatch], settings: MonitorSettings
 ) -> Iterator[pa.RecordBatch]:
@@ -99,8 +118,8 @@ def _slide(
 def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
     """Return each distinct request with its ``step`` and its instance's figures at that step.
 
-    The figures are ``p95_ms``, ``error_rate``, ``positive_rate`` and ``drift_score``. The rows keep
-    their ``SLICE``, for later work that needs them in order.
+    The figures are ``p95_ms``, ``error_rate``, ``positive_rate`` and ``drift_score``. They stand
+    until ``next_ts``, the time of the instance's next request.
     """
     requests = monitored_columns(log).drop("confidence").distinct()
     sliced = range_slices(requests, [*sort_key(INSTANCE), "ts", "event_id"]).withColumns(
@@ -111,22 +130,23 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
             "n_answers": F.col("prediction").isNotNull().cast("int"),
         }
     )
-    so_far = (
-        Window.partitionBy(INSTANCE, SLICE)
-        .orderBy(POSITION)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_slice = Window.partitionBy(SLICE, INSTANCE).orderBy(POSITION)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    handovers = _handovers(sliced)
     counted = (
         sliced.drop("is_error", "confidence")
-        .unionByName(_warm_up_rows(sliced, settings), allowMissingColumns=True)
+        .unionByName(_warm_up_rows(sliced, handovers, settings), allowMissingColumns=True)
+        .unionByName(_look_ahead_rows(handovers), allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(log), F.col(SLICE))
+        .withColumn("next_ts", F.lead("ts").over(in_slice))
         .withColumns({name: F.sum(name).over(so_far) for name in _COUNTS})
         .withColumn("samples", F.least("n_answers", F.lit(settings.predictions)))
-        .sortWithinPartitions(INSTANCE, SLICE, POSITION)
+        .sortWithinPartitions(SLICE, INSTANCE, POSITION)
     )
     added = {"p95_ms": F.lit(0.0), "positives": F.lit(0).cast("bigint")}
     slid = counted.mapInArrow(partial(_slide, settings=settings), counted.withColumns(added).schema)
     positive_rate = settings.positive_rate(F.col("positives"), F.col("samples"))
-    return slid.where(F.col(POSITION) >= 0).select(
+    return slid.where(F.col("event_id").isNotNull()).select(
         "event_id",
         INSTANCE,
         "ts",
@@ -135,7 +155,7 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
         (F.col("n_errors") / F.col("n_requests")).alias("error_rate"),
         positive_rate.alias("positive_rate"),
         settings.drift_score(positive_rate, F.col("samples")).alias("drift_score"),
-        SLICE,
+        "next_ts",
     )
 
 

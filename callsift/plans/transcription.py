@@ -48,7 +48,8 @@ def compare_on_held_out(
         .withColumn("model_name", F.lit(name))
         for name, model in ((BEFORE_TUNING, base), (AFTER_TUNING, tuned))
     )
-    return evaluate_models(workspace, pairs)
+    # Timings differ when a task runs again, so they are fixed before anything shuffles them.
+    return evaluate_models(workspace, materialize(pairs))
 
 
 def transcribe_and_triage(

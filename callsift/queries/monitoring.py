@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from callsift.operators import alerts, drift, monitoring, rates, series
 from callsift.operators.monitoring import INSTANCE
-from callsift.operators.ordering import SLICE
 from callsift.plans import service
 from callsift.sources.tables import read_table
 from callsift.sources.workspace import Workspace
@@ -70,7 +69,7 @@ def alert_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log: p95 latency, error rate and drift score after every request."""
-    return series.metric_series(_log(spark, data_dir)).drop("positive_rate", SLICE)
+    return series.metric_series(_log(spark, data_dir)).drop("positive_rate", "next_ts")
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

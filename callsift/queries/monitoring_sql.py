@@ -150,16 +150,23 @@ def _psi(samples: str, key: str) -> str:
         FROM bins
     ),
     binned AS (
-        SELECT {key}, bin.expected, count(token_count) AS n,
+        SELECT {key}, bin.expected,
                avg((token_count >= bin.low AND (token_count < bin.high
                     OR token_count = bin.high AND bin.high = bin.top))::INT) + 1e-6 AS actual
         FROM (SELECT *, unnest((SELECT list(shares) FROM shares)) AS bin FROM {samples})
         GROUP BY {key}, bin
+    ),
+    indices AS (
+        SELECT {key}, n_current,
+               CASE WHEN n_current = 0 OR (SELECT count(*) FROM baseline) = 0 THEN NULL
+                    WHEN count(actual) < 2 THEN 0
+                    ELSE sum((actual - expected) * ln(actual / expected)) END AS psi
+        FROM (SELECT {key}, count(token_count) AS n_current FROM {samples} GROUP BY {key})
+        LEFT JOIN binned USING ({key}) GROUP BY {key}, n_current
     )
-    SELECT {key}, n AS n_current, sum((actual - expected) * ln(actual / expected)) AS psi,
-           CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'slight'
-                WHEN psi >= 0.25 THEN 'significant' END AS verdict
-    FROM binned GROUP BY {key}, n
+    SELECT *, CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'slight'
+                   WHEN psi >= 0.25 THEN 'significant' END AS verdict
+    FROM indices
     """
 
 

@@ -5,6 +5,7 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -39,8 +40,8 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
 def unpack_files(files: DataFrame, root: str) -> int:
     """Write each ``(file_path, content)`` row as a file under ``root``, and count the files.
 
-    Rows without content and paths that could leave the root give no file. A task that is retried
-    writes the same bytes again.
+    Rows without content and paths that could leave the root give no file. A file gets its name
+    only once it is whole, so a task that is lost or runs twice never leaves a part of one.
     """
     root = filesystem.qualified(files.sparkSession, root)
 
@@ -52,8 +53,10 @@ def unpack_files(files: DataFrame, root: str) -> int:
             for folder in set(map(posixpath.dirname, paths)):
                 system.create_dir(folder)
             for path, content in zip(paths, batch["content"], strict=True):
-                with system.open_output_stream(path, compression=None) as stream:
+                draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}")
+                with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
+                system.move(draft, path)
             yield pa.record_batch({"n_files": pa.array([len(paths)], pa.int64())})
 
     contents = files.select("file_path", F.col("content").cast("binary")).dropna()

@@ -123,6 +123,11 @@ class StoredTable(_VersionedRows):
         self._save(rows.write.partitionBy(*partition_by).options(**(options or {})), batch_id)
         return self.read(rows.schema).select(*rows.columns)
 
+    def superseded(self) -> list[str]:
+        """List the folders of older versions and of failed writes, which may be cleared away."""
+        latest = self.latest()
+        return [old.path for old in self._attempts() if latest and old.number < latest.number]
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Put a micro-batch's rows, at most once, in place of the stored rows with their keys."""
         unchanged = self.read(changes.schema).join(changes, list(keys), "left_anti")
@@ -211,6 +216,10 @@ class Workspace:
         self.record(name, **facts, rows=[row.asDict(recursive=True) for row in collected])
         return local_frame(self.spark, collected, rows.schema)
 
+    def records(self, name: str) -> DataFrame:
+        """Return every entry of an audit trail, for instance to compare past training runs."""
+        return self.log(f"records/{name}", "json").read()
+
     def last_record(self, name: str) -> dict[str, Any]:
         """Return the newest entry of an audit trail."""
         return self.document(f"records/{name}").read()

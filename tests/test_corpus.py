@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsift.operators import quality, splitting
-from callsift.operators.ordering import number_rows
+from callsift.operators.ordering import SLICE, number_rows, range_slices, value_slice
 from callsift.plans import audit
 from callsift.plans.corpus import LAYERS, CorpusLayers, build_summary
 from callsift.queries import corpus, corpus_sql
@@ -150,6 +150,14 @@ def test_an_empty_split_is_refused(frame):
         splitting.require_splits(frame([("train",), ("test",)], "split string"))
 
 
+def test_a_hot_group_or_a_narrow_range_is_cut_into_even_slices(spark, many_slices):
+    rows = spark.range(13_000).select("id", (F.col("id") > 99).alias("hot"))
+    by_range = range_slices(rows, ["hot", "id"])
+    crowded = rows.withColumn("score", F.when(F.col("hot"), 1 - F.col("id") / 1e12).otherwise(0))
+    for sliced in (by_range, crowded.withColumn(SLICE, value_slice(crowded, "score"))):
+        assert max(size for _, size in tuples(sliced.groupBy(SLICE).count())) < 2_000
+
+
 def test_row_numbers_run_on_across_slices(spark, many_slices):
     rows = spark.range(900).withColumn("kind", F.when(F.col("id") % 9 > 0, "hot"))
     numbered = tuples(number_rows(rows.repartition(3), ["kind"], [F.desc("id")], "number"))

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from callsift.operators import alerts, drift, monitoring, series
 from callsift.operators.lengths import length_histogram
 from callsift.operators.monitoring import INSTANCE, MonitorSettings
-from callsift.operators.ordering import SLICE
 from callsift.plans import service
 from callsift.queries.monitoring import approx_latency_sla, monitor_snapshot
+from callsift.queries.monitoring_sql import ALERT_EPISODES
+from callsift.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
     assert_near_rank,
+    assert_same_rows,
     at,
     data_set,
     log_row,
     physical_plan,
+    run_sql,
     session_settings,
     tuples,
 )
@@ -82,7 +85,6 @@ def test_a_busy_instance_is_replayed_exactly_in_many_slices(spark, table, many_s
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         replayed = series.metric_series(table("request_log", rows), settings).toPandas()
     assert len(replayed) == len(rows)
-    assert replayed[SLICE].value_counts().max() < settings.predictions
     for step in replayed.itertuples():
         so_far = rows[: step.step]
         latencies = sorted(row[4] for row in so_far[-50:])
@@ -93,6 +95,13 @@ def test_a_busy_instance_is_replayed_exactly_in_many_slices(spark, table, many_s
         assert step.positive_rate == (np.mean(answers) if len(answers) >= 3 else 0)
 
 
+@pytest.mark.parametrize("block", [1, 2, 7])
+def test_episodes_are_joined_up_across_blocks(spark, awkward_dir, block):
+    replayed = series.metric_series(read_table(spark, awkward_dir, "request_log"))
+    episodes = alerts.alert_episodes(replayed, block=block)
+    assert_same_rows(episodes.toArrow(), run_sql(ALERT_EPISODES, awkward_dir))
+
+
 def test_the_history_only_grows(workspace, table):
     log = table("request_log", [log_row(n, second=1_800 * n) for n in range(5)])
     first = tuples(service.extend_snapshot_history(workspace, log, until=at(5_000)))

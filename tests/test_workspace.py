@@ -23,7 +23,9 @@ def test_a_failed_write_leaves_the_older_table_in_place(workspace, frame):
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert tuples(table.read()) == [("a", 1)]
+    older = table.location()
     assert tuples(table.replace(frame([("c", 3)], PAIR))) == [("c", 3)]
+    assert table.superseded() == [older]
 
 
 def test_a_table_that_was_never_written(workspace):
@@ -60,7 +62,7 @@ def test_records_keep_their_history(workspace):
     workspace.record("runs", name="second")
     assert workspace.last_record("runs").keys() == {"recorded_at", "name"}
     assert workspace.last_record("runs")["name"] == "second"
-    assert len(list(workspace.document("records/runs").versions())) == 2
+    assert tuples(workspace.records("runs"), "name") == [("first",), ("second",)]
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
@@ -68,6 +70,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert runtime.scratch_folder(spark).startswith(f"{shared}/")
 
 
+def test_a_brief_copy_is_removed_after_its_block(spark):
+    with runtime.materialized(spark.range(3)) as rows:
+        [file, *_] = rows.inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+    assert filesystem.exists(spark, runtime.shared_folder(spark))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
