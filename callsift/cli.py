@@ -103,7 +103,7 @@ def run_stream(arguments: argparse.Namespace) -> int:
     inputs = {name: loaders[name]() for name in needed}
     job = job_type(Workspace(spark, arguments.root), arguments.inbox, **inputs)
     if arguments.every:
-        job.start(processingTime=arguments.every).awaitTermination()
+        job.run(arguments.every)
     else:
         job.drain()
         job.result().show()

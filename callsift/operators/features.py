@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from callsift.functions.arrays import array_literal, array_sum, value_counts
 from callsift.functions.text import terms
 from callsift.model import MAX_TERMS, LinearModel, Settings, Vocabulary
-from callsift.runtime import cached, in_parallel, local_frame, top_rows
+from callsift.runtime import cached, in_parallel, local_frame, shuffle_partitions, top_rows
 
 # No real term is empty. Every text is given this one, so its document count is the corpus size.
 _EVERY_TEXT = ""
@@ -64,7 +64,7 @@ def _term_totals(examples: DataFrame, ngram_max: int, held_out: set[int | None])
         counts = F.lit(True) if fold is None else F.col("fold") != fold
         sums.append(F.sum(F.when(counts & is_occurrence, F.col("copies"))).alias(f"total_{fold}"))
         sums.append(F.sum(F.when(counts & ~is_occurrence, F.col("copies"))).alias(f"docs_{fold}"))
-    return entries.groupBy("term").agg(*sums)
+    return entries.groupBy("term").agg(*sums).coalesce(shuffle_partitions(examples.sparkSession))
 
 
 def _choose_terms(totals: DataFrame, settings: Settings, fold: int | None) -> FittedVocabulary:

@@ -46,7 +46,7 @@ def value_slice(rows: DataFrame, column: str) -> Column:
     The cuts become constants of the plan, so nothing needs storing. They decide only where the
     work is split, never what it returns.
     """
-    n_slices = min(4 * shuffle_partitions(rows), MAX_VALUE_SLICES)
+    n_slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_VALUE_SLICES)
     cuts = quantile_cuts(rows, F.col(column), n_slices)
     return count_leading(array_literal(cuts, "double"), lambda cut: cut < F.col(column), n_slices)
 

@@ -11,7 +11,7 @@ from callsift.operators.curves import roc_auc
 CHAMPION = "logreg"
 CHALLENGER = "tuned"
 # Between equally good models the earlier one here wins.
-PREFERENCE = [CHAMPION, "linear_svc", "naive_bayes"]
+TIE_ORDER = [CHAMPION, "linear_svc", "naive_bayes"]
 # How much weighted F1 a new model may lose on the test split, and in cross-validation.
 TEST_F1_TOLERANCE = 0.005
 CV_F1_TOLERANCE = 0.01
@@ -26,7 +26,7 @@ def _of_model(name: str, value: Column) -> Column:
 def leaderboard(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each ``model_name`` of a group its accuracy, F1 and AUC, and mark the best by F1."""
     model = [*by, "model_name"]
-    place = F.array_position(F.lit(PREFERENCE), F.col("model_name"))
+    place = F.array_position(F.lit(TIE_ORDER), F.col("model_name"))
     ranking = Window.partitionBy(*by).orderBy(
         F.round("weighted_f1", SCORE_DECIMALS).desc(), place == 0, place, "model_name"
     )

@@ -137,7 +137,7 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
         sliced.drop("is_error", "confidence")
         .unionByName(_warm_up_rows(sliced, handovers, settings), allowMissingColumns=True)
         .unionByName(_look_ahead_rows(handovers), allowMissingColumns=True)
-        .repartitionById(shuffle_partitions(log), F.col(SLICE))
+        .repartitionById(shuffle_partitions(log.sparkSession), F.col(SLICE))
         .withColumn("next_ts", F.lead("ts").over(in_slice))
         .withColumns({name: F.sum(name).over(so_far) for name in _COUNTS})
         .withColumn("samples", F.least("n_answers", F.lit(settings.predictions)))

@@ -48,7 +48,8 @@ def _draws_at_ranks(
     Counts per leading digits show which of many even buckets holds a rank. Only those few
     buckets are then sorted.
     """
-    digits = math.ceil(math.log(_BUCKETS_PER_PARTITION * shuffle_partitions(draws), 16))
+    n_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(draws.sparkSession)
+    digits = math.ceil(math.log(n_buckets, 16))
     bucketed = draws.withColumn("bucket", F.substring("draw", 1, digits))
     stratum = Window.partitionBy("stratum")
     targets = (

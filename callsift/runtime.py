@@ -21,6 +21,10 @@ MAX_TOP_CANDIDATES = 2_000_000
 PARALLEL_JOBS = 6
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not _is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="callsift-"))
     return context.getCheckpointDir()
@@ -90,14 +94,18 @@ def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> Data
     return rows.coalesce(max(1, MAX_TOP_CANDIDATES // limit)).orderBy(*order).limit(limit)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Return the session's number of shuffle partitions: how finely it wants work divided."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return how finely to divide work that Spark cannot merge again at run time.
+
+    That is the session's setting. Where there is none, one machine gets a partition per core.
+    """
+    fallback = spark.sparkContext.defaultParallelism if _is_single_machine(spark) else 200
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(fallback)))
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Merge a scan's many small tasks, since the quantile sketches of all tasks meet in one."""
-    return rows.coalesce(shuffle_partitions(rows))
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 
 def quantile_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[float]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callsift.runtime import materialized, quantile_cuts
+from callsift.runtime import materialized, quantile_cuts, shuffle_partitions
 from callsift.sources.tables import SCHEMAS
 from callsift.sources.workspace import Workspace
 
@@ -31,14 +31,16 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_WATCH_SECONDS = 30
 
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be taken back right after."""
-    missing = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
+    wanted = {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+    missing = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, STREAM_SETTINGS[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:
@@ -100,22 +102,35 @@ class StreamJob(ABC):
         return self.transform(reader.parquet(self.inbox))
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start with the given Spark trigger, by default a batch every minute."""
+        """Start in the background, with the given Spark trigger."""
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.home.path("checkpoint"))
-            .trigger(**(trigger or {"processingTime": "1 minute"}))
+            .trigger(**trigger)
         )
         with _stream_settings(self.workspace.spark):
             return self.sink(writer).start()
 
+    def run(self, every: str) -> None:
+        """Process a batch at an interval such as "1 minute", until the query is stopped."""
+        self._watch(self.start(processingTime=every))
+
     def drain(self) -> None:
         """Process what has arrived so far, then stop."""
-        query = self.start(availableNow=True)
-        query.awaitTermination()
-        operators = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-            logger.warning("%s: %d rows came later than the arrival slack", self.name, dropped)
+        self._watch(self.start(availableNow=True))
+
+    def _watch(self, query: StreamingQuery) -> None:
+        """Wait for the query to end, and warn of any rows that its watermark drops."""
+        last_seen, ended = -1, False
+        while not ended:
+            ended = query.awaitTermination(_WATCH_SECONDS)
+            for batch in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if dropped and batch.batchId > last_seen:
+                    last_seen = batch.batchId
+                    logger.warning(
+                        "%s: %d rows came later than the arrival slack", self.name, dropped
+                    )
 
 
 class BatchwiseJob(StreamJob):

@@ -18,6 +18,9 @@ from callsift.sources.tables import SCHEMAS, table_path
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
 TINY_MODEL = LinearModel(Vocabulary(("calm", "pain"), (1.0, 2.0)), (2.0, -3.0), 0.0)
+REVIEW_FILES = {
+    f"train/{kind}/{n}.txt": f"<p>so {kind} {n}</p>" for kind in ("pos", "neg") for n in range(10)
+}
 MANY_SLICES = {
     "spark.sql.shuffle.partitions": 13,
     "spark.sql.adaptive.coalescePartitions.enabled": False,

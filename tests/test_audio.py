@@ -62,7 +62,8 @@ def test_the_catalog_has_a_row_for_every_kind_of_file(workspace, table):
     # Made-up clips, most of them damaged on purpose.
     sound_clip = clip(tone())
     header, data = sound_clip[:36], sound_clip[36:]
-    extensible = struct.pack("<IH", 40, 0xFFFE) + header[22:] + struct.pack("<HHIH14x", 22, 16, 4, 1)
+    extension = struct.pack("<HHIH14x", 22, 16, 4, 1)
+    extensible = struct.pack("<IH", 40, 0xFFFE) + header[22:] + extension
     files = {
         "_hidden/.a b%20:c.wav": (sound_clip, "ok", 1.0),
         "tagged.wav": (header + b"LIST\x03\0\0\0abc\0" + data, "ok", 1.0),

@@ -10,13 +10,19 @@ from callsift.operators.ordering import SLICE, number_rows, range_slices, value_
 from callsift.plans import audit
 from callsift.plans.corpus import LAYERS, CorpusLayers, build_summary
 from callsift.queries import corpus, corpus_sql
-from tests.support import assert_same_rows, data_set, physical_plan, run_sql, tuples, write_delivery
-
-REVIEWS = {f"train/{kind}/{n}.txt": f"<p>{kind} {n}</p>" for kind in ("pos", "neg") for n in range(10)}
+from tests.support import (
+    REVIEW_FILES,
+    assert_same_rows,
+    data_set,
+    physical_plan,
+    run_sql,
+    tuples,
+    write_delivery,
+)
 
 
 def test_a_sound_delivery_passes_every_gate_and_a_rerun_gives_the_same(workspace, tmp_path):
-    delivery = write_delivery(tmp_path, REVIEWS | {"test/pos/copy.txt": "pos\n\n1"})
+    delivery = write_delivery(tmp_path, REVIEW_FILES | {"test/pos/copy.txt": "pos\n\n1"})
     layers = CorpusLayers(workspace)
     assert tuples(build_summary(workspace.spark, layers.build(delivery))) == [
         ("clean", "passed", 20, 10),
@@ -35,9 +41,10 @@ def test_a_sound_delivery_passes_every_gate_and_a_rerun_gives_the_same(workspace
 
 def test_a_failed_gate_stops_the_build(workspace, tmp_path):
     layers = CorpusLayers(workspace)
-    verdicts = layers.build(write_delivery(tmp_path, REVIEWS | {"test/neg/cut.txt": "a <b"}))
+    verdicts = layers.build(write_delivery(tmp_path, REVIEW_FILES | {"test/neg/cut.txt": "a <b"}))
     assert verdicts[-1].errors == {"no_html": 1}
-    assert ("train_ready", "skipped", None, None) in tuples(build_summary(workspace.spark, verdicts))
+    summary = build_summary(workspace.spark, verdicts)
+    assert ("train_ready", "skipped", None, None) in tuples(summary)
     manifest = tuples(audit.write_manifest(layers), "layer", "status", "n_rows")
     assert manifest[-1] == ("train_ready", "missing", None)
 

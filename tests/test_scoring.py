@@ -114,7 +114,8 @@ def test_refused_calls_are_set_aside_with_their_reason(workspace, table):
         (4, "negative", 0.953, ["pain"]),
     ]
     refused = workspace.table("analysis").read().where("outcome = 'rejected'")
-    assert tuples(refused, "request_id", "reason") == [(0, "missing"), (1, "empty"), (2, "too_long")]
+    reasons = dict(tuples(refused, "request_id", "reason"))
+    assert reasons == {0: "missing", 1: "empty", 2: "too_long"}
 
 
 def test_evaluation_warns_of_missed_sentences(workspace, table, caplog):

@@ -14,7 +14,7 @@ from callsift.sources.model_exports import IN_SERVICE, ModelStore
 from callsift.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import ExactModel
-from tests.support import data_set, write_delivery
+from tests.support import REVIEW_FILES, data_set, write_delivery
 
 OLD_MODEL = LinearModel(Vocabulary(("old",), (1.0,)), (1.0,), 0.0)
 
@@ -160,7 +160,7 @@ def test_the_calibrated_svm_keeps_up_with_logistic_regression(spark):
     rows = rows.merge(brute_force.read(data_dir, "labelled_reviews"))
     rival = ExactModel(brute_force.training_set(data_dir), FULL).probabilities(rows.text)
     assert (rows.prediction == rows.label).mean() >= ((rival > 0.5) == rows.label).mean() - 0.03
-    assert np.mean((rows.probability - rows.label) ** 2) <= np.mean((rival - rows.label) ** 2) + 0.02
+    assert np.mean((rows.probability - rows.label) ** 2 - (rival - rows.label) ** 2) <= 0.02
 
 
 def test_family_scores_agree_with_the_stored_predictions(workspace, inputs, reviews, exact):
@@ -215,8 +215,8 @@ def test_retraining_decisions(changes, current, decision):
 def test_retraining_promotes_a_sound_model_and_bad_data_changes_nothing(workspace, table, tmp_path):
     store, sentences = ModelStore(workspace), table("domain_sentences", [])
     store.save(IN_SERVICE, OLD_MODEL)
-    files = {f"train/{kind}/{n}.txt": f"so {kind} {n}" for kind in ("pos", "neg") for n in range(10)}
-    outcome = retraining.retrain(workspace, write_delivery(tmp_path, files), sentences, 0.9, "drift")
+    delivery = write_delivery(tmp_path, REVIEW_FILES)
+    outcome = retraining.retrain(workspace, delivery, sentences, 0.9, "drift")
     assert tuple(outcome.first()) == (16, 2, 2, 1.0, 1.0, 1.0, 0.9, "promoted")
     promoted = store.load(IN_SERVICE)
     assert promoted == store.load(retraining.CANDIDATE)

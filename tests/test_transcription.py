@@ -56,7 +56,7 @@ def test_alignment_and_decoding_find_the_cheapest_of_all_paths(seed):
     assert alignment.cheapest_words(frames, states, 0.1) == min(map(min, map(paths, sentences)))[1]
 
 
-def test_tuning_learns_a_new_word_and_ignores_a_mislabelled_clip(workspace, table, recordings, base):
+def test_tuning_learns_a_new_word_and_skips_a_mislabelled_clip(workspace, table, recordings, base):
     mislabelled = table("audio_clips", [("wrong", spoken("very pain very"), "so nonsense calm")])
     domain = recordings("synthetic", "so pain very", "very pain so").union(mislabelled)
     tuned = transcription.finetune(workspace, "run", base, domain, epochs=2)
