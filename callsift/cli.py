@@ -13,6 +13,7 @@ from callsift.plans import retraining
 from callsift.plans.corpus import LAYERS, CorpusLayers, build_summary
 from callsift.queries import calls, corpus, evaluation, models, monitoring, speech
 from callsift.session import build_session
+from callsift.sources.file_tree import Delivery
 from callsift.sources.model_exports import load_model
 from callsift.sources.tables import read_table
 from callsift.sources.workspace import StoredTable, Workspace
@@ -61,11 +62,17 @@ def run_query(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _delivery(spark: SparkSession, arguments: argparse.Namespace) -> Delivery | None:
+    listing = spark.read.text(arguments.listing).toDF("file_path") if arguments.listing else None
+    return Delivery(arguments.delivery, listing) if arguments.delivery else None
+
+
 def build_corpus(arguments: argparse.Namespace) -> int:
     """Build and gate the corpus layers. Exits with 1 if a gate fails."""
     workspace = Workspace(build_session(), arguments.root)
     layers = [arguments.layer] if arguments.layer else LAYERS
-    verdicts = CorpusLayers(workspace, arguments.seed).build(arguments.delivery, layers)
+    delivery = _delivery(workspace.spark, arguments)
+    verdicts = CorpusLayers(workspace, arguments.seed).build(delivery, layers)
     build_summary(workspace.spark, verdicts).show()
     return 0 if verdicts[-1].passed else 1
 
@@ -75,7 +82,7 @@ def retrain(arguments: argparse.Namespace) -> int:
     spark = build_session()
     outcome = retraining.retrain(
         Workspace(spark, arguments.root),
-        arguments.delivery,
+        _delivery(spark, arguments),
         read_table(spark, arguments.data, "domain_sentences"),
         retraining.latest_champion_cv_f1(read_table(spark, arguments.data, "eval_predictions")),
         arguments.trigger,
@@ -122,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     data = {"help": "folder of the input tables"}
     root = {"required": True, "help": "path or URI under which the output is kept"}
     delivery = {"help": "folder tree with {train,test}/{pos,neg}/*.txt"}
+    listing = {"help": "text file(s) with the delivery's relative paths, to spare walking it"}
     seed = {"type": int, "default": SEED, "help": "seed of the split"}
 
     command("list", list_queries)
@@ -134,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("build-corpus", build_corpus)
     option("--root", **root)
     option("--delivery", **delivery)
+    option("--listing", **listing)
     option("--seed", **seed)
     option("--layer", choices=LAYERS, help="rebuild only this layer, from the one before it")
 
@@ -141,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--root", **root)
     option("--delivery", required=True, **delivery)
     option("--data", required=True, **data)
+    option("--listing", **listing)
     option("--seed", **seed)
     option("--trigger", choices=retraining.TRIGGERS, default="manual")
 

@@ -179,11 +179,14 @@ def profile_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     widths = [(layer, len(rows.columns)) for layer, rows in layers.items()]
+    figures = ("n_rows", "n_cols", "label_counts", "balance_ratio", *lengths.columns[1:])
     return (
         local_frame(measured.sparkSession, widths, "layer string, n_cols int")
-        .join(balance.join(lengths, "layer"), "layer", "left")
+        .unionByName(balance, allowMissingColumns=True)
+        .unionByName(lengths, allowMissingColumns=True)
+        .groupBy("layer")
+        .agg(*(F.max(name).alias(name) for name in figures))
         .fillna({"n_rows": 0, "label_counts": ""})
-        .select("layer", "n_rows", "n_cols", "label_counts", "balance_ratio", *lengths.columns[1:])
     )
 
 

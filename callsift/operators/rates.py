@@ -1,11 +1,14 @@
 """Request rates, error ratios and latency targets over windows of time."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.clock import HOUR, MINUTE, period_start
 from callsift.operators.monitoring import INSTANCE
 
+RATE_WINDOW = timedelta(minutes=5)
 LATENCY_TARGET_MS = 50.0
 # A sketched percentile is off by at most one part in this many of the hour's requests.
 SKETCH_ACCURACY = 2_000
@@ -19,7 +22,7 @@ def windowed_rates(rows: DataFrame, requests: Column, errors: Column) -> DataFra
     window_end = F.col("window.end")
     in_last_minute = F.unix_seconds(window_end) - F.unix_seconds("ts") <= MINUTE
     sums = (
-        rows.withColumn("window", F.window("ts", "5 minutes", "1 minute"))
+        rows.withColumn("window", F.window("ts", f"{RATE_WINDOW.seconds} seconds", "1 minute"))
         .groupBy(INSTANCE, "window")
         .agg(
             F.sum(F.when(in_last_minute, requests).otherwise(0)).alias("requests_1m"),

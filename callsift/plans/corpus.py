@@ -10,7 +10,7 @@ from callsift.operators.lengths import with_token_count
 from callsift.operators.quality import GATES, Verdict, apply_gate
 from callsift.operators.splitting import SEED, stratified_split
 from callsift.runtime import local_frame
-from callsift.sources.file_tree import read_review_tree
+from callsift.sources.file_tree import Delivery
 from callsift.sources.tables import SCHEMAS, read_parquet
 from callsift.sources.workspace import StoredTable, Workspace
 
@@ -45,11 +45,11 @@ class CorpusLayers:
             raise FileNotFoundError(f"the {layer} layer has not been built")
         return read_parquet(self.workspace.spark, location, LAYER_SCHEMAS[layer], spread)
 
-    def write_raw(self, delivery: str) -> None:
+    def write_raw(self, delivery: Delivery) -> None:
         """Gather the labelled text files of a delivered folder tree."""
         if self.raw_path:
             raise ValueError("a raw layer that lies elsewhere is only read, never written")
-        self.table("raw").replace(read_review_tree(self.workspace.spark, delivery))
+        self.table("raw").replace(delivery.read(self.workspace.spark))
 
     def write_clean(self) -> None:
         """Strip markup, and drop invalid rows and repeated texts."""
@@ -73,7 +73,9 @@ class CorpusLayers:
         )
         return verdict
 
-    def build(self, delivery: str | None = None, layers: Sequence[str] = LAYERS) -> list[Verdict]:
+    def build(
+        self, delivery: Delivery | None = None, layers: Sequence[str] = LAYERS
+    ) -> list[Verdict]:
         """Write and gate the layers in turn, stopping at the first gate that fails.
 
         Name fewer ``layers`` to rerun only those; only the raw layer needs a ``delivery``.

@@ -22,6 +22,7 @@ from callsift.plans.corpus import CorpusLayers
 from callsift.plans.selection import fold_predictions, fold_scores
 from callsift.plans.training import MIN_TEST_ACCURACY, MIN_VAL_ACCURACY, in_splits, predict_reviews
 from callsift.runtime import in_parallel, local_frame
+from callsift.sources.file_tree import Delivery
 from callsift.sources.model_exports import IN_SERVICE, ModelStore
 from callsift.sources.workspace import Workspace
 
@@ -80,7 +81,7 @@ def _train_candidate(
 
 def retrain(
     workspace: Workspace,
-    delivery: str,
+    delivery: Delivery,
     sentences: DataFrame,
     current_cv_f1: float | None,
     trigger: str = "schedule",

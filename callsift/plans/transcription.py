@@ -59,12 +59,12 @@ def transcribe_and_triage(
     model: LinearModel,
     lexicon: DataFrame,
 ) -> DataFrame:
-    """Store what was ``heard`` in each readable recording, with its triage outcome.
+    """Store what was ``heard`` in each recording, with its triage outcome.
 
-    Audio stays in the task that transcribes it. Only the text goes on to be scored and stored.
+    Audio stays in the task that transcribes it; only the text goes on to be scored and stored. An
+    unreadable recording is refused as "missing", so that no call goes unnoticed.
     """
-    texts = audio.transcribe(clips, recognise).select(
-        "file_path", "audio_s", "heard", F.col("heard").alias("text")
-    )
-    outcomes = triage.answer(materialize(texts), model, KeywordMatcher(lexicon))
+    heard = materialize(audio.transcribe(clips, recognise).select("file_path", "audio_s", "heard"))
+    texts = clips.select("file_path").join(heard, "file_path", "left")
+    outcomes = triage.answer(texts.withColumn("text", texts.heard), model, KeywordMatcher(lexicon))
     return workspace.table("speech/triage").replace(outcomes)

@@ -8,17 +8,18 @@ from callsift.operators import cleaning, lengths, quality, splitting
 from callsift.plans import audit
 from callsift.plans.corpus import CorpusLayers, build_summary
 from callsift.runtime import lookup_table, materialize
-from callsift.sources.file_tree import unpack_files
+from callsift.sources.file_tree import Delivery, unpack_files
 from callsift.sources.tables import read_table, table_path
 from callsift.sources.workspace import Workspace
 from callsift.streaming.cleaning import CleaningStream
 from callsift.streaming.job import replay
 
 
-def unpack_delivery(workspace: Workspace, data_dir: str) -> str:
-    """Lay out ``review_files`` as the folder tree that it stands for, and return its root."""
-    delivery = workspace.path("delivery")
-    unpack_files(read_table(workspace.spark, data_dir, "review_files", spread=True), delivery)
+def unpack_delivery(workspace: Workspace, data_dir: str) -> Delivery:
+    """Lay out ``review_files`` as the folder tree that it stands for."""
+    files = read_table(workspace.spark, data_dir, "review_files", spread=True)
+    delivery = Delivery(workspace.path("delivery"), listing=files.select("file_path"))
+    unpack_files(files, delivery.root)
     return delivery
 
 

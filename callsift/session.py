@@ -12,7 +12,19 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same plans per fold, epoch and micro-batch; these let them share their code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
+# Text work makes mostly short-lived garbage, which a small young generation recycles best. Huge
+# pages are used where the system has them.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-Xmn768m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=256m",
+)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,7 +39,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "6g",
-        # Text work makes mostly short-lived garbage, which a small young generation recycles best.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
     }
     return build_session({**local, **(settings or {})})

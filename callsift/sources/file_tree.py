@@ -3,6 +3,7 @@
 import io
 import posixpath
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 
 from callsift.runtime import local_frame
 from callsift.sources import filesystem
-from callsift.sources.tables import SCHEMAS
 
 # The folders of a review delivery that hold labelled texts.
 REVIEW_FOLDERS = ("train/pos", "train/neg", "test/pos", "test/neg")
+_REVIEW_PATH = rf"\A({'|'.join(REVIEW_FOLDERS)})/[^/._][^/]*\.txt\z"
+_FILE_SCHEMA = "file_path string, content binary"
 # Delivered files have no Hadoop checksums, and looking for one fails on a name with a colon.
 _WITHOUT_CHECKSUMS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -75,24 +77,48 @@ def open_files(root: str, paths: Iterable[str]) -> Iterator[BinaryIO]:
             yield io.BytesIO()
 
 
-def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read a delivery of reviews as raw rows: one per ``.txt`` file directly in a labelled folder.
+def _read_listed(listing: DataFrame, root: str) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents = [file.read() for file in open_files(root, batch["file_path"].to_pylist())]
+            yield batch.append_column("content", pa.array(contents, pa.binary()))
 
-    Missing folders, empty files and names that start with ``.`` or ``_`` are skipped.
-    """
-    root = filesystem.qualified(spark, root).rstrip("/")
+    return listing.select("file_path").mapInArrow(read, _FILE_SCHEMA)
+
+
+def _read_walked(spark: SparkSession, root: str) -> DataFrame:
     folders = [f"{root}/{folder}" for folder in REVIEW_FOLDERS]
     present = [folder for folder in folders if filesystem.exists(spark, folder)]
     if not present:
-        return local_frame(spark, [], SCHEMAS["raw_reviews"])
+        return local_frame(spark, [], _FILE_SCHEMA)
     reader = spark.read.options(**_WITHOUT_CHECKSUMS)
     files = reader.load(present, "binaryFile", pathGlobFilter="*.txt", recursiveFileLookup=True)
-    source_file = F.substr("path", F.lit(len(root) + 2))
-    segments = F.split(source_file, "/")
-    is_review = source_file.rlike(r"\A[^/]+/[^/]+/[^/._][^/]*\z") & (F.col("length") > 0)
-    return files.where(is_review).select(
-        F.regexp_replace(F.array_join(segments, "_"), r"\.txt\z", "").alias("review_id"),
-        F.col("content").cast("string").alias("text"),
-        (segments[1] == "pos").cast("bigint").alias("label"),
-        source_file.alias("source_file"),
-    )
+    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"), "content")
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A folder tree of reviews: one ``.txt`` file each, directly in a labelled folder.
+
+    Spark walks a tree by holding all its file names on one machine. For millions of files, give a
+    ``listing`` of the relative ``file_path`` of each, and the executors will open them directly.
+    """
+
+    root: str
+    listing: DataFrame | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Return raw reviews, skipping empty files and names that start with "." or "_"."""
+        root = filesystem.qualified(spark, self.root).rstrip("/")
+        is_review = F.col("file_path").rlike(_REVIEW_PATH)
+        if self.listing is None:
+            files = _read_walked(spark, root).where(is_review)
+        else:
+            files = _read_listed(self.listing.where(is_review), root)
+        stem = F.regexp_replace("file_path", r"\.txt\z", "")
+        return files.where(F.length("content") > 0).select(
+            F.translate(stem, "/", "_").alias("review_id"),
+            F.col("content").cast("string").alias("text"),
+            (F.split("file_path", "/")[1] == "pos").cast("bigint").alias("label"),
+            F.col("file_path").alias("source_file"),
+        )

@@ -1,13 +1,19 @@
 """The few file operations the jobs need, on any URI that Spark itself can read."""
 
 import re
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,19 +35,16 @@ def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
     if not system.isDirectory(location):
         return []
     # The listing crosses over from the JVM as one string, not with a call per entry.
-    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
-    parent = re.escape(system.makeQualified(location).toString())
-    return sorted(re.findall(rf"{parent}/({pattern})[,}}]", listing))
+    children = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    return sorted(re.findall(rf"/({pattern})[,}}]", listing))
 
 
 def count_row_groups(spark: SparkSession, uri: str) -> int:
     """Return the number of row groups of a Parquet file: the most tasks that can read it."""
-    jvm = spark._jvm
-    _, location = _resolve(spark, jvm.java.net.URI(uri))
-    configuration = spark._jsc.hadoopConfiguration()
-    footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(configuration, location)
-    return footer.getBlocks().size()
+    _, location = _resolve(spark, unquote(uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

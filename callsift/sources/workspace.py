@@ -82,9 +82,11 @@ class _VersionedRows(_Versioned):
 
     def _save(self, writer: DataFrameWriter, batch_id: int | None) -> None:
         number = self._next_number()
-        if batch_id is not None and batch_id < number:
+        if batch_id == number - 1:
             logger.info("%s already holds batch %d", self.path, batch_id)
             return
+        if batch_id is not None and batch_id < number:
+            raise RuntimeError(f"{self.path} is past batch {batch_id}; was its checkpoint lost?")
         folder = self._new_folder(number if batch_id is None else batch_id)
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.save(folder, self.format, **_FORMAT_OPTIONS[self.format])

@@ -8,16 +8,18 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import pairwise
 from math import inf
+from threading import Lock
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from callsift.runtime import materialized, quantile_cuts, shuffle_partitions
 from callsift.sources.tables import SCHEMAS
-from callsift.sources.workspace import Workspace
+from callsift.sources.workspace import StoredTable, Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +34,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _WATCH_SECONDS = 30
+_STARTING = Lock()
 
 
 @contextmanager
@@ -108,7 +111,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.home.path("checkpoint"))
             .trigger(**trigger)
         )
-        with _stream_settings(self.workspace.spark):
+        with _STARTING, _stream_settings(self.workspace.spark):
             return self.sink(writer).start()
 
     def run(self, every: str) -> None:
@@ -155,10 +158,14 @@ def replay(rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = 3
     """Backfill a job from a stored table, in order of a numeric ``arrival``, and read its result.
 
     The rows reach the inbox in deliveries of about equal size. The job is started for each and
-    stopped after it, so it resumes from its checkpoint every time.
+    stopped after it, so it resumes from its checkpoint every time. A backfill that is run again
+    goes on after the last row that it delivered.
     """
     arrival = arrival.cast("double")
-    for after, through in pairwise([-inf, *quantile_cuts(rows, arrival, deliveries), inf]):
+    delivered = StoredTable(rows.sparkSession, job.inbox).read(rows.schema)
+    reached = delivered.agg(F.coalesce(F.max(arrival), F.lit(-inf))).first()[0]
+    cuts = [cut for cut in quantile_cuts(rows, arrival, deliveries) if cut > reached]
+    for after, through in pairwise([reached, *cuts, inf]):
         rows.where((arrival > after) & (arrival <= through)).write.mode("append").parquet(job.inbox)
         job.drain()
     return job.result()

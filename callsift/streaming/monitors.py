@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callsift.functions.clock import utc_date
 from callsift.operators import alerts, drift, monitoring
 from callsift.operators.monitoring import DEFAULT_MONITOR, INSTANCE, MonitorSettings
-from callsift.operators.rates import windowed_rates
+from callsift.operators.rates import RATE_WINDOW, windowed_rates
 from callsift.runtime import local_frame
 from callsift.sources import filesystem
 from callsift.sources.tables import SCHEMAS
@@ -19,14 +19,14 @@ from callsift.streaming.job import BatchwiseJob, thin_copies
 
 # A request that is logged later than this after it was made no longer counts in the live rates.
 MAX_RATE_DELAY = timedelta(minutes=10)
-RATE_WINDOW = timedelta(minutes=5)
 
 
 def _once(log: DataFrame, clock: str, patience: timedelta) -> DataFrame:
     """Pass each event on once, remembering it until ``clock`` has moved on by ``patience``."""
+    # Spark drops a row that lies exactly on the watermark, hence the extra second.
     return (
         thin_copies(log, "event_id")
-        .withWatermark(clock, f"{patience.total_seconds():.0f} seconds")
+        .withWatermark(clock, f"{patience.total_seconds() + 1:.0f} seconds")
         .dropDuplicates([clock, "event_id"])
     )
 

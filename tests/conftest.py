@@ -1,6 +1,5 @@
 """Fixtures shared by the tests."""
 
-import os
 from functools import partial
 
 import pytest
@@ -15,7 +14,7 @@ from tests.support import MANY_SLICES, session_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(min(4, os.cpu_count()))
+    session = local_session(4)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from callsift.model import LinearModel, Vocabulary
+from callsift.sources.file_tree import Delivery
 from callsift.sources.tables import SCHEMAS, table_path
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
@@ -68,13 +69,13 @@ def data_set(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def write_delivery(folder: Path, files: dict[str, str]) -> str:
-    """Write texts under their relative paths, and return the root of that tree."""
+def write_delivery(folder: Path, files: dict[str, str]) -> Delivery:
+    """Write texts under their relative paths."""
     for name, text in files.items():
         path = folder / "delivery" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(text)
-    return str(folder / "delivery")
+    return Delivery(str(folder / "delivery"))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

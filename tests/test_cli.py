@@ -24,9 +24,12 @@ def test_a_query_is_stored_where_it_says(spark, tmp_path, capsys):
 
 def test_the_exit_status_tells_whether_the_gates_passed(tmp_path):
     delivery = write_delivery(tmp_path, {"train/pos/1.txt": "too few to fill three splits"})
-    places = ["--root", str(tmp_path / "root"), "--delivery", delivery]
+    places = ["--root", str(tmp_path / "root"), "--delivery", delivery.root]
     assert cli.main(["build-corpus", *places]) == 1
     assert cli.main(["build-corpus", *places, "--layer", "clean"]) == 0
+    (tmp_path / "listing.txt").write_text("train/pos/1.txt\ntrain/pos/lost.txt\n")
+    listed = ["--listing", str(tmp_path / "listing.txt"), "--layer", "raw"]
+    assert cli.main(["build-corpus", *places, *listed]) == 0
     assert cli.main(["retrain", *places, "--data", data_set("sf0.001")]) == 1
 
 

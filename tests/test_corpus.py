@@ -10,6 +10,8 @@ from callsift.operators.ordering import SLICE, number_rows, range_slices, value_
 from callsift.plans import audit
 from callsift.plans.corpus import LAYERS, CorpusLayers, build_summary
 from callsift.queries import corpus, corpus_sql
+from callsift.sources.file_tree import Delivery, unpack_files
+from callsift.sources.tables import read_table
 from tests.support import (
     REVIEW_FILES,
     assert_same_rows,
@@ -22,7 +24,7 @@ from tests.support import (
 
 
 def test_a_sound_delivery_passes_every_gate_and_a_rerun_gives_the_same(workspace, tmp_path):
-    delivery = write_delivery(tmp_path, REVIEW_FILES | {"test/pos/copy.txt": "pos\n\n1"})
+    delivery = write_delivery(tmp_path, REVIEW_FILES | {"test/pos/copy.txt": "so pos\n\n1"})
     layers = CorpusLayers(workspace)
     assert tuples(build_summary(workspace.spark, layers.build(delivery))) == [
         ("clean", "passed", 20, 10),
@@ -39,6 +41,13 @@ def test_a_sound_delivery_passes_every_gate_and_a_rerun_gives_the_same(workspace
     assert tuples(layers.read("train_ready")) != first
 
 
+def test_walking_a_tree_finds_what_its_listing_names(spark, awkward_dir, tmp_path):
+    root = str(tmp_path / "a root%20")
+    unpack_files(read_table(spark, awkward_dir, "review_files"), root)
+    walked = Delivery(root).read(spark)
+    assert_same_rows(walked.toArrow(), run_sql(corpus_sql.INGEST_TEXT_DIRS, awkward_dir))
+
+
 def test_a_failed_gate_stops_the_build(workspace, tmp_path):
     layers = CorpusLayers(workspace)
     verdicts = layers.build(write_delivery(tmp_path, REVIEW_FILES | {"test/neg/cut.txt": "a <b"}))

@@ -1,17 +1,11 @@
 """Each query that SQL can state must give the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import (
-    MANY_SLICES,
-    assert_same_rows,
-    data_set,
-    physical_plan,
-    run_sql,
-    session_settings,
-)
+from tests.support import MANY_SLICES, assert_same_rows, data_set, physical_plan, run_sql
 
 AREAS = ("corpus", "models", "calls", "evaluation", "monitoring", "speech")
 # Operators that pair all rows with all rows, or that call Python once per row.
@@ -27,16 +21,34 @@ def queries_with_sql():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_standard_tables(spark, query, sql):
-    data_dir = data_set("sf0.01")
+def compare(spark, data_dir, query, sql):
     result = query(spark, data_dir)
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
     plan = physical_plan(result)
     assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Start this module's selected tests side by side, since each mostly waits for small jobs.
+
+    The awkward tables are also cut into many slices, and read in another time zone.
+    """
+    elsewhere = spark.newSession()
+    for key, value in {**MANY_SLICES, "spark.sql.session.timeZone": "Asia/Kathmandu"}.items():
+        elsewhere.conf.set(key, value)
+    inputs = {"standard": (spark, data_set("sf0.01")), "awkward": (elsewhere, awkward_dir)}
+    pool = ThreadPoolExecutor(4)
+
+    def start(tables, query, sql):
+        return pool.submit(compare, *inputs[tables], query, sql)
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    yield {item.name: start(**item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["standard", "awkward"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_on_awkward_tables_in_many_slices_and_another_time_zone(spark, awkward_dir, query, sql):
-    with session_settings(spark, {**MANY_SLICES, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same_rows(query(spark, awkward_dir).toArrow(), run_sql(sql, awkward_dir))
+def test_a_query_gives_the_rows_of_its_sql(request, comparisons, tables, query, sql):
+    comparisons[request.node.name].result()

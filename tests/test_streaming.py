@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from callsift.operators import drift, monitoring, rates
 from callsift.sources.workspace import StoredLog
 from callsift.streaming.calls import AnalysisStream, ScoringMonitorStream
 from callsift.streaming.cleaning import CleaningStream
+from callsift.streaming.job import replay, thin_copies
 from callsift.streaming.monitors import AlertStream, InputDriftStream, MonitorStream, RateStream
 from tests.support import TINY_MODEL, at, log_row, tuples
 
@@ -145,3 +147,17 @@ def test_cleaning_keeps_repeats_and_reports_its_rows(deliver):
         job = deliver(CleaningStream, delivery)
     assert tuples(job.result(), "text_clean", "split") == [("x", "train")] * 2
     assert job.home.last_record("progress")["rows_written"] == 2
+
+
+def test_a_backfill_that_is_run_again_adds_only_what_is_new(workspace, table):
+    rows = [(str(n), "same text", 1, "train/a") for n in range(9)]
+    job = CleaningStream(workspace, workspace.path("inbox"))
+    for known in (4, 9):
+        result = replay(table("raw_reviews", rows[:known]), F.col("review_id"), job, deliveries=2)
+        assert tuples(result, "review_id") == [row[:1] for row in rows[:known]]
+
+
+def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):
+    storm = spark.range(50_000, numPartitions=2).select(F.least("id", F.lit(10)).alias("event_id"))
+    thinned = tuples(thin_copies(storm, "event_id"))
+    assert set(thinned) == {(n,) for n in range(11)} and len(thinned) < 20

@@ -103,6 +103,7 @@ def test_recordings_of_any_form_and_length_are_triaged_by_their_text(workspace,
     )
     assert tuples(outcomes, "file_path", "heard", "sentiment", "keywords.phrase", "reason") == [
         ("8 kHz", "very calm", "positive", ["very calm"], None),
+        ("damaged", None, None, [], "missing"),
         ("long", long, "positive", ["very calm"], None),
         ("silent", "", None, [], "empty"),
     ]

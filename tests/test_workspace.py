@@ -3,6 +3,9 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from callsift import runtime
 from callsift.sources import filesystem
 from callsift.sources.file_tree import unpack_files
+from callsift.sources.tables import read_parquet
 from callsift.sources.workspace import StoredTable
 from tests.support import at, physical_plan, session_settings, tuples
 
@@ -48,6 +52,17 @@ def test_a_repeated_batch_changes_nothing(workspace, frame):
         table.upsert(frame(rows, PAIR), ["key"], batch_id)
     assert tuples(log.read()) == [("a", 1), ("a", 2), ("b", 1)]
     assert tuples(table.read()) == [("a", 2), ("b", 1)]
+    with pytest.raises(RuntimeError, match="checkpoint lost"):
+        log.append(frame([], PAIR), batch_id=0)
+
+
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (64, False)])
+def test_only_an_input_that_cannot_be_split_is_spread(spark, tmp_path, row_groups, shuffled):
+    path = str(tmp_path / "a b%20.parquet")
+    noise = pa.table({"x": np.random.default_rng(0).random(2**21)})
+    pq.write_table(noise, path, row_group_size=2**21 // row_groups)
+    rows = read_parquet(spark, path, "x double", spread=True)
+    assert ("Exchange" in physical_plan(rows)) is shuffled
 
 
 @pytest.mark.parametrize("format", ["parquet", "json", "csv"])
