@@ -32,16 +32,22 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_texts(cleaned: DataFrame) -> DataFrame:
-    """Keep one row per ``text_clean``, the same one however the input is ordered.
+def drop_repeated_texts(cleaned: DataFrame, key: str = "text_clean") -> DataFrame:
+    """Keep one row per clean text, the same one however the input is ordered.
 
     Each task first reduces its own copies, so even a text that makes up a third of the corpus
     sends one row per task through the shuffle.
     """
     deciding = [name for name in SURVIVOR_ORDER if name in cleaned.columns]
-    carried = [name for name in cleaned.columns if name not in (*deciding, "text_clean")]
-    survivors = cleaned.groupBy("text_clean").agg(F.min(F.struct(*deciding, *carried)).alias("row"))
-    return survivors.select("text_clean", "row.*").select(*cleaned.columns)
+    carried = [name for name in cleaned.columns if name not in (*deciding, key)]
+    survivors = cleaned.groupBy(key).agg(F.min(F.struct(*deciding, *carried)).alias("row"))
+    return survivors.select(key, "row.*").select(*cleaned.columns)
+
+
+def survivors_without_text(cleaned: DataFrame) -> DataFrame:
+    """Keep the same rows but not their texts, so that only a SHA-256 of each has to be shuffled."""
+    slim = cleaned.withColumn("digest", F.sha2("text_clean", 256)).drop("text", "text_clean")
+    return drop_repeated_texts(slim, "digest").drop("digest")
 
 
 def cleaning_losses(raw: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def cleaning_losses(raw: DataFrame) -> DataFrame:
     )
     # Every valid row was booked as a duplicate; each survivor now moves one over to "kept".
     transfer = F.create_map(F.lit("kept"), F.lit(1), F.lit("duplicate"), F.lit(-1))
-    survivors = drop_repeated_texts(clean_reviews(raw).drop("text", "label", "split"))
+    survivors = survivors_without_text(clean_reviews(raw))
     moved = survivors.select(
         origin_split().alias("origin_split"), F.explode(transfer).alias("outcome", "n_rows")
     )

@@ -32,7 +32,7 @@ def _score_ladder(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),
     )
-    sliced = steps.withColumn(SLICE, -value_slice(usable, "score"))
+    sliced = steps.withColumn(SLICE, -value_slice(usable, F.col("score")))
     return running_totals(sliced, by, F.desc("score"), ["positives", "negatives"])
 
 

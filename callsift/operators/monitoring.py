@@ -38,7 +38,11 @@ PUBLISHED_METRICS = (
 
 @dataclass(frozen=True)
 class MonitorSettings:
-    """How many of the newest values each figure looks at, and when answers count as drifting."""
+    """How many of the newest values each figure looks at, and when answers count as drifting.
+
+    For a window of over 1,000 values, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to
+    match, or Spark will no longer trim each task's rows before the shuffle.
+    """
 
     latencies: int = 200
     confidences: int = 100

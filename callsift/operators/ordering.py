@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_literal, count_leading
-from callsift.runtime import lookup_table, materialize, quantile_cuts, shuffle_partitions
+from callsift.runtime import for_sketching, lookup_table, materialize, shuffle_partitions
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -40,15 +40,17 @@ def range_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     )
 
 
-def value_slice(rows: DataFrame, column: str) -> Column:
-    """Return a slice number that rises with a numeric column, cut at its approximate quantiles.
+def value_slice(rows: DataFrame, value: Column, n_slices: int | None = None) -> Column:
+    """Return a slice number that rises with a numeric value, cut at its approximate quantiles.
 
     The cuts become constants of the plan, so nothing needs storing. They decide only where the
     work is split, never what it returns.
     """
-    n_slices = min(4 * shuffle_partitions(rows.sparkSession), MAX_VALUE_SLICES)
-    cuts = quantile_cuts(rows, F.col(column), n_slices)
-    return count_leading(array_literal(cuts, "double"), lambda cut: cut < F.col(column), n_slices)
+    n_slices = n_slices or min(4 * shuffle_partitions(rows.sparkSession), MAX_VALUE_SLICES)
+    shares = [number / n_slices for number in range(1, n_slices)]
+    values = for_sketching(rows.select(value.alias("value")))
+    cuts = values.approxQuantile("value", shares, min(0.01, 0.5 / n_slices))
+    return count_leading(array_literal(cuts, "double"), lambda cut: cut < value, n_slices)
 
 
 def number_rows(

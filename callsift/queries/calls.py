@@ -10,7 +10,7 @@ from callsift.sources.model_exports import load_model
 from callsift.sources.tables import read_table
 from callsift.sources.workspace import Workspace
 from callsift.streaming.calls import AnalysisStream, ScoringMonitorStream
-from callsift.streaming.job import replay
+from callsift.streaming.replay import replay
 
 _DECISION = ("probability", "prediction", "confidence")
 

@@ -12,7 +12,7 @@ from callsift.sources.file_tree import Delivery, unpack_files
 from callsift.sources.tables import read_table, table_path
 from callsift.sources.workspace import Workspace
 from callsift.streaming.cleaning import CleaningStream
-from callsift.streaming.job import replay
+from callsift.streaming.replay import replay
 
 
 def unpack_delivery(workspace: Workspace, data_dir: str) -> Delivery:
@@ -154,8 +154,9 @@ def cleaning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the clean reviews of each label and average their lengths."""
-    measured = lengths.with_token_count(dedup_exact(spark, data_dir), "text_clean")
-    return measured.groupBy("label").agg(
+    measured = lengths.with_token_count(_cleaned(spark, data_dir), "text_clean")
+    distinct = cleaning.survivors_without_text(measured)
+    return distinct.groupBy("label").agg(
         F.count("*").alias("n_rows"), F.avg("token_count").alias("mean_tokens")
     )
 

@@ -9,7 +9,7 @@ from callsift.plans import service
 from callsift.sources.tables import read_table
 from callsift.sources.workspace import Workspace
 from callsift.streaming import monitors
-from callsift.streaming.job import replay
+from callsift.streaming.replay import replay
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:

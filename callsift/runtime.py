@@ -108,13 +108,6 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 
-def quantile_cuts(rows: DataFrame, value: Column, n_parts: int) -> list[float]:
-    """Return the values that cut the rows into parts of roughly equal size."""
-    values = for_sketching(rows.select(value.cast("double").alias("value")))
-    shares = [number / n_parts for number in range(1, n_parts)]
-    return values.approxQuantile("value", shares, min(0.01, 0.5 / n_parts)) if shares else []
-
-
 def _local_if_small(rows: DataFrame) -> DataFrame | None:
     head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:

@@ -63,6 +63,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, not yet in use, on the same file system."""
+    system, location = _resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class TransientFolder:
     """A newly made folder with a random name, removed after a ``with`` block or else at exit.
 

@@ -6,20 +6,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import pairwise
-from math import inf
 from threading import Lock
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from callsift.runtime import materialized, quantile_cuts, shuffle_partitions
+from callsift.runtime import materialized, shuffle_partitions
 from callsift.sources.tables import SCHEMAS
-from callsift.sources.workspace import StoredTable, Workspace
+from callsift.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -67,7 +64,7 @@ def thin_copies(rows: DataFrame, key: str) -> DataFrame:
 
 @dataclass
 class StreamJob(ABC):
-    """Processes each Parquet file that appears in ``inbox`` exactly once.
+    """Processes each Parquet file that appears under ``inbox`` exactly once.
 
     Checkpoint and output lie together in the workspace, under the job's name. A job that is
     started on the same workspace continues where the last one stopped.
@@ -102,7 +99,7 @@ class StreamJob(ABC):
         reader = self.workspace.spark.readStream.schema(SCHEMAS[self.source_table])
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self.transform(reader.parquet(self.inbox))
+        return self.transform(reader.parquet(self.inbox, recursiveFileLookup=True))
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start in the background, with the given Spark trigger."""
@@ -152,20 +149,3 @@ class BatchwiseJob(StreamJob):
         with materialized(batch) as rows:
             if not rows.isEmpty():
                 self.store(rows, batch_id)
-
-
-def replay(rows: DataFrame, arrival: Column, job: StreamJob, deliveries: int = 3) -> DataFrame:
-    """Backfill a job from a stored table, in order of a numeric ``arrival``, and read its result.
-
-    The rows reach the inbox in deliveries of about equal size. The job is started for each and
-    stopped after it, so it resumes from its checkpoint every time. A backfill that is run again
-    goes on after the last row that it delivered.
-    """
-    arrival = arrival.cast("double")
-    delivered = StoredTable(rows.sparkSession, job.inbox).read(rows.schema)
-    reached = delivered.agg(F.coalesce(F.max(arrival), F.lit(-inf))).first()[0]
-    cuts = [cut for cut in quantile_cuts(rows, arrival, deliveries) if cut > reached]
-    for after, through in pairwise([reached, *cuts, inf]):
-        rows.where((arrival > after) & (arrival <= through)).write.mode("append").parquet(job.inbox)
-        job.drain()
-    return job.result()

@@ -170,7 +170,7 @@ def test_a_hot_group_or_a_narrow_range_is_cut_into_even_slices(spark, many_slice
     rows = spark.range(13_000).select("id", (F.col("id") > 99).alias("hot"))
     by_range = range_slices(rows, ["hot", "id"])
     crowded = rows.withColumn("score", F.when(F.col("hot"), 1 - F.col("id") / 1e12).otherwise(0))
-    for sliced in (by_range, crowded.withColumn(SLICE, value_slice(crowded, "score"))):
+    for sliced in (by_range, crowded.withColumn(SLICE, value_slice(crowded, crowded.score))):
         assert max(size for _, size in tuples(sliced.groupBy(SLICE).count())) < 2_000
 
 

@@ -11,8 +11,9 @@ from callsift.operators import drift, monitoring, rates
 from callsift.sources.workspace import StoredLog
 from callsift.streaming.calls import AnalysisStream, ScoringMonitorStream
 from callsift.streaming.cleaning import CleaningStream
-from callsift.streaming.job import replay, thin_copies
+from callsift.streaming.job import thin_copies
 from callsift.streaming.monitors import AlertStream, InputDriftStream, MonitorStream, RateStream
+from callsift.streaming.replay import replay
 from tests.support import TINY_MODEL, at, log_row, tuples
 
 DAY = 86_400
@@ -153,7 +154,7 @@ def test_a_backfill_that_is_run_again_adds_only_what_is_new(workspace, table):
     rows = [(str(n), "same text", 1, "train/a") for n in range(9)]
     job = CleaningStream(workspace, workspace.path("inbox"))
     for known in (4, 9):
-        result = replay(table("raw_reviews", rows[:known]), F.col("review_id"), job, deliveries=2)
+        result = replay(table("raw_reviews", rows[:known]), F.col("review_id"), job)
         assert tuples(result, "review_id") == [row[:1] for row in rows[:known]]
 
 
