@@ -32,22 +32,27 @@ def support(label: int) -> Column:
 
 
 def n_rows() -> Column:
+    """The number of rows in all four cells."""
     return support(0) + support(1)
 
 
 def accuracy() -> Column:
+    """The share of rows that were predicted right."""
     return ratio_or_zero(cell(0, 0) + cell(1, 1), n_rows())
 
 
 def precision(label: int) -> Column:
+    """The share of a class's predictions that were right; 0 without any."""
     return ratio_or_zero(cell(label, label), cell(0, label) + cell(1, label))
 
 
 def recall(label: int) -> Column:
+    """The share of a class's true rows that were found; 0 without any."""
     return ratio_or_zero(cell(label, label), support(label))
 
 
 def f1(label: int) -> Column:
+    """The harmonic mean of a class's precision and recall."""
     return ratio_or_zero(2 * cell(label, label), support(label) + cell(0, label) + cell(1, label))
 
 

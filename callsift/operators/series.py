@@ -48,7 +48,9 @@ def _handovers(sliced: DataFrame) -> DataFrame:
 def _warm_up_rows(sliced: DataFrame, handovers: DataFrame, settings: MonitorSettings) -> DataFrame:
     """Return the rows that bring each continuing slice up to date, at negative positions."""
     in_order = Window.partitionBy(INSTANCE).orderBy(SLICE)
-    continued = sliced.join(handovers, [INSTANCE, SLICE], "left_semi")
+    continued = sliced.join(handovers, [INSTANCE, SLICE], "left_semi").withColumn(
+        "confidence", F.lit(None).cast("double")
+    )
     tails = summarise(continued, settings, [INSTANCE, SLICE]).join(handovers, [INSTANCE, SLICE])
 
     def carried(measure: str, slices: WindowSpec) -> Column:
@@ -87,30 +89,35 @@ def _look_ahead_rows(handovers: DataFrame) -> DataFrame:
     )
 
 
+def _trailing_p95(values: np.ndarray, depths: np.ndarray, width: int) -> np.ndarray:
+    """For each value after the first ``width``, give the p95 of the last ``depth`` up to it."""
+    windows = sliding_window_view(values, width)[1:].copy()
+    windows[np.arange(width) < (width - depths)[:, None]] = np.inf
+    windows.sort()
+    return windows[np.arange(len(depths)), depths * 95 // 100]
+
+
 def _slide(
     batches: Iterator[pa.RecordBatch], settings: MonitorSettings
 ) -> Iterator[pa.RecordBatch]:
     """Add ``p95_ms`` and ``positives`` over the rows up to each row, one Arrow batch at a time.
 
-    A sliding frame in Spark rebuilds its list for every row, which is much slower. The running
-    counts say how far back a row may look, so no window reaches into another instance.
+    A sliding frame in Spark would rebuild its list for every row. Here only a window's worth of
+    values is carried from batch to batch. The running counts say how far back a row may look, so
+    no window reaches into another instance, or into the zeros that the buffers start with.
     """
-    width = settings.latencies
-    latencies, answers = np.zeros(width), np.zeros(settings.predictions + 1, np.int64)
+    width, reach = settings.latencies, settings.predictions
+    latencies, answers = np.zeros(width), np.zeros(reach + 1, np.int64)
     for batch in batches:
         latencies = np.concatenate([latencies[-width:], batch["latency_ms"].to_numpy()])
-        depth = np.minimum(batch["n_requests"].to_numpy(), width)
-        windows = sliding_window_view(latencies, width)[1:].copy()
-        windows[np.arange(width) < (width - depth)[:, None]] = np.inf
-        windows.sort()
-        p95 = windows[np.arange(len(depth)), depth * 95 // 100]
-
-        fresh = batch["prediction"].drop_null().to_numpy()
-        answers = np.concatenate([answers[-settings.predictions - 1 :], fresh])
-        has_answer = batch["prediction"].is_valid().to_numpy(zero_copy_only=False)
-        last = settings.predictions + np.cumsum(has_answer)
+        p95 = _trailing_p95(latencies, np.minimum(batch["n_requests"].to_numpy(), width), width)
+
+        predictions = batch["prediction"]
+        answers = np.concatenate([answers[-reach - 1 :], predictions.drop_null().to_numpy()])
+        latest = reach + np.cumsum(predictions.is_valid().to_numpy(zero_copy_only=False))
         running = np.cumsum(answers)
-        positives = running[last] - running[last - batch["samples"].to_numpy()]
+        positives = running[latest] - running[latest - batch["samples"].to_numpy()]
+
         names = [*batch.schema.names, "p95_ms", "positives"]
         yield pa.record_batch([*batch.columns, p95, positives], names)
 
@@ -124,7 +131,6 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
     requests = monitored_columns(log).drop("confidence").distinct()
     sliced = range_slices(requests, [*sort_key(INSTANCE), "ts", "event_id"]).withColumns(
         {
-            "confidence": F.lit(None).cast("double"),
             "n_requests": F.lit(1),
             "n_errors": F.col("is_error").cast("int"),
             "n_answers": F.col("prediction").isNotNull().cast("int"),

@@ -4,6 +4,7 @@ However many models a job fits, it tokenises its examples twice: once to choose
 and once to count their terms. Every fit is a distributed job over those cached counts.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -30,9 +31,12 @@ from callsift.operators.features import (
 )
 from callsift.runtime import cached, in_parallel, union_all
 
+logger = logging.getLogger(__name__)
+
 # MLlib's own tolerance of 1e-6 leaves the weights of rare terms visibly short of the optimum.
 MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-9
+# The hinge loss creeps down for long after the predictions have settled, so its fit is cut short.
 SVC_ITERATIONS = 100
 SVC_TOLERANCE = 1e-4
 SVC_FOLDS = 3
@@ -142,6 +146,9 @@ class Trainer:
         )
         gathered = self.counted.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
         fitted = estimator.fit(self.space.weigh(gathered, vocabulary))
+        is_logistic = isinstance(estimator, LogisticRegression)
+        if is_logistic and fitted.summary.totalIterations >= MAX_ITERATIONS:
+            logger.warning("logistic regression had not converged after %d steps", MAX_ITERATIONS)
         coef = fitted.coefficients.toArray()[self.space.positions(vocabulary)]
         return LinearModel(vocabulary, tuple(coef.tolist()), fitted.intercept)
 

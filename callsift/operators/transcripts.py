@@ -16,6 +16,7 @@ WER_DECIMALS = 4
 
 
 def comparable(mean_wer: Column) -> Column:
+    """Bring a mean error rate to the precision at which verdicts compare it."""
     return F.round(mean_wer, WER_DECIMALS)
 
 

@@ -27,6 +27,7 @@ def rejection_reason(text: Column) -> Column:
 
 
 def is_acceptable(text: Column) -> Column:
+    """True for a text that can be answered, and false (never null) for any other."""
     return rejection_reason(text).isNull()
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from callsift.functions.numeric import round_half_up
 from callsift.model import LinearModel
 from callsift.operators import evaluation, promotion, transcripts
+from callsift.operators.promotion import SCORE_DECIMALS
 from callsift.operators.scoring import score
 from callsift.operators.splitting import training_examples
+from callsift.operators.transcripts import WER_DECIMALS
 from callsift.plans.training import MIN_TEST_ACCURACY, MIN_VAL_ACCURACY, in_splits
 from callsift.runtime import in_parallel, local_frame, pinned
 from callsift.sources.workspace import Workspace
@@ -40,8 +42,8 @@ def evaluate_model(
 ) -> DataFrame:
     """Score a model on each held-out set, against always guessing the commonest class.
 
-    Also records the test confusion matrix and class report, and warns of each must-pass sentence
-    that the model gets wrong.
+    Also records the test confusion matrix and class report, and lists each must-pass sentence that
+    the model gets wrong, in the log and in the table ``must_pass_warnings``.
     """
     is_sentence = F.col("eval_set") == MUST_PASS
     scored = held_out_predictions(corpus, sentences, model)
@@ -49,14 +51,10 @@ def evaluate_model(
         scored.withColumn("sentence", F.when(is_sentence, F.col("text"))).drop("text")
     )
     test = predictions.where(F.col("eval_set") == "test")
+    workspace.report("evaluation/confusion_matrix", evaluation.confusion_matrix(test, ["eval_set"]))
+    workspace.report("evaluation/class_report", evaluation.class_report(test, ["eval_set"]))
     missed = predictions.where(is_sentence & (F.col("prediction") != F.col("label")))
-    reports = {
-        "evaluation/must_pass_warnings": missed.select("sentence", "label", "probability"),
-        "evaluation/confusion_matrix": evaluation.confusion_matrix(test, ["eval_set"]),
-        "evaluation/class_report": evaluation.class_report(test, ["eval_set"]),
-    }
-    warnings, *_ = in_parallel(workspace.spark, lambda one: workspace.report(*one), reports.items())
-    for warning in warnings.collect():
+    for warning in workspace.table("must_pass_warnings", "json").replace(missed).toLocalIterator():
         logger.warning("must-pass sentence is not class %d: %s", warning.label, warning.sentence)
     majority = evaluation.majority_label(training_examples(corpus, sentences))
     return evaluation.against_baseline(predictions, ["eval_set"], majority)
@@ -96,13 +94,12 @@ def acceptance_checks(
         transcripts.model_summary(errors).select("model_name", "mean_wer"),
     )
     text, wer = in_parallel(spark, lambda rows: dict(rows.collect()), figures)
-    decimals = transcripts.WER_DECIMALS
     checks = [
-        _check("val_accuracy", text.get("val"), operator.ge, MIN_VAL_ACCURACY, decimals),
+        _check("val_accuracy", text.get("val"), operator.ge, MIN_VAL_ACCURACY, SCORE_DECIMALS),
         _check("test_accuracy", text.get("test"), operator.ge, MIN_TEST_ACCURACY),
         _check("must_pass_failures", text.get(MUST_PASS, 0), operator.le, 0, severity="warning"),
-        _check("wer_floor", wer.get(after), operator.lt, transcripts.MAX_MEAN_WER, decimals),
-        _check("wer_no_worse", wer.get(after), operator.le, wer.get(before), decimals),
+        _check("wer_floor", wer.get(after), operator.lt, transcripts.MAX_MEAN_WER, WER_DECIMALS),
+        _check("wer_no_worse", wer.get(after), operator.le, wer.get(before), WER_DECIMALS),
     ]
     release_ok = all(passed for _, severity, _, _, passed in checks if severity == "error")
     return local_frame(

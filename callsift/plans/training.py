@@ -35,6 +35,7 @@ MAX_SITES = 1_000
 
 
 def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
+    """Keep the rows of these splits."""
     return rows.where(F.col("split").isin(*splits))
 
 

@@ -4,6 +4,7 @@ SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
 
 def count_tokens(text: str) -> str:
+    """Count the runs between white space in a column."""
     return f"len(regexp_extract_all({text}, '[^{SPACE}]+'))::INT"
 
 

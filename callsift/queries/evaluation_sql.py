@@ -10,10 +10,12 @@ def _hits(label: int) -> str:
 
 
 def precision(label: int) -> str:
+    """Aggregate rows with ``label`` and ``prediction`` to a class's precision."""
     return f"coalesce({_hits(label)} / nullif(count(*) FILTER (prediction = {label}), 0), 0)"
 
 
 def recall(label: int) -> str:
+    """Aggregate rows with ``label`` and ``prediction`` to a class's recall."""
     return f"coalesce({_hits(label)} / nullif({_support(label)}, 0), 0)"
 
 

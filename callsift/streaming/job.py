@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a watched inbox, a checkpoint, and a way to replay a table."""
+"""What all streaming jobs share: a watched inbox, a checkpoint, and output that is stored once."""
 
 import logging
 from abc import ABC, abstractmethod
@@ -92,11 +92,15 @@ class StreamJob(ABC):
 
     @property
     def home(self) -> Workspace:
+        """The part of the workspace that belongs to this job."""
         return Workspace(self.workspace.spark, self.workspace.path(self.name))
 
     @cached_property
     def stream(self) -> DataFrame:
+        """The inbox, read with its declared schema and transformed."""
         reader = self.workspace.spark.readStream.schema(SCHEMAS[self.source_table])
+        # By default Spark passes over a file that is a week older than the newest it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return self.transform(reader.parquet(self.inbox, recursiveFileLookup=True))

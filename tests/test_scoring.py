@@ -127,6 +127,7 @@ def test_evaluation_warns_of_missed_sentences(workspace, table, caplog):
         ("test", 0, 0),
     ]
     assert "calm pain" in caplog.text
+    assert workspace.table("must_pass_warnings", "json").read().count() == 1
     for report in ("confusion_matrix", "class_report"):
         assert len(workspace.last_record(f"evaluation/{report}")["rows"]) == 4
 

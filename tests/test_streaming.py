@@ -1,5 +1,6 @@
 """Streams give the batch result across late rows, repeated rows, crashes and restarts."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -150,6 +151,16 @@ def test_cleaning_keeps_repeats_and_reports_its_rows(deliver):
     assert job.home.last_record("progress")["rows_written"] == 2
 
 
+def test_a_file_with_an_old_date_is_still_read(deliver, table):
+    rows = [("a", "x", 1, "train/a")]
+    job = deliver(CleaningStream, rows)
+    table("raw_reviews", rows).write.parquet(f"{job.inbox}/from_the_archive")
+    for file in Path(job.inbox, "from_the_archive").iterdir():
+        os.utime(file, (DAY, DAY))
+    job.drain()
+    assert job.result().count() == 2
+
+
 def test_a_backfill_that_is_run_again_adds_only_what_is_new(workspace, table):
     rows = [(str(n), "same text", 1, "train/a") for n in range(9)]
     job = CleaningStream(workspace, workspace.path("inbox"))
