@@ -1,12 +1,12 @@
 """Fitting linear text classifiers on examples ``(text, label, copies)``.
 
 However many models a job fits, it tokenises its examples twice: once to choose the vocabularies
-and once to count their terms. Every fit is a distributed job over those cached counts.
+and once to count their terms. Every fit is a distributed job over those stored counts.
 """
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import product
@@ -29,7 +29,7 @@ from callsift.operators.features import (
     fit_vocabularies,
     fit_vocabulary,
 )
-from callsift.runtime import cached, in_parallel, union_all
+from callsift.runtime import PARALLEL_JOBS, in_parallel, materialized, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +42,8 @@ SVC_TOLERANCE = 1e-4
 SVC_FOLDS = 3
 # Each solver iteration is a Spark job, and tasks smaller than this cost more than they compute.
 MIN_ROWS_PER_TASK = 25_000
+# Every running fit caches its own features. Fits share the cluster only within this budget.
+CACHED_ROWS_PER_CORE = 500_000
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,13 @@ class Trainer:
         """Narrow the examples down, for instance to a site or to all folds but one."""
         return replace(self, counted=self.counted.where(condition))
 
+    def fit_each[T, R](self, fit: Callable[[T], R], items: Iterable[T]) -> list[R]:
+        """Run several fits: side by side on few examples, and in turn on many."""
+        spark = self.counted.sparkSession
+        budget = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+        room_for = budget // max(1, self.counted.count())
+        return in_parallel(spark, fit, items, at_once=min(max(1, room_for), PARALLEL_JOBS))
+
     def out_of_fold(self, models: Sequence[LinearModel]) -> DataFrame:
         """Give each example the ``margin`` of the model whose position is its ``fold``."""
         return union_all(
@@ -80,7 +89,7 @@ class Trainer:
             estimator = LinearSVC(maxIter=SVC_ITERATIONS, tol=SVC_TOLERANCE)
             return self.on(F.col("fold") != fold)._fit(estimator, vocabulary, settings.c)
 
-        machines = in_parallel(self.counted.sparkSession, fit, range(SVC_FOLDS))
+        machines = self.fit_each(fit, range(SVC_FOLDS))
         held_out = self.out_of_fold(machines).withColumnRenamed("margin", "score")
         sigmoids = fit_sigmoids(held_out, ["fold"], "copies")
         calibrated = [
@@ -161,20 +170,18 @@ def prepare(
     wanted = list(product(trials, held_out))
     vocabularies = fit_vocabularies(examples, wanted)
     space = TermSpace(vocabularies)
-    with cached(space.count(examples).drop("text")) as counted:
-        # Filled now, so that fits that start together do not each count the same texts.
-        counted.count()
+    with materialized(space.count(examples).drop("text")) as counted:
         yield Trainer(space, counted, dict(zip(wanted, vocabularies, strict=True)))
 
 
 def fit_logistic_regressions(examples: DataFrame, trials: Sequence[Settings]) -> list[LinearModel]:
     """Fit one logistic regression, with a vocabulary of its own, for each of the settings."""
     with prepare(examples, trials) as trainer:
-        return in_parallel(examples.sparkSession, trainer.logistic_regression, trials)
+        return trainer.fit_each(trainer.logistic_regression, trials)
 
 
 def fit_naive_bayes_table(examples: DataFrame, settings: Settings) -> DataFrame:
-    """Return ``Trainer.naive_bayes_table``, which alone takes one pass and needs no cache."""
+    """Return ``Trainer.naive_bayes_table``, which alone takes one pass and stores nothing."""
     vocabulary = fit_vocabulary(examples, settings)
     space = TermSpace([vocabulary])
     trainer = Trainer(space, space.count(examples), {(settings, None): vocabulary})

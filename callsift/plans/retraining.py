@@ -21,7 +21,7 @@ from callsift.plans.audit import write_manifest
 from callsift.plans.corpus import CorpusLayers
 from callsift.plans.selection import fold_predictions, fold_scores
 from callsift.plans.training import MIN_TEST_ACCURACY, MIN_VAL_ACCURACY, in_splits, predict_reviews
-from callsift.runtime import in_parallel, local_frame
+from callsift.runtime import local_frame
 from callsift.sources.file_tree import Delivery
 from callsift.sources.model_exports import IN_SERVICE, ModelStore
 from callsift.sources.workspace import Workspace
@@ -65,7 +65,7 @@ def _train_candidate(
     held_out = [None, *range(N_FOLDS)]
     with prepare(assign_folds(training_examples(corpus, sentences)), [FULL], held_out) as trainer:
         fit = partial(trainer.logistic_regression, FULL)
-        model, *fold_models = in_parallel(workspace.spark, fit, held_out)
+        model, *fold_models = trainer.fit_each(fit, held_out)
         out_of_fold = workspace.table(f"predictions/{CANDIDATE}_folds").replace(
             fold_predictions(trainer, fold_models)
         )

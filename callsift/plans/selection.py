@@ -29,7 +29,7 @@ from callsift.operators.training import (
     prepare,
 )
 from callsift.plans.training import in_splits
-from callsift.runtime import in_parallel, local_frame
+from callsift.runtime import local_frame
 from callsift.sources.model_exports import IN_SERVICE, ModelStore
 from callsift.sources.workspace import Workspace
 
@@ -67,7 +67,7 @@ def cross_validate(
     spark, folds = corpus.sparkSession, range(n_folds)
     examples = assign_folds(training_examples(corpus, sentences), n_folds)
     with prepare(examples, [settings], folds) as trainer:
-        models = in_parallel(spark, partial(trainer.logistic_regression, settings), folds)
+        models = trainer.fit_each(partial(trainer.logistic_regression, settings), folds)
         scores = fold_scores(fold_predictions(trainer, models))
     f1s = [score.weighted_f1 for score in scores]
     rows = []
@@ -172,7 +172,7 @@ def compare_families(
     examples = assign_folds(training_examples(corpus, sentences), SVC_FOLDS)
     with prepare(examples, [settings]) as trainer:
         fits = (trainer.logistic_regression, trainer.naive_bayes, trainer.calibrated_svc)
-        logreg, bayes, machines = in_parallel(workspace.spark, lambda fit: fit(settings), fits)
+        logreg, bayes, machines = trainer.fit_each(lambda fit: fit(settings), fits)
     members = F.create_map(
         *(F.lit("logreg"), F.slice("margins", 1, 1)),
         *(F.lit("naive_bayes"), F.slice("margins", 2, 1)),

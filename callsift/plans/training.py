@@ -25,7 +25,7 @@ from callsift.operators.training import (
     mean_probability,
     prepare,
 )
-from callsift.runtime import collect_bounded, in_parallel
+from callsift.runtime import collect_bounded
 from callsift.sources.model_exports import ModelStore, exports_to_weights
 from callsift.sources.workspace import Workspace
 
@@ -116,8 +116,7 @@ def train_site_average(
     if not names:
         raise ValueError("no site has training rows of both classes")
     with prepare(examples, [settings]) as trainer:
-        models = in_parallel(
-            workspace.spark,
+        models = trainer.fit_each(
             lambda name: trainer.on(F.col("site_name") == name).logistic_regression(settings),
             names,
         )

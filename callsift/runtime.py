@@ -142,8 +142,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def in_parallel[T, R](
+    spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int = PARALLEL_JOBS
+) -> list[R]:
     """Submit independent Spark jobs side by side, so one's idle moments serve the others."""
-    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in pending]
