@@ -14,7 +14,7 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ from callsift.runtime import PARALLEL_JOBS, in_parallel, materialized, union_all
 
 logger = logging.getLogger(__name__)
 
-# MLlib's own tolerance of 1e-6 leaves the weights of rare terms visibly short of the optimum.
 MAX_ITERATIONS = 1_000
+# Stricter than MLlib's own, since a rare term's weight hardly shows in the mean loss.
 TOLERANCE = 1e-9
 # The hinge loss creeps down for long after the predictions have settled, so its fit is cut short.
 SVC_ITERATIONS = 100
@@ -44,6 +44,7 @@ SVC_FOLDS = 3
 MIN_ROWS_PER_TASK = 25_000
 # Every running fit caches its own features. Fits share the cluster only within this budget.
 CACHED_ROWS_PER_CORE = 500_000
+_BALLAST_VALUE = 1e6
 
 
 @dataclass(frozen=True)
@@ -143,6 +144,21 @@ class Trainer:
             raise ValueError("training needs examples of both classes")
         return n_rows, negatives, positives
 
+    def _ballast(self, c: float) -> DataFrame:
+        """Return one all but weightless row that puts a floor under every feature's variance.
+
+        MLlib always solves on features divided by their deviation. That blows up the penalty of
+        rare terms, and can cost over a thousand iterations. This row's weight times its squared
+        values matches the penalty, which evens out the curvature; its weight times its values is
+        only 4e-6 / c, so the optimum stays where it is.
+        """
+        values = F.array_repeat(F.lit(_BALLAST_VALUE), len(self.space.terms))
+        return self.counted.sparkSession.range(1, numPartitions=1).select(
+            array_to_vector(values).alias("features"),
+            F.lit(0).alias("label"),
+            F.lit(4 / (c * _BALLAST_VALUE**2)).alias("copies"),
+        )
+
     def _fit(
         self, estimator: LogisticRegression | LinearSVC, vocabulary: Vocabulary, c: float
     ) -> LinearModel:
@@ -153,8 +169,9 @@ class Trainer:
         estimator.setParams(
             regParam=1 / (c * (negatives + positives)), standardization=False, weightCol="copies"
         )
-        gathered = self.counted.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
-        fitted = estimator.fit(self.space.weigh(gathered, vocabulary))
+        weighed = self.space.weigh(self.counted, vocabulary).select("features", "label", "copies")
+        n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+        fitted = estimator.fit(weighed.unionByName(self._ballast(c)).coalesce(n_tasks))
         is_logistic = isinstance(estimator, LogisticRegression)
         if is_logistic and fitted.summary.totalIterations >= MAX_ITERATIONS:
             logger.warning("logistic regression had not converged after %d steps", MAX_ITERATIONS)

@@ -145,6 +145,12 @@ def test_sites_count_equally(spark, data_dir, reviews):
     np.testing.assert_allclose(predictions.probability, expected, rtol=2e-3)
 
 
+def test_rare_terms_of_long_texts_do_not_stall_the_solver(spark, monkeypatch, caplog):
+    monkeypatch.setattr("callsift.operators.training.MAX_ITERATIONS", 50)
+    models.site_averaged_model(spark, data_set("sf0.01"))
+    assert "had not converged" not in caplog.text
+
+
 def test_a_site_with_one_class_gets_no_model(workspace, made_up):
     lopsided = [("so good", 1, "a"), ("so bad", 0, "b")]
     with pytest.raises(ValueError, match="no site"):
