@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.text import SPOKEN_WORD, word_edits, words
-from callsift.runtime import materialize, pinned
+from callsift.runtime import materialize
 
 BEFORE_TUNING = "base"
 AFTER_TUNING = "tuned"
@@ -55,7 +55,7 @@ def model_summary(errors: DataFrame) -> DataFrame:
 
 def model_verdicts(errors: DataFrame) -> DataFrame:
     """Say of each model whether it meets the floor and is no worse than the untuned one."""
-    summary = pinned(model_summary(errors))
+    summary = materialize(model_summary(errors))
     untuned = summary.where(F.col("model_name") == BEFORE_TUNING).first()
     base = untuned.mean_wer if untuned else None
     mean = comparable(F.col("mean_wer"))

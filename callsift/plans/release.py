@@ -15,7 +15,7 @@ from callsift.operators.scoring import score
 from callsift.operators.splitting import training_examples
 from callsift.operators.transcripts import WER_DECIMALS
 from callsift.plans.training import MIN_TEST_ACCURACY, MIN_VAL_ACCURACY, in_splits
-from callsift.runtime import in_parallel, local_frame, pinned
+from callsift.runtime import in_parallel, local_frame, materialize
 from callsift.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -112,7 +112,7 @@ def acceptance_checks(
 
 def record_promotions(workspace: Workspace, predictions: DataFrame) -> DataFrame:
     """Apply the test F1 gate to every run, and log each run's decision the first time."""
-    decisions = pinned(promotion.promotion_gate(predictions))
+    decisions = materialize(promotion.promotion_gate(predictions))
     gate = F.lit(f"challenger_f1 >= champion_f1 - {promotion.TEST_F1_TOLERANCE}")
     history = workspace.log("promotions", "json")
     history.append_new(decisions.withColumn("gate", gate), ["run_date"])

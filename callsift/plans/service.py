@@ -14,7 +14,7 @@ from callsift.operators.lengths import (
     with_token_count,
 )
 from callsift.operators.monitoring import INSTANCE
-from callsift.runtime import local_frame, pinned
+from callsift.runtime import local_frame, materialize
 from callsift.sources.workspace import Workspace
 
 DRIFT_COHORTS = ("test", "short_test")
@@ -49,7 +49,7 @@ def drift_report(workspace: Workspace, corpus: DataFrame) -> DataFrame:
     )
     # An empty cohort is reported too.
     empty = [(name, None, 0) for name in DRIFT_COHORTS]
-    histogram = pinned(members).unionByName(local_frame(workspace.spark, empty, members.schema))
+    histogram = materialize(members).unionByName(local_frame(workspace.spark, empty, members.schema))
     tests = drift.ks_test(histogram, ["cohort"], baseline).drop("n_current")
     report = (
         drift.psi(histogram, ["cohort"], baseline)

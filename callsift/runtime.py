@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 import pyarrow as pa
@@ -11,15 +12,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from callsift.sources.filesystem import TransientFolder
+from callsift.sources.filesystem import TransientFolder, size_in_bytes
 
-MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_TOP_CANDIDATES = 2_000_000
 PARALLEL_JOBS = 6
 
+# What a row costs in a hash table, besides its values.
+_ROW_OVERHEAD_BYTES = 32
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -40,9 +44,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside a ``with`` block, at its end."""
+    with ExitStack() as folders:
+        folders.callback(_SCOPE.reset, _SCOPE.set(folders))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
-    return TransientFolder(spark, shared_folder(spark)).path
+    """Make a new folder inside the shared one, which ends with its scope or the application."""
+    folder, scope = TransientFolder(spark, shared_folder(spark)), _SCOPE.get()
+    return folder.path if scope is None else scope.enter_context(folder)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
@@ -59,6 +72,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def keep_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch space that it took on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy lasts only for a ``with`` block."""
@@ -108,23 +128,26 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 
-def _local_if_small(rows: DataFrame) -> DataFrame | None:
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return rows.sparkSession.createDataFrame(head, rows.schema)
-
-
-def pinned(rows: DataFrame) -> DataFrame:
-    """Compute an aggregate once: it is held locally if measured to be small, else stored."""
-    local = _local_if_small(rows)
-    return materialize(rows) if local is None else local
+def _bytes_in_memory(rows: DataFrame) -> int:
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns))
+    for index, field in enumerate(rows.schema):
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(rows[index]))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.to_json(rows[index])))
+    return rows.agg(F.sum(size)).first()[0] or 0
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Fix the narrow side of a join: it is broadcast if measured to be small, else stored."""
-    local = _local_if_small(rows)
-    return materialize(rows) if local is None else F.broadcast(local)
+    """Store the narrow side of a join, and broadcast it if the stored copy is small."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    stored = _store(rows, folder)
+    is_small = (
+        size_in_bytes(spark, folder) <= MAX_BROADCAST_BYTES
+        and _bytes_in_memory(stored) <= MAX_BROADCAST_BYTES
+    )
+    return F.broadcast(stored) if is_small else stored
 
 
 def local_frame(

@@ -5,11 +5,8 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +28,6 @@ def _stays_inside(path: str) -> bool:
     return "\0" not in path and not {"", ".", ".."}.intersection(path.split("/"))
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
-
-
 def unpack_files(files: DataFrame, root: str) -> int:
     """Write each ``(file_path, content)`` row as a file under ``root``, and count the files.
 
@@ -48,17 +37,15 @@ def unpack_files(files: DataFrame, root: str) -> int:
     root = filesystem.qualified(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open_root(root)
+        system, base = filesystem.for_tasks(root)
         for batch in batches:
             batch = batch.filter(list(map(_stays_inside, batch["file_path"].to_pylist())))
             paths = [f"{base}/{path}" for path in batch["file_path"].to_pylist()]
             for folder in set(map(posixpath.dirname, paths)):
                 system.create_dir(folder)
             for path, content in zip(paths, batch["content"], strict=True):
-                draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}")
-                with system.open_output_stream(draft) as stream:
+                with filesystem.whole_file(system, path) as stream:
                     stream.write(content.as_buffer())
-                system.move(draft, path)
             yield pa.record_batch({"n_files": pa.array([len(paths)], pa.int64())})
 
     contents = files.select("file_path", F.col("content").cast("binary")).dropna()
@@ -68,7 +55,7 @@ def unpack_files(files: DataFrame, root: str) -> int:
 
 def open_files(root: str, paths: Iterable[str]) -> Iterator[BinaryIO]:
     """Inside a task, open each listed file under a qualified root. A lost file reads as empty."""
-    system, base = _open_root(root)
+    system, base = filesystem.for_tasks(root)
     for path in paths:
         if _stays_inside(path) and system.get_file_info(f"{base}/{path}").is_file:
             with system.open_input_file(f"{base}/{path}") as stream:

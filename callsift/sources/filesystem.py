@@ -1,10 +1,15 @@
 """The few file operations the jobs need, on any URI that Spark itself can read."""
 
+import posixpath
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -70,6 +75,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def for_tasks(root: str) -> tuple[fs.FileSystem, str]:
+    """Open a ``qualified`` path inside a task, which has no JVM: return its store and its name."""
+    scheme, _, rest = root.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+
+@contextmanager
+def whole_file(system: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
+    """Write a file from a task. It gets its name once it is whole, so a lost task does no harm."""
+    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid4().hex}")
+    with system.open_output_stream(draft) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 class TransientFolder:
     """A newly made folder with a random name, removed after a ``with`` block or else at exit.
 

@@ -47,20 +47,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name], spread)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet file or folder.
+def read_parquet(
+    spark: SparkSession, path: str, schema: str | None = None, spread: bool = False
+) -> DataFrame:
+    """Read a Parquet file or folder, with the declared columns or else those that it has.
 
     Pass ``spread`` ahead of costly per-row work. An input whose layout would leave half the cores
     idle is then dealt out over all of them; any other is never shuffled for this.
     """
-    declared = StructType.fromDDL(schema)
-    rows = spark.read.schema(declared).parquet(path).select(*declared.names)
+    rows = spark.read.load(path, "parquet", schema)
+    if schema:
+        rows = rows.select(*StructType.fromDDL(schema).names)
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if spread and _fills_at_most(rows, path, cores // 2) else rows
 
 
 def _fills_at_most(rows: DataFrame, path: str, n_tasks: int) -> bool:
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    spark, files = rows.sparkSession, rows.inputFiles()
     if len(files) > min(n_tasks, _FEW_FILES):
         return False
     return (

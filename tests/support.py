@@ -11,11 +11,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from callsift.model import LinearModel, Vocabulary
 from callsift.sources.file_tree import Delivery
-from callsift.sources.tables import SCHEMAS, table_path
 
 START = datetime(2026, 3, 2, tzinfo=UTC)
 TINY_MODEL = LinearModel(Vocabulary(("calm", "pain"), (1.0, 2.0)), (2.0, -3.0), 0.0)
@@ -66,6 +67,8 @@ def clip(*channels: np.ndarray, rate: int = 16_000, width: int = 2) -> bytes:
 
 def data_set(name: str) -> str:
     """Return the folder of one of the test data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -82,11 +85,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = table_path(data_dir, name)
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            if os.path.exists(path):
-                connection.read_parquet(files).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -122,6 +123,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """Return the same rows, and a count of how often one of them has been computed."""
+    n_computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_computed
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -15,7 +15,7 @@ from callsift.sources import filesystem
 from callsift.sources.file_tree import unpack_files
 from callsift.sources.tables import read_parquet
 from callsift.sources.workspace import StoredTable
-from tests.support import at, physical_plan, session_settings, tuples
+from tests.support import at, counting, physical_plan, session_settings, tuples
 
 PAIR = "key string, value int"
 
@@ -101,13 +101,28 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("extra", "join"), [(0, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_only_a_small_lookup_is_broadcast(spark, extra, join):
-    rows = spark.range(runtime.MAX_BROADCAST_ROWS + extra)
+@pytest.mark.parametrize(("width", "join"), [(1, "BroadcastHashJoin"), (400_000, "SortMergeJoin")])
+def test_only_a_small_lookup_is_broadcast_and_either_is_computed_once(spark, width, join):
+    ids = spark.range(100)
+    counted, n_computed = counting(ids)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        joined = rows.join(runtime.lookup_table(rows), "id")
+        wide = counted.withColumn("text", F.repeat(F.lit("x"), width))
+        joined = ids.join(runtime.lookup_table(wide), "id")
         assert join in physical_plan(joined)
-        assert joined.count() == rows.count()
+        assert joined.count() == 100
+    assert n_computed.value == 100
+
+
+def test_keeping_a_result_frees_the_tables_behind_it(spark):
+    steps = []
+
+    def compute():
+        step = runtime.materialize(spark.range(3))
+        steps.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert tuples(runtime.keep_result(spark, compute)) == [(1,), (2,)]
+    assert steps and not any(filesystem.exists(spark, file) for file in steps)
 
 
 def test_too_many_rows_fail_rather_than_being_cut(spark):
