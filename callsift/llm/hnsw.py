@@ -98,12 +98,13 @@ class Graph:
 
     def _link_back(self, batch: np.ndarray, chosen: np.ndarray, links: np.ndarray) -> None:
         """Add the new nodes to their neighbours' rows, and thin out the rows that overflow."""
-        rows, columns = np.nonzero(chosen != NO_NODE)
+        is_mutual = (links[chosen] == batch[:, None, None]).any(axis=2)
+        rows, columns = np.nonzero((chosen != NO_NODE) & ~is_mutual)
         order = np.lexsort((columns, chosen[rows, columns]))
         sources, targets = batch[rows[order]], chosen[rows, columns][order]
         hosts, firsts, host_rows = np.unique(targets, return_index=True, return_inverse=True)
         places, width = np.arange(len(targets)) - firsts[host_rows], links.shape[1]
-        arrivals = np.full((len(hosts), places.max() + 1), NO_NODE)
+        arrivals = np.full((len(hosts), places.max(initial=0) + 1), NO_NODE)
         arrivals[host_rows, places] = sources
         merged = -np.sort(-np.hstack([links[hosts], arrivals[:, :width]]))
         links[hosts] = merged[:, :width]
