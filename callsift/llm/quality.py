@@ -160,23 +160,27 @@ class Ranker:
         return sum(terms, F.lit(self.offset))
 
 
+def _within_reach() -> Column:
+    return F.greatest(F.lit(-_REACH), F.least(F.lit(_REACH), "strength"))
+
+
 class _Histogram(NamedTuple):
     strengths: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        clipped = F.greatest(F.lit(-_REACH), F.least(F.lit(_REACH), "strength"))
-        bins = rows.groupBy(F.rint(clipped / _STEP).alias("bin")).count().toArrow().sort_by("bin")
+        bins = rows.groupBy(F.rint(_within_reach() / _STEP).alias("bin")).count()
+        bins = bins.toArrow().sort_by("bin")
         return cls(bins["bin"].to_numpy() * _STEP, bins["count"].to_numpy())
 
-    def share_losing_to(self, strength: float) -> float:
-        return float(np.average(_sigmoid(strength - self.strengths), weights=self.counts))
+    def share_below(self, cuts: np.ndarray) -> np.ndarray:
+        return np.cumsum([0, *self.counts])[self.strengths.searchsorted(cuts)] / self.counts.sum()
 
     def quantile(self, share: float) -> float:
         """Return the cut, midway between two strengths, with nearest that share below it."""
         below = np.cumsum([0, *self.counts])
-        edges = np.concatenate([[-3 * _REACH], self.strengths, [3 * _REACH]])
+        edges = np.concatenate([[-_REACH - 1], self.strengths, [_REACH + 1]])
         cut = np.abs(below - share * below[-1]).argmin()
         return float(edges[cut : cut + 2].mean())
 
@@ -184,19 +188,21 @@ class _Histogram(NamedTuple):
 def estimate_poor_share(strengths: DataFrame, labels: DataFrame) -> float:
     """Estimate the share of all documents that would be labelled 0; without labels it is 0.
 
-    The labelled documents may be better or worse than the rest. So they only fix a borderline
-    strength, which beats as many of them as are poor. The result is the share of all that it beats.
+    The labelled documents may be better or worse than the rest. So all documents are counted below
+    the strength that best parts the labels, and that count is corrected for the errors that it
+    makes on them (the adjusted count of Forman, 2008).
     """
-    labelled = strengths.join(labels.where(F.col("quality").isin(0, 1)), "doc_id")
-    good_share = labelled.agg(F.avg("quality")).first()[0]
-    if good_share in (None, 0, 1):
-        return float(good_share == 0)
-    known, low, high = _Histogram.of(labelled), -2 * _REACH, 2 * _REACH
-    while high - low > _STEP:
-        middle = (low + high) / 2
-        too_low = known.share_losing_to(middle) < 1 - good_share
-        low, high = (middle, high) if too_low else (low, middle)
-    return _Histogram.of(strengths).share_losing_to(low)
+    labelled = strengths.join(labels, "doc_id")
+    poor, good = (_Histogram.of(labelled.where(F.col("quality") == label)) for label in (0, 1))
+    n_poor, n_good = poor.counts.sum(), good.counts.sum()
+    if n_poor and n_good:
+        cuts = np.arange(-_REACH + _STEP / 2, _REACH, _STEP)
+        gaps = poor.share_below(cuts) - good.share_below(cuts)
+        if gaps.max() > 0:
+            best = np.quantile(cuts[gaps == gaps.max()], 0.5, method="lower")
+            surplus = _Histogram.of(strengths).share_below(best) - good.share_below(best)
+            return float(np.clip(surplus / gaps.max(), 0, 1))
+    return float(n_poor / max(1, n_poor + n_good))
 
 
 def cut_at_quantile(strengths: DataFrame, poor_share: float) -> DataFrame:
@@ -206,7 +212,7 @@ def cut_at_quantile(strengths: DataFrame, poor_share: float) -> DataFrame:
     exactly if it is 0.5 or more. Equal strengths stay or go together.
     """
     threshold = _Histogram.of(strengths).quantile(poor_share)
-    score = 1 / (1 + F.exp(threshold - F.col("strength")))
+    score = 1 / (1 + F.exp(threshold - _within_reach()))
     return strengths.withColumns({"score": score, "keep": score >= 0.5})
 
 
