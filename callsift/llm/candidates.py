@@ -2,117 +2,153 @@
 
 The index lists, per signature, the sets that have it as a whole subset and those that have it after
 one deletion. A probe's first unit in a segment looks up equal subsets; its second those that differ
-by one shingle. Each set leaves out as many of its dearest units as the pigeonhole bound allows, so
-the long lists of common passages are hardly ever probed.
+by one shingle. Each set takes only the cheapest units that the pigeonhole bound asks for, so the
+long lists of common passages are hardly ever probed.
 
-Candidates are never spelled out as pairs. A probed list joins a group, with all who probe it.
+To learn the costs, each portion of suspects reports its own counts per signature and is told the
+totals; a common signature thus makes one row per portion. Candidates are never spelled out as
+pairs. A probed list joins a group, with all who probe it.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from callsift.llm.pigeonhole import Similarity
-from callsift.llm.shingles import Shingles
-from callsift.llm.texts import portions
-from callsift.runtime import materialize
+from callsift.llm.packed import count_buckets, pack, packed_schema, per_bucket, unpack
+from callsift.llm.pigeonhole import Similarity, Visit
+from callsift.llm.shingles import Shingles, run_starts
+from callsift.runtime import lookup_table, materialize
 
-_LIST = ["signature", "is_whole"]
-_VISIT = ["doc_id", "band_top", "is_home", "units_spare"]
-_ENTRIES = (
-    "doc_id bigint, band_top bigint, is_home boolean, units_spare bigint, "
-    "wholes array<bigint>, deletions array<bigint>, segments array<bigint>"
-)
+SHINGLES_PER_PORTION = 300_000
 
+_NOBODY = np.iinfo(np.int64).max
+_KEYS = pa.list_(pa.int64())
+_ALLOCATED = pa.schema({"doc_id": pa.int64(), "group": pa.int64(), "probed": _KEYS, "listed": _KEYS})
 
-def _neighbourhoods(
-    similarity: Similarity, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for docs in (batch[rows] for batch in batches for rows in portions(batch["text"])):
-        sets, rows = Shingles.of(docs["text"], similarity.width).hashed_sets(), []
-        for doc_id, shingles in zip(docs["doc_id"].to_pylist(), sets, strict=True):
-            for visit in similarity.visits(len(shingles)):
-                segments, signatures = visit.subsets(shingles)
-                rows.append(
-                    {
-                        "doc_id": doc_id,
-                        "band_top": visit.band_top,
-                        "is_home": visit.is_home,
-                        "units_spare": 2 * visit.n_segments - visit.units_needed,
-                        "wholes": signatures.view(np.int64),
-                        "deletions": (signatures[segments] - shingles).view(np.int64),
-                        "segments": segments.astype(np.int64),
-                    }
-                )
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _index_hits(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return the entries that meet another set's, with the lengths of their signature's lists."""
-    visits = suspects.mapInArrow(partial(_neighbourhoods, similarity), _ENTRIES)
-    wholes = visits.select(*_VISIT, F.posexplode("wholes").alias("segment", "signature"))
-    deletions = visits.select(
-        *_VISIT, F.inline(F.arrays_zip("segments", "deletions")).alias("segment", "signature")
-    )
-    wholes = materialize(wholes.withColumn("is_whole", F.lit(True)))
-    # A subset with a deletion is only ever compared with whole ones.
-    present = materialize(wholes.select("signature").distinct())
-    met = deletions.join(present, "signature", "left_semi").withColumn("is_whole", F.lit(False))
-    entries = wholes.unionByName(materialize(met))
-    lists = entries.groupBy("signature").agg(
-        F.count("*").alias("n_entries"),
-        F.count_if(F.col("is_home") & F.col("is_whole")).alias("n_whole"),
-        F.count_if(F.col("is_home") & ~F.col("is_whole")).alias("n_deleted"),
-        F.min("doc_id").alias("leader"),
-    )
-    return materialize(entries.join(materialize(lists.where(F.col("n_entries") > 1)), "signature"))
-
-
-def _lookup(unit: int, is_whole: bool, length: Column) -> Column:
-    return F.struct(
-        F.lit(unit).alias("unit"), F.lit(is_whole).alias("is_whole"), length.alias("length")
-    )
-
-
-def _cheapest_probes(hits: DataFrame) -> DataFrame:
-    """Allocate each visit's units by cost, and return the lookups that find somebody.
-
-    A segment's second unit is costed with its first, which it cannot do without.
+
+class _Lists(NamedTuple):
+    """Per signature, the lengths of its two lists, and the smallest id that has it whole.
+
+    The list of whole subsets goes by the signature, and that of deletions by its complement.
     """
-    of_whole = F.array(
-        _lookup(1, True, F.col("n_whole") - F.col("is_home").cast("int")),
-        _lookup(2, False, F.col("n_deleted")),
-    )
-    asked = F.when(F.col("is_whole"), of_whole).otherwise(F.array(_lookup(2, True, F.col("n_whole"))))
-    lookups = hits.repartition("doc_id").select(
-        *_VISIT, "segment", "signature", "leader", F.inline(asked)
-    )
-    segment = Window.partitionBy("doc_id", "band_top", "segment").orderBy("unit")
-    dearest_first = Window.partitionBy("doc_id", "band_top").orderBy(
-        F.desc("cost"), "segment", F.desc("unit")
-    )
-    return (
-        lookups.withColumn("cost", F.sum("length").over(segment))
-        .withColumn("rank", F.dense_rank().over(dearest_first))
-        .where((F.col("rank") > F.col("units_spare")) & (F.col("length") > 0))
-        .select(*_LIST, "doc_id", F.min("leader").over(Window.partitionBy("doc_id")).alias("group"))
-    )
+
+    signature: np.ndarray
+    n_whole: np.ndarray
+    n_deleted: np.ndarray
+    leader: np.ndarray
+
+    def merged(self) -> Self:
+        """Add up the entries of each signature, and sort them."""
+        order = np.argsort(self.signature)
+        starts = np.flatnonzero(run_starts(self.signature[order]))
+        ways = (np.minimum, np.add, np.add, np.minimum)
+        return _Lists(*(way.reduceat(column[order], starts) for way, column in zip(ways, self)))
+
+    def look_up(self, signatures: np.ndarray) -> Self:
+        """Find signatures among merged ones; those that are missing have empty lists."""
+        places = np.searchsorted(self.signature, signatures).clip(max=len(self.signature) - 1)
+        found = self.signature[places] == signatures
+        leaders = np.where(found, self.leader[places], _NOBODY)
+        n_whole, n_deleted = self.n_whole[places] * found, self.n_deleted[places] * found
+        return _Lists(signatures, n_whole, n_deleted, leaders)
+
+
+class _Entries(NamedTuple):
+    """The signatures of one visit: per segment, and per shingle with that shingle deleted."""
+
+    visit: Visit
+    wholes: np.ndarray
+    deletions: np.ndarray
+    segments: np.ndarray
+
+    def as_lists(self, doc_id: int) -> np.ndarray:
+        home = int(self.visit.is_home)
+        counts = [[home, 0], [0, home], [min(doc_id, _NOBODY - 1), _NOBODY]]
+        repeated = np.repeat(counts, [len(self.wholes), len(self.deletions)], axis=1)
+        return np.vstack([np.append(self.wholes, self.deletions), repeated])
+
+    def allocate(self, lists: _Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the lists that the cheapest units probe, their leaders, and the visit's own lists.
+
+        A segment's second unit is costed with its first, which it cannot do without.
+        """
+        whole, cut = lists.look_up(self.wholes), lists.look_up(self.deletions)
+        first = whole.n_whole - self.visit.is_home
+        second = first + whole.n_deleted + np.bincount(self.segments, cut.n_whole, len(first))
+        ranks = np.append(first, second).argsort(kind="stable").argsort()
+        has_first, has_second = (ranks < self.visit.units_needed).reshape(2, -1)
+        asked = np.concatenate([has_first, has_second, has_second[self.segments]])
+        probes = asked & (np.concatenate([first, whole.n_deleted, cut.n_whole]) > 0)
+        keys = np.concatenate([self.wholes, ~self.wholes, self.deletions])
+        leaders = np.concatenate([whole.leader, whole.leader, cut.leader])
+        listed = np.append(self.wholes, ~self.deletions[cut.n_deleted > 0])
+        return keys[probes], leaders[probes], listed if self.visit.is_home else listed[:0]
+
+
+@dataclass(frozen=True)
+class _Index:
+    similarity: Similarity
+    n_buckets: int
+
+    def report(self, portion: pa.Table) -> pa.Table:
+        entries = [one.as_lists(doc_id) for doc_id, own in self._entries(portion) for one in own]
+        local = _Lists(*np.hstack(entries)).merged()
+        sender = np.full(len(local.signature), portion["bucket"][0].as_py())
+        columns = local._asdict() | {"sender": sender}
+        return pa.table(pack(columns, local.signature % self.n_buckets, list(columns)))
+
+    def reply(self, bucket: pa.Table) -> pa.Table:
+        """A subset with a deletion only matters where somebody has the same one whole."""
+        *reported, senders = unpack(bucket, *_Lists._fields, "sender")
+        totals = _Lists(*reported).merged().look_up(reported[0])
+        matters = totals.leader != _NOBODY
+        columns = {name: values[matters] for name, values in totals._asdict().items()}
+        return pa.table(pack(columns, senders[matters], _Lists._fields))
+
+    def probe(self, portion_and_replies: pa.Table) -> pa.Table:
+        lists, rows = _Lists(*unpack(portion_and_replies, *_Lists._fields)).merged(), []
+        for doc_id, own in self._entries(portion_and_replies):
+            probed, leaders, listed = map(np.concatenate, zip(*(one.allocate(lists) for one in own)))
+            group = leaders.min(initial=doc_id)
+            rows.append({"doc_id": doc_id, "group": group, "probed": probed, "listed": listed})
+        return pa.Table.from_pylist(rows, _ALLOCATED)
+
+    def _entries(self, rows: pa.Table) -> Iterator[tuple[int, list[_Entries]]]:
+        docs = rows.select(["doc_id", "text"]).drop_null()
+        sets = Shingles.of(docs["text"].combine_chunks(), self.similarity.width).hashed_sets()
+        for doc_id, shingles in zip(docs["doc_id"].to_pylist(), sets, strict=True):
+            own = []
+            for visit in self.similarity.visits(len(shingles)):
+                segments, wholes = visit.subsets(shingles)
+                deletions = (wholes[segments] - shingles).view(np.int64)
+                own.append(_Entries(visit, wholes.view(np.int64), deletions, segments))
+            yield doc_id, own
 
 
 def candidate_groups(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Return ``group, doc_id, probes``: any two linked texts share a group in which one probes.
 
-    A list goes to the smallest id that its probers come across, so the many lists of one family of
-    near copies make few groups.
+    ``suspects`` has ``doc_id, text, size``. A list goes to the smallest id that its probers come
+    across, so the many lists of one family of near copies make few groups.
     """
-    hits = _index_hits(suspects, similarity)
-    probes = materialize(_cheapest_probes(hits))
-    groups = materialize(probes.groupBy(*_LIST).agg(F.min("group").alias("group")))
-    probing = probes.select(*_LIST, "doc_id", F.lit(True).alias("probes"))
-    listed = hits.where("is_home").select(*_LIST, "doc_id", F.lit(False).alias("probes"))
-    members = probing.unionByName(listed).join(groups, _LIST)
-    return members.groupBy("group", "doc_id").agg(F.max("probes").alias("probes"))
+    n_portions = (suspects.agg(F.sum("size")).first()[0] or 1) / SHINGLES_PER_PORTION
+    index = _Index(similarity, count_buckets(suspects.sparkSession, n_portions))
+    portion = F.pmod(F.xxhash64("doc_id"), index.n_buckets).cast("int")
+    portions = suspects.select(portion.alias("bucket"), "doc_id", "text")
+    reports = per_bucket(portions, index.report, packed_schema([*_Lists._fields, "sender"]))
+    replies = per_bucket(reports, index.reply, packed_schema(_Lists._fields))
+    informed = portions.unionByName(replies, allowMissingColumns=True)
+    allocated = materialize(per_bucket(informed, index.probe, from_arrow_schema(_ALLOCATED)))
+
+    probing = allocated.select("doc_id", "group", F.explode("probed").alias("list"))
+    listed = allocated.select("doc_id", F.explode("listed").alias("list"), F.lit(False))
+    groups = lookup_table(probing.groupBy("list").agg(F.min("group").alias("group")))
+    members = probing.select("doc_id", "list", F.lit(True).alias("probes")).union(listed)
+    grouped = members.join(groups, "list").groupBy("group", "doc_id")
+    return grouped.agg(F.max("probes").alias("probes"))

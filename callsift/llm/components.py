@@ -1,7 +1,7 @@
 """Connected components by alternating star contraction (Kiveris and others, SoCC 2014).
 
-Each step is a pre-aggregated minimum and a join that Spark can split, so a node with very many
-links never fills one task. The number of rounds grows with the logarithm of a component's size.
+The links of a centre only meet in a pre-aggregated minimum and in a join that Spark can split, so a
+very large component never fills one task. The number of rounds grows with the logarithm of its size.
 """
 
 from pyspark.sql import DataFrame
@@ -10,29 +10,24 @@ from pyspark.sql import functions as F
 from callsift.runtime import materialize
 
 
-def _with_smallest_other(links: DataFrame) -> DataFrame:
-    # Stored, so that the join shuffles both sides itself: only then may Spark split a hot node.
-    smallest = materialize(links.groupBy("node").agg(F.min("other").alias("smallest")))
-    return links.join(smallest, "node")
+def _surroundings(links: DataFrame) -> DataFrame:
+    """Store each node's smallest neighbour and number of links."""
+    both_ways = links.union(links.select("other", "node"))
+    counts = F.min("other").alias("smallest"), F.count("*").alias("n_links")
+    return materialize(both_ways.groupBy(F.col("node").alias("centre")).agg(*counts))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, surroundings: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
-    both_ways = links.union(links.select("other", "node"))
-    upward = _with_smallest_other(both_ways).where(F.col("other") > F.col("node"))
-    return upward.select("other", F.least("node", "smallest")).toDF("node", "other").distinct()
+    joined = links.join(surroundings, F.col("other") == F.col("centre"))
+    return joined.select("node", F.least("centre", "smallest").alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
-    return _with_smallest_other(links).select(moved, "smallest").toDF("node", "other").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Tell whether every node either points to one centre or is one, but not both."""
-    roles = links.select("node").union(links.select("other").distinct())
-    return roles.groupBy("node").count().where(F.col("count") > 1).isEmpty()
+    """Link each node and the centres that it points to with the smallest of them."""
+    centres = links.groupBy("node").agg(F.collect_set("other").alias("centres"))
+    everyone = F.explode(F.array_append("centres", F.col("node")))
+    return centres.select(everyone, F.array_min("centres"))
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -40,8 +35,10 @@ def connect(links: DataFrame) -> DataFrame:
 
     The smallest node of a component has no row. Every round is stored in shared scratch space.
     """
-    ordered = links.select(F.greatest(*links.columns), F.least(*links.columns))
-    links = materialize(ordered.toDF("node", "other").where("node > other").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    while True:
+        downward = links.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b"))
+        links = materialize(downward.toDF("node", "other").where("node > other").distinct())
+        surroundings = _surroundings(links)
+        if surroundings.where("smallest < centre AND n_links > 1").isEmpty():
+            return links
+        links = _small_star(_large_star(links, surroundings))

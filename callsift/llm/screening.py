@@ -3,119 +3,111 @@
 A subset that no other set has is a unit that costs nothing to look up. Most sets have enough of
 those, and are done after this one pass. Their one-deletion neighbourhoods are never made.
 
-Signatures are shuffled in packed arrays, since a row for each would cost several times as much.
+An "owner" stands for one set in one band: the leading bits of the set's digest, and the number of
+the visit. Should two sets collide there, both merely look more suspect.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from callsift.llm.packed import count_buckets, pack, packed_schema, per_bucket, unpack
 from callsift.llm.pigeonhole import Similarity
 from callsift.llm.shingles import Shingles, run_starts, scramble
-from callsift.llm.texts import offsets_of, portions
-from callsift.runtime import materialize, shuffle_partitions
+from callsift.llm.texts import portions
+from callsift.runtime import materialize
 
 # The signatures of this much text meet in one bucket, which a task sorts in memory.
 TEXT_BYTES_PER_BUCKET = 16 << 20
 
-# An owner stands for one set in one band. Should two collide, both merely look more suspect.
-_POSTING = np.dtype([("signature", "<u8"), ("owner", "<i8")])
-_VISIT = np.dtype([(name, "<i8") for name in ("doc_id", "size", "high", "low", "owner", "spare")])
+_VISIT_BITS = 8
+# The owner of a signature that is known to have several.
 _MANY = 0
-_TALLIES = pa.schema((name, pa.int64()) for name in (*_VISIT.names, "n_shared"))
-
-
-def _visits_and_postings(
-    docs: pa.RecordBatch, similarity: Similarity
-) -> tuple[np.ndarray, np.ndarray]:
-    sets = Shingles.of(docs["text"], similarity.width).hashed_sets()
-    visits, posted = [], {}
-    for doc_id, shingles in zip(docs["doc_id"].to_pylist(), sets, strict=True):
-        high, low = np.frombuffer(xxhash.xxh3_128_digest(shingles), "<i8").tolist()
-        if not len(shingles):
-            visits.append((doc_id, 0, high, low, _MANY, 0))
-        for visit in similarity.visits(len(shingles)):
-            owner = low ^ visit.band_top
-            if owner not in posted:
-                segments, signatures = visit.subsets(shingles)
-                posted[owner] = signatures[segments[run_starts(segments)]]
-            spare = len(posted[owner]) - similarity.units_to_clear(len(shingles), visit)
-            visits.append((doc_id, len(shingles), high, low, owner, spare))
-    postings = np.empty(sum(map(len, posted.values())), _POSTING)
-    if posted:
-        postings["signature"] = np.concatenate(list(posted.values()))
-        postings["owner"] = np.repeat(list(posted), list(map(len, posted.values())))
-    return np.array(visits, _VISIT), postings
-
-
-def _split_off_shared(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark the postings whose signature has several owners, and list those without repeats."""
-    order = np.argsort(postings["signature"])
-    is_first, owners = run_starts(postings["signature"][order]), postings["owner"][order]
-    runs = np.cumsum(is_first) - 1
-    is_mixed = np.zeros(len(postings), bool)
-    is_mixed[runs[(owners != owners[is_first][runs]) | (owners == _MANY)]] = True
-    is_shared = np.empty(len(postings), bool)
-    is_shared[order] = is_mixed[runs]
-    shared = postings[is_shared & (postings["owner"] != _MANY)]
-    shared = shared[np.lexsort((shared["owner"], shared["signature"]))]
-    return is_shared, shared[run_starts(shared["signature"]) | run_starts(shared["owner"])]
-
-
-def _deal(records: np.ndarray, keys: np.ndarray, n_buckets: int, kind: str) -> pa.RecordBatch:
-    """Pack records into one binary value per bucket."""
-    buckets = keys % np.uint64(n_buckets)
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    starts = np.flatnonzero(run_starts(buckets[order]))
-    offsets = offsets_of(np.diff(starts, append=len(order))) * records.itemsize
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(records[order].tobytes())]
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[starts]].astype(np.int32),
-            "kind": pa.repeat(kind, len(starts)),
-            "records": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
-        }
-    )
-
-
-def _post(
-    similarity: Similarity, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A signature that is shared within a portion leaves it only once, however common it is."""
-    for docs in (batch[rows] for batch in batches for rows in portions(batch["text"])):
-        visits, postings = _visits_and_postings(docs, similarity)
-        is_shared, shared = _split_off_shared(postings)
-        common = shared[run_starts(shared["signature"])]
-        common["owner"] = _MANY
-        postings = np.concatenate([postings[~is_shared], common])
-        sharers, spread = np.sort(shared["owner"]), scramble(visits["doc_id"].astype(np.uint64))
-        yield _deal(visits, spread, n_buckets, "visit")
-        yield _deal(postings, postings["signature"], n_buckets, "posting")
-        yield _deal(sharers, sharers.view(np.uint64) ^ spread[0], n_buckets, "sharer")
+_DOCUMENT = ("doc_id", "size", "high", "low")
+_PACKED = ("signature", "owner", "tallied", "n_shared", "spare", *_DOCUMENT)
+_JUDGED = ", ".join(f"{name} bigint" for name in (*_DOCUMENT, "suspect"))
 
 
-def _tally(bucket: pa.Table) -> pa.Table:
-    """Count each owner's shared signatures in a bucket, and unpack the visits that came along."""
-
-    def unpack(kind: str, dtype: np.dtype) -> np.ndarray:
-        packed = bucket.filter(pc.field("kind") == kind)["records"]
-        return np.frombuffer(b"".join(packed.to_pylist()), dtype)
-
-    visits = unpack("visit", _VISIT)
-    _, shared = _split_off_shared(unpack("posting", _POSTING))
-    sharers = np.concatenate([shared["owner"], unpack("sharer", _POSTING["owner"])])
-    owners, counts = np.unique(sharers, return_counts=True)
-    unpacked = pa.table({name: visits[name].copy() for name in _VISIT.names})
-    counted = pa.table({"owner": owners, "n_shared": counts})
-    return pa.concat_tables([unpacked, counted], promote_options="default")
+def _find_shared(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where a signature has several owners, and each such owner once per signature."""
+    order = np.argsort(signatures)
+    is_first, ordered = run_starts(signatures[order]), owners[order]
+    runs = np.cumsum(is_first) - 1
+    is_mixed = np.zeros(len(order), bool)
+    is_mixed[runs[(ordered != ordered[is_first][runs]) | (ordered == _MANY)]] = True
+    places = order[is_mixed[runs]]
+    places = places[np.lexsort((owners[places], signatures[places]))]
+    sharers = owners[places][run_starts(signatures[places]) | run_starts(owners[places])]
+    return places, sharers[sharers != _MANY]
+
+
+@dataclass(frozen=True)
+class _Screen:
+    """The three steps between the shuffles. Documents ride along, so texts are read only once."""
+
+    similarity: Similarity
+    n_buckets: int
+
+    def post(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for docs in (batch[rows] for batch in batches for rows in portions(batch["text"])):
+            yield from self._post_portion(docs)
+
+    def count(self, bucket: pa.Table) -> pa.Table:
+        """Tell the owners in a bucket of signatures how many of theirs are shared."""
+        _, sharers = _find_shared(*unpack(bucket, "signature", "owner"))
+        counted = pa.table(self._tallies(*np.unique(sharers, return_counts=True)))
+        riders = bucket.filter(bucket["signature"].is_null()).cast(counted.schema)
+        return pa.concat_tables([counted, riders])
+
+    def judge(self, bucket: pa.Table) -> pa.Table:
+        """Name the sets that share more subsets than they can spare, and unpack the documents."""
+        tallies = pa.table(unpack(bucket, "tallied", "n_shared", "spare"), ["owner", "n", "spare"])
+        totals = tallies.group_by("owner", False).aggregate([("n", "sum"), ("spare", "min")])
+        lacking = totals["n_sum"].to_numpy() > totals["spare_min"].to_numpy()
+        suspects = pa.table({"suspect": totals["owner"].to_numpy()[lacking] >> _VISIT_BITS})
+        documents = pa.table(unpack(bucket, *_DOCUMENT), _DOCUMENT)
+        return pa.concat_tables([documents, suspects], promote_options="default")
+
+    def _post_portion(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids = docs["doc_id"].to_numpy()
+        sets = Shingles.of(docs["text"], self.similarity.width).hashed_sets()
+        high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "2<i8").T
+        documents = dict(zip(_DOCUMENT, (ids, np.array(list(map(len, sets))), high, low)))
+        yield pack(documents, scramble(ids.view(np.uint64)) % self.n_buckets, _PACKED)
+
+        posted, spares = {}, []
+        for digest, shingles in dict(zip(low.tolist(), sets)).items():
+            for number, visit in enumerate(self.similarity.visits(len(shingles)), start=1):
+                segments, signatures = visit.subsets(shingles)
+                filled = signatures[segments[run_starts(segments)]]
+                posted[digest, number] = filled.view(np.int64)
+                spares.append(len(filled) - self.similarity.units_to_clear(len(shingles), visit))
+        if not posted:
+            return
+        owners = np.array([digest >> _VISIT_BITS << _VISIT_BITS | n for digest, n in posted])
+        signatures = np.concatenate(list(posted.values()))
+        numbers = np.repeat(np.arange(len(owners)), list(map(len, posted.values())))
+        places, sharers = _find_shared(signatures, numbers + 1)
+        left = spares - np.bincount(sharers - 1, minlength=len(owners))
+        yield self._tallies(owners, np.zeros(len(owners)), left)
+
+        # A signature that is shared within the portion leaves it only once, however common it is.
+        owners = owners[numbers]
+        owners[places] = _MANY
+        repeats = places[~run_starts(signatures[places])]
+        signatures, owners = np.delete(signatures, repeats), np.delete(owners, repeats)
+        yield pack({"signature": signatures, "owner": owners}, signatures % self.n_buckets, _PACKED)
+
+    def _tallies(
+        self, owners: np.ndarray, n_shared: np.ndarray, spare: np.ndarray | int = 1 << 62
+    ) -> pa.RecordBatch:
+        columns = {"tallied": owners, "n_shared": n_shared, "spare": np.resize(spare, len(owners))}
+        return pack(columns, (owners >> _VISIT_BITS) % self.n_buckets, _PACKED)
 
 
 def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -125,27 +117,20 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     without words stands for itself. Only a representative can be a suspect, and all that have a
     partner other than their copies are.
     """
-    n_partitions = shuffle_partitions(texts.sparkSession)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_buckets = n_partitions * math.ceil(n_bytes / TEXT_BYTES_PER_BUCKET / n_partitions)
-    posted = texts.mapInArrow(
-        partial(_post, similarity, n_buckets), "bucket int, kind string, records binary"
-    )
-    buckets = posted.repartitionById(n_partitions, "bucket").groupBy("bucket")
-    tallies = materialize(buckets.applyInArrow(_tally, from_arrow_schema(_TALLIES)))
-
-    visits = tallies.where(F.col("doc_id").isNotNull())
-    owners = tallies.where(F.col("owner") != _MANY).groupBy("owner")
-    lacking = owners.agg((F.zeroifnull(F.sum("n_shared")) > F.min("spare")).alias("lacks"))
-    firsts = visits.groupBy("high", "low", "owner").agg(F.min("doc_id").alias("first"))
-    sets = firsts.join(lacking, "owner").groupBy("high", "low")
-    verdicts = materialize(sets.agg(F.min("first").alias("first"), F.max("lacks").alias("lacks")))
-    documents = visits.select("doc_id", "size", "high", "low").distinct()
-    return materialize(
-        documents.join(verdicts, ["high", "low"], "left").select(
-            "doc_id",
-            "size",
-            F.coalesce("first", "doc_id").alias("representative"),
-            (F.col("first").eqNullSafe(F.col("doc_id")) & F.col("lacks")).alias("is_suspect"),
-        )
+    steps = _Screen(similarity, count_buckets(texts.sparkSession, n_bytes / TEXT_BYTES_PER_BUCKET))
+    posted = texts.mapInArrow(steps.post, packed_schema(_PACKED))
+    counted = per_bucket(posted, steps.count, packed_schema(_PACKED))
+    judged = materialize(per_bucket(counted, steps.judge, _JUDGED))
+
+    documents = judged.select(*_DOCUMENT).dropna()
+    sets = documents.where("size > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
+    suspects = judged.select("suspect").dropna().distinct()
+    is_named = F.shiftright("low", _VISIT_BITS) == F.col("suspect")
+    sets = materialize(sets.join(suspects, is_named, "left"))
+    return documents.join(sets, ["high", "low"], "left").select(
+        "doc_id",
+        "size",
+        F.coalesce("first", "doc_id").alias("representative"),
+        (F.col("suspect").isNotNull() & (F.col("first") == F.col("doc_id"))).alias("is_suspect"),
     )

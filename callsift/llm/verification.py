@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callsift.functions.numeric import whole_quotient
 from callsift.llm.components import connect
 from callsift.llm.pigeonhole import Similarity
 from callsift.llm.shingles import Shingles
@@ -25,7 +26,6 @@ BLOCK_DOCUMENTS = 1_000
 MIN_BLOCK_DOCUMENTS = 100
 
 _COLUMNS_AT_ONCE = 4_096
-_TILE = ["group", "row", "column"]
 
 
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -59,14 +59,17 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _links(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Fetch each member's text once, and send it to each of its ``tiles``."""
+    """Fetch each member's text once, and send it to its ``tiles``, which go to tasks in turn."""
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, similarity)
 
     dealt = tiles.join(suspects, "doc_id").select("group", "doc_id", "text", F.inline("tiles"))
-    spread = dealt.repartition(shuffle_partitions(dealt.sparkSession), *_TILE).groupBy(*_TILE)
-    return spread.applyInArrow(link, "node bigint, other bigint")
+    n_tasks, column = shuffle_partitions(dealt.sparkSession), F.col("column")
+    in_turn = F.hash("group") + whole_quotient(column * (column + 1), 2) + F.col("row")
+    spread = dealt.withColumn("task", F.pmod(in_turn, n_tasks).cast("int"))
+    by_tile = spread.repartitionById(n_tasks, "task").groupBy("task", "group", "row", "column")
+    return by_tile.applyInArrow(link, "node bigint, other bigint")
 
 
 def _tile(row: Column, column: Column, in_row: Column, in_column: Column) -> Column:
@@ -86,7 +89,7 @@ def _n_blocks(members: DataFrame, counted: Column) -> Column:
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     def tile(deal: Column) -> Column:
         block = F.pmod(F.xxhash64("doc_id", deal), "n_blocks")
-        return _tile(deal, block, F.lit(True), F.lit(True))
+        return _tile(2 * block + deal, F.lit(0), F.lit(True), F.lit(True))
 
     deals = F.sequence(F.lit(1), F.least("n_blocks", F.lit(2)))
     return members.select("group", "doc_id", F.transform(deals, tile).alias("tiles"))
