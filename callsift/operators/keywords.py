@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_literal, bind
-from callsift.runtime import collect_bounded, lookup_table
+from callsift.runtime import collect_bounded, lookup_table, materialize
 
 KEYWORD_KINDS = ("urgency", "medication")
 # Up to this many phrases travel with the tasks. A larger lexicon is joined instead.
 MAX_INLINE_PHRASES = 2_000
 MAX_PHRASE_LENGTHS = 100_000
+# In that join, a piece of text that many rows share is spread over this many keys.
+SALTS = 16
 
 ENTRY_TYPE = "struct<entry_id: bigint, kind: string, phrase: string>"
 
@@ -25,6 +27,11 @@ class KeywordMatcher:
         head = self._entries.limit(MAX_INLINE_PHRASES + 1).collect()
         self._inline = sorted(head) if len(head) <= MAX_INLINE_PHRASES else None
 
+    @property
+    def works_within_rows(self) -> bool:
+        """Whether tagging needs no join, so that it also runs on a stream."""
+        return self._inline is not None
+
     def tag(self, rows: DataFrame, text: Column, name: str = "keywords") -> DataFrame:
         """Add the list of matching entries, in lexicon order. A null text has none."""
         if self._inline is None:
@@ -37,25 +44,28 @@ class KeywordMatcher:
         return rows.withColumn(name, matches)
 
     def _tag_by_join(self, rows: DataFrame, lowered: Column, name: str) -> DataFrame:
-        """Join on the pieces of each distinct text that are as long as some phrase."""
+        """Join on the pieces of each text that are as long as some phrase.
+
+        Matches return to their row by a number of its own, so a common text is not a common key.
+        """
         lengths = self._entries.select(F.length("phrase")).distinct()
         lengths = [row[0] for row in collect_bounded(lengths, MAX_PHRASE_LENGTHS, "phrase lengths")]
-        keyed = rows.withColumn("_text_key", F.sha2(lowered, 256))
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        salted = self._entries.withColumn("salt", F.explode(array_literal(range(SALTS), "int")))
+        salt = F.pmod(F.hash("_row"), SALTS).alias("salt")
         pieces = F.transform(
             "letters", lambda _, index: F.array_join(F.slice("letters", index + 1, "length"), "")
         )
         found = (
-            keyed.select("_text_key", lowered.alias("lowered"))
-            .distinct()
-            .select("_text_key", F.split("lowered", "").alias("letters"))
+            numbered.select("_row", F.split(lowered, "").alias("letters"))
             .withColumn("length", F.explode(array_literal(lengths, "int")))
-            .select("_text_key", F.explode(F.array_distinct(pieces)).alias("phrase"))
-            .join(self._entries, "phrase")
-            .groupBy("_text_key")
+            .select("_row", salt, F.explode(F.array_distinct(pieces)).alias("phrase"))
+            .join(lookup_table(salted), ["phrase", "salt"])
+            .groupBy("_row")
             .agg(F.sort_array(F.collect_set(F.struct(*self._entries.columns))).alias("_found"))
         )
         matches = F.coalesce("_found", array_literal([], ENTRY_TYPE))
-        return keyed.join(lookup_table(found), "_text_key", "left").select(
+        return numbered.join(lookup_table(found), "_row", "left").select(
             *rows.columns, matches.alias(name)
         )
 

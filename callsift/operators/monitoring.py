@@ -1,8 +1,7 @@
 """The health of each service instance, from its request log.
 
 A log is first reduced to one summary per instance: lifetime counters and the newest few values.
-Summaries of any two parts of a log merge into that of the whole, in whatever order the parts
-came, so the batch snapshot and the streaming monitors share one definition.
+The figures are read from that summary, in the batch snapshot and the streaming monitors alike.
 """
 
 from collections.abc import Sequence
@@ -137,23 +136,6 @@ def summarise(
     return windows.join(_count(requests, by), list(by), "left")
 
 
-def merge_summaries(
-    summaries: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR, *others: Column
-) -> DataFrame:
-    """Combine the summaries of disjoint parts of a log, beside any other aggregates."""
-    return summaries.groupBy(INSTANCE).agg(
-        F.sum("requests_total").alias("requests_total"),
-        F.sum("requests_errors").alias("requests_errors"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        *(
-            newest(F.flatten(F.collect_list(f"recent_{name}")), size).alias(f"recent_{name}")
-            for name, size in settings.window_sizes().items()
-        ),
-        *others,
-    )
-
-
 def _latency_percentile(percent: int) -> Column:
     ordered = F.sort_array("recent_latency_ms.value")
     return F.get(ordered, whole_quotient(F.size("recent_latency_ms") * percent, 100).cast("int"))

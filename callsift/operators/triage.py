@@ -68,10 +68,9 @@ def accepted(requests: DataFrame) -> DataFrame:
     return requests.where(is_acceptable(F.col("text")))
 
 
-def rejected(requests: DataFrame) -> DataFrame:
-    """Keep the other requests, with the ``reason`` in place of their text."""
-    reason = rejection_reason(F.col("text"))
-    return requests.where(reason.isNotNull()).select(*REQUEST_KEYS, reason.alias("reason"))
+def outcome() -> Column:
+    """Name what became of a row of ``answer``, so that the two kinds can be stored apart."""
+    return F.when(F.col("reason").isNull(), "answered").otherwise("rejected")
 
 
 def flatten_keywords(answered: DataFrame) -> DataFrame:

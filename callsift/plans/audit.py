@@ -17,15 +17,15 @@ _MANIFEST_SCHEMA = (
 
 
 def _describe(table: StoredTable) -> tuple:
-    location = table.location()
-    if location is not None:
+    path = table.path
+    if table.exists():
         # Only the listing is read here, not the files' content.
-        files = table.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        files = table.spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         n_files, size_bytes = files.agg(F.count("*"), F.sum("length")).first()
         if n_files:
             n_rows, columns, label_counts, checksum = quality.fingerprint(table.read()).first()
-            return location, "present", n_rows, columns, label_counts, n_files, size_bytes, checksum
-    return table.path, "missing", None, None, None, None, None, None
+            return path, "present", n_rows, columns, label_counts, n_files, size_bytes, checksum
+    return path, "missing", None, None, None, None, None, None
 
 
 def write_manifest(layers: CorpusLayers) -> DataFrame:

@@ -40,10 +40,10 @@ class CorpusLayers:
 
     def read(self, layer: str, spread: bool = False) -> DataFrame:
         """Read a stored layer with its declared schema."""
-        location = self.table(layer).location()
-        if location is None:
+        table = self.table(layer)
+        if not table.exists():
             raise FileNotFoundError(f"the {layer} layer has not been built")
-        return read_parquet(self.workspace.spark, location, LAYER_SCHEMAS[layer], spread)
+        return read_parquet(self.workspace.spark, table.path, LAYER_SCHEMAS[layer], spread)
 
     def write_raw(self, delivery: Delivery) -> None:
         """Gather the labelled text files of a delivered folder tree."""
@@ -63,11 +63,15 @@ class CorpusLayers:
         # A partitioned write of no rows leaves no file, and with it no record of the columns.
         self.table("train_ready").replace(ready, [] if clean.isEmpty() else ["split"])
 
-    def gate(self, layer: str) -> Verdict:
-        """Check a layer as it is stored, and record the verdict with the rows read and kept."""
+    def gate(self, layer: str, rows_read: int | None = None) -> Verdict:
+        """Check a layer as it is stored, and record the verdict with the rows read and kept.
+
+        The layer before it is only counted if ``rows_read`` is not given.
+        """
         verdict = apply_gate(self.table(layer).read(), GATES[layer])
-        position = LAYERS.index(layer)
-        rows_read = self.read(LAYERS[position - 1]).count() if position else verdict.n_rows
+        if rows_read is None:
+            position = LAYERS.index(layer)
+            rows_read = self.read(LAYERS[position - 1]).count() if position else verdict.n_rows
         self.workspace.record(
             f"gates/{layer}", passed=verdict.passed, rows_read=rows_read, **asdict(verdict)
         )
@@ -90,7 +94,7 @@ class CorpusLayers:
         verdicts = []
         for layer in layers:
             writers[layer]()
-            verdicts.append(self.gate(layer))
+            verdicts.append(self.gate(layer, verdicts[-1].n_rows if verdicts else None))
             if not verdicts[-1].passed:
                 break
         return verdicts

@@ -28,8 +28,7 @@ def analyze_texts(
     One pass writes the table ``analysis``: answers in one folder, and refused requests with their
     reason in another. The answers are returned.
     """
-    folder = F.when(F.col("reason").isNull(), "answered").otherwise("rejected")
-    outcomes = triage.triage(requests, model, lexicon).withColumn("outcome", folder)
+    outcomes = triage.triage(requests, model, lexicon).withColumn("outcome", triage.outcome())
     stored = workspace.table("analysis").replace(outcomes, ["outcome"])
     return stored.where(F.col("outcome") == "answered").drop("outcome", "reason")
 
@@ -48,8 +47,8 @@ def drift_report(workspace: Workspace, corpus: DataFrame) -> DataFrame:
         cohort, "token_count", "n_texts"
     )
     # An empty cohort is reported too.
-    empty = [(name, None, 0) for name in DRIFT_COHORTS]
-    histogram = materialize(members).unionByName(local_frame(workspace.spark, empty, members.schema))
+    empty = local_frame(workspace.spark, [(one, None, 0) for one in DRIFT_COHORTS], members.schema)
+    histogram = materialize(members).unionByName(empty)
     tests = drift.ks_test(histogram, ["cohort"], baseline).drop("n_current")
     report = (
         drift.psi(histogram, ["cohort"], baseline)

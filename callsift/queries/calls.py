@@ -9,7 +9,7 @@ from callsift.plans import service
 from callsift.sources.model_exports import load_model
 from callsift.sources.tables import read_table
 from callsift.sources.workspace import Workspace
-from callsift.streaming.calls import AnalysisStream, ScoringMonitorStream
+from callsift.streaming.calls import AnalysisStream, ScoringAlertStream, ScoringMonitorStream
 from callsift.streaming.replay import replay
 
 _DECISION = ("probability", "prediction", "confidence")
@@ -89,3 +89,12 @@ def stream_score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     job = ScoringMonitorStream(workspace, workspace.path("inbox"), _model(spark, data_dir))
     return replay(_requests(spark, data_dir), F.unix_micros("ts"), job)
+
+
+def stream_score_and_alert(
+    spark: SparkSession, data_dir: str, rows_per_batch: int | None = None
+) -> DataFrame:
+    """Score the calls as a stream, keep an alert feed, and give each instance's last check."""
+    workspace = Workspace.scratch(spark)
+    job = ScoringAlertStream(workspace, workspace.path("inbox"), _model(spark, data_dir))
+    return replay(_requests(spark, data_dir), F.unix_micros("ts"), job, rows_per_batch)

@@ -115,3 +115,14 @@ WITH recent AS (
 SELECT instance_name, requests_total, list_avg(confidences) AS avg_confidence, {DRIFT_FIGURES}
 FROM recent
 """
+
+STREAM_SCORE_AND_ALERT = f"""
+WITH checks AS (
+    SELECT *, round(drift_score, 3) > 0.3 AS fired FROM ({STREAM_SCORE_AND_MONITOR})
+), latest AS (
+    SELECT instance_name, max(ts) AS last_ts FROM ({ANALYZE_TEXTS}) GROUP BY instance_name
+)
+SELECT instance_name, requests_total, drift_score, if(fired, 'ModelDrift', NULL) AS alert_name,
+       if(fired, 'warning', NULL) AS severity, if(fired, last_ts, NULL) AS fired_at
+FROM checks JOIN latest USING (instance_name)
+"""

@@ -7,9 +7,10 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -18,6 +19,7 @@ from callsift.sources.filesystem import TransientFolder, size_in_bytes
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_TOP_CANDIDATES = 2_000_000
+MAX_SKETCHES = 2_000
 PARALLEL_JOBS = 6
 
 # What a row costs in a hash table, besides its values.
@@ -58,8 +60,8 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path if scope is None else scope.enter_context(folder)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -80,11 +82,11 @@ def keep_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFr
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy lasts only for a ``with`` block."""
     spark = rows.sparkSession
     with TransientFolder(spark, shared_folder(spark)) as folder:
-        yield _store(rows, folder)
+        yield _store(rows, folder, partition_by)
 
 
 @contextmanager
@@ -108,10 +110,18 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
     """Keep the first rows in an order.
 
-    Each task hands in its own first rows, so the tasks are kept few enough for those to fit in one
-    place. The rows should be stored or cached, or the work before them is narrowed too.
+    Each task hands in its own first rows. If those could be too many for one place, the rows are
+    cut into ranges instead, and only the ranges that reach the limit are read on. Either way all
+    tasks stay at work. The rows should be stored or cached, since they are counted.
     """
-    return rows.coalesce(max(1, MAX_TOP_CANDIDATES // limit)).orderBy(*order).limit(limit)
+    if rows.rdd.getNumPartitions() * limit > MAX_TOP_CANDIDATES < rows.count():
+        ranges = rows.repartitionByRange(*order)
+        ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+        before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+        reached = ranges.groupBy("_range").count().withColumn("before", before)
+        last = reached.where(F.col("before") < limit).agg(F.max("_range")).first()[0]
+        rows = ranges.where(F.col("_range") <= last).drop("_range")
+    return rows.orderBy(*order).limit(limit)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -124,8 +134,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Merge a scan's many small tasks, since the quantile sketches of all tasks meet in one."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
+    """Deal narrow rows from very many tasks to fewer, since all their sketches meet in one.
+
+    The scan itself keeps its width.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    too_many = rows.rdd.getNumPartitions() > max(n_partitions, MAX_SKETCHES)
+    return rows.repartition(n_partitions) if too_many else rows
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:
@@ -150,6 +165,20 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small else stored
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies that share an Arrow batch, by a numeric key, without a shuffle.
+
+    Streaming deduplication and sorting have no map-side step of their own, so without this a storm
+    of retries would send every copy of a row to the same task. The rows should be narrow.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

@@ -68,9 +68,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they are there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, not yet in use, on the same file system."""
     system, location = _resolve(spark, source)
+    make_folder(spark, posixpath.dirname(target))
     if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"cannot move {source} to {target}")
 

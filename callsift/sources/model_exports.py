@@ -31,21 +31,26 @@ def _holds_null(*lists: Column) -> Column:
     return F.array_contains(found, True).eqNullSafe(True)
 
 
+def _is_one_object(payload: Column) -> Column:
+    """Spark's parser stops after the first value, so the payload is read as the first of a list.
+
+    The list must go on with a seal made from the payload's own hash, which no payload can contain.
+    """
+    seal = F.sha2(payload, 256)
+    listed = F.concat(F.lit("["), payload, F.lit(', {"_seal": "'), seal, F.lit('"}]'))
+    items = F.from_json(listed, "array<struct<_seal: string>>", _STRICT_JSON)
+    return (F.size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)["_seal"] == seal)
+
+
 def parse_exports(exports: DataFrame) -> DataFrame:
     """Return each export's ``status`` and its five fields, which are null if it is unreadable."""
-    # Spark's parser stops after the first value. Inside an envelope, what follows it is an error.
-    envelope = F.concat(F.lit('{"models": ['), "payload", F.lit('], "closed": true}'))
-    model_type = ", ".join(f"{name}: {kind}" for name, kind in FIELDS.items())
-    schema = f"models array<struct<{model_type}>>, closed boolean, malformed string"
-    opened = exports.select(
-        "model_name", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
-    )
-    model = F.get("models", 0)
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**FIELDS, "malformed": "string"}.items())
+    opened = exports.select("*", F.inline(F.array(F.from_json("payload", schema, _STRICT_JSON))))
+    model = F.struct(*FIELDS)
     readable = (
         F.col("malformed").isNull()
-        & F.col("closed")
-        & (F.size("models") == 1)
-        & ~_holds_null(F.map_values(model["vocab"]), model["idf"], model["coef"], model["classes"])
+        & _is_one_object(F.col("payload"))
+        & ~_holds_null(F.map_values("vocab"), F.col("idf"), F.col("coef"), F.col("classes"))
     )
     parsed = opened.select("model_name", F.when(readable, model).alias("model"))
     absent = (F.when(F.col(f"model.{name}").isNull(), name) for name in sorted(FIELDS))
@@ -89,11 +94,16 @@ def exports_to_weights(exports: DataFrame) -> DataFrame:
     return valid.select("model_name", F.inline(entries), "bias")
 
 
-def weights_to_exports(weights: DataFrame) -> DataFrame:
-    """Gather a table of weights into one row per model. Written as JSON, each is an export."""
-    entries = F.sort_array(F.collect_list(F.struct("term_index", "term", "idf", "coef")))
-    models = weights.groupBy("model_name", "bias").agg(entries.alias("entries"))
-    return models.select(
+def valid_models(exports: DataFrame) -> DataFrame:
+    """Return ``(model_name, bias)`` for the valid exports."""
+    return parse_exports(exports).where(F.col("status") == "valid").select("model_name", "bias")
+
+
+def weights_to_exports(models: DataFrame, weights: DataFrame) -> DataFrame:
+    """Give each ``(model_name, bias)`` its weights, if any. Written as JSON, each is an export."""
+    entry = F.when(F.col("term").isNotNull(), F.struct("term_index", "term", "idf", "coef"))
+    by_model = models.join(weights.drop("bias"), "model_name", "left").groupBy("model_name", "bias")
+    return by_model.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
         "model_name",
         F.map_from_arrays("entries.term", "entries.term_index").alias("vocab"),
         F.col("entries.idf").alias("idf"),
@@ -125,7 +135,7 @@ class ModelStore:
     workspace: Workspace
 
     def has(self, name: str) -> bool:
-        return self._document(name).latest() is not None
+        return bool(self._document(name).files())
 
     def save(self, name: str, model: LinearModel) -> int:
         """Store a model as the newest under its name, and return its size in bytes."""

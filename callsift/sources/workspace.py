@@ -1,19 +1,22 @@
 """Where jobs keep their output: tables, append-only logs and JSON documents under one root.
 
-Every write goes to a new numbered folder and counts only once its ``_SUCCESS`` marker is there.
-A job that stops halfway therefore never damages what readers see, a repeated micro-batch can tell
-that it is stored already, and no job ever has to delete a user's files.
+Tables and logs are plain folders that any reader can open. Rows are written as a draft that gets
+its name only when it is whole, so a job that stops halfway never damages what readers see. Nothing
+that an earlier run stored is ever deleted.
 """
 
 import json
 import logging
+import posixpath
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any, NamedTuple, Self
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callsift.runtime import collect_bounded, local_frame, scratch_folder
@@ -23,7 +26,6 @@ logger = logging.getLogger(__name__)
 
 MAX_REPORT_ROWS = 10_000
 
-_VERSION_NAME = r"v\d{10}-[0-9a-f]{8}"
 _EXACT_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # Options under which each format gives back exactly the values that were written.
 _FORMAT_OPTIONS = {
@@ -42,141 +44,129 @@ _FORMAT_OPTIONS = {
 }
 
 
-class Version(NamedTuple):
-    """One completed write. Streams use the micro-batch id as its number."""
-
-    number: int
-    path: str
-
-
 @dataclass(frozen=True)
-class _Versioned:
+class _StoredRows:
     spark: SparkSession
     path: str
-
-    def versions(self) -> Iterator[Version]:
-        """Yield the completed writes, newest first."""
-        for attempt in reversed(self._attempts()):
-            if filesystem.exists(self.spark, f"{attempt.path}/_SUCCESS"):
-                yield attempt
-
-    def latest(self) -> Version | None:
-        """Return the newest completed write, if there is one."""
-        return next(self.versions(), None)
-
-    def _attempts(self) -> list[Version]:
-        names = filesystem.child_names(self.spark, self.path, _VERSION_NAME)
-        return [Version(int(name[1:].partition("-")[0]), f"{self.path}/{name}") for name in names]
-
-    def _next_number(self) -> int:
-        latest = self.latest()
-        return latest.number + 1 if latest else 0
-
-    def _new_folder(self, number: int) -> str:
-        return f"{self.path}/v{number:010d}-{uuid4().hex[:8]}"
-
-
-@dataclass(frozen=True)
-class _VersionedRows(_Versioned):
     format: str = "parquet"
 
-    def _save(self, writer: DataFrameWriter, batch_id: int | None) -> None:
-        number = self._next_number()
-        if batch_id == number - 1:
-            logger.info("%s already holds batch %d", self.path, batch_id)
-            return
-        if batch_id is not None and batch_id < number:
-            raise RuntimeError(f"{self.path} is past batch {batch_id}; was its checkpoint lost?")
-        folder = self._new_folder(number if batch_id is None else batch_id)
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.save(folder, self.format, **_FORMAT_OPTIONS[self.format])
-
-    def _load(self, paths: list[str], schema: str | StructType | None) -> DataFrame:
-        if paths:
-            return self.spark.read.load(paths, self.format, schema, **_FORMAT_OPTIONS[self.format])
+    def exists(self) -> bool:
+        """Tell whether anything has been stored."""
+        return filesystem.exists(self.spark, self.path)
+
+    def read(self, schema: str | StructType | None = None) -> DataFrame:
+        """Read the stored rows. With a schema, a folder that was never written has none."""
+        return self._load(self.path, schema)
+
+    def _load(self, path: str, schema: str | StructType | None) -> DataFrame:
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        if filesystem.exists(self.spark, path):
+            rows = self.spark.read.load(path, self.format, schema, **_FORMAT_OPTIONS[self.format])
+            return rows.select(*schema.names) if schema else rows
         if schema is None:
-            raise FileNotFoundError(f"nothing is stored at {self.path}")
+            raise FileNotFoundError(f"nothing is stored at {path}")
         return local_frame(self.spark, [], schema)
 
+    def _beside(self, name: str) -> str:
+        return posixpath.join(posixpath.dirname(self.path), name)
 
-class StoredTable(_VersionedRows):
-    """A table whose newest write replaces the older ones."""
+    @contextmanager
+    def _draft(self, writer: DataFrameWriter) -> Iterator[str]:
+        with filesystem.TransientFolder(self.spark, self._beside("_drafts")) as folder:
+            writer.save(f"{folder}/rows", self.format, **_FORMAT_OPTIONS[self.format])
+            yield f"{folder}/rows"
 
-    def location(self) -> str | None:
-        """Return the path of the current data; a plain file or folder is its own."""
-        if latest := self.latest():
-            return latest.path
-        is_plain = filesystem.exists(self.spark, self.path) and not self._attempts()
-        return self.path if is_plain else None
 
-    def read(self, schema: str | StructType | None = None) -> DataFrame:
-        """Read the current rows. With a schema, a table that was never written is empty."""
-        location = self.location()
-        return self._load([location] if location else [], schema)
+class StoredTable(_StoredRows):
+    """A folder that holds exactly the rows of the latest write."""
 
     def replace(
         self,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        batch_id: int | None = None,
         options: dict[str, str] | None = None,
     ) -> DataFrame:
-        """Make these rows the table's content, and return them as read back."""
-        self._save(rows.write.partitionBy(*partition_by).options(**(options or {})), batch_id)
-        return self.read(rows.schema).select(*rows.columns)
+        """Make these rows the table's content, and return them as read back.
 
-    def superseded(self) -> list[str]:
-        """List the folders of older versions and of failed writes, which may be cleared away."""
-        latest = self.latest()
-        return [old.path for old in self._attempts() if latest and old.number < latest.number]
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Put a micro-batch's rows, at most once, in place of the stored rows with their keys."""
-        unchanged = self.read(changes.schema).join(changes, list(keys), "left_anti")
-        return self.replace(changes.unionByName(unchanged), batch_id=batch_id)
+        The former content is kept in the folder ``_replaced`` beside the table, for a rollback.
+        """
+        with self._draft(rows.write.partitionBy(*partition_by).options(**options or {})) as draft:
+            if self.exists():
+                name = f"{posixpath.basename(self.path)}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+                filesystem.move(self.spark, self.path, self._beside(f"_replaced/{name}"))
+            filesystem.move(self.spark, draft, self.path)
+        return self.read(rows.schema)
 
 
-class StoredLog(_VersionedRows):
-    """An append-only table."""
+class StoredLog(_StoredRows):
+    """An append-only table, partitioned by the number of the ``batch`` that brought a row."""
 
-    def read(self, schema: str | StructType | None = None) -> DataFrame:
-        """Read everything that was appended so far."""
-        return self._load([version.path for version in self.versions()], schema)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add all the rows or none, and return them as read back.
+    def append(
+        self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add a batch whole or not at all, and return it as stored; older ones are not looked at.
 
-        The latest micro-batch may be offered again, and then adds nothing.
+        A batch that is offered again adds nothing. It is still computed, since a stream's state
+        only advances when its rows are read.
         """
-        self._save(rows.write, batch_id)
-        return self._load([self.latest().path], rows.schema)
+        with self._draft(rows.write.partitionBy(*partition_by)) as draft:
+            if not filesystem.exists(self.spark, self._folder(batch_id)):
+                filesystem.move(self.spark, draft, self._folder(batch_id))
+        return self.read_batch(batch_id, rows.schema)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose key is not in the log yet, and return the whole log."""
+        """Add, as the next batch, the rows whose key is not there yet; return the whole log."""
         unseen = rows.join(self.read(rows.schema), list(keys), "left_anti")
-        self.append(unseen.select(*rows.columns))
+        self.append(unseen.select(*rows.columns), self.next_batch_id())
         return self.read(rows.schema)
 
+    def next_batch_id(self) -> int:
+        """Return the number after that of the last stored batch."""
+        names = filesystem.child_names(self.spark, self.path, r"batch=\d+")
+        return max((int(name.removeprefix("batch=")) + 1 for name in names), default=0)
+
+    def read_batch(self, batch_id: int, schema: StructType | None = None) -> DataFrame:
+        """Read the rows of one batch."""
+        return self._load(self._folder(batch_id), schema)
 
-class StoredDocument(_Versioned):
-    """A small JSON document. The newest version is current and the others are its history."""
+    def current(self, keys: Sequence[str], schema: StructType) -> DataFrame:
+        """Read the log as a series of upserts: each key's row from the last batch that has one."""
+        rows = self.read(StructType([*schema]).add("batch", "long"))
+        newest = F.max_by(F.struct(*schema.names), "batch").alias("row")
+        return rows.groupBy(*keys).agg(newest).select("row.*")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
+
+
+@dataclass(frozen=True)
+class StoredDocument:
+    """A small JSON document. Of its numbered files the last is current, and the rest is history."""
+
+    spark: SparkSession
+    path: str
 
-    FILE_NAME = "document.json"
+    def files(self) -> list[str]:
+        """List the versions, oldest first."""
+        names = filesystem.child_names(self.spark, self.path, r"\d{10}\.json")
+        return [f"{self.path}/{name}" for name in names]
 
     def write(self, content: dict[str, Any]) -> str:
-        """Store a new version and return the path of its file."""
-        folder = self._new_folder(self._next_number())
-        path = f"{folder}/{self.FILE_NAME}"
-        filesystem.write_text(self.spark, path, json.dumps(content, default=str))
-        filesystem.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        """Store a new version, which takes effect in one step, and return the path of its file."""
+        numbers = (int(posixpath.basename(file).removesuffix(".json")) for file in self.files())
+        path = f"{self.path}/{max(numbers, default=0) + 1:010d}.json"
+        draft = f"{self.path}/_draft-{uuid4().hex}"
+        filesystem.write_text(self.spark, draft, json.dumps(content, default=str))
+        filesystem.move(self.spark, draft, path)
         return path
 
     def text(self) -> DataFrame:
         """Return the current version as one row with the column ``value``."""
-        latest = self.latest()
-        if latest is None:
+        files = self.files()
+        if not files:
             raise FileNotFoundError(f"no document at {self.path}")
-        return self.spark.read.text(f"{latest.path}/{self.FILE_NAME}", wholetext=True)
+        return self.spark.read.text(files[-1], wholetext=True)
 
     def read(self) -> dict[str, Any]:
         """Return the current version, parsed."""

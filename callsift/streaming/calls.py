@@ -1,34 +1,38 @@
 """Answering call texts as they arrive.
 
-A request can be delivered again at any later time and carries no arrival time to bound that. So
-these jobs set no watermark and remember every request id, and nothing else, in the state store.
+A request can be delivered again at any later time, so these jobs remember every request id. Copies
+are dropped after scoring, when the text is gone and only a few narrow columns are left to shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.model import LinearModel
 from callsift.operators import triage
+from callsift.operators.alerts import MODEL_DRIFT
 from callsift.operators.keywords import ENTRY_TYPE, KeywordMatcher
 from callsift.operators.monitoring import DEFAULT_MONITOR, DRIFT_COLUMNS, INSTANCE, MonitorSettings
-from callsift.streaming.job import BatchwiseJob, thin_copies
-from callsift.streaming.monitors import SnapshotTable
+from callsift.streaming.job import StreamJob, once
+from callsift.streaming.monitors import AlertStream, MonitorStream
 
-_ANSWER_SCHEMA = (
-    "request_id bigint, instance_name string, ts timestamp, sentiment string, confidence double, "
-    f"keywords array<{ENTRY_TYPE}>"
+_OUTCOME_SCHEMA = (
+    "request_id bigint, instance_name string, ts timestamp, reason string, sentiment string, "
+    f"confidence double, keywords array<{ENTRY_TYPE}>, outcome string"
 )
 
 
 @dataclass
-class AnalysisStream(BatchwiseJob):
+class AnalysisStream(StreamJob):
     """Gives each request, once, its sentiment, confidence and keywords, or sets it aside."""
 
     name = "live_analysis"
     source_table = "call_texts"
+    output_name = "outcomes"
 
     model: LinearModel
     lexicon: DataFrame
@@ -38,47 +42,87 @@ class AnalysisStream(BatchwiseJob):
         return KeywordMatcher(self.lexicon)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return thin_copies(source, "request_id").dropDuplicates(["request_id"])
+        # A lexicon that has to be joined can only be applied to a finished batch.
+        if self.matcher.works_within_rows:
+            source = triage.answer(source, self.model, self.matcher)
+        return once(source, "request_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        answers = triage.answer(triage.accepted(batch), self.model, self.matcher)
-        self.home.log("answers").append(answers.drop("reason"), batch_id)
-        self.home.log("rejections").append(triage.rejected(batch), batch_id)
+        if not self.matcher.works_within_rows:
+            batch = triage.answer(batch, self.model, self.matcher)
+        self.output.append(batch.withColumn("outcome", triage.outcome()), batch_id, ["outcome"])
 
     def result(self) -> DataFrame:
-        return self.home.log("answers").read(_ANSWER_SCHEMA)
+        answered = self.output.read(_OUTCOME_SCHEMA).where(F.col("outcome") == "answered")
+        return answered.drop("reason", "outcome")
+
+    def rejections(self) -> DataFrame:
+        """Read the requests that were set aside, with their reasons."""
+        rejected = self.output.read(_OUTCOME_SCHEMA).where(F.col("outcome") == "rejected")
+        return rejected.select(*triage.REQUEST_KEYS, "reason")
+
+
+def _stopwatch_ms() -> Column:
+    """Read the executor's clock anew for every row."""
+    return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint") / 1e6
 
 
 @dataclass
-class ScoringMonitorStream(BatchwiseJob):
-    """Scores and logs each accepted request, and keeps confidence and drift per instance."""
+class ScoringMonitorStream(StreamJob):
+    """Scores each accepted request and writes a request log, which a monitor follows.
+
+    A request's latency is the time that scoring it took, and it fails if its score is not a number.
+    """
 
     name = "scoring_monitor"
     source_table = "call_texts"
+    output_name = "scored"
+    monitor_type: ClassVar[type[MonitorStream]] = MonitorStream
 
     model: LinearModel
     settings: MonitorSettings = DEFAULT_MONITOR
 
-    @property
-    def snapshots(self) -> SnapshotTable:
-        return SnapshotTable(self.home.table("snapshots"), self.settings)
+    @cached_property
+    def monitor(self) -> MonitorStream:
+        return self.monitor_type(self.home, self.output.path, self.settings, has_copies=False)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return thin_copies(triage.accepted(source), "request_id").dropDuplicates(["request_id"])
+    def chain(self) -> Sequence[StreamJob]:
+        return [self, self.monitor]
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        answers = triage.answer(batch, self.model, matcher=None).drop("reason")
-        scored = self.home.log("scored").append(answers, batch_id)
-        as_log = scored.withColumns(
-            {
-                "event_id": F.col("request_id"),
-                "is_error": F.lit(False),
-                "latency_ms": F.lit(None).cast("double"),
-                "prediction": (F.col("sentiment") == "positive").cast("int"),
-            }
+    def transform(self, source: DataFrame) -> DataFrame:
+        started = triage.accepted(source).withColumn("started", _stopwatch_ms())
+        failed = F.isnan("confidence")
+        log = triage.answer(started, self.model, matcher=None).select(
+            F.col("request_id").alias("event_id"),
+            INSTANCE,
+            "ts",
+            F.current_timestamp().alias("logged_at"),
+            failed.alias("is_error"),
+            F.when(~failed, (F.col("sentiment") == "positive").cast("int")).alias("prediction"),
+            F.when(~failed, F.col("confidence")).alias("confidence"),
+            (_stopwatch_ms() - F.col("started")).alias("latency_ms"),
         )
-        self.snapshots.upsert(as_log, batch_id)
+        return once(log, "event_id")
 
     def result(self) -> DataFrame:
-        current = self.snapshots.read()
+        current = self.monitor.current()
         return current.select(INSTANCE, "requests_total", "avg_confidence", *DRIFT_COLUMNS)
+
+
+class ScoringAlertStream(ScoringMonitorStream):
+    """Also judges the alert rules on the scoring's own counters, into the monitor's ``feed``."""
+
+    name = "scoring_alerts"
+    monitor_type = AlertStream
+
+    def result(self) -> DataFrame:
+        """Give each instance's last drift check; the other rules depend on the machine."""
+        fires = MODEL_DRIFT.fires()
+        return self.monitor.current().select(
+            INSTANCE,
+            "requests_total",
+            "drift_score",
+            F.when(fires, MODEL_DRIFT.name).alias("alert_name"),
+            F.when(fires, MODEL_DRIFT.severity).alias("severity"),
+            F.when(fires, F.col("last_ts")).alias("fired_at"),
+        )

@@ -1,27 +1,34 @@
 """Cleaning raw reviews as they arrive."""
 
+import logging
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from callsift.operators.cleaning import clean_reviews
+from callsift.runtime import local_frame
 from callsift.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class CleaningStream(StreamJob):
-    """Appends cleaned reviews to a Parquet folder. It keeps no state, so repeated texts stay."""
+    """Appends cleaned reviews to a Parquet folder, and each batch's size to the log ``progress``.
+
+    It keeps no state, so repeated texts stay.
+    """
 
     name = "cleaning"
     source_table = "raw_reviews"
+    output_name = "reviews"
 
     def transform(self, source: DataFrame) -> DataFrame:
         return clean_reviews(source)
 
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", self.home.path("reviews"))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        n_rows = self.output.append(batch, batch_id).count()
+        logger.info("batch %d: %d rows written", batch_id, n_rows)
+        progress = local_frame(self.workspace.spark, [(n_rows,)], "rows_written bigint")
+        self.home.log("progress", "json").append(progress, batch_id)
 
     def result(self) -> DataFrame:
-        return self.home.table("reviews").read(self.stream.schema)
-
-    def drain(self) -> None:
-        super().drain()
-        self.home.record("progress", rows_written=self.result().count())
+        return self.output.read(self.stream.schema)

@@ -1,36 +1,34 @@
-"""What all streaming jobs share: a watched inbox, a checkpoint, and output that is stored once."""
+"""What all streaming jobs share: a watched inbox, a checkpoint, and output that is stored once.
+
+No job sets a watermark, since Spark would then drop rows for the order in which their files came.
+What a job must remember lies in Spark's state store, on the executors' disks and in the checkpoint.
+"""
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from callsift.runtime import materialized, shuffle_partitions
+from callsift.runtime import scratch_scope, shuffle_partitions, thin_copies
+from callsift.sources import filesystem
 from callsift.sources.tables import SCHEMAS
-from callsift.sources.workspace import Workspace
-
-logger = logging.getLogger(__name__)
+from callsift.sources.workspace import StoredLog, Workspace
 
-# Used unless the session says otherwise. State lives on disk, since it can outgrow the heap, and
-# is only pruned when rows arrive, since no output waits for the watermark.
+# Used unless the session says otherwise. State lives on disk, since it can outgrow the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_WATCH_SECONDS = 30
+_WATCH_SECONDS = 5
 _STARTING = Lock()
 
 
@@ -48,18 +46,9 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def thin_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Drop the copies that share an Arrow batch, by a numeric key, without a shuffle.
-
-    Streaming deduplication has no map-side step of its own, so without this a storm of retries
-    would send every copy of a row to the same task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return rows.mapInArrow(first_of_each, rows.schema)
+def once(rows: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per numeric key, however much later its copies come. Only keys are kept."""
+    return thin_copies(rows, key).dropDuplicates([key])
 
 
 @dataclass
@@ -67,11 +56,13 @@ class StreamJob(ABC):
     """Processes each Parquet file that appears under ``inbox`` exactly once.
 
     Checkpoint and output lie together in the workspace, under the job's name. A job that is
-    started on the same workspace continues where the last one stopped.
+    started on the same workspace continues where the last one stopped. Each micro-batch is stored
+    under its number, so one that is repeated after a crash does no harm.
     """
 
     name: ClassVar[str]
     source_table: ClassVar[str]
+    output_name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
     workspace: Workspace
@@ -82,22 +73,32 @@ class StreamJob(ABC):
     def transform(self, source: DataFrame) -> DataFrame:
         """Turn the arriving rows into the stream that is stored."""
 
-    @abstractmethod
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Say where the stream goes."""
-
     @abstractmethod
     def result(self) -> DataFrame:
         """Read what the job has stored so far."""
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch. It must be read exactly once, and in full."""
+        self.output.append(batch, batch_id)
+
+    def chain(self) -> Sequence["StreamJob"]:
+        """Return this job and, after it, any that follow its output."""
+        return [self]
+
     @property
     def home(self) -> Workspace:
         """The part of the workspace that belongs to this job."""
         return Workspace(self.workspace.spark, self.workspace.path(self.name))
 
+    @property
+    def output(self) -> StoredLog:
+        """The table that the stream goes to."""
+        return self.home.log(self.output_name)
+
     @cached_property
     def stream(self) -> DataFrame:
         """The inbox, read with its declared schema and transformed."""
+        filesystem.make_folder(self.workspace.spark, self.inbox)
         reader = self.workspace.spark.readStream.schema(SCHEMAS[self.source_table])
         # By default Spark passes over a file that is a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d")
@@ -105,51 +106,36 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return self.transform(reader.parquet(self.inbox, recursiveFileLookup=True))
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start in the background, with the given Spark trigger."""
+    def drain(self) -> None:
+        """Process what has arrived so far, then stop."""
+        for job in self.chain():
+            job._start(availableNow=True).awaitTermination()
+
+    def run(self, every: str) -> None:
+        """Process a batch at an interval such as "1 minute", until a query stops or fails."""
+        with self.running(every) as queries:
+            while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+                continue
+
+    @contextmanager
+    def running(self, every: str) -> Iterator[list[StreamingQuery]]:
+        """Keep the job going in the background during a ``with`` block, and yield its queries."""
+        with ExitStack() as started:
+            queries = []
+            for job in self.chain():
+                queries.append(job._start(processingTime=every))
+                started.callback(queries[-1].stop)
+            yield queries
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        spark, checkpoint = self.workspace.spark, self.home.path("checkpoint")
+        if not filesystem.exists(spark, checkpoint) and self.output.next_batch_id():
+            raise RuntimeError(f"{self.output.path} holds batches, but their checkpoint is lost")
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.home.path("checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
+            .foreachBatch(scratch_scope()(self.store))
         )
-        with _STARTING, _stream_settings(self.workspace.spark):
-            return self.sink(writer).start()
-
-    def run(self, every: str) -> None:
-        """Process a batch at an interval such as "1 minute", until the query is stopped."""
-        self._watch(self.start(processingTime=every))
-
-    def drain(self) -> None:
-        """Process what has arrived so far, then stop."""
-        self._watch(self.start(availableNow=True))
-
-    def _watch(self, query: StreamingQuery) -> None:
-        """Wait for the query to end, and warn of any rows that its watermark drops."""
-        last_seen, ended = -1, False
-        while not ended:
-            ended = query.awaitTermination(_WATCH_SECONDS)
-            for batch in query.recentProgress:
-                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-                if dropped and batch.batchId > last_seen:
-                    last_seen = batch.batchId
-                    logger.warning(
-                        "%s: %d rows came later than the arrival slack", self.name, dropped
-                    )
-
-
-class BatchwiseJob(StreamJob):
-    """A job that stores each micro-batch itself, under its batch id, so repeats do no harm."""
-
-    @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one non-empty micro-batch."""
-
-    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self._handle)
-
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # The copy makes the stateful operators run once and in full, whatever is done with the
-        # rows. A cache would not: Spark overlooks it on one side of a self-join.
-        with materialized(batch) as rows:
-            if not rows.isEmpty():
-                self.store(rows, batch_id)
+        with _STARTING, _stream_settings(spark):
+            return writer.start()

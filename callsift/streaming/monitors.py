@@ -1,8 +1,12 @@
-"""Monitors that follow the request log: snapshots, alerts, rates and input drift."""
+"""Monitors that follow the request log: snapshots, alerts, rates and input drift.
+
+Files may come in any order. A batch stores only the rows that it changes, and the result is the
+newest row of each key.
+"""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,73 +14,36 @@ from pyspark.sql import functions as F
 from callsift.functions.clock import utc_date
 from callsift.operators import alerts, drift, monitoring
 from callsift.operators.monitoring import DEFAULT_MONITOR, INSTANCE, MonitorSettings
-from callsift.operators.rates import RATE_WINDOW, windowed_rates
-from callsift.runtime import local_frame
-from callsift.sources import filesystem
-from callsift.sources.tables import SCHEMAS
-from callsift.sources.workspace import StoredTable, Version
-from callsift.streaming.job import BatchwiseJob, thin_copies
+from callsift.operators.rates import windowed_rates
+from callsift.streaming.job import StreamJob, once
+from callsift.streaming.summaries import running_summaries
 
 # A request that is logged later than this after it was made no longer counts in the live rates.
 MAX_RATE_DELAY = timedelta(minutes=10)
 
 
-def _once(log: DataFrame, clock: str, patience: timedelta) -> DataFrame:
-    """Pass each event on once, remembering it until ``clock`` has moved on by ``patience``."""
-    # Spark drops a row that lies exactly on the watermark, hence the extra second.
-    return (
-        thin_copies(log, "event_id")
-        .withWatermark(clock, f"{patience.total_seconds() + 1:.0f} seconds")
-        .dropDuplicates([clock, "event_id"])
-    )
-
-
-@dataclass(frozen=True)
-class SnapshotTable:
-    """One row per instance: its current figures, and the summary that they are read from.
-
-    A batch is summarised before it meets the stored rows, so a busy instance is never a busy task,
-    as it would be if its requests were sent to per-key streaming state.
-    """
-
-    table: StoredTable
-    settings: MonitorSettings = DEFAULT_MONITOR
-
-    def read(self) -> DataFrame:
-        if self.table.location():
-            return self.table.read()
-        nothing = local_frame(self.table.spark, [], SCHEMAS["request_log"])
-        return monitoring.with_figures(self._summarise(nothing, 0), self.settings)
-
-    def upsert(self, log: DataFrame, batch_id: int) -> DataFrame:
-        """Merge in a batch of distinct log rows, at most once; return the changed instances."""
-        fresh = self._summarise(log, batch_id)
-        both = self.table.read(fresh.schema).unionByName(fresh)
-        last_change = F.max("batch_id").alias("batch_id")
-        merged = monitoring.merge_summaries(both, self.settings, last_change)
-        current = monitoring.with_figures(merged, self.settings)
-        return self.table.replace(current, batch_id=batch_id).where(F.col("batch_id") == batch_id)
-
-    def _summarise(self, log: DataFrame, batch_id: int) -> DataFrame:
-        summaries = monitoring.summarise(monitoring.monitored_columns(log), self.settings)
-        return summaries.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
 @dataclass
-class LogStream(BatchwiseJob):
-    """A job on the request log, whose files arrive in order of ``logged_at``.
+class LogStream(StreamJob):
+    """A job that keeps one row per key up to date from the request log.
 
-    Copies of a row share their ``logged_at``, so an event id need only be remembered for
-    ``arrival_slack``: how far the files may stray from that order. A row that was merely logged
-    long after its request is on time by this measure, and counts.
+    It remembers every event id, unless it is told that the log ``has_copies`` of none.
     """
 
     source_table = "request_log"
+    output_mode = "update"
+    keys: ClassVar[tuple[str, ...]]
 
-    arrival_slack: timedelta = field(default=timedelta(hours=1), kw_only=True)
+    has_copies: bool = field(default=True, kw_only=True)
 
-    def transform(self, source: DataFrame) -> DataFrame:
-        return _once(source, "logged_at", self.arrival_slack)
+    def distinct(self, log: DataFrame) -> DataFrame:
+        return once(log, "event_id") if self.has_copies else log
+
+    def current(self) -> DataFrame:
+        """Read the newest stored row of each key."""
+        return self.output.current(self.keys, self.stream.schema)
+
+    def result(self) -> DataFrame:
+        return self.current()
 
 
 @dataclass
@@ -84,18 +51,18 @@ class MonitorStream(LogStream):
     """Keeps every instance's counters, latency percentiles, confidence and drift current."""
 
     name = "monitor"
+    output_name = "snapshots"
+    keys = (INSTANCE,)
 
     settings: MonitorSettings = DEFAULT_MONITOR
 
-    @property
-    def snapshots(self) -> SnapshotTable:
-        return SnapshotTable(self.home.table("snapshots"), self.settings)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.snapshots.upsert(batch, batch_id)
+    def transform(self, source: DataFrame) -> DataFrame:
+        requests = self.distinct(monitoring.monitored_columns(source))
+        figures = monitoring.with_figures(running_summaries(requests, self.settings), self.settings)
+        return figures.select(*monitoring.SNAPSHOT_COLUMNS, "last_ts")
 
     def result(self) -> DataFrame:
-        return self.snapshots.read().select(*monitoring.SNAPSHOT_COLUMNS)
+        return self.current().drop("last_ts")
 
 
 @dataclass
@@ -110,73 +77,40 @@ class AlertStream(MonitorStream):
     rules: tuple[alerts.AlertRule, ...] = alerts.RULES
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self.snapshots.upsert(batch, batch_id)
+        changed = self.output.append(batch, batch_id)
         self.home.log("feed", "json").append(alerts.check_rules(changed, self.rules), batch_id)
 
     def result(self) -> DataFrame:
-        standing = alerts.check_rules(self.snapshots.read(), self.rules).where("fired")
+        standing = alerts.check_rules(self.current(), self.rules).where("fired")
         return standing.select(INSTANCE, "rule_name", "severity", "metric_value", "fired_at")
 
 
 class RateStream(LogStream):
-    """Keeps each instance's request rate and error ratio per minute, open windows included.
-
-    A batch rewrites only the windows that can still change. Once the watermark has passed a
-    window it is set down in that batch's ``closed`` folder for good.
-    """
+    """Keeps each instance's request rate and error ratio per minute, open windows included."""
 
     name = "rates"
-    output_mode = "update"
+    output_name = "windows"
+    keys = (INSTANCE, "window_end")
 
     def transform(self, source: DataFrame) -> DataFrame:
         delay = F.unix_micros("logged_at") - F.unix_micros("ts")
         on_time = source.where(delay <= MAX_RATE_DELAY // timedelta(microseconds=1))
-        needed = on_time.select("event_id", INSTANCE, "ts", "is_error")
-        requests = _once(needed, "ts", MAX_RATE_DELAY + self.arrival_slack)
+        requests = self.distinct(on_time.select("event_id", INSTANCE, "ts", "is_error"))
         return windowed_rates(requests, F.lit(1), F.col("is_error").cast("int"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.home.table("windows")
-        still_open = self._windows(open_in=table.latest())
-        # Taken from the earlier batches alone, this never runs ahead of Spark's own watermark.
-        reach = (RATE_WINDOW + MAX_RATE_DELAY + self.arrival_slack).total_seconds()
-        horizon = still_open.agg(F.unix_seconds(F.max("window_end")) - reach).first()[0]
-        closed = (F.unix_seconds("window_end") < F.lit(horizon)).eqNullSafe(True)
-        merged = still_open.join(batch, [INSTANCE, "window_end"], "left_anti").unionByName(batch)
-        table.replace(merged.withColumn("closed", closed), ["closed"], batch_id)
-
-    def result(self) -> DataFrame:
-        versions = list(self.home.table("windows").versions())
-        return self._windows(open_in=versions[0] if versions else None, closed_in=versions)
-
-    def _windows(self, open_in: Version | None, closed_in: Sequence[Version] = ()) -> DataFrame:
-        spark, schema = self.workspace.spark, self.stream.schema
-        folders = [f"{version.path}/closed=true" for version in closed_in]
-        if open_in:
-            folders.append(f"{open_in.path}/closed=false")
-        if present := [folder for folder in folders if filesystem.exists(spark, folder)]:
-            return spark.read.schema(schema).parquet(*present)
-        return local_frame(spark, [], schema)
-
 
 @dataclass
 class InputDriftStream(LogStream):
     """Compares each UTC day's input lengths with the baseline. Late rows count on their own day."""
 
     name = "input_drift"
-    output_mode = "update"
+    output_name = "days"
+    keys = ("request_date",)
 
     baseline: drift.Baseline
 
     def transform(self, source: DataFrame) -> DataFrame:
-        needed = source.select("event_id", "ts", "logged_at", "token_count")
-        measured = super().transform(needed.dropna(subset="token_count"))
+        measured = self.distinct(source.select("event_id", "ts", "token_count").dropna())
         texts = measured.withColumns({"request_date": utc_date(F.col("ts")), "n_texts": F.lit(1)})
         days = drift.psi(texts, ["request_date"], self.baseline)
         return days.withColumn("retrain_recommended", drift.input_has_drifted())
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.home.table("days").upsert(batch, ["request_date"], batch_id)
-
-    def result(self) -> DataFrame:
-        return self.home.table("days").read(self.stream.schema)

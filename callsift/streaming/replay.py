@@ -4,38 +4,46 @@ import math
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from callsift.operators.ordering import value_slice
-from callsift.runtime import shuffle_partitions
+from callsift.runtime import materialize, scratch_scope, shuffle_partitions
 from callsift.sources import filesystem
 from callsift.streaming.job import StreamJob
 
 MIN_DELIVERIES = 3
-# Bounds what one micro-batch adds to each partition of a job's state.
+# Bounds, by default, what one micro-batch adds to each partition of a job's state.
 MAX_ROWS_PER_PARTITION = 2_000_000
 
 
-def replay(rows: DataFrame, arrival: Column, job: StreamJob) -> DataFrame:
+def _undelivered(rows: DataFrame, inbox: str) -> DataFrame:
+    """Leave out what the inbox holds. A row that is there once and given twice is still due once."""
+    delivered = rows.sparkSession.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+    return materialize(rows.exceptAll(delivered)) if delivered.inputFiles() else rows
+
+
+def replay(
+    rows: DataFrame, arrival: Column, job: StreamJob, rows_per_delivery: int | None = None
+) -> DataFrame:
     """Feed rows to a job in order of a numeric ``arrival``, and return the job's result.
 
-    One pass cuts the rows into deliveries of about equal size, which are moved into the inbox one
-    by one. The job is started for each and stopped after it, so it resumes from its checkpoint
-    every time. A backfill that is run again goes on after the last row that it delivered.
+    One pass cuts the rows into deliveries of about equal size. Each is moved into the inbox whole,
+    once the job has dealt with the one before. A backfill that is run again, after a stop or on a
+    table that has grown, delivers exactly the rows that are missing, whatever their arrival.
     """
-    spark, arrival = rows.sparkSession, arrival.cast("double")
-    largest = MAX_ROWS_PER_PARTITION * shuffle_partitions(spark)
-    deliveries = max(MIN_DELIVERIES, math.ceil(rows.count() / largest))
+    spark = rows.sparkSession
+    largest = rows_per_delivery or MAX_ROWS_PER_PARTITION * shuffle_partitions(spark)
     # Spark overlooks names that start with an underscore, so the job cannot see what is staged.
     with filesystem.TransientFolder(spark, f"{job.inbox}/_staging") as staging:
-        delivered = spark.read.schema(rows.schema).parquet(job.inbox, recursiveFileLookup=True)
-        reached = delivered.agg(F.max(arrival)).first()[0]
-        pending = rows if reached is None else rows.where(arrival > reached)
-        numbered = pending.withColumn("delivery", value_slice(pending, arrival, deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{staging}/rows")
-        for number in range(deliveries):
-            staged = f"{staging}/rows/delivery={number}"
-            if filesystem.exists(spark, staged):
-                filesystem.move(spark, staged, f"{job.inbox}/backfill-{uuid4().hex}")
-            job.drain()
+        with scratch_scope():
+            due = _undelivered(rows, job.inbox)
+            deliveries = max(MIN_DELIVERIES, math.ceil(due.count() / largest))
+            number = value_slice(due, arrival.cast("double"), deliveries)
+            due.withColumn("delivery", number).write.parquet(f"{staging}/rows", None, "delivery")
+        with job.running(every="50 milliseconds") as queries:
+            for delivery in range(deliveries):
+                staged = f"{staging}/rows/delivery={delivery}"
+                if filesystem.exists(spark, staged):
+                    filesystem.move(spark, staged, f"{job.inbox}/backfill-{uuid4().hex}")
+                for query in queries:
+                    query.processAllAvailable()
     return job.result()

@@ -12,9 +12,10 @@ from callsift.queries import calls as call_queries
 from callsift.queries import calls_sql
 from callsift.sources import model_exports
 from callsift.sources.tables import read_table
-from tests.support import TINY_MODEL, assert_same_rows, at, physical_plan, run_sql, tuples
+from tests.support import TINY_MODEL, assert_same_rows, at, counting, physical_plan, run_sql, tuples
 
 SOUND = TINY_MODEL.to_export()
+WITHOUT_TERMS = SOUND | {"vocab": {}, "idf": [], "coef": [], "bias": 0.25}
 
 
 def test_export_statuses(table):
@@ -35,6 +36,11 @@ def test_export_statuses(table):
         json.dumps(SOUND | {"classes": "01"}): "unreadable",
         json.dumps(SOUND) + "}": "unreadable",
         json.dumps(SOUND) + ", {}": "unreadable",
+        json.dumps(SOUND) + '], "x": [': "unreadable",
+        json.dumps(SOUND) + ', {"_seal": ""}]': "unreadable",
+        json.dumps([SOUND]): "unreadable",
+        "null": "unreadable",
+        json.dumps(WITHOUT_TERMS): "valid",
         str(SOUND): "unreadable",
         "1": "unreadable",
         " ": "unreadable",
@@ -58,16 +64,24 @@ def test_an_unusable_model_is_never_loaded(table, name, changes, problem):
 
 
 def test_weights_survive_being_exported_again(spark, workspace, awkward_dir):
-    weights = model_exports.exports_to_weights(read_table(spark, awkward_dir, "model_exports"))
+    given = read_table(spark, awkward_dir, "model_exports")
+    weights = model_exports.exports_to_weights(given)
     stored = workspace.table("exports", "json")
-    stored.replace(model_exports.weights_to_exports(weights))
-    exports = spark.read.text(stored.location()).select(
+    stored.replace(model_exports.weights_to_exports(model_exports.valid_models(given), weights))
+    exports = spark.read.text(stored.path).select(
         F.get_json_object("value", "$.model_name").alias("model_name"),
         F.col("value").alias("payload"),
     )
     assert tuples(model_exports.exports_to_weights(exports)) == tuples(weights)
 
 
+def test_a_model_without_terms_is_exported_too(table):
+    given = table("model_exports", [("bare", json.dumps(WITHOUT_TERMS))])
+    parts = model_exports.valid_models(given), model_exports.exports_to_weights(given)
+    [written] = model_exports.weights_to_exports(*parts).toJSON().collect()
+    assert json.loads(written) == {"model_name": "bare", **WITHOUT_TERMS}
+
+
 def test_scoring_reads_the_whole_text_and_a_tie_is_urgent(frame):
     texts = frame([(0, "unknown"), (1, "filler " * 50_000 + "CALM")], "id int, text string")
     assert tuples(scoring.score(texts, TINY_MODEL), "id", "probability", "prediction") == [
@@ -104,6 +118,16 @@ def test_a_lexicon_too_large_to_inline_gives_the_same_tags(spark, awkward_dir, m
     assert_same_rows(getattr(call_queries, name)(spark, awkward_dir).toArrow(), expected)
 
 
+def test_a_joined_lexicon_reads_its_texts_once_and_never_joins_on_a_text(spark, table, monkeypatch):
+    monkeypatch.setattr(keywords, "MAX_INLINE_PHRASES", 0)
+    monkeypatch.setattr("callsift.runtime.MAX_BROADCAST_BYTES", 0)
+    texts, n_computed = counting(spark.range(500).select(F.lit("Much PAIN").alias("text")))
+    matcher = keywords.KeywordMatcher(table("lexicon", [(1, "urgency", "pain")]))
+    tagged = matcher.tag(texts, F.col("text"))
+    assert tuples(tagged, "keywords.phrase") == [(["pain"],)] * 500
+    assert n_computed.value == 500 and "Join [_row" in physical_plan(tagged)
+
+
 def test_refused_calls_are_set_aside_with_their_reason(workspace, table):
     texts = [None, "", "x" * 10_001, " ", "pain"]
     calls = table("call_texts", [(n, "api", at(0), text) for n, text in enumerate(texts)] * 2)

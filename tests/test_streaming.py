@@ -1,21 +1,29 @@
 """Streams give the batch result across late rows, repeated rows, crashes and restarts."""
 
+import math
 import os
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import ANY
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from callsift.operators import drift, monitoring, rates
+from callsift.model import LinearModel, Vocabulary
+from callsift.operators import drift, monitoring, rates, triage
+from callsift.queries import calls_sql, corpus_sql, monitoring_sql
+from callsift.runtime import in_parallel, thin_copies
+from callsift.sources.model_exports import load_model
+from callsift.sources.tables import read_table
 from callsift.sources.workspace import StoredLog
-from callsift.streaming.calls import AnalysisStream, ScoringMonitorStream
+from callsift.streaming.calls import AnalysisStream, ScoringAlertStream, ScoringMonitorStream
 from callsift.streaming.cleaning import CleaningStream
-from callsift.streaming.job import thin_copies
 from callsift.streaming.monitors import AlertStream, InputDriftStream, MonitorStream, RateStream
 from callsift.streaming.replay import replay
-from tests.support import TINY_MODEL, at, log_row, tuples
+from callsift.streaming.summaries import condense
+from tests.support import TINY_MODEL, assert_same_rows, at, data_set, log_row, run_sql, tuples
 
 DAY = 86_400
 EARLY = [log_row(n, latency=n, prediction=n % 2) for n in range(250)]
@@ -83,7 +91,7 @@ def test_a_crash_neither_loses_nor_doubles_feed_lines(deliver, monkeypatch):
     ]
 
 
-def test_rates_keep_one_row_per_window_as_windows_close(deliver, table):
+def test_rates_keep_one_row_per_window_and_leave_out_only_rows_logged_late(deliver, table):
     def delivery(hour):
         start = 3_600 * hour
         return [
@@ -94,17 +102,16 @@ def test_rates_keep_one_row_per_window_as_windows_close(deliver, table):
         ]
 
     seen = []
-    for hour in range(4):
+    for hour in (3, 0, 2, 1):
         rows = seen[-1:] + delivery(hour)
         seen += rows
         if hour == 2:
             with pytest.raises(StreamingQueryException, match="made-up crash"):
-                deliver(crashing(RateStream), rows, arrival_slack=timedelta(minutes=1))
+                deliver(crashing(RateStream), rows)
         else:
-            job = deliver(RateStream, rows, arrival_slack=timedelta(minutes=1))
+            job = deliver(RateStream, rows)
     on_time = [row for row in seen if row[3] - row[2] <= timedelta(minutes=10)]
     assert tuples(job.result()) == tuples(rates.request_rates(table("request_log", on_time)))
-    assert list(Path(job.home.root).rglob("closed=true"))
 
 
 def test_late_lengths_count_on_their_own_day(deliver, frame):
@@ -115,10 +122,68 @@ def test_late_lengths_count_on_their_own_day(deliver, frame):
     assert days == [(at(day * DAY).date(), n, True) for day, n in ((-1, 1), (0, 282), (4, 1))]
 
 
-def test_files_that_break_the_arrival_order_are_reported(deliver, caplog):
+def test_files_that_break_the_arrival_order_count_in_full(deliver):
     for rows in (LAST, [log_row(400, second=4 * DAY)], EARLY):
-        deliver(MonitorStream, rows)
-    assert "250 rows came later than the arrival slack" in caplog.text
+        job = deliver(MonitorStream, rows)
+    assert tuples(job.result(), "requests_total") == [(3 + 250,)]
+
+
+def test_a_batch_writes_only_the_instances_that_it_changes(spark, deliver):
+    for rows in ([log_row(1, "a"), log_row(2, "b")], [log_row(1, "a"), log_row(3, "b")]):
+        job = deliver(MonitorStream, rows)
+    stored = tuples(spark.read.parquet(job.output.path), "batch", "instance_name", "requests_total")
+    assert stored == [(0, "a", 1), (0, "b", 1), (1, "b", 2)]
+
+
+def test_a_busy_instance_leaves_a_task_with_only_its_windows():
+    log = pd.DataFrame({"ts": range(9_000), "event_id": range(9_000), "first_ts": range(9_000)})
+    log = log.assign(instance_name="busy", requests_total=1, requests_errors=0, latency_ms=1.0)
+    log["prediction"] = [1.0] * 50 + [math.nan] * 8_950
+    kept = condense([log], {"latency_ms": 3, "prediction": 2})
+    assert kept.ts.tolist() == [8_999, 8_998, 8_997, 49, 48]
+    assert (kept.requests_total.sum(), kept.first_ts.min()) == (9_000, 0)
+
+
+def test_output_without_its_checkpoint_is_not_continued(workspace, table):
+    job = CleaningStream(workspace, workspace.path("inbox"))
+    job.output.append(table("raw_reviews", []), 0)
+    with pytest.raises(RuntimeError, match="checkpoint is lost"):
+        job.drain()
+
+
+def test_every_stream_gives_its_batch_result_file_by_file_over_two_backfills(spark, workspace):
+    """Each file spans days, so they come out of order, and the second backfill goes back in time."""
+    data_dir = data_set("sf0.001")
+    model = load_model(read_table(spark, data_dir, "model_exports"), "full")
+    baseline = drift.Baseline.of_corpus(read_table(spark, data_dir, "labelled_reviews"))
+    cases = [
+        (CleaningStream, corpus_sql.STREAM_CLEAN),
+        (MonitorStream, monitoring_sql.STREAM_MONITOR),
+        (AlertStream, monitoring_sql.STREAM_ALERTS),
+        (RateStream, monitoring_sql.STREAM_RATES),
+        (InputDriftStream, monitoring_sql.STREAM_INPUT_DRIFT, baseline),
+        (AnalysisStream, calls_sql.STREAM_ANALYZE, model, read_table(spark, data_dir, "lexicon")),
+        (ScoringMonitorStream, calls_sql.STREAM_SCORE_AND_MONITOR, model),
+        (ScoringAlertStream, calls_sql.STREAM_SCORE_AND_ALERT, model),
+    ]
+    arrivals = {
+        "raw_reviews": F.hash("source_file"),
+        "request_log": F.unix_micros("logged_at"),
+        "call_texts": F.unix_micros("ts"),
+    }
+
+    def check(case):
+        job_type, sql, *arguments = case
+        inbox = workspace.path(f"inboxes/{job_type.name}")
+        job = job_type(workspace, inbox, *arguments, max_files_per_batch=1)
+        rows = read_table(spark, data_dir, job.source_table)
+        for known in (rows.sample(0.5, seed=1), rows):
+            result = replay(known.repartition(2), arrivals[job.source_table], job)
+        assert job.output.next_batch_id() >= 9
+        flat = triage.flatten_keywords(result) if job_type is AnalysisStream else result
+        assert_same_rows(flat.toArrow(), run_sql(sql, data_dir))
+
+    in_parallel(spark, check, cases, at_once=4)
 
 
 # Made-up calls; the second delivery repeats the first and adds a far older one.
@@ -132,7 +197,7 @@ def test_each_call_is_answered_or_refused_once(deliver, table):
         deliver(crashing(AnalysisStream), CALLS, *arguments)
     job = deliver(AnalysisStream, MORE_CALLS, *arguments, max_files_per_batch=2)
     assert tuples(job.result(), "request_id", "sentiment") == [(1, "negative"), (3, "positive")]
-    assert tuples(job.home.log("rejections").read(), "request_id", "reason") == [(2, "empty")]
+    assert tuples(job.rejections(), "request_id", "reason") == [(2, "empty")]
 
 
 def test_each_scored_call_is_logged_and_counted_once(deliver):
@@ -140,7 +205,32 @@ def test_each_scored_call_is_logged_and_counted_once(deliver):
         deliver(crashing(ScoringMonitorStream), CALLS, TINY_MODEL)
     job = deliver(ScoringMonitorStream, MORE_CALLS, TINY_MODEL)
     assert tuples(job.result(), "requests_total", "drift_status") == [(2, "insufficient_data")]
-    assert tuples(job.home.log("scored").read(), "request_id") == [(1,), (3,)]
+    assert tuples(job.output.read(), "event_id") == [(1,), (3,)]
+
+
+def test_a_drift_alert_on_the_scoring_fires_and_clears_across_a_crash(deliver, monkeypatch):
+    def calls(text, numbers):
+        return [(number, "api", at(number), text) for number in numbers]
+
+    job = deliver(ScoringAlertStream, calls("pain", range(12)), TINY_MODEL)
+    assert tuples(job.result()) == [("api", 12, 0.5, "ModelDrift", "warning", ANY)]
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up"):
+        broken.setattr(ScoringAlertStream, "monitor_type", crashing(AlertStream))
+        deliver(ScoringAlertStream, calls("calm", range(12, 15)), TINY_MODEL)
+    job = deliver(ScoringAlertStream, calls("pain", range(12)), TINY_MODEL)
+    assert tuples(job.result()) == [("api", 15, pytest.approx(0.3), None, None, None)]
+    feed = job.monitor.home.log("feed", "json").read().where("rule_name = 'ModelDrift'")
+    assert tuples(feed, "batch", "fired") == [(0, True), (1, False)]
+
+
+def test_scoring_failures_are_counted_and_scoring_is_timed(deliver):
+    broken = LinearModel(Vocabulary(("calm", "pain"), (1.0, math.inf)), (1.0, 1.0), 0.0)
+    job = deliver(ScoringAlertStream, MORE_CALLS, broken)
+    [snapshot] = job.monitor.current().collect()
+    assert (snapshot.requests_total, snapshot.requests_errors, snapshot.drift_samples) == (2, 1, 1)
+    assert 0 < snapshot.p50_ms < 60_000
+    feed = job.monitor.home.log("feed", "json").read()
+    assert ("HighErrorRate", True) in tuples(feed, "rule_name", "fired")
 
 
 def test_cleaning_keeps_repeats_and_reports_its_rows(deliver):
@@ -148,7 +238,8 @@ def test_cleaning_keeps_repeats_and_reports_its_rows(deliver):
     for delivery in (rows, [], rows):
         job = deliver(CleaningStream, delivery)
     assert tuples(job.result(), "text_clean", "split") == [("x", "train")] * 2
-    assert job.home.last_record("progress")["rows_written"] == 2
+    progress = job.home.log("progress", "json").read()
+    assert tuples(progress, "batch", "rows_written") == [(0, 1), (1, 0), (2, 1)]
 
 
 def test_a_file_with_an_old_date_is_still_read(deliver, table):
@@ -162,11 +253,11 @@ def test_a_file_with_an_old_date_is_still_read(deliver, table):
 
 
 def test_a_backfill_that_is_run_again_adds_only_what_is_new(workspace, table):
-    rows = [(str(n), "same text", 1, "train/a") for n in range(9)]
+    rows = [(str(n), "same text", 1, "train/a") for n in (9, 8, 7, 7, 3, 2, 7, 1, 9)]
     job = CleaningStream(workspace, workspace.path("inbox"))
-    for known in (4, 9):
+    for known in (4, 9, 9):
         result = replay(table("raw_reviews", rows[:known]), F.col("review_id"), job)
-        assert tuples(result, "review_id") == [row[:1] for row in rows[:known]]
+        assert tuples(result, "review_id") == sorted(row[:1] for row in rows[:known])
 
 
 def test_a_storm_of_copies_is_thinned_before_the_shuffle(spark):

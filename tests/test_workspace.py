@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,17 @@ def test_a_failed_write_leaves_the_older_table_in_place(workspace, frame):
     with pytest.raises(PySparkException):
         table.replace(failing)
     assert tuples(table.read()) == [("a", 1)]
-    older = table.location()
-    assert tuples(table.replace(frame([("c", 3)], PAIR))) == [("c", 3)]
-    assert table.superseded() == [older]
+
+
+def test_any_reader_finds_just_the_current_rows_at_the_path_of_a_table(spark, workspace, frame):
+    table = workspace.table("layers/numbers")
+    for value in range(3):
+        table.replace(frame([(f"key {value}", value)], PAIR), ["key"])
+    assert tuples(spark.read.parquet(table.path), "key", "value") == [("key 2", 2)]
+    assert pq.read_table(table.path).to_pylist() == [{"key": "key 2", "value": 2}]
+    former = sorted(Path(workspace.path("layers/_replaced")).iterdir())
+    assert [pq.read_table(folder)["value"].to_pylist() for folder in former] == [[0], [1]]
+    assert not list(Path(workspace.path("layers/_drafts")).iterdir())
 
 
 def test_a_table_that_was_never_written(workspace):
@@ -46,14 +55,25 @@ def test_plain_parquet_is_read_as_a_table(spark, frame, tmp_path):
 
 
 def test_a_repeated_batch_changes_nothing(workspace, frame):
-    log, table = workspace.log("log"), workspace.table("table")
-    for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (2, [("a", 2)]), (2, [("a", 3)])]:
-        log.append(frame(rows, PAIR), batch_id)
-        table.upsert(frame(rows, PAIR), ["key"], batch_id)
-    assert tuples(log.read()) == [("a", 1), ("a", 2), ("b", 1)]
-    assert tuples(table.read()) == [("a", 2), ("b", 1)]
-    with pytest.raises(RuntimeError, match="checkpoint lost"):
-        log.append(frame([], PAIR), batch_id=0)
+    log = workspace.log("log")
+    for batch_id, rows in [(9, [("a", 1), ("b", 1)]), (10, [("a", 2)]), (10, [("a", 3)])]:
+        stored = log.append(frame(rows, PAIR), batch_id)
+    assert tuples(stored) == [("a", 2)]
+    assert tuples(log.read()) == [("a", 1, 9), ("a", 2, 10), ("b", 1, 9)]
+    assert tuples(log.current(["key"], stored.schema)) == [("a", 2), ("b", 1)]
+    assert log.next_batch_id() == 11
+
+
+def test_appending_takes_no_more_file_calls_as_a_log_ages(workspace, frame, monkeypatch):
+    exists = Mock(wraps=filesystem.exists)
+    monkeypatch.setattr(filesystem, "exists", exists)
+    monkeypatch.setattr(filesystem, "child_names", None)
+    n_calls = set()
+    for batch_id in range(5):
+        exists.reset_mock()
+        workspace.log("log").append(frame([("a", 1)], PAIR), batch_id)
+        n_calls.add(exists.call_count)
+    assert len(n_calls) == 1
 
 
 @pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (64, False)])
@@ -125,6 +145,20 @@ def test_keeping_a_result_frees_the_tables_behind_it(spark):
     assert steps and not any(filesystem.exists(spark, file) for file in steps)
 
 
+def test_top_rows_are_the_same_when_found_by_ranges(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TOP_CANDIDATES", 10)
+    top = runtime.top_rows(spark.range(1_000), [F.desc("id")], 200)
+    assert "_range" in physical_plan(top)
+    assert top.collect() == [(n,) for n in range(999, 799, -1)]
+
+
+def test_a_wide_scan_stays_wide_before_its_sketches_are_made(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_SKETCHES", 5)
+    dealt = runtime.for_sketching(spark.range(100, numPartitions=50))
+    assert "splits=50" in physical_plan(dealt) and "Coalesce" not in physical_plan(dealt)
+    assert dealt.rdd.getNumPartitions() == runtime.shuffle_partitions(spark)
+
+
 def test_too_many_rows_fail_rather_than_being_cut(spark):
     assert len(runtime.collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="at most 3 things"):
