@@ -70,8 +70,15 @@ def mel_levels(samples: np.ndarray, filters: np.ndarray) -> np.ndarray:
     """Return the base-10 logarithm of each band's power in each frame of a whole 16 kHz clip."""
     mirrored = np.pad(samples / FULL_SCALE, FRAME_LENGTH // 2, "reflect")
     frames = sliding_window_view(mirrored, FRAME_LENGTH)[::FRAME_STEP]
-    power = np.abs(np.fft.rfft(frames * _periodic_hann(FRAME_LENGTH))) ** 2
-    return np.log10(np.maximum(filters @ power.T, 1e-10))
+    window, blocks = _periodic_hann(FRAME_LENGTH), range(N_FRAMES, len(frames), N_FRAMES)
+    spectra = (np.abs(np.fft.rfft(block * window)) ** 2 for block in np.split(frames, blocks))
+    return np.log10(np.maximum(np.hstack([filters @ power.T for power in spectra]), 1e-10))
+
+
+def log_mel_frames(samples: np.ndarray, filters: np.ndarray) -> np.ndarray:
+    """Return the frames-by-bands features of a 16 kHz clip of any length."""
+    levels = mel_levels(np.pad(samples, (0, 2 * FRAME_LENGTH)), filters).T
+    return ((np.maximum(levels, levels.max() - 8) + 4) / 4).astype("<f4")
 
 
 def log_mel(samples: np.ndarray, filters: np.ndarray) -> np.ndarray:

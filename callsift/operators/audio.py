@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from callsift.functions import sound, wav
@@ -154,23 +154,32 @@ def log_mel_features(clips: DataFrame) -> DataFrame:
     )
 
 
+def read_samples(content: bytes | None) -> np.ndarray | None:
+    """Return a whole clip as 16 kHz mono samples, or None if it is unreadable."""
+    decoded = wav.decode(content)
+    return decoded and sound.resample(decoded[1], decoded[0].sample_rate)
+
+
 def transcribe(clips: DataFrame, recognise: Callable[[np.ndarray], str]) -> DataFrame:
-    """Return what a recogniser ``heard`` in each readable clip, and how long it took.
+    """Replace each clip's ``content`` by what was ``heard`` in it, ``decode_s`` and ``audio_s``.
 
-    ``recognise`` is sent to the tasks and gets a whole clip as 16 kHz mono samples.
+    ``recognise`` is sent to the tasks and gets a whole clip as 16 kHz mono samples. All three
+    columns are null for an unreadable clip.
     """
+    fields = pa.struct({"heard": pa.string(), "decode_s": pa.float64(), "audio_s": pa.float64()})
 
-    def convert(clip: Clip, header: wav.Header, samples: np.ndarray) -> Clip:
-        start = time.perf_counter()
-        heard = recognise(sound.resample(samples, header.sample_rate))
-        return {
-            "heard": heard,
-            "decode_s": time.perf_counter() - start,
-            "audio_s": header.n_samples / header.sample_rate,
-        }
+    def listen(content: bytes | None) -> tuple | None:
+        start, samples = time.perf_counter(), read_samples(content)
+        if samples is None:
+            return None
+        return recognise(samples), time.perf_counter() - start, len(samples) / wav.SAMPLE_RATE
+
+    @F.arrow_udf(from_arrow_type(fields))
+    def listen_to_all(contents: pa.Array) -> pa.Array:
+        return pa.array([listen(content.as_py()) for content in contents], fields)
 
-    schema = "file_path string, transcript string, heard string, decode_s double, audio_s double"
-    return map_readable(clips, convert, schema)
+    heard = clips.withColumn("_heard", listen_to_all.asNondeterministic()("content"))
+    return heard.select(*clips.drop("content").columns, "_heard.*")
 
 
 def missing_tempo_variants(clips: DataFrame) -> DataFrame:

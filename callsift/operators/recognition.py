@@ -1,98 +1,131 @@
-"""A small whole-word speech recogniser, trained by segmental k-means (Rabiner et al., 1986).
+"""Loading, applying and fine-tuning the pretrained speech model.
 
-A model is a table ``(word, weight, states)``: the mean spectra of each word's start, middle and
-end. Tasks cut clips into their words, and an aggregate by word gives the next model, so training
-scales like any grouped mean. It suits a closed vocabulary and few voices, such as synthetic
-speech. For open speech, pass a neural model to ``audio.transcribe`` instead.
+The model is a table of linear scores: for each token, a weight per log-mel band and a bias. One
+token, with the empty symbol, is silence. It writes a character for each sound between two pauses.
 """
 
+import math
+import unicodedata
+from dataclasses import dataclass, field, replace
+from typing import Self
+
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from callsift.functions import alignment, sound, wav
-from callsift.functions.alignment import STATES_PER_WORD
-from callsift.functions.text import TOKEN, words
-from callsift.operators.audio import Clip, map_readable
-from callsift.runtime import local_frame, top_rows
-
-# The recogniser's vocabulary is the commonest words. They are broadcast, at about 1 KB each.
-MAX_WORDS = 20_000
-# What it costs to start a word, in units of one frame's mean squared mismatch.
-WORD_COST = 8.0
-# A clip is taken to be mislabelled if its known words leave more of its variance unexplained.
-MAX_MISMATCH = 0.5
-# In fine-tuning, a word's base model counts as this much of one new occurrence.
-BASE_WEIGHT = 0.25
-
-
-class WordRecogniser:
-    """A word model as the tasks see it. Calling it on 16 kHz samples gives the text heard."""
-
-    def __init__(self, model: DataFrame, max_words: int = MAX_WORDS):
-        commonest = top_rows(model.select("word", "weight"), [F.desc("weight"), "word"], max_words)
-        table = model.join(F.broadcast(commonest), "word", "left_semi").toArrow().sort_by("word")
-        values = table["states"].combine_chunks().flatten().to_numpy()
-        states = values.reshape(-1, STATES_PER_WORD, sound.MEL_BANDS)
-        spelled = table["word"].to_pylist()
-        numbers = {word: number for number, word in enumerate(spelled)}
-        self._model = model.sparkSession.sparkContext.broadcast((spelled, numbers, states))
-        self._filters = sound.mel_filters()
-
-    def __call__(self, samples: np.ndarray) -> str:
-        spelled, _, states = self._model.value
-        frames = alignment.spectra(samples, self._filters)
-        heard = alignment.cheapest_words(frames, states, WORD_COST) if spelled else []
-        return " ".join(spelled[number] for number in heard)
-
-    def cut(self, samples: np.ndarray, said: list[str]) -> np.ndarray | None:
-        """Return the states of each word as this clip has them; None if it says something else.
-
-        A word that the model does not know is expected to sound like its even share of the clip.
-        """
-        _, numbers, states = self._model.value
-        frames = alignment.spectra(samples, self._filters)
-        if not 0 < STATES_PER_WORD * len(said) <= len(frames):
-            return None
-        expected = alignment.word_states(frames, alignment.even_starts(len(frames), len(said)))
-        known = [place for place, word in enumerate(said) if word in numbers]
-        if not known:
-            return None if numbers else expected
-        expected[known] = states[[numbers[said[place]] for place in known]]
-        found = alignment.word_states(frames, alignment.cheapest_starts(frames, expected))
-        mismatch = np.mean((found - expected)[known] ** 2)
-        return found if mismatch <= MAX_MISMATCH * frames.var(axis=0).mean() else None
-
-
-def _occurrences(clips: DataFrame, model: DataFrame) -> DataFrame:
-    recogniser = WordRecogniser(model)
-
-    def convert(clip: Clip, header: wav.Header, samples: np.ndarray) -> Clip | None:
-        found = recogniser.cut(sound.resample(samples, header.sample_rate), clip["said"])
-        return None if found is None else {"found": list(found.reshape(len(found), -1))}
-
-    worded = clips.select("content", words(F.col("transcript"), TOKEN).alias("said"))
-    cut = map_readable(worded, convert, "said array<string>, found array<array<float>>")
-    pairs = F.inline(F.arrays_zip("said", "found")).alias("word", "states")
-    return cut.select(pairs, F.lit(1.0).alias("weight"))
-
-
-def _mean_by_word(occurrences: DataFrame) -> DataFrame:
-    mean = Summarizer.mean(array_to_vector("states"), F.col("weight"))
-    return occurrences.groupBy("word").agg(
-        F.sum("weight").alias("weight"), vector_to_array(mean, "float32").alias("states")
-    )
-
-
-def pretrain(clips: DataFrame) -> DataFrame:
-    """Make a first model from transcribed clips, taking a clip's words to be equally long."""
-    nothing = local_frame(clips.sparkSession, [], "word string, weight double, states array<float>")
-    return _mean_by_word(_occurrences(clips, nothing))
-
-
-def tune_once(clips: DataFrame, current: DataFrame, base: DataFrame) -> DataFrame:
-    """Cut the clips with the current model and return the next. No word of ``base`` is lost."""
-    prior = base.withColumn("weight", F.lit(BASE_WEIGHT))
-    return _mean_by_word(_occurrences(clips, current).unionByName(prior))
+from pyspark.sql.pandas.types import from_arrow_type
+
+from callsift.functions import sound
+from callsift.operators.audio import read_samples
+from callsift.runtime import collect_bounded, local_frame
+from callsift.sources.tables import SCHEMAS
+
+MAX_TOKENS = 10_000
+CLIPS_PER_SHARD = 32
+FRAMES_PER_STEP = 64
+LEARNING_RATE = 1.0
+
+# Keeps the steps short in directions in which the frames hardly vary.
+_DAMPING = 0.01
+
+
+@dataclass(frozen=True)
+class SpeechModel:
+    """The symbol of each token, and its row of weights with the bias last."""
+
+    symbols: tuple[str, ...]
+    weights: np.ndarray
+    filters: np.ndarray = field(default_factory=sound.mel_filters)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        """Load and check rows of ``token_id, symbol, weights, bias``."""
+        tokens = collect_bounded(table.orderBy("token_id"), MAX_TOKENS, "speech tokens")
+        symbols = tuple(token.symbol for token in tokens)
+        if symbols.count("") != 1 or {len(token.weights) for token in tokens} != {sound.MEL_BANDS}:
+            raise ValueError("a speech model needs one silent token, and a weight for each band")
+        return cls(symbols, np.array([[*token.weights, token.bias] for token in tokens]))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """Return the model in the form in which it is stored."""
+        tokens = enumerate(zip(self.symbols, self.weights.tolist(), strict=True))
+        rows = [(number, symbol, row[:-1], row[-1]) for number, (symbol, row) in tokens]
+        return local_frame(spark, rows, SCHEMAS["speech_model"])
+
+    def recognise(self, samples: np.ndarray) -> str:
+        """Write down a whole 16 kHz clip: for each sound, the token with the best summed score."""
+        scores = _scores(sound.log_mel_frames(samples, self.filters), self.weights)
+        return "".join(self.symbols[scores[a:b].sum(0).argmax()] for a, b in self._sounds(scores))
+
+    def label(self, content: bytes | None, transcript: str | None) -> dict:
+        """Pair a clip's sounds with the characters of its transcript, or say why they do not fit."""
+        spelled = " ".join(unicodedata.normalize("NFC", transcript or "").lower().split())
+        said = " ".join("".join(filter(self.symbols.__contains__, spelled)).split())
+        if not said:
+            return {"status": "no_transcript"}
+        if (samples := read_samples(content)) is None:
+            return {"status": "unreadable"}
+        frames = sound.log_mel_frames(samples, self.filters)
+        sounds = self._sounds(_scores(frames, self.weights))
+        if len(sounds) != len(said):
+            return {"status": "other_length"}
+        tokens = np.full(len(frames), self.symbols.index(""), "<i4")
+        for (start, stop), character in zip(sounds, said, strict=True):
+            tokens[start:stop] = self.symbols.index(character)
+        return {"status": "used", "frames": frames.tobytes(), "tokens": tokens.tobytes()}
+
+    def _sounds(self, scores: np.ndarray) -> np.ndarray:
+        is_sound = scores.argmax(axis=1) != self.symbols.index("")
+        return np.flatnonzero(np.diff(is_sound, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _scores(frames: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return frames @ weights[:, :-1].T + weights[:, -1]
+
+
+def label_frames(clips: DataFrame, model: SpeechModel) -> DataFrame:
+    """Give every clip a ``status`` and, if that is "used", its ``frames`` and their ``tokens``."""
+    fields = pa.struct({"status": pa.string(), "frames": pa.binary(), "tokens": pa.binary()})
+
+    @F.arrow_udf(from_arrow_type(fields))
+    def label(contents: pa.Array, transcripts: pa.Array) -> pa.Array:
+        pairs = zip(contents, transcripts.to_pylist(), strict=True)
+        return pa.array([model.label(content.as_py(), said) for content, said in pairs], fields)
+
+    labelled = clips.withColumn("labelled", label("content", "transcript"))
+    return labelled.select("clip_id", "file_path", "labelled.*")
+
+
+def tune_once(labelled: DataFrame, model: SpeechModel, seed: int) -> SpeechModel:
+    """Train for one epoch: gradient descent on every shard of clips, then the mean of the results.
+
+    Shards are drawn by a hash of the clip id, so the outcome does not depend on the partitioning.
+    """
+    used = labelled.where(F.col("status") == "used")
+    n_shards = math.ceil(used.count() / CLIPS_PER_SHARD)
+    if not n_shards:
+        return model
+
+    def descend(shard: pa.Table) -> pa.Table:
+        shard, weights = shard.sort_by("clip_id"), model.weights.copy()
+        tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), "<i4")
+        frames = np.frombuffer(b"".join(shard["frames"].to_pylist()), ("<f4", sound.MEL_BANDS))
+        frames = np.column_stack([frames, np.ones(len(frames))])
+        # Neighbouring bands move together, which would stall steps that are not corrected for it.
+        spread = frames.T @ frames / len(frames) + _DAMPING * np.eye(frames.shape[1])
+        whitened = frames @ np.linalg.inv(spread)
+        order = np.random.default_rng(seed).permutation(len(tokens))
+        for step in np.array_split(order, math.ceil(len(order) / FRAMES_PER_STEP)):
+            scores = frames[step] @ weights.T
+            errors = np.exp(scores - scores.max(axis=1, keepdims=True))
+            errors /= errors.sum(axis=1, keepdims=True)
+            errors[np.arange(len(step)), tokens[step]] -= 1
+            weights -= LEARNING_RATE * errors.T @ whitened[step] / len(step)
+        return pa.table({"weights": [weights.ravel()], "n_frames": [float(len(tokens))]})
+
+    dealt = used.withColumn("shard", F.pmod(F.xxhash64("clip_id", F.lit(seed)), n_shards))
+    tuned = dealt.groupBy("shard").applyInArrow(descend, "weights array<double>, n_frames double")
+    mean = tuned.agg(Summarizer.mean(array_to_vector(tuned.weights), tuned.n_frames)).first()[0]
+    return replace(model, weights=mean.toArray().reshape(model.weights.shape))

@@ -17,7 +17,8 @@ _BULKY_ROWS = {
 }
 
 
-def _store_clips(workspace: Workspace, name: str, clips: DataFrame) -> DataFrame:
+def store_clips(workspace: Workspace, name: str, clips: DataFrame) -> DataFrame:
+    """Store rows that hold audio or its features as the table ``speech/NAME``."""
     return workspace.table(f"speech/{name}").replace(clips, options=_BULKY_ROWS)
 
 
@@ -31,17 +32,17 @@ def write_catalog(workspace: Workspace, listing: DataFrame, root: str) -> DataFr
 
 def write_normalized(workspace: Workspace, clips: DataFrame) -> DataFrame:
     """Store every readable clip as 16 kHz mono 16-bit audio."""
-    return _store_clips(workspace, "normalized", audio.normalize(clips))
+    return store_clips(workspace, "normalized", audio.normalize(clips))
 
 
 def write_features(workspace: Workspace, clips: DataFrame) -> DataFrame:
     """Store the log-mel features of every 16 kHz mono clip, with its transcript."""
-    return _store_clips(workspace, "features", audio.log_mel_features(clips))
+    return store_clips(workspace, "features", audio.log_mel_features(clips))
 
 
 def write_tempo_variants(workspace: Workspace, clips: DataFrame) -> DataFrame:
     """Store the slow and fast variants that the synthetic cache lacks."""
-    return _store_clips(workspace, "tempo_variants", audio.missing_tempo_variants(clips))
+    return store_clips(workspace, "tempo_variants", audio.missing_tempo_variants(clips))
 
 
 def write_training_set(
@@ -50,7 +51,7 @@ def write_training_set(
     """Store the usable public clips and the cached clips of domain sentences, with their audio.
 
     Only those two folders are read, so held-out clips cannot slip in. Cached clips that are
-    unreadable or not 16 kHz are listed in the table ``speech/unusable_cache``.
+    unreadable or not 16 kHz are listed, with the reason, in the table ``speech/unusable_cache``.
     """
     cache = sentences.cached_clips(clips).drop("transcript")
     needed = sentences.needed_clips(sentences.expand_templates(templates, lexicon))
@@ -60,14 +61,15 @@ def write_training_set(
             "file_path", F.col("sentence").alias("transcript")
         )
     )
-    synthetic = audio.describe_clips(cache).where(F.col("status") == "ok").join(spoken, "file_path")
+    described, is_sound = audio.describe_clips(cache), F.col("status") == "ok"
+    synthetic = described.where(is_sound).join(spoken, "file_path")
     selected = union_all(
         rows.select("file_path", F.lit(name).alias("origin"), "transcript", "duration_s", "content")
         for name, rows in (("public", audio.usable_public_clips(clips)), ("synthetic", synthetic))
     )
-    stored = _store_clips(workspace, "training_set", selected)
+    stored = store_clips(workspace, "training_set", selected)
     unusable = workspace.table("speech/unusable_cache").replace(
-        spoken.select("file_path").subtract(stored.select("file_path"))
+        described.where(~is_sound).select("file_path", "status", "sample_rate")
     )
     workspace.record(
         "speech/training_set",
@@ -89,4 +91,4 @@ def evaluate_models(workspace: Workspace, pairs: DataFrame) -> DataFrame:
     is_tuned = F.col("model_name") == transcripts.AFTER_TUNING
     accepted = verdicts.where(is_tuned & F.col("meets_floor") & F.col("no_worse_than_base"))
     status = "failed" if accepted.isEmpty() else "passed"
-    return workspace.report("speech/evaluation", verdicts, status=status, clips=per_clip.location())
+    return workspace.report("speech/evaluation", verdicts, status=status, clips=per_clip.path)

@@ -1,70 +1,82 @@
-"""Fine-tuning the speech recogniser, and triage of recorded calls."""
+"""Fine-tuning the speech model, and triage of recorded calls."""
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.model import LinearModel
 from callsift.operators import audio, recognition, triage
 from callsift.operators.keywords import KeywordMatcher
+from callsift.operators.recognition import SpeechModel
 from callsift.operators.transcripts import AFTER_TUNING, BEFORE_TUNING
-from callsift.plans.speech import evaluate_models
+from callsift.plans.speech import evaluate_models, store_clips
 from callsift.runtime import materialize, union_all
 from callsift.sources.workspace import Workspace
 
-HELD_OUT_FOLDER = "heldout/"
-EPOCHS = 3
+TRAINING_FOLDERS = ("public", "synthetic")
+HELD_OUT_FOLDER = "heldout"
+EPOCHS = 4
+
+
+def _folder() -> Column:
+    return F.substring_index("file_path", "/", 1)
 
 
 def finetune(
-    workspace: Workspace, run: str, base: DataFrame, training_set: DataFrame, epochs: int = EPOCHS
-) -> DataFrame:
-    """Adapt a base model to a training set, and store and return it as ``speech/model``.
+    workspace: Workspace, run: str, base: SpeechModel, clips: DataFrame, epochs: int = EPOCHS
+) -> SpeechModel:
+    """Adapt a pretrained model to the training clips, and store it as ``speech/model``.
 
-    Each epoch is checkpointed under the name of the ``run``. A call with the same name continues
-    after the last epoch that was finished.
+    Audio is decoded once. The table ``speech/RUN/frames`` has every training clip, with the reason
+    if it cannot be used, and the record counts them. Each epoch is checkpointed, and a call with
+    the same ``run`` continues after the last one that was finished.
     """
-    checkpoints = workspace.table(f"speech/checkpoints/{run}")
-    done = checkpoints.latest()
-    current = checkpoints.read() if done else base
-    for epoch in range(done.number + 1 if done else 0, epochs):
-        tuned = recognition.tune_once(training_set, current, base)
-        current = checkpoints.replace(tuned, batch_id=epoch)
-    model = workspace.table("speech/model").replace(current)
-    workspace.record("speech/finetune", run=run, epochs=epochs, n_words=model.count())
+    frames = workspace.table(f"speech/{run}/frames")
+    if not frames.exists():
+        labelled = recognition.label_frames(clips.where(_folder().isin(*TRAINING_FOLDERS)), base)
+        store_clips(workspace, f"{run}/frames", labelled)
+    labelled, checkpoints = frames.read(), workspace.log(f"speech/{run}/checkpoints")
+    n_done = checkpoints.next_batch_id()
+    model = SpeechModel.from_table(checkpoints.read_batch(n_done - 1)) if n_done else base
+    for epoch in range(n_done, epochs):
+        model = recognition.tune_once(labelled, model, seed=epoch)
+        checkpoints.append(model.to_table(workspace.spark), epoch)
+    workspace.table("speech/model").replace(model.to_table(workspace.spark))
+    n_clips = dict(labelled.groupBy("status").count().collect())
+    workspace.record("speech/finetune", run=run, epochs=epochs, clips=n_clips)
     return model
 
 
 def compare_on_held_out(
-    workspace: Workspace, clips: DataFrame, base: DataFrame, tuned: DataFrame
+    workspace: Workspace, clips: DataFrame, base: SpeechModel, tuned: SpeechModel
 ) -> DataFrame:
-    """Let both models transcribe the held-out clips that have a transcript, and evaluate them."""
-    held_out = clips.where(F.col("file_path").startswith(HELD_OUT_FOLDER)).dropna()
+    """Evaluate both models on the held-out clips that are readable and have a transcript."""
+    held_out = clips.where(_folder() == HELD_OUT_FOLDER).dropna()
     pairs = union_all(
-        audio.transcribe(held_out, recognition.WordRecogniser(model))
-        .withColumnsRenamed({"file_path": "clip_id", "transcript": "ref_text", "heard": "hyp_text"})
+        audio.transcribe(held_out, model.recognise)
+        .withColumnsRenamed({"transcript": "ref_text", "heard": "hyp_text"})
         .withColumn("model_name", F.lit(name))
         for name, model in ((BEFORE_TUNING, base), (AFTER_TUNING, tuned))
     )
     # Timings differ when a task runs again, so they are fixed before anything shuffles them.
-    return evaluate_models(workspace, materialize(pairs))
+    return evaluate_models(workspace, materialize(pairs.dropna()))
 
 
 def transcribe_and_triage(
     workspace: Workspace,
-    clips: DataFrame,
+    recordings: DataFrame,
     recognise: Callable[[np.ndarray], str],
     model: LinearModel,
     lexicon: DataFrame,
 ) -> DataFrame:
-    """Store what was ``heard`` in each recording, with its triage outcome.
+    """Store what was ``heard`` in each whole ``(call_id, ts, content)``, with its triage outcome.
 
-    Audio stays in the task that transcribes it; only the text goes on to be scored and stored. An
-    unreadable recording is refused as "missing", so that no call goes unnoticed.
+    Audio stays in the task that transcribes it; only the text goes on, to be rid of repeats, scored
+    and stored. An unreadable call is refused as "missing" and a silent one as "empty", so that no
+    call goes unnoticed.
     """
-    heard = materialize(audio.transcribe(clips, recognise).select("file_path", "audio_s", "heard"))
-    texts = clips.select("file_path").join(heard, "file_path", "left")
-    outcomes = triage.answer(texts.withColumn("text", texts.heard), model, KeywordMatcher(lexicon))
+    calls = audio.transcribe(recordings, recognise).drop("decode_s").dropDuplicates(["call_id"])
+    outcomes = triage.answer(calls.withColumn("text", calls.heard), model, KeywordMatcher(lexicon))
     return workspace.table("speech/triage").replace(outcomes)

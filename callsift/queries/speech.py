@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callsift.operators import audio, recognition, sentences, transcripts, triage
+from callsift.operators import audio, sentences, transcripts, triage
+from callsift.operators.recognition import SpeechModel
 from callsift.plans import speech, transcription
 from callsift.sources.file_tree import unpack_files
 from callsift.sources.model_exports import load_model
@@ -75,27 +76,24 @@ def speech_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("content")
 
 
-def _pretrained(workspace: Workspace, clips: DataFrame) -> DataFrame:
-    model = recognition.pretrain(audio.usable_public_clips(clips))
-    return workspace.table("speech/base_model").replace(model)
+def _speech_model(spark: SparkSession, data_dir: str) -> SpeechModel:
+    return SpeechModel.from_table(read_table(spark, data_dir, "speech_model"))
 
 
 def speech_finetune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune a recogniser pretrained on the public clips; give held-out WER before and after."""
-    workspace, clips = Workspace.scratch(spark), _clips(spark, data_dir, spread=True)
-    base = _pretrained(workspace, clips)
-    chosen = speech.write_training_set(workspace, clips, *_templates_and_lexicon(spark, data_dir))
-    tuned = transcription.finetune(workspace, "first", base, chosen)
+    """Tune the pretrained speech model on spoken clips; give held-out WER before and after."""
+    workspace, base = Workspace.scratch(spark), _speech_model(spark, data_dir)
+    clips = read_table(spark, data_dir, "spoken_clips", spread=True)
+    tuned = transcription.finetune(workspace, "first", base, clips)
     return transcription.compare_on_held_out(workspace, clips, base, tuned).drop("mean_rtf")
 
 
 def transcribe_and_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transcribe each recording with a recogniser trained on the public clips, and triage it."""
-    workspace, clips = Workspace.scratch(spark), _clips(spark, data_dir, spread=True)
+    """Transcribe each recorded call with the stored speech model, and triage the text."""
     outcomes = transcription.transcribe_and_triage(
-        workspace,
-        clips,
-        recognition.WordRecogniser(_pretrained(workspace, clips)),
+        Workspace.scratch(spark),
+        read_table(spark, data_dir, "call_recordings", spread=True),
+        _speech_model(spark, data_dir).recognise,
         load_model(read_table(spark, data_dir, "model_exports"), "full"),
         read_table(spark, data_dir, "lexicon"),
     )

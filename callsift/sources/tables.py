@@ -29,6 +29,9 @@ SCHEMAS = {
         "clip_id bigint, model_name string, ref_text string, hyp_text string, "
         "decode_s double, audio_s double"
     ),
+    "speech_model": "token_id bigint, symbol string, weights array<double>, bias double",
+    "spoken_clips": "clip_id bigint, file_path string, content binary, transcript string",
+    "call_recordings": "call_id bigint, ts timestamp, content binary",
 }
 
 # Spark gives a scan task at least this much of a file, and never part of a row group.

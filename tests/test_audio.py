@@ -124,6 +124,7 @@ def test_the_training_set_keeps_bounds_and_reports_a_bad_cache(workspace, table)
         ("synthetic/care_000_fast.wav", None, None),
         ("synthetic/care_0000.wav", second, None),
         ("synthetic/care_001.wav", second, None),
+        ("synthetic/care_777.wav", b"", None),
     ]
     lexicon = [(1, "person", "Jo"), (2, "symptom", "s"), (3, "medication", "m")]
     stored = speech.write_training_set(
@@ -138,7 +139,11 @@ def test_the_training_set_keeps_bounds_and_reports_a_bad_cache(workspace, table)
         ("synthetic/care_000.wav", "Jo fell", second),
     ]
     unusable = workspace.table("speech/unusable_cache").read()
-    assert tuples(unusable) == [("synthetic/care_000_fast.wav",), ("synthetic/care_000_slow.wav",)]
+    assert tuples(unusable) == [
+        ("synthetic/care_000_fast.wav", "unreadable", None),
+        ("synthetic/care_000_slow.wav", "wrong_rate", 8_000),
+        ("synthetic/care_777.wav", "unreadable", None),
+    ]
     record = workspace.last_record("speech/training_set")
     assert record["clips_per_origin"] == {"public": 2, "synthetic": 1}
 

@@ -1,132 +1,123 @@
-"""The word recogniser, on a made-up language in which every word is one tone."""
+"""Fine-tuning the pretrained speech model, and triage of recorded calls."""
 
-from itertools import combinations, product
-from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from callsift.functions import alignment
+from callsift.functions import wav
 from callsift.operators import audio, recognition
+from callsift.operators.recognition import SpeechModel
 from callsift.plans import transcription
 from callsift.queries import speech
+from callsift.sources.tables import read_table
 from tests import brute_force
-from tests.support import TINY_MODEL, clip, data_set, tone, tuples
+from tests.support import TINY_MODEL, at, clip, data_set, tone, tuples
 
-PITCHES = {"so": 300, "very": 700, "calm": 1_500, "pain": 3_100}
 
+@pytest.fixture(scope="module")
+def base(spark):
+    return SpeechModel.from_table(read_table(spark, data_set("sf0.01"), "speech_model"))
 
-def spoken(text, rate=16_000):
-    chance = Random(text)
-    tones = [tone(PITCHES[word], chance.uniform(0.25, 0.35), rate) for word in text.split()]
-    return clip(np.concatenate(tones), rate=rate)
 
+@pytest.fixture(scope="module")
+def clips(spark):
+    return read_table(spark, data_set("sf0.01"), "spoken_clips")
 
-@pytest.fixture
-def recordings(table):
-    def build(folder, *texts):
-        return table("audio_clips", [(f"{folder}/{text}", spoken(text), text) for text in texts])
 
-    return build
+@pytest.fixture(scope="module")
+def sentence(base):
+    """The samples and the words of a clip that the pretrained model gets right."""
+    for row in brute_force.read(data_set("sf0.01"), "spoken_clips").dropna().itertuples():
+        samples = audio.read_samples(row.content)
+        if samples is not None and base.recognise(samples) == row.transcript:
+            return samples, row.transcript
+    pytest.fail("the pretrained model gets no clip right")
 
 
-@pytest.fixture
-def base(workspace, recordings):
-    model = recognition.pretrain(recordings("public", "so very calm", "calm so", "very so calm"))
-    return workspace.table("base").replace(model)
+def test_a_model_survives_being_stored_and_a_broken_one_is_refused(spark, base):
+    stored = base.to_table(spark)
+    again = SpeechModel.from_table(stored.repartition(3))
+    assert again.symbols == base.symbols and np.array_equal(again.weights, base.weights)
+    with pytest.raises(ValueError, match="silent token"):
+        SpeechModel.from_table(stored.where("symbol <> ''"))
 
 
-def path_cost(frames, states, starts):
-    owners = np.searchsorted(starts, np.arange(len(frames)), "right") - 1
-    return ((frames - states.reshape(-1, 80)[owners]) ** 2).mean(axis=1).sum()
+def test_a_long_call_is_heard_to_its_end_and_silence_is_nothing(base, sentence):
+    samples, said = sentence
+    silence = np.zeros(70 * wav.SAMPLE_RATE)
+    assert base.recognise(np.concatenate([silence, samples, silence, samples])) == said * 2
+    assert base.recognise(silence) == base.recognise(silence[:0]) == ""
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_alignment_and_decoding_find_the_cheapest_of_all_paths(seed):
-    chance = np.random.default_rng(seed)
-    frames, states = chance.normal(size=(10, 80)), chance.normal(size=(2, 3, 80))
-
-    def paths(said):
-        for cuts in combinations(range(1, len(frames)), 3 * len(said) - 1):
-            cost = path_cost(frames, states[said], (0, *cuts)) + 0.1 * len(said)
-            yield cost, said, [0, *cuts][::3]
+def test_every_training_clip_is_used_or_counted_with_its_reason(workspace, table, base, sentence):
+    content, said = clip(sentence[0]), sentence[1]
+    rows = [
+        (1, "public/a.wav", content, f"  {said.upper()}!\n"),
+        (2, "synthetic/b.wav", content, f"{said} and more"),
+        (3, "public/c.wav", content[:50], said),
+        (4, "public/d.wav", content, None),
+        (5, "heldout/e.wav", content, said),
+    ]
+    transcription.finetune(workspace, "run", base, table("spoken_clips", rows), epochs=1)
+    statuses = ["used", "other_length", "unreadable", "no_transcript"]
+    stored = workspace.table("speech/run/frames").read()
+    assert tuples(stored, "clip_id", "status") == list(enumerate(statuses, 1))
+    assert workspace.last_record("speech/finetune")["clips"] == dict.fromkeys(statuses, 1)
 
-    assert alignment.cheapest_starts(frames, states).tolist() == min(paths([0, 1]))[2]
-    sentences = (list(said) for length in (1, 2, 3) for said in product((0, 1), repeat=length))
-    assert alignment.cheapest_words(frames, states, 0.1) == min(map(min, map(paths, sentences)))[1]
 
+def test_without_clips_the_model_stays_as_it_is(workspace, table, base):
+    assert transcription.finetune(workspace, "run", base, table("spoken_clips", []), 1) is base
 
-def test_tuning_learns_a_new_word_and_skips_a_mislabelled_clip(workspace, table, recordings, base):
-    mislabelled = table("audio_clips", [("wrong", spoken("very pain very"), "so nonsense calm")])
-    domain = recordings("synthetic", "so pain very", "very pain so").union(mislabelled)
-    tuned = transcription.finetune(workspace, "run", base, domain, epochs=2)
-    assert tuples(tuned, "word") == [(word,) for word in sorted(PITCHES)]
 
-    clips = recordings("heldout", "pain calm pain", "calm very").union(domain)
-    verdicts = transcription.compare_on_held_out(workspace, clips, base, tuned)
-    (_, n_clips, before), (_, _, after) = tuples(verdicts, "model_name", "n_clips", "mean_wer")
-    assert (n_clips, after) == (2, 0) and before > 0.3
-    assert workspace.last_record("speech/evaluation")["status"] == "passed"
+def test_a_stopped_run_resumes_to_the_same_model(workspace, base, clips, monkeypatch):
+    tune_once = recognition.tune_once
 
+    def stop_in_the_second_epoch(labelled, model, seed):
+        if seed == 1:
+            raise KeyboardInterrupt
+        return tune_once(labelled, model, seed)
 
-def test_a_stopped_run_continues_after_its_last_epoch(workspace, recordings, base, monkeypatch):
-    domain, tune_once, calls = recordings("synthetic", "so pain very"), recognition.tune_once, []
+    monkeypatch.setattr(recognition, "tune_once", stop_in_the_second_epoch)
+    with pytest.raises(KeyboardInterrupt):
+        transcription.finetune(workspace, "stopped", base, clips, epochs=2)
+    assert not workspace.table("speech/model").exists()
+    monkeypatch.setattr(recognition, "tune_once", counted := Mock(wraps=tune_once))
+    resumed = transcription.finetune(workspace, "stopped", base, clips, epochs=2)
+    assert counted.call_count == 1
+    straight = transcription.finetune(workspace, "straight", base, clips.repartition(5), epochs=2)
+    np.testing.assert_allclose(resumed.weights, straight.weights)
 
-    def stopping_once(*arguments):
-        calls.append(arguments[1].count())
-        if len(calls) == 2:
-            raise RuntimeError("made-up stop")
-        return tune_once(*arguments)
 
-    monkeypatch.setattr(recognition, "tune_once", stopping_once)
-    with pytest.raises(RuntimeError, match="made-up stop"):
-        transcription.finetune(workspace, "run", base, domain, epochs=2)
-    assert workspace.table("speech/model").location() is None
-    transcription.finetune(workspace, "run", base, domain, epochs=2)
-    assert calls == [3, 4, 4]
+def test_tuning_mends_the_accent_on_held_out_clips(spark):
+    before, after = sorted(speech.speech_finetune(spark, data_set("sf0.01")).collect())
+    assert (before.model_name, after.model_name) == ("base", "tuned")
+    assert before.mean_wer > 0.4 and after.mean_wer < 0.1
+    assert after.meets_floor and after.no_worse_than_base
 
 
-def test_recordings_of_any_form_and_length_are_triaged_by_their_text(workspace, table, base):
-    long = "so very " * 60 + "calm"
-    contents = {
-        "long": spoken(long),
-        "8 kHz": spoken("very calm", rate=8_000),
-        "silent": clip(tone(seconds=0)),
-        "damaged": b"RIFF",
-    }
+def test_every_call_gets_one_outcome_and_no_audio_is_stored(workspace, table):
+    urgent = clip(tone(rate=8_000), tone(rate=8_000), rate=8_000)
+    contents = [urgent, clip(np.zeros(9)), b"not a recording", None]
+    calls = table("call_recordings", [(n, at(0), one) for n, one in enumerate(contents)] * 2)
     outcomes = transcription.transcribe_and_triage(
         workspace,
-        table("audio_clips", [(name, content, None) for name, content in contents.items()]),
-        recognition.WordRecogniser(base),
+        calls,
+        lambda samples: "pain" if len(samples) == 16_000 else "",
         TINY_MODEL,
-        table("lexicon", [(1, "urgency", "very calm")]),
+        table("lexicon", [(1, "urgency", "pain")]),
     )
-    assert tuples(outcomes, "file_path", "heard", "sentiment", "keywords.phrase", "reason") == [
-        ("8 kHz", "very calm", "positive", ["very calm"], None),
-        ("damaged", None, None, [], "missing"),
-        ("long", long, "positive", ["very calm"], None),
-        ("silent", "", None, [], "empty"),
-    ]
     assert "content" not in outcomes.columns
+    assert tuples(outcomes, "call_id", "reason", "sentiment", "keywords.phrase") == [
+        (0, None, "negative", ["pain"]),
+        (1, "empty", None, []),
+        (2, "missing", None, []),
+        (3, "missing", None, []),
+    ]
 
 
-def test_a_model_without_words_hears_nothing(recordings):
-    recogniser = recognition.WordRecogniser(recognition.pretrain(recordings("public")))
-    assert tuples(audio.transcribe(recordings("calls", "so"), recogniser), "heard") == [("",)]
-
-
-def test_held_out_words_that_were_ever_heard_are_mostly_recognised(spark):
-    data_dir = data_set("sf0.1")
-    clips = brute_force.read(data_dir, "audio_clips").dropna()
-    said = clips.transcript.str.lower().str.split()
-    known = set(said[clips.file_path.str.startswith("public/")].explode())
-    unseen_share = 1 - said[clips.file_path.str.startswith("heldout/")].explode().isin(known).mean()
-    for verdict in speech.speech_finetune(spark, data_dir).collect():
-        assert verdict.mean_wer < unseen_share + 0.15
-
-
-def test_most_clips_that_the_recogniser_was_trained_on_are_heard_exactly(spark):
-    data_dir = data_set("sf0.01")
-    heard = speech.transcribe_and_triage(spark, data_dir)
-    rows = heard.join(speech.filter_clips(spark, data_dir), "file_path").collect()
-    assert np.mean([row.heard.split() == row.transcript.split() for row in rows]) > 0.6
+def test_the_recorded_calls_yield_keywords(spark):
+    outcomes = speech.transcribe_and_triage(spark, data_set("sf0.01")).toPandas()
+    calls = brute_force.read(data_set("sf0.01"), "call_recordings")
+    assert sorted(outcomes.call_id) == sorted(set(calls.call_id))
+    assert outcomes.keywords.str.contains("urgency:", na=False).any()
