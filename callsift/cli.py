@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,8 @@ from callsift.session import build_session
 from callsift.sources.file_tree import Delivery
 from callsift.sources.model_exports import load_model
 from callsift.sources.tables import read_table
-from callsift.sources.workspace import StoredTable, Workspace
-from callsift.streaming.calls import AnalysisStream, ScoringMonitorStream
+from callsift.sources.workspace import Workspace
+from callsift.streaming.calls import AnalysisStream, ScoringAlertStream, ScoringMonitorStream
 from callsift.streaming.cleaning import CleaningStream
 from callsift.streaming.monitors import AlertStream, InputDriftStream, MonitorStream, RateStream
 
@@ -26,7 +27,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for module in (corpus, models, calls, evaluation, monitoring, speech)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 STREAMS = {
     job.name: job
@@ -34,6 +35,7 @@ STREAMS = {
         CleaningStream,
         AnalysisStream,
         ScoringMonitorStream,
+        ScoringAlertStream,
         MonitorStream,
         AlertStream,
         RateStream,
@@ -54,9 +56,8 @@ def run_query(arguments: argparse.Namespace) -> int:
     spark = build_session()
     rows = QUERIES[arguments.name](spark, arguments.data)
     if arguments.output:
-        table = StoredTable(spark, arguments.output)
-        table.replace(rows)
-        print(table.location())
+        rows.write.parquet(arguments.output)
+        print(arguments.output)
     else:
         rows.show()
     return 0
@@ -78,18 +79,20 @@ def build_corpus(arguments: argparse.Namespace) -> int:
 
 
 def retrain(arguments: argparse.Namespace) -> int:
-    """Retrain from a delivery. Exits with 1 unless the new model goes into service."""
+    """Retrain from a delivery. Exits with 1 if a new model is due but does not go into service."""
     spark = build_session()
-    outcome = retraining.retrain(
-        Workspace(spark, arguments.root),
-        _delivery(spark, arguments),
-        read_table(spark, arguments.data, "domain_sentences"),
-        retraining.latest_champion_cv_f1(read_table(spark, arguments.data, "eval_predictions")),
-        arguments.trigger,
-        arguments.seed,
-    )
+    table = partial(read_table, spark, arguments.data)
+    workspace, delivery = Workspace(spark, arguments.root), partial(_delivery, spark, arguments)
+    sentences, predictions = table("domain_sentences"), table("eval_predictions")
+    if arguments.trigger == "drift":
+        signals = table("request_log"), Baseline.of_corpus(table("labelled_reviews")), predictions
+        run = partial(retraining.retrain_on_drift, workspace, *signals, delivery, sentences)
+    else:
+        inputs = delivery(), sentences, retraining.latest_champion_cv_f1(predictions)
+        run = partial(retraining.retrain, workspace, *inputs, arguments.trigger)
+    outcome = run(seed=arguments.seed)
     outcome.show()
-    return 0 if outcome.first().decision == "promoted" else 1
+    return 0 if outcome.first().decision in ("promoted", "not_triggered") else 1
 
 
 def run_stream(arguments: argparse.Namespace) -> int:
@@ -108,6 +111,7 @@ def run_stream(arguments: argparse.Namespace) -> int:
     }
     needed = loaders.keys() & inspect.signature(job_type).parameters
     inputs = {name: loaders[name]() for name in needed}
+    inputs["max_files_per_batch"] = arguments.files_per_batch
     job = job_type(Workspace(spark, arguments.root), arguments.inbox, **inputs)
     if arguments.every:
         job.run(arguments.every)
@@ -137,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("query", run_query)
     option("name", choices=QUERIES, metavar="NAME")
     option("--data", required=True, **data)
-    option("--output", help="store the rows as a table here")
+    option("--output", help="store the rows as Parquet in this new folder")
 
     option = command("build-corpus", build_corpus)
     option("--root", **root)
@@ -152,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--data", required=True, **data)
     option("--listing", **listing)
     option("--seed", **seed)
-    option("--trigger", choices=retraining.TRIGGERS, default="manual")
+    on_drift = {"help": "with drift, retrain only if the monitors call for it"}
+    option("--trigger", choices=retraining.TRIGGERS, default="manual", **on_drift)
 
     option = command("stream", run_stream)
     option("name", choices=STREAMS)
@@ -160,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--inbox", required=True, help="folder in which Parquet files arrive")
     option("--data", **data)
     option("--model", default="full", help="name of the model export to score with")
+    option("--files-per-batch", type=int, help="work off a backlog in batches of so many files")
     option("--every", help='keep running, with a batch at this interval, such as "1 minute"')
     return parser
 

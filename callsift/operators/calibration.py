@@ -1,133 +1,100 @@
-"""Turning scores into probabilities with a fitted sigmoid (Platt, 1999)."""
+"""Turning scores into probabilities with a fitted sigmoid (Platt, 1999).
+
+All groups take their damped Newton steps together, in one pass over the rows per step. Their
+guesses stay a table, so there may be any number of groups.
+"""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callsift.functions.numeric import sigmoid
-from callsift.runtime import cached, collect_bounded, local_frame
+from callsift.functions.numeric import ratio_or_zero, sigmoid
+from callsift.runtime import cached, keep_result, lookup_table
 
-MAX_GROUPS = 50_000
 MAX_PASSES = 100
 # Newton's method doubles its correct digits per pass, so after a step this small it is done.
 _LAST_STEP = 1e-5
+# Keeps a step finite where the scores say nothing about the slope.
+_RIDGE = 1e-12
 
 
-@dataclass
-class _Descent:
-    """Damped Newton steps for one group's slope and intercept, on scores rescaled to 0..1."""
-
-    point: np.ndarray
-    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    lowest_loss: float = math.inf
-    done: bool = False
-
-    def advance(self, sums: Row) -> None:
-        if sums.loss > self.lowest_loss * (1 + 1e-10):
-            self.step /= 2
-            self.point += self.step
-            return
-        hessian = [[sums.curve_xx, sums.curve_x], [sums.curve_x, sums.curve]]
-        self.step = np.linalg.lstsq(hessian, [sums.residual_x, sums.residual])[0]
-        self.point -= self.step
-        self.lowest_loss = sums.loss
-        self.done = np.abs(self.step).max() < _LAST_STEP
-
-
-def _newton_sums(points: DataFrame, descents: dict[int, _Descent]) -> list[Row]:
-    guesses = local_frame(
-        points.sparkSession,
-        [(group, *descent.point) for group, descent in descents.items()],
-        "group_no int, slope double, intercept double",
-    )
-    x, target, weight = F.col("x"), F.col("target"), F.col("weight")
+def _newton_sums() -> list[Column]:
+    """Aggregate the loss and its derivatives, on scores rescaled to 0..1."""
+    x = ratio_or_zero(F.col("score") - F.col("lowest"), F.col("span"))
+    target = F.when(F.col("label") == 1, 1 - 1 / (F.col("positives") + 2))
+    target = target.otherwise(1 / (F.col("negatives") + 2))
     margin = F.col("slope") * x + F.col("intercept")
     chance = sigmoid(margin)
-    loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin
     residual, curve = chance - target, chance * (1 - chance)
     terms = {
-        "loss": loss,
-        "residual": residual,
-        "residual_x": residual * x,
-        "curve": curve,
-        "curve_x": curve * x,
-        "curve_xx": curve * x * x,
+        "loss": F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin,
+        "r": residual,
+        "rx": residual * x,
+        "c": curve,
+        "cx": curve * x,
+        "cxx": curve * x * x,
     }
-    return (
-        points.join(F.broadcast(guesses), "group_no")
-        .groupBy("group_no")
-        .agg(*(F.sum(weight * term).alias(name) for name, term in terms.items()))
-        .collect()
+    return [F.sum(F.col("weight") * term).alias(name) for name, term in terms.items()]
+
+
+def _advance(points: DataFrame, guesses: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Take a Newton step, or take half of the last one back if it raised the loss."""
+    sums = points.join(guesses, list(by)).groupBy(*guesses.columns).agg(*_newton_sums())
+    r, rx, cx = F.col("r"), F.col("rx"), F.col("cx")
+    c, cxx = F.col("c") + _RIDGE, F.col("cxx") + _RIDGE
+    overshot = F.col("loss") > F.col("least_loss") * (1 + 1e-10)
+    changes, done = {"least_loss": F.least("loss", "least_loss")}, ~overshot
+    for name, solved in (("slope", c * rx - cx * r), ("intercept", cxx * r - cx * rx)):
+        newton, half = ratio_or_zero(solved, cxx * c - cx * cx), F.col(f"{name}_step") / 2
+        changes[name] = F.col(name) + F.when(overshot, half).otherwise(-newton)
+        changes[f"{name}_step"] = F.when(overshot, half).otherwise(newton)
+        done &= F.abs(newton) < _LAST_STEP
+    return sums.withColumns(changes | {"done": done}).select(*guesses.columns)
+
+
+def _descend(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    outline = points.groupBy(*by).agg(
+        F.sum(F.col("weight") * F.col("label")).alias("positives"),
+        F.sum(F.col("weight") * (1 - F.col("label"))).alias("negatives"),
+        F.min("score").alias("lowest"),
+        (F.max("score") - F.min("score")).alias("span"),
     )
-
-
-def _descend(points: DataFrame, descents: Sequence[_Descent]) -> None:
+    start = dict.fromkeys(("slope", "slope_step", "intercept_step"), F.lit(0.0)) | {
+        "intercept": F.log((F.col("positives") + 1) / (F.col("negatives") + 1)),
+        "least_loss": F.lit(math.inf),
+        "done": F.lit(False),
+    }
+    guesses = lookup_table(outline.withColumns(start))
     for _ in range(MAX_PASSES):
-        moving = {number: descent for number, descent in enumerate(descents) if not descent.done}
-        if not moving:
-            return
-        for sums in _newton_sums(points, moving):
-            moving[sums.group_no].advance(sums)
+        moving = guesses.where(~F.col("done"))
+        if moving.isEmpty():
+            slope = ratio_or_zero(F.col("slope"), F.col("span"))
+            intercept = (F.col("intercept") - slope * F.col("lowest")).alias("intercept")
+            return guesses.select(*by, slope.alias("slope"), intercept, "span")
+        guesses = lookup_table(_advance(points, moving, by).union(guesses.where("done")))
     raise RuntimeError(f"sigmoid calibration did not converge in {MAX_PASSES} passes")
 
 
 def fit_sigmoids(scored: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Fit ``sigmoid(slope * score + intercept)`` to the labels of each group, such as each model.
 
-    Every pass over the rows advances all groups at once, with six sums per group. Targets are
-    smoothed, which keeps the optimum finite for separable scores. A group with fewer than two
-    distinct scores gets no row.
+    Targets are smoothed, which keeps the optimum finite for separable scores. ``span`` is the range
+    of a group's scores; where it is 0, so is the slope.
     """
-    spark = scored.sparkSession
-    usable = (
+    points = (
         scored.where(F.col("label").isin(0, 1))
         .select(*by, "score", "label", (F.col(weight) if weight else F.lit(1)).alias("weight"))
         .dropna()
     )
-    outline = (
-        usable.groupBy(*by)
-        .agg(
-            F.sum(F.col("weight") * F.col("label")).alias("positives"),
-            F.sum(F.col("weight") * (1 - F.col("label"))).alias("negatives"),
-            F.min("score").alias("lowest"),
-            (F.max("score") - F.min("score")).alias("span"),
-        )
-        .where(F.col("span") > 0)
-    )
-    groups = collect_bounded(outline, MAX_GROUPS, "groups to calibrate")
-    numbered = local_frame(
-        spark,
-        [(*group, number) for number, group in enumerate(groups)],
-        outline.withColumn("group_no", F.lit(0)).schema,
-    )
-    target = F.when(F.col("label") == 1, 1 - 1 / (F.col("positives") + 2))
-    points = usable.join(F.broadcast(numbered), list(by)).select(
-        "group_no",
-        "weight",
-        ((F.col("score") - F.col("lowest")) / F.col("span")).alias("x"),
-        target.otherwise(1 / (F.col("negatives") + 2)).alias("target"),
-    )
-    descents = [
-        _Descent(np.array([0, math.log((group.positives + 1) / (group.negatives + 1))]))
-        for group in groups
-    ]
     with cached(points):
-        _descend(points, descents)
-    fitted = []
-    for group, descent in zip(groups, descents, strict=True):
-        slope = descent.point[0] / group.span
-        fitted.append((*group[: len(by)], slope, descent.point[1] - slope * group.lowest))
-    schema = outline.select(*by, F.lit(0.0).alias("slope"), F.lit(0.0).alias("intercept")).schema
-    return local_frame(spark, fitted, schema)
+        return keep_result(scored.sparkSession, lambda: _descend(points, by))
 
 
 def calibrate(fitting: DataFrame, applying: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add a calibrated ``probability`` to ``applying``; null where its group has no sigmoid."""
-    sigmoids = F.broadcast(fit_sigmoids(fitting, by))
+    """Add a calibrated ``probability`` to ``applying``; null without two scores to fit on."""
+    sigmoids = lookup_table(fit_sigmoids(fitting, by).where(F.col("span") > 0))
     probability = sigmoid(F.col("slope") * F.col("score") + F.col("intercept"))
     return applying.join(sigmoids, list(by), "left").select(
         *applying.columns, probability.alias("probability")

@@ -96,7 +96,7 @@ def _sketched_bins(
     usable = _usable(scored)
     sketch = F.percentile_approx("score", array_literal(shares, "double"), SKETCH_ACCURACY)
     groups = lookup_table(
-        for_sketching(usable)
+        for_sketching(usable.select(*by, "score"))
         .groupBy(*by)
         .agg(F.count("*").alias("group_rows"), sketch.alias("edges"))
     )

@@ -27,12 +27,16 @@ def sort_key(*names: str) -> list[str | Column]:
     return [F.xxhash64(*names), *names]
 
 
-def range_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+def range_slices(
+    rows: DataFrame, order: Sequence[str | Column], distinct: bool = False
+) -> DataFrame:
     """Sort the rows into slices, adding ``SLICE`` and a ``POSITION`` that steps by 1 inside it.
 
-    Spark draws the cuts from a sample, so the result is stored before anything builds on it.
+    Spark draws the cuts from a sample, so the result is stored before anything builds on it. Copies
+    share a slice, so with an order of plain columns ``distinct`` needs no shuffle of its own.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = rows.repartitionByRange(*order)
+    ordered = (sliced.distinct() if distinct else sliced).sortWithinPartitions(*order)
     return materialize(
         ordered.withColumns(
             {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}

@@ -1,16 +1,18 @@
 """Domain sentences for synthetic speech, and the clips that each of them needs."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_literal
 from callsift.operators.ordering import number_rows
-from callsift.runtime import collect_bounded
+from callsift.runtime import lookup_table
 
 # The lexicon kind that fills each slot, from the slowest to the fastest changing.
 SLOTS = {"person": "{p}", "symptom": "{s}", "medication": "{m}"}
-# Slot phrases travel with the tasks. Far fewer would already give billions of sentences.
-MAX_PHRASES = 50_000
+# Phrases meet the templates in lists of about this many, so a lexicon may have any size.
+PHRASES_PER_LIST = 10_000
 # A cached clip is named by this prefix, its sentence number, its variant's suffix and ".wav".
 CLIP_PREFIX = "synthetic/care_"
 VARIANTS = (
@@ -26,24 +28,34 @@ def with_variants(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(variants))
 
 
+def _fill_slots(templates: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Repeat each template for every phrase of each slot that it has."""
+    fillers = lexicon.where(F.col("kind").isin(*SLOTS))
+    n_lists = math.ceil(fillers.count() / PHRASES_PER_LIST) or 1
+    phrases = fillers.groupBy("kind", "phrase").agg(F.min("entry_id").alias("entry_id"))
+    lists = phrases.groupBy("kind", F.pmod(F.hash("phrase"), n_lists).alias("list_no"))
+    lists = lookup_table(lists.agg(F.collect_list(F.struct("entry_id", "phrase")).alias("choices")))
+    for kind, slot in SLOTS.items():
+        has_slot = F.col("template_text").contains(slot)
+        choices = F.when(has_slot, F.col("choices")).otherwise(F.slice("choices", 1, 1))
+        templates = (
+            templates.withColumn("list_no", F.explode(array_literal(range(n_lists), "int")))
+            .join(lists.where(F.col("kind") == kind), "list_no")
+            .select(*templates.columns, F.inline(choices).alias(f"{kind}_no", kind))
+        )
+    return templates
+
+
 def expand_templates(templates: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Fill the templates in every way and number the distinct sentences by first appearance.
 
     A template fans out only over the slots that it uses, so the work is the size of the result.
     """
-    fillers = lexicon.where(F.col("kind").isin(*SLOTS)).select("entry_id", "kind", "phrase")
-    entries = sorted(collect_bounded(fillers, MAX_PHRASES, "slot phrases"))
     # Filling all slots in one step keeps a phrase that looks like a slot from being filled again.
     pattern = F.replace("template_text", F.lit("%"), F.lit("%%"))
     for number, slot in enumerate(SLOTS.values(), start=1):
         pattern = F.replace(pattern, F.lit(slot), F.lit(f"%{number}$s"))
-    combinations = templates.withColumn("pattern", pattern)
-    for kind, slot in SLOTS.items():
-        distinct = dict.fromkeys(entry.phrase for entry in entries if entry.kind == kind)
-        phrases = array_literal(distinct, "string")
-        used = F.when(F.col("template_text").contains(slot), phrases)
-        choices = F.posexplode(used.otherwise(F.slice(phrases, 1, 1)))
-        combinations = combinations.select("*", choices.alias(f"{kind}_no", kind))
+    combinations = _fill_slots(templates.withColumn("pattern", pattern), lexicon)
     order = ["template_id", *(f"{kind}_no" for kind in SLOTS)]
     sentences = (
         combinations.groupBy(F.printf("pattern", *SLOTS).alias("sentence"))

@@ -23,8 +23,8 @@ from callsift.operators.monitoring import (
     monitored_columns,
     summarise,
 )
-from callsift.operators.ordering import POSITION, SLICE, range_slices, sort_key
-from callsift.runtime import lookup_table, shuffle_partitions
+from callsift.operators.ordering import POSITION, SLICE, range_slices
+from callsift.runtime import lookup_table, shuffle_partitions, thin_copies
 
 _COUNTS = ("n_requests", "n_errors", "n_answers")
 
@@ -128,8 +128,10 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
     The figures are ``p95_ms``, ``error_rate``, ``positive_rate`` and ``drift_score``. They stand
     until ``next_ts``, the time of the instance's next request.
     """
-    requests = monitored_columns(log).drop("confidence").distinct()
-    sliced = range_slices(requests, [*sort_key(INSTANCE), "ts", "event_id"]).withColumns(
+    requests = thin_copies(monitored_columns(log).drop("confidence"), "event_id")
+    hashed = requests.withColumn("_hash", F.xxhash64(INSTANCE))
+    ordered = range_slices(hashed, ["_hash", INSTANCE, "ts", "event_id"], distinct=True)
+    sliced = ordered.drop("_hash").withColumns(
         {
             "n_requests": F.lit(1),
             "n_errors": F.col("is_error").cast("int"),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from callsift.functions.arrays import array_literal, bind, count_leading
 from callsift.functions.numeric import whole_quotient
+from callsift.functions.text import terms
 from callsift.operators.ordering import number_rows
-from callsift.runtime import collect_bounded, local_frame, shuffle_partitions
+from callsift.runtime import collect_bounded, local_frame, materialized, shuffle_partitions
 
 SEED = 42
 SPLITS = ("train", "val", "test")
@@ -85,7 +86,8 @@ def _exact_parts(
     Rows are placed by comparing their draw with constants, so the rows themselves never shuffle.
     """
     stratum = F.to_json(F.struct(*strata))
-    cuts = _draws_at_ranks(rows.select(stratum.alias("stratum"), draw.alias("draw")), starts)
+    with materialized(rows.select(stratum.alias("stratum"), draw.alias("draw"))) as draws:
+        cuts = _draws_at_ranks(draws, starts)
     own_cuts = F.try_element_at(
         F.map_from_arrays(
             array_literal(cuts.keys(), "string"), array_literal(cuts.values(), "array<string>")
@@ -190,3 +192,19 @@ def assign_folds(examples: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     number = F.when(F.col("origin") == "sentence", F.col("source_id").try_cast("bigint"))
     numbered = number_rows(examples, ["label"], ["origin", number, "source_id"], "fold")
     return numbered.withColumn("fold", (F.col("fold") % n_folds).cast("int"))
+
+
+def assign_folds_by_likeness(examples: DataFrame, n_folds: int) -> DataFrame:
+    """Cut each label's examples into equal folds that keep copies and most near copies together.
+
+    A model is overconfident on near copies of what it has seen, which would spoil a calibration.
+    The examples are ordered by the smallest hash of their word pairs, which near copies share.
+    """
+    pairs = F.filter(terms(F.col("text")), lambda term: term.contains(" "))
+    likeness = F.array_min(F.transform(pairs, lambda pair: F.xxhash64(pair)))
+    keyed = examples.withColumns({"_likeness": likeness, "_text": F.xxhash64("text")})
+    numbered = number_rows(keyed, ["label"], ["_likeness", "_text", "origin", "source_id"], "fold")
+    sizes = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    size = array_literal(sizes, "bigint")[F.col("label").cast("int")]
+    fold = whole_quotient(F.col("fold") * n_folds, size).cast("int")
+    return numbered.withColumn("fold", fold).drop("_likeness", "_text")

@@ -10,10 +10,9 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import product
-from typing import Self
+from typing import NamedTuple, Self
 
-import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import Classifier, LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -29,6 +28,7 @@ from callsift.operators.features import (
     fit_vocabularies,
     fit_vocabulary,
 )
+from callsift.operators.splitting import spell_out_copies
 from callsift.runtime import PARALLEL_JOBS, in_parallel, materialized, union_all
 
 logger = logging.getLogger(__name__)
@@ -36,8 +36,7 @@ logger = logging.getLogger(__name__)
 MAX_ITERATIONS = 1_000
 # Stricter than MLlib's own, since a rare term's weight hardly shows in the mean loss.
 TOLERANCE = 1e-9
-# The hinge loss creeps down for long after the predictions have settled, so its fit is cut short.
-SVC_ITERATIONS = 100
+SVC_ITERATIONS = 3_000
 SVC_TOLERANCE = 1e-4
 SVC_FOLDS = 3
 # Each solver iteration is a Spark job, and tasks smaller than this cost more than they compute.
@@ -47,23 +46,50 @@ CACHED_ROWS_PER_CORE = 500_000
 _BALLAST_VALUE = 1e6
 
 
+class ClassSizes(NamedTuple):
+    """The rows of some examples, and the weight of each class among them."""
+
+    n_rows: int = 0
+    negatives: int = 0
+    positives: int = 0
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        label, copies = F.col("label"), F.col("copies")
+        sums = F.count("*"), F.sum((1 - label) * copies), F.sum(label * copies)
+        return [total.alias(name) for total, name in zip(sums, ClassSizes._fields, strict=True)]
+
+    def log_odds(self) -> float:
+        if not (self.negatives and self.positives):
+            raise ValueError("training needs examples of both classes")
+        return math.log(self.positives / self.negatives)
+
+
 @dataclass(frozen=True)
 class Trainer:
-    """Examples with their term ``counts``, ready for any number of fits."""
+    """Examples with their term ``counts``, and the sizes of their folds, ready for many fits."""
 
     space: TermSpace
     counted: DataFrame
     vocabularies: Mapping[tuple[Settings, int | None], FittedVocabulary]
+    fold_sizes: Mapping[int | None, ClassSizes]
+
+    @property
+    def sizes(self) -> ClassSizes:
+        return ClassSizes(*map(sum, zip(*self.fold_sizes.values())))
 
-    def on(self, condition: Column) -> Self:
-        """Narrow the examples down, for instance to a site or to all folds but one."""
-        return replace(self, counted=self.counted.where(condition))
+    def without(self, fold: int | None) -> Self:
+        """Leave one fold out, or none."""
+        if fold is None:
+            return self
+        sizes = {number: size for number, size in self.fold_sizes.items() if number != fold}
+        return replace(self, counted=self.counted.where(F.col("fold") != fold), fold_sizes=sizes)
 
     def fit_each[T, R](self, fit: Callable[[T], R], items: Iterable[T]) -> list[R]:
         """Run several fits: side by side on few examples, and in turn on many."""
         spark = self.counted.sparkSession
         budget = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
-        room_for = budget // max(1, self.counted.count())
+        room_for = budget // max(1, self.sizes.n_rows)
         return in_parallel(spark, fit, items, at_once=min(max(1, room_for), PARALLEL_JOBS))
 
     def out_of_fold(self, models: Sequence[LinearModel]) -> DataFrame:
@@ -75,35 +101,32 @@ class Trainer:
 
     def logistic_regression(self, settings: Settings, held_out: int | None = None) -> LinearModel:
         """Fit on all examples, or with one fold left out of both vocabulary and fit."""
-        trainer = self if held_out is None else self.on(F.col("fold") != held_out)
         estimator = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        return trainer._fit(estimator, self.vocabularies[settings, held_out], settings.c)
+        vocabulary = self.vocabularies[settings, held_out]
+        return self.without(held_out)._fit(estimator, vocabulary, settings.c)
 
     def calibrated_svc(self, settings: Settings) -> list[LinearModel]:
         """Fit a linear SVM without each ``fold`` and calibrate its margins on that fold.
 
-        Each sigmoid is folded into its SVM's weights. See ``mean_probability`` for their vote.
+        Each sigmoid is folded into its SVM's weights. See ``mean_probability`` for their vote, in
+        which every fold takes part: one whose margins are all equal votes its share of positives,
+        and an empty one leaves its SVM's margins as they are.
         """
         vocabulary = self.vocabularies[settings, None]
+        blind = LinearModel(vocabulary, (0.0,) * len(vocabulary.terms), self.sizes.log_odds())
 
         def fit(fold: int) -> LinearModel:
+            others = self.without(fold)
             estimator = LinearSVC(maxIter=SVC_ITERATIONS, tol=SVC_TOLERANCE)
-            return self.on(F.col("fold") != fold)._fit(estimator, vocabulary, settings.c)
+            return others._fit(estimator, vocabulary, settings.c) if all(others.sizes) else blind
 
         machines = self.fit_each(fit, range(SVC_FOLDS))
         held_out = self.out_of_fold(machines).withColumnRenamed("margin", "score")
-        sigmoids = fit_sigmoids(held_out, ["fold"], "copies")
-        calibrated = [
-            LinearModel(
-                vocabulary,
-                tuple(slope * coef for coef in machines[fold].coef),
-                slope * machines[fold].bias + intercept,
-            )
-            for fold, slope, intercept in sorted(sigmoids.collect())
-        ]
-        if not calibrated:
-            raise ValueError("no fold has two distinct margins to calibrate on")
-        return calibrated
+        sigmoids = fit_sigmoids(held_out, ["fold"], "copies").select("fold", "slope", "intercept")
+        for fold, slope, intercept in sigmoids.collect():
+            coef = tuple(slope * weight for weight in machines[fold].coef)
+            machines[fold] = LinearModel(vocabulary, coef, slope * machines[fold].bias + intercept)
+        return machines
 
     def naive_bayes_table(self, settings: Settings) -> DataFrame:
         """Return multinomial naive Bayes as ``(label, term, weight_sum, log_prob, log_prior)``."""
@@ -131,18 +154,11 @@ class Trainer:
     def naive_bayes(self, settings: Settings) -> LinearModel:
         """Fit naive Bayes. With two classes its log odds are linear in the features."""
         vocabulary = self.vocabularies[settings, None]
-        _, negatives, positives = self._class_sizes()
+        prior = self.sizes.log_odds()
         log_odds = F.sum((2 * F.col("label") - 1) * F.col("log_prob"))
         coef = dict(self.naive_bayes_table(settings).groupBy("term").agg(log_odds).collect())
         weights = tuple(coef[term] for term in vocabulary.terms)
-        return LinearModel(vocabulary, weights, math.log(positives / negatives))
-
-    def _class_sizes(self) -> tuple[int, int, int]:
-        sizes = (F.sum(F.when(F.col("label") == label, F.col("copies"))) for label in (0, 1))
-        n_rows, negatives, positives = self.counted.agg(F.count("*"), *sizes).first()
-        if not (negatives and positives):
-            raise ValueError("training needs examples of both classes")
-        return n_rows, negatives, positives
+        return LinearModel(vocabulary, weights, prior)
 
     def _ballast(self, c: float) -> DataFrame:
         """Return one all but weightless row that puts a floor under every feature's variance.
@@ -162,9 +178,9 @@ class Trainer:
     def _fit(
         self, estimator: LogisticRegression | LinearSVC, vocabulary: Vocabulary, c: float
     ) -> LinearModel:
-        n_rows, negatives, positives = self._class_sizes()
+        (n_rows, negatives, positives), prior = self.sizes, self.sizes.log_odds()
         if not vocabulary.terms:
-            return LinearModel(vocabulary, (), math.log(positives / negatives))
+            return LinearModel(vocabulary, (), prior)
         # MLlib penalises against the mean loss, and would otherwise penalise rescaled features.
         estimator.setParams(
             regParam=1 / (c * (negatives + positives)), standardization=False, weightCol="copies"
@@ -172,9 +188,12 @@ class Trainer:
         weighed = self.space.weigh(self.counted, vocabulary).select("features", "label", "copies")
         n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
         fitted = estimator.fit(weighed.unionByName(self._ballast(c)).coalesce(n_tasks))
-        is_logistic = isinstance(estimator, LogisticRegression)
-        if is_logistic and fitted.summary.totalIterations >= MAX_ITERATIONS:
-            logger.warning("logistic regression had not converged after %d steps", MAX_ITERATIONS)
+        summary = fitted.summary() if isinstance(estimator, LinearSVC) else fitted.summary
+        name, n_steps = type(estimator).__name__, summary.totalIterations
+        if n_steps < estimator.getMaxIter():
+            logger.info("%s converged in %d steps", name, n_steps)
+        else:
+            logger.warning("%s had not converged after %d steps", name, n_steps)
         coef = fitted.coefficients.toArray()[self.space.positions(vocabulary)]
         return LinearModel(vocabulary, tuple(coef.tolist()), fitted.intercept)
 
@@ -183,12 +202,35 @@ class Trainer:
 def prepare(
     examples: DataFrame, trials: Iterable[Settings], held_out: Iterable[int | None] = (None,)
 ) -> Iterator[Trainer]:
-    """Yield a trainer for these settings, each with each of these folds (or none) held out."""
+    """Yield a trainer for these settings, each with each of these folds (or none) held out.
+
+    The counts are stored by fold, so a fit or a prediction reads only the folds that it needs.
+    """
     wanted = list(product(trials, held_out))
     vocabularies = fit_vocabularies(examples, wanted)
-    space = TermSpace(vocabularies)
-    with materialized(space.count(examples).drop("text")) as counted:
-        yield Trainer(space, counted, dict(zip(wanted, vocabularies, strict=True)))
+    space, by_fold = TermSpace(vocabularies), ["fold"] if "fold" in examples.columns else []
+    with materialized(space.count(examples).drop("text"), by_fold) as counted:
+        measured = counted.groupBy(*by_fold or [F.lit(None)]).agg(*ClassSizes.aggregates())
+        sizes = {fold: ClassSizes(*size) for fold, *size in measured.collect()}
+        yield Trainer(space, counted, dict(zip(wanted, vocabularies, strict=True)), sizes)
+
+
+def fit_classifier(
+    examples: DataFrame, estimator: Classifier, settings: Settings
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit any MLlib classifier on the TF-IDF features, and return a function that applies it.
+
+    That function adds the classifier's own output columns to rows that have a ``text``.
+    """
+    vocabulary = fit_vocabulary(examples, settings)
+    space = TermSpace([vocabulary])
+
+    def weigh(texts: DataFrame) -> DataFrame:
+        return space.weigh(space.count(texts), vocabulary).drop("counts")
+
+    with materialized(weigh(spell_out_copies(examples)).select("features", "label")) as weighed:
+        fitted = estimator.fit(weighed)
+    return lambda texts: fitted.transform(weigh(texts)).drop("features")
 
 
 def fit_logistic_regressions(examples: DataFrame, trials: Sequence[Settings]) -> list[LinearModel]:
@@ -201,20 +243,10 @@ def fit_naive_bayes_table(examples: DataFrame, settings: Settings) -> DataFrame:
     """Return ``Trainer.naive_bayes_table``, which alone takes one pass and stores nothing."""
     vocabulary = fit_vocabulary(examples, settings)
     space = TermSpace([vocabulary])
-    trainer = Trainer(space, space.count(examples), {(settings, None): vocabulary})
+    trainer = Trainer(space, space.count(examples), {(settings, None): vocabulary}, {})
     return trainer.naive_bayes_table(settings)
 
 
 def mean_probability(margins: Column) -> Column:
     """Average the probabilities that an array of margins stands for."""
     return array_sum(F.transform(margins, sigmoid)) / F.size(margins)
-
-
-def average_models(models: Sequence[LinearModel]) -> LinearModel:
-    """Take the plain mean, term by term, of models that share a vocabulary."""
-    vocabulary = models[0].vocabulary
-    if any(model.vocabulary != vocabulary for model in models):
-        raise ValueError("only models with the same vocabulary can be averaged")
-    coef = np.mean([model.coef for model in models], axis=0)
-    bias = np.mean([model.bias for model in models])
-    return LinearModel(vocabulary, tuple(coef.tolist()), float(bias))

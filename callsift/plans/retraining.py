@@ -1,14 +1,16 @@
 """Retraining, from a delivered folder of reviews to a decision on the model in service."""
 
+from collections.abc import Callable
 from dataclasses import asdict, astuple, dataclass
 from functools import partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callsift.model import FULL, LinearModel
-from callsift.operators import evaluation, promotion
+from callsift.operators import drift, evaluation, monitoring, promotion
 from callsift.operators.splitting import (
     N_FOLDS,
     SEED,
@@ -90,7 +92,7 @@ def retrain(
     """Build the layers, train and cross-validate a candidate, and promote it if it is good enough.
 
     Promotion is a single write after all other work, so a run that fails or is stopped leaves
-    the model in service as it was. ``trigger`` only goes on the record.
+    the model in service as it was. ``trigger`` says on the record what asked for the run.
     """
     if trigger not in TRIGGERS:
         raise ValueError(f"trigger must be one of {TRIGGERS}")
@@ -118,3 +120,54 @@ def retrain(
         "n_train bigint, n_val bigint, n_test bigint, val_accuracy double, test_accuracy double, "
         "cv_f1 double, current_cv_f1 double, decision string",
     )
+
+
+def urgent_recall_has_dropped(predictions: DataFrame) -> bool:
+    """Tell whether the champion of the latest run misses too many urgent short test texts."""
+    latest = predictions.agg(F.max("run_date")).first()[0]
+    is_current = (F.col("run_date") == latest) & (F.col("model_name") == promotion.CHAMPION)
+    tested = in_splits(predictions, "test").where(is_current)
+    return not evaluation.cohort_recall(tested, ["run_date"]).dropna(subset="alert_name").isEmpty()
+
+
+def retrain_on_drift(
+    workspace: Workspace,
+    log: DataFrame,
+    baseline: drift.Baseline,
+    predictions: DataFrame,
+    fetch_delivery: Callable[[], Delivery],
+    sentences: DataFrame,
+    seed: int = SEED,
+) -> DataFrame:
+    """Run one ``retrain`` if any instance drifts or urgent recall has dropped, and else nothing.
+
+    Drift only starts the run; the gates still decide. Every check is recorded, and the signals of
+    each instance go to the log ``drift_checks``.
+    """
+    indices = drift.psi(drift.instance_lengths(log), [monitoring.INSTANCE], baseline)
+    advice = drift.retrain_advice(monitoring.snapshots(log), indices)
+    checks = workspace.log("drift_checks")
+    check_no = checks.next_batch_id()
+    counts = checks.append(advice, check_no).agg(
+        F.count("*").alias("n_instances"),
+        *(
+            F.count_if(F.col("reason").isin(kind, "both")).alias(f"n_{kind}")
+            for kind in ("output_drift", "input_drift")
+        ),
+    )
+    facts = counts.first().asDict() | {"quality_drop": urgent_recall_has_dropped(predictions)}
+    triggered = any(facts[signal] for signal in ("n_output_drift", "n_input_drift", "quality_drop"))
+    facts |= {"triggered": triggered, "decision": "failed" if triggered else "not_triggered"}
+    try:
+        if triggered:
+            current = latest_champion_cv_f1(predictions)
+            outcome = retrain(workspace, fetch_delivery(), sentences, current, "drift", seed)
+            facts |= outcome.first().asDict()
+    finally:
+        workspace.record("decisions/drift", check_no=check_no, **facts)
+    schema = StructType.fromDDL(
+        "n_instances bigint, n_output_drift bigint, n_input_drift bigint, quality_drop boolean, "
+        "triggered boolean, n_train bigint, val_accuracy double, test_accuracy double, "
+        "cv_f1 double, current_cv_f1 double, decision string"
+    )
+    return local_frame(workspace.spark, [list(map(facts.get, schema.names))], schema)

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from callsift.functions.numeric import round_half_up, sigmoid
-from callsift.model import FULL, LinearModel, Settings
+from callsift.model import COMPACT, FULL, LinearModel, Settings
 from callsift.operators import evaluation, promotion
 from callsift.operators.scoring import with_decision, with_margins
 from callsift.operators.splitting import (
     N_FOLDS,
     SEED,
     assign_folds,
+    assign_folds_by_likeness,
     require_splits,
     training_examples,
 )
@@ -169,7 +170,7 @@ def compare_families(
 ) -> DataFrame:
     """Train logistic regression, a calibrated SVM and naive Bayes, and rank them on test."""
     require_splits(corpus)
-    examples = assign_folds(training_examples(corpus, sentences), SVC_FOLDS)
+    examples = assign_folds_by_likeness(training_examples(corpus, sentences), SVC_FOLDS)
     with prepare(examples, [settings]) as trainer:
         fits = (trainer.logistic_regression, trainer.naive_bayes, trainer.calibrated_svc)
         logreg, bayes, machines = trainer.fit_each(lambda fit: fit(settings), fits)
@@ -190,3 +191,24 @@ def compare_families(
     for run in runs:
         workspace.record(f"runs/{run.model_name}", settings=asdict(settings), **run.asDict())
     return local_frame(workspace.spark, runs, board.schema)
+
+
+def compact_tradeoff(workspace: Workspace, corpus: DataFrame, sentences: DataFrame) -> DataFrame:
+    """Train and store the full and the compact model, and compare test accuracy and stored size.
+
+    ``accuracy_loss`` is relative to the full model, and ``size_ratio`` how many times smaller.
+    """
+    require_splits(corpus)
+    trials, store = {"full": FULL, "compact": COMPACT}, ModelStore(workspace)
+    models = fit_logistic_regressions(training_examples(corpus, sentences), list(trials.values()))
+    sizes = list(map(store.save, trials, models))
+    scores = _scores_on(corpus, "test", models)
+    rows = []
+    for name, model, size, (_, n_test, accuracy, _) in zip(trials, models, sizes, scores):
+        loss = 1 - accuracy / scores[0].accuracy if scores[0].accuracy else None
+        rows.append((name, len(model.coef), n_test, accuracy, size, loss, sizes[0] / size))
+    schema = (
+        "model_name string, n_terms int, n_test bigint, accuracy double, size_bytes bigint, "
+        "accuracy_loss double, size_ratio double"
+    )
+    return workspace.report("runs/compact_tradeoff", local_frame(workspace.spark, rows, schema))

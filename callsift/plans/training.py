@@ -10,28 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.model import COMPACT, FULL, LinearModel, Settings
-from callsift.operators import evaluation
+from callsift.operators import evaluation, sites
 from callsift.operators.scoring import with_decision, with_margins
 from callsift.operators.splitting import (
-    assign_folds,
+    assign_folds_by_likeness,
     require_splits,
     review_examples,
     training_examples,
 )
 from callsift.operators.training import (
     SVC_FOLDS,
-    average_models,
     fit_logistic_regressions,
     mean_probability,
     prepare,
 )
-from callsift.runtime import collect_bounded
 from callsift.sources.model_exports import ModelStore, exports_to_weights
 from callsift.sources.workspace import Workspace
 
 MIN_VAL_ACCURACY = 0.70
 MIN_TEST_ACCURACY = 0.80
-MAX_SITES = 1_000
 
 
 def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
@@ -92,7 +89,7 @@ def train_calibrated_svc(
     corpus: DataFrame, sentences: DataFrame, settings: Settings = FULL
 ) -> DataFrame:
     """Train a calibrated linear SVM, and return its val and test predictions."""
-    examples = assign_folds(training_examples(corpus, sentences), SVC_FOLDS)
+    examples = assign_folds_by_likeness(training_examples(corpus, sentences), SVC_FOLDS)
     with prepare(examples, [settings]) as trainer:
         machines = trainer.calibrated_svc(settings)
     return predict_reviews(in_splits(corpus, "val", "test"), machines)
@@ -104,31 +101,15 @@ def train_site_average(
     """Fit a model per ``site_name``, store their plain mean and return its test predictions.
 
     The sites share one vocabulary, so that weights are averaged term by term. A site that lacks a
-    class gets no model.
+    class gets no model. The table ``sites`` lists the rows of each class at every site.
     """
-    examples = review_examples(corpus, "site_name")
-    per_site = examples.groupBy("site_name").agg(
-        F.count_if(F.col("label") == 0).alias("n_negative"),
-        F.count_if(F.col("label") == 1).alias("n_positive"),
-    )
-    sites = sorted(collect_bounded(per_site, MAX_SITES, "sites"))
-    names = [site.site_name for site in sites if site.n_negative and site.n_positive]
-    if not names:
-        raise ValueError("no site has training rows of both classes")
-    with prepare(examples, [settings]) as trainer:
-        models = trainer.fit_each(
-            lambda name: trainer.on(F.col("site_name") == name).logistic_regression(settings),
-            names,
-        )
-    shared = average_models(models)
+    with prepare(review_examples(corpus, sites.SITE), [settings]) as trainer:
+        sizes = workspace.table("sites").replace(sites.site_sizes(trainer))
+        shared, n_sites = sites.average_over_sites(trainer, sizes, settings)
     ModelStore(workspace).save("site_average", shared)
     predictions = workspace.table("predictions/site_average").replace(
         predict_reviews(in_splits(corpus, "test"), [shared])
     )
-    workspace.record(
-        "runs/site_average",
-        sites=[site.asDict() for site in sites],
-        test=overall_scores(predictions),
-    )
-    n_sites = F.lit(len(names)).alias("n_sites")
-    return predictions.select("review_id", "label", n_sites, "probability", "prediction")
+    workspace.record("runs/site_average", n_sites=n_sites, test=overall_scores(predictions))
+    counted = predictions.withColumn("n_sites", F.lit(n_sites))
+    return counted.select("review_id", "label", "n_sites", "probability", "prediction")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callsift.model import FULL
 from callsift.operators import evaluation, features, scoring
+from callsift.operators.drift import Baseline
 from callsift.operators.splitting import training_examples
 from callsift.operators.training import fit_logistic_regressions, fit_naive_bayes_table
 from callsift.plans import release, retraining, selection, training
@@ -73,6 +74,12 @@ def train_compact_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_compact_model(Workspace.scratch(spark), *inputs)
 
 
+def compact_model_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the accuracy that the compact model loses against the storage that it saves."""
+    inputs = _corpus_and_sentences(spark, data_dir)
+    return selection.compact_tradeoff(Workspace.scratch(spark), *inputs)
+
+
 def site_averaged_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average one model per care site into a shared one, and predict test."""
     corpus = read_table(spark, data_dir, "labelled_reviews", spread=True)
@@ -130,6 +137,19 @@ def scheduled_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_triggered_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, behind the gates, only if answers or inputs drift or urgent recall has dropped."""
+    workspace = Workspace.scratch(spark)
+    return retraining.retrain_on_drift(
+        workspace,
+        read_table(spark, data_dir, "request_log"),
+        Baseline.of_corpus(read_table(spark, data_dir, "labelled_reviews", spread=True)),
+        read_table(spark, data_dir, "eval_predictions"),
+        lambda: unpack_delivery(workspace, data_dir),
+        read_table(spark, data_dir, "domain_sentences"),
+    )
+
+
 def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the stored full model on held-out reviews and must-pass sentences."""
     model = model_exports.load_model(_exports(spark, data_dir), "full")
@@ -155,7 +175,8 @@ def model_weights_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the weights of each valid stored model, and export the models again from that table."""
     weights = model_exports.exports_to_weights(_exports(spark, data_dir))
     exports = Workspace.scratch(spark).table("exports", "json")
-    exports.replace(model_exports.weights_to_exports(weights))
+    models = model_exports.valid_models(_exports(spark, data_dir))
+    exports.replace(model_exports.weights_to_exports(models, weights))
     return weights
 
 

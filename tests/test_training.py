@@ -1,20 +1,30 @@
 """Trained models against the exact optimum, and the decisions that rest on them."""
 
 from dataclasses import replace
+from datetime import date
 from functools import cache
+from os.path import getsize
+from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 
 from callsift.model import COMPACT, FULL, LinearModel, Settings, Vocabulary
+from callsift.operators.drift import Baseline
+from callsift.operators.splitting import assign_folds_by_likeness, training_examples
+from callsift.operators.training import fit_classifier, prepare
 from callsift.plans import retraining, selection, training
 from callsift.plans.corpus import CorpusLayers
 from callsift.queries import models
+from callsift.runtime import materialize
 from callsift.sources.model_exports import IN_SERVICE, ModelStore
 from callsift.sources.tables import read_table
+from callsift.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import ExactModel
-from tests.support import REVIEW_FILES, data_set, write_delivery
+from tests.support import REVIEW_FILES, data_set, log_row, tuples, write_delivery
 
 OLD_MODEL = LinearModel(Vocabulary(("old",), (1.0,)), (1.0,), 0.0)
 
@@ -131,7 +141,9 @@ def test_the_model_in_service_changes_only_on_promotion(workspace, made_up, max_
     assert (store.load(IN_SERVICE) != OLD_MODEL) is promoted
 
 
-def test_sites_count_equally(spark, data_dir, reviews):
+@pytest.mark.parametrize("entries_per_task", [0, 3_000, 10**9], ids=["large", "mixed", "small"])
+def test_sites_count_equally(spark, data_dir, reviews, monkeypatch, entries_per_task):
+    monkeypatch.setattr("callsift.operators.sites.MAX_ENTRIES_PER_TASK", entries_per_task)
     train = reviews.query("split == 'train'").assign(copies=1)
     shared = ExactModel(train, FULL)
     solutions = [
@@ -147,6 +159,7 @@ def test_sites_count_equally(spark, data_dir, reviews):
 
 def test_rare_terms_of_long_texts_do_not_stall_the_solver(spark, monkeypatch, caplog):
     monkeypatch.setattr("callsift.operators.training.MAX_ITERATIONS", 50)
+    monkeypatch.setattr("callsift.operators.sites.MAX_ENTRIES_PER_TASK", 0)
     models.site_averaged_model(spark, data_set("sf0.01"))
     assert "had not converged" not in caplog.text
 
@@ -157,7 +170,16 @@ def test_a_site_with_one_class_gets_no_model(workspace, made_up):
         training.train_site_average(workspace, made_up(lopsided)[0])
     corpus, _ = made_up([*lopsided, ("so good", 1, "b")])
     assert training.train_site_average(workspace, corpus).first().n_sites == 1
-    assert len(workspace.last_record("runs/site_average")["sites"]) == 2
+    listed = tuples(workspace.table("sites").read(), "site_name", "negatives", "positives")
+    assert listed == [("a", 0, 1), ("b", 1, 1)]
+
+
+def test_there_may_be_thousands_of_sites(workspace, made_up):
+    rows = [(text, label, f"s{n}") for n in range(2_000) for label, text in enumerate(["no", "yes"])]
+    predictions = training.train_site_average(workspace, made_up(rows)[0]).where("label = 1")
+    _, weight, bias = brute_force.newton(np.eye(2), np.array([0, 1]), 1.0, 1.0)
+    [found] = tuples(predictions.select("n_sites", "probability").distinct())
+    assert found == (2_000, pytest.approx(brute_force.sigmoid(weight + bias)))
 
 
 def test_the_calibrated_svm_keeps_up_with_logistic_regression(spark):
@@ -169,6 +191,64 @@ def test_the_calibrated_svm_keeps_up_with_logistic_regression(spark):
     assert np.mean((rows.probability - rows.label) ** 2 - (rival - rows.label) ** 2) <= 0.02
 
 
+def test_the_svm_converges_and_stays_calibrated_on_near_copies(workspace, table, caplog):
+    # Each training review comes twenty times, with one more made-up word.
+    reviews = brute_force.read(data_set("sf0.01"), "labelled_reviews")
+    rows = [
+        (f"{row.review_id}/{copy}", f"{row.text} copy{copy}", row.label, row.split, row.site_name)
+        for row in reviews.itertuples()
+        for copy in range(20)
+    ]
+    sentences = read_table(workspace.spark, data_set("sf0.01"), "domain_sentences")
+    inputs = materialize(table("labelled_reviews", rows).repartition(4)), sentences
+    caplog.set_level("INFO", "callsift")
+    ours = training.train_calibrated_svc(*inputs).toPandas()
+    assert caplog.text.count("LinearSVC converged") == 3
+    rival, slack = training.train_full_model(workspace, *inputs).toPandas(), len(ours) ** -0.5
+    accuracies = [(one.prediction == one.label).mean() for one in (ours, rival)]
+    errors = [((one.probability - one.label) ** 2).mean() for one in (ours, rival)]
+    assert accuracies[0] >= accuracies[1] - 0.02 - slack
+    assert errors[0] <= errors[1] + 0.01 + slack
+
+
+def test_an_svm_that_is_cut_short_is_reported(inputs, monkeypatch, caplog):
+    monkeypatch.setattr("callsift.operators.training.SVC_ITERATIONS", 2)
+    training.train_calibrated_svc(*inputs)
+    assert "LinearSVC had not converged after 2 steps" in caplog.text
+
+
+def test_every_fold_votes_even_with_equal_margins_or_a_missing_class(made_up):
+    examples = training_examples(*made_up([("so good", 1, "a")] * 5 + [("so good", 0, "a")]))
+    with prepare(assign_folds_by_likeness(examples, 3), [FULL]) as trainer:
+        machines = trainer.calibrated_svc(FULL)
+    assert [brute_force.sigmoid(one.bias) for one in machines] == pytest.approx([11 / 18, 3 / 4, 2 / 3])
+
+
+def test_any_classifier_can_be_fitted_on_the_features(made_up):
+    corpus, sentences = made_up([("so good", 1, "a"), ("so bad", 0, "a")] * 3)
+    predict = fit_classifier(training_examples(corpus, sentences), DecisionTreeClassifier(), FULL)
+    assert set(tuples(predict(corpus), "text", "prediction")) == {("so good", 1), ("so bad", 0)}
+
+
+def test_the_random_search_ranks_exact_optima(spark, data_dir, reviews, exact):
+    trials = sorted(models.random_search(spark, data_dir).collect())
+    for trial, settings in zip(trials, selection.draw_trials(), strict=True):
+        assert Settings(*trial[1:5]) == settings and trial.n_terms == len(exact(settings).terms)
+        assert_f1_of(exact(settings), reviews.query("split == 'val'"), trial.weighted_f1)
+    assert max(trials, key=lambda trial: trial.weighted_f1).place == 1
+
+
+def test_the_tradeoff_compares_stored_sizes_and_exact_accuracies(workspace, inputs, reviews, exact):
+    full, compact = selection.compact_tradeoff(workspace, *inputs).collect()
+    test = reviews.query("split == 'test'")
+    for row, settings in ((full, FULL), (compact, COMPACT)):
+        right = (exact(settings).probabilities(test.text) > 0.5) == test.label
+        [file] = workspace.document(f"models/{row.model_name}").files()
+        assert row[1:5] == (len(exact(settings).terms), len(test), right.mean(), getsize(file))
+    assert compact.accuracy_loss == pytest.approx(1 - compact.accuracy / full.accuracy)
+    assert (full.size_ratio, compact.size_ratio) == (1, full.size_bytes / compact.size_bytes)
+
+
 def test_family_scores_agree_with_the_stored_predictions(workspace, inputs, reviews, exact):
     board = selection.compare_families(workspace, *inputs).toPandas().set_index("model_name")
     stored = workspace.table("predictions/families").read().toPandas().merge(reviews)
@@ -228,10 +308,78 @@ def test_retraining_promotes_a_sound_model_and_bad_data_changes_nothing(workspac
     assert promoted == store.load(retraining.CANDIDATE)
     assert workspace.table("predictions/candidate_folds").read().count() == 16
     paths = {entry["path"] for entry in workspace.last_record("manifest")["rows"]}
-    assert CorpusLayers(workspace).table("train_ready").location() in paths
+    assert CorpusLayers(workspace).table("train_ready").path in paths
 
     damaged = write_delivery(tmp_path, {"test/pos/cut.txt": "made up, and cut off <b"})
     outcome = retraining.retrain(workspace, damaged, sentences, 0.9, "manual")
     assert tuple(outcome.first()) == (*[None] * 6, 0.9, "bad_data")
     assert store.load(IN_SERVICE) == promoted
     assert workspace.last_record("decisions/retraining")["gate_errors"] == {"no_html": 1}
+
+
+def test_scheduled_retraining_reports_the_scores_of_exact_optima(workspace, tmp_path, monkeypatch):
+    data_dir = data_set("sf0.01")
+    monkeypatch.setattr(Workspace, "scratch", lambda spark: workspace)
+    outcome = models.scheduled_retrain(workspace.spark, data_dir).first()
+
+    layer = pd.read_parquet(workspace.path("layers/train_ready")).eval("text = text_clean")
+    layer.to_parquet(tmp_path / "labelled_reviews.parquet")
+    brute_force.read(data_dir, "domain_sentences").to_parquet(tmp_path / "domain_sentences.parquet")
+    examples = brute_force.training_set(str(tmp_path))
+    chance = ExactModel(examples, FULL).probabilities(layer.text)
+    accuracy = ((chance > 0.5) == layer.label).groupby(layer.split, observed=True).mean()
+    assert outcome[3:5] == pytest.approx((accuracy["val"], accuracy["test"]))
+    ranges = [
+        ExactModel(examples.drop(held.index), FULL).f1_range(held.loc[held.index.repeat(held.copies)])
+        for _, held in examples.groupby("fold")
+    ]
+    lowest, highest = np.mean(ranges, axis=0)
+    assert lowest <= outcome.cv_f1 <= highest < 1
+
+    past = brute_force.read(data_dir, "eval_predictions").dropna(subset=["label", "prediction"])
+    past = past[(past.run_date == past.run_date.max()) & (past.model_name == "logreg")]
+    f1s = [brute_force.weighted_f1(rows.label, rows.prediction) for _, rows in past.groupby("fold")]
+    assert outcome.current_cv_f1 == pytest.approx(np.mean(f1s))
+    assert outcome.decision != "promoted" and not ModelStore(workspace).has(IN_SERVICE)
+
+
+@pytest.fixture
+def check_drift(workspace, table):
+    """Check a steady instance and any others, with the champion's latest answer on an urgent text."""
+
+    def check(others, answer, fetch):
+        steady = [log_row(n, prediction=n % 2, tokens=n) for n in range(100)]
+        runs = [(date(2026, 2, 1), 1), (date(2026, 2, 8), answer)]
+        predictions = [(1, day, "logreg", "test", None, 0, said, 0.5, 3) for day, said in runs]
+        return retraining.retrain_on_drift(
+            workspace,
+            table("request_log", steady * 2 + others),
+            Baseline(np.arange(100), np.ones(100, int)),
+            table("eval_predictions", predictions),
+            fetch,
+            table("domain_sentences", []),
+        ).first()
+
+    return check
+
+
+def test_without_drift_nothing_is_fetched_or_trained(workspace, check_drift):
+    assert check_drift([], 0, None) == (1, 0, 0, False, False, *[None] * 5, "not_triggered")
+    assert workspace.last_record("decisions/drift")["decision"] == "not_triggered"
+    assert tuples(workspace.log("drift_checks").read(), "reason") == [("none",)]
+
+
+def test_many_drifting_instances_start_one_retraining(workspace, check_drift, tmp_path):
+    fetch = Mock(return_value=write_delivery(tmp_path, REVIEW_FILES))
+    leaning = [log_row(n, "leaning", tokens=n - 100) for n in range(100, 200)]
+    both = [log_row(n, "both") for n in range(200, 300)]
+    outcome = check_drift(leaning + both, 0, fetch)
+    assert outcome == (3, 2, 1, False, True, 16, 1.0, 1.0, 1.0, None, "promoted")
+    assert fetch.call_count == 1 and ModelStore(workspace).has(IN_SERVICE)
+
+
+def test_a_drop_in_recall_triggers_and_a_failed_run_is_on_record(workspace, check_drift):
+    with pytest.raises(OSError):
+        check_drift([], 1, Mock(side_effect=OSError))
+    record = workspace.last_record("decisions/drift")
+    assert (record["quality_drop"], record["decision"]) == (True, "failed")
