@@ -60,7 +60,7 @@ class SpeechModel:
         return "".join(self.symbols[scores[a:b].sum(0).argmax()] for a, b in self._sounds(scores))
 
     def label(self, content: bytes | None, transcript: str | None) -> dict:
-        """Pair a clip's sounds with the characters of its transcript, or say why they do not fit."""
+        """Pair a clip's sounds with the characters of its transcript, or say why that fails."""
         spelled = " ".join(unicodedata.normalize("NFC", transcript or "").lower().split())
         said = " ".join("".join(filter(self.symbols.__contains__, spelled)).split())
         if not said:

@@ -16,7 +16,7 @@ MAX_ROWS_PER_PARTITION = 2_000_000
 
 
 def _undelivered(rows: DataFrame, inbox: str) -> DataFrame:
-    """Leave out what the inbox holds. A row that is there once and given twice is still due once."""
+    """Leave out what the inbox holds. A row that is there once and given twice is due once."""
     delivered = rows.sparkSession.read.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
     return materialize(rows.exceptAll(delivered)) if delivered.inputFiles() else rows
 

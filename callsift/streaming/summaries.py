@@ -31,7 +31,7 @@ def condense(parts: Iterable[pd.DataFrame], sizes: dict[str, int]) -> pd.DataFra
 
 
 def running_summaries(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """Turn a stream of distinct ``monitored_columns`` into one of the summaries that they change."""
+    """Turn a stream of distinct ``monitored_columns`` into the summaries that they change."""
     sizes = settings.window_sizes()
 
     def condense_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -74,7 +74,8 @@ def test_cv_promotion_gate(table):
 
 def test_cohort_recall(frame):
     rows = [(0, 1, 1), (0, 0, 2), (0, 0, 3), (1, 1, 4), (0, 0, 5), (0, 0, None)]
-    answers = frame([("m", *row) for row in rows], "m string, label int, prediction int, token_count int")
+    schema = "m string, label int, prediction int, token_count int"
+    answers = frame([("m", *row) for row in rows], schema)
     found = tuples(evaluation.cohort_recall(answers, ["m"]))
     assert found == [("m", 0.8, 2, 2, 0.5, "ModelQualityDrop", "critical")]
 
@@ -86,11 +87,14 @@ def test_the_shortest_quarter(frame):
     assert found == [("a", 1, 2, True), ("a", 2, 2, False), ("b", 10, 15, True)]
 
 
-@pytest.mark.parametrize(("shift", "p_value"), [(0, 1), (5, 0.9639452), (10, 0.2699997), (20, 6.709e-4)])
+@pytest.mark.parametrize(
+    ("shift", "p_value"), [(0, 1), (5, 0.9639452), (10, 0.2699997), (20, 6.709e-4)]
+)
 def test_ks_p_values_are_those_of_the_published_table(frame, shift, p_value):
     """With 50 lengths on each side, z is a tenth of the shift."""
     baseline = drift.Baseline(np.arange(50), np.ones(50, int))
-    sample = frame([("a", n + shift, 1) for n in range(50)], "g string, token_count int, n_texts int")
+    shifted = [("a", n + shift, 1) for n in range(50)]
+    sample = frame(shifted, "g string, token_count int, n_texts int")
     found = tuples(drift.ks_test(sample, ["g"], baseline), "ks_stat", "ks_p")
     assert found == [(approx(shift / 50), approx(p_value, abs=1e-7))]
 
@@ -182,8 +186,8 @@ def test_triage_trend(table):
 
 
 def test_cleaning_losses(table):
-    raw = [("b", "same", 1, "train/b"), ("a", "<i>same</i>", 0, "test/a"), ("c", None, 2, "train/c")]
-    raw += [("d", None, 0, "train/d"), ("e", "<br> ", 1, "loose"), ("b", "same", 1, "train/b")]
+    raw = [("b", "same", 1, "train/b")] * 2 + [("a", "<i>same</i>", 0, "test/a")]
+    raw += [("c", None, 2, "train/c"), ("d", None, 0, "train/d"), ("e", "<br> ", 1, "loose")]
     assert tuples(cleaning.cleaning_losses(table("raw_reviews", raw))) == [
         ("loose", "empty_text", 1),
         ("test", "kept", 1),

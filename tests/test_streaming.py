@@ -152,7 +152,7 @@ def test_output_without_its_checkpoint_is_not_continued(workspace, table):
 
 
 def test_every_stream_gives_its_batch_result_file_by_file_over_two_backfills(spark, workspace):
-    """Each file spans days, so they come out of order, and the second backfill goes back in time."""
+    """Each file spans days, so they come out of order; the second backfill goes back in time."""
     data_dir = data_set("sf0.001")
     model = load_model(read_table(spark, data_dir, "model_exports"), "full")
     baseline = drift.Baseline.of_corpus(read_table(spark, data_dir, "labelled_reviews"))

@@ -175,7 +175,7 @@ def test_a_site_with_one_class_gets_no_model(workspace, made_up):
 
 
 def test_there_may_be_thousands_of_sites(workspace, made_up):
-    rows = [(text, label, f"s{n}") for n in range(2_000) for label, text in enumerate(["no", "yes"])]
+    rows = [(*review, f"s{n}") for n in range(2_000) for review in (("no", 0), ("yes", 1))]
     predictions = training.train_site_average(workspace, made_up(rows)[0]).where("label = 1")
     _, weight, bias = brute_force.newton(np.eye(2), np.array([0, 1]), 1.0, 1.0)
     [found] = tuples(predictions.select("n_sites", "probability").distinct())
@@ -221,7 +221,8 @@ def test_every_fold_votes_even_with_equal_margins_or_a_missing_class(made_up):
     examples = training_examples(*made_up([("so good", 1, "a")] * 5 + [("so good", 0, "a")]))
     with prepare(assign_folds_by_likeness(examples, 3), [FULL]) as trainer:
         machines = trainer.calibrated_svc(FULL)
-    assert [brute_force.sigmoid(one.bias) for one in machines] == pytest.approx([11 / 18, 3 / 4, 2 / 3])
+    votes = [brute_force.sigmoid(machine.bias) for machine in machines]
+    assert votes == pytest.approx([11 / 18, 3 / 4, 2 / 3])
 
 
 def test_any_classifier_can_be_fitted_on_the_features(made_up):
@@ -329,10 +330,10 @@ def test_scheduled_retraining_reports_the_scores_of_exact_optima(workspace, tmp_
     chance = ExactModel(examples, FULL).probabilities(layer.text)
     accuracy = ((chance > 0.5) == layer.label).groupby(layer.split, observed=True).mean()
     assert outcome[3:5] == pytest.approx((accuracy["val"], accuracy["test"]))
-    ranges = [
-        ExactModel(examples.drop(held.index), FULL).f1_range(held.loc[held.index.repeat(held.copies)])
-        for _, held in examples.groupby("fold")
-    ]
+    ranges = []
+    for _, held in examples.groupby("fold"):
+        model = ExactModel(examples.drop(held.index), FULL)
+        ranges.append(model.f1_range(held.loc[held.index.repeat(held.copies)]))
     lowest, highest = np.mean(ranges, axis=0)
     assert lowest <= outcome.cv_f1 <= highest < 1
 
@@ -345,7 +346,7 @@ def test_scheduled_retraining_reports_the_scores_of_exact_optima(workspace, tmp_
 
 @pytest.fixture
 def check_drift(workspace, table):
-    """Check a steady instance and any others, with the champion's latest answer on an urgent text."""
+    """Check a steady instance and others, given the champion's last answer on an urgent text."""
 
     def check(others, answer, fetch):
         steady = [log_row(n, prediction=n % 2, tokens=n) for n in range(100)]
