@@ -28,10 +28,11 @@ ENDED_BY = {
 # Elements, and words of a class, id or role, by which a page marks its own furniture.
 FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related share sidebar social sponsor
-    sponsored subscribe""".split()
+    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
+    replies reply share side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar""".split()
 )
 
 # Class names such as "has-sidebar" describe the surroundings, not the element.
@@ -46,6 +47,7 @@ class Node:
     tag: str
     parent: int
     is_furniture: bool = False
+    class_names: str = ""
     pieces: list[str] = field(default_factory=list)
     end: int = 0
     chars: int = 0
@@ -85,7 +87,7 @@ class _TreeBuilder(HTMLParser):
         is_furniture = self._is_furniture(tag, attributes)
         is_link = tag == "a" and "href" in attributes
         if is_block and not is_unseen:
-            self.nodes.append(Node(tag, block, is_furniture, tags=1))
+            self.nodes.append(Node(tag, block, is_furniture, attributes.get("class", ""), tags=1))
             block, self._run = len(self.nodes) - 1, None
         elif is_link or tag in CONTROLS:
             self.nodes[block].tags += 1
@@ -139,15 +141,15 @@ class _TreeBuilder(HTMLParser):
 
 def _unmark_wrappers(nodes: list[Node]) -> None:
     """Some pages wrap everything in a form, or in a block that is named after its sidebar."""
-    around_main, around_article = set(), set()
+    around_main, around_headline = set(), set()
     for index in reversed(range(len(nodes))):
-        node = nodes[index]
-        if node.tag == "main" or index in around_main:
-            around_main.add(node.parent)
-        if node.tag in ("article", "h1") or index in around_article:
-            around_article.add(node.parent)
-        if index in around_main or (node.tag == "form" and index in around_article):
+        node, has_headline = nodes[index], index in around_headline
+        if index in around_main or (node.tag == "form" and has_headline):
             node.is_furniture = False
+        if index in around_main or node.tag == "main" or (node.tag == "article" and has_headline):
+            around_main.add(node.parent)
+        if node.tag == "h1" or has_headline:
+            around_headline.add(node.parent)
 
 
 def parse(html: str) -> list[Node]:

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from callsift.llm.dom import TEXT, Node, parse
 from callsift.llm.texts import map_text
 
+# The density sum of a node that the page marks as its content counts this many times.
+MARKED_WEIGHT = 5
 # A further region counts as text if its density sum is at least this share of the greatest.
 MIN_REGION_SHARE = 1 / 3
 # A block with so many links, making up so much of its text, is a menu wherever it stands.
@@ -39,33 +41,48 @@ def _path_to_body(nodes: list[Node], index: int) -> Iterator[int]:
         index = nodes[index].parent
 
 
+def _density_sums(nodes: list[Node], density: list[float]) -> list[float]:
+    sums, weights = [0.0] * len(nodes), [1] * len(nodes)
+    for index, node in enumerate(nodes[1:], 1):
+        weights[index] = MARKED_WEIGHT if node.tag in ("article", "main") else weights[node.parent]
+        sums[node.parent] += density[index] * weights[node.parent]
+    return sums
+
+
+def _continuations(nodes: list[Node], main: int) -> Iterator[int]:
+    """Yield the headline beside the main block, and the blocks that are marked up just like it."""
+    own = nodes[main]
+    is_distinctive = own.class_names or own.tag == "section"
+    for index, node in enumerate(nodes):
+        is_alike = is_distinctive and (node.tag, node.class_names) == (own.tag, own.class_names)
+        if node.parent == own.parent and (is_alike or (node.tag == "h1" and index < main)):
+            yield index
+
+
 def _content_roots(nodes: list[Node]) -> set[int]:
     link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
     density = [composite_density(node, link_share) for node in nodes]
-    sums, best_below = [0.0] * len(nodes), list(range(len(nodes)))
-    for index, node in enumerate(nodes[1:], 1):
-        sums[node.parent] += density[index]
+    sums, best_below = _density_sums(nodes, density), list(range(len(nodes)))
     for index in reversed(range(1, len(nodes))):
         parent = nodes[index].parent
         if sums[best_below[index]] > sums[best_below[parent]]:
             best_below[parent] = best_below[index]
 
     path = list(_path_to_body(nodes, best_below[0]))
-    # Where the page says how far the winning text reaches, its headline and short sections come too.
+    # Where the page says how far the winning text reaches, its short parts come too.
     for index in path:
         if nodes[index].tag == "article":
             return {index}
 
     main = next(index for index in path if nodes[index].tag not in _LINE_LEVEL)
     threshold = min(density[index] for index in path)
-    roots, index = {main}, 0
+    roots, index = {main, *_continuations(nodes, main)}, 0
     while index < len(nodes):
         passes = density[index] >= threshold
         if passes and sums[best_below[index]] >= MIN_REGION_SHARE * sums[path[0]]:
             roots.add(best_below[index])
         index = index + 1 if passes else nodes[index].end
-    beside_main = (i for i in range(main) if nodes[i].parent == nodes[main].parent)
-    return roots | {index for index in beside_main if nodes[index].tag == "h1"}
+    return roots
 
 
 def extract(html: str) -> str:

@@ -42,6 +42,11 @@ LAYOUTS = {
         f"<p hidden>{NOISE}</p><span class=promo>{NOISE}</span><button><div>Buy</div></button>"
         f"{blocks(PARAGRAPHS[2:])}<form>{NOISE}</form><aside>{NOISE}</aside></article>"
     ),
+    "unmarked comments": f"<main>{BODY}</main><div class=x1>{blocks([NOISE] * 30)}</div>",
+    "short last part": (
+        f"{MENU}<div class=part>{blocks(PARAGRAPHS[:5])}</div><div class=x2>{NOISE}</div>"
+        f"<div class=part>{blocks(PARAGRAPHS[5:])}</div>"
+    ),
     "wrapped": f"<form><div class='left-sidebar'><nav>{MENU}</nav><main>{BODY}</main></div></form>",
     "descriptive class": f"<div class='post has-comments tag-social'>{BODY}</div>{MENU}",
     "unclosed": f"<title>t</title><nav>{MENU}</nav><div><p><b>" + "<br><p>".join(PARAGRAPHS),
@@ -55,8 +60,9 @@ def test_exactly_the_article_is_found(page):
 
 
 def test_an_article_keeps_its_headline_and_short_sections():
-    page = f"""<header>Site</header><article><header><h1>Title</h1></header><section>{BODY}</section>
-        <section><h2>End</h2><ul><li>one<li>two</ul></section></article><div>{NOISE}</div>"""
+    page = f"""<header>Site</header><article><header><h1>Title</h1></header>
+        <section>{BODY}</section><section><h2>End</h2><ul><li>one<li>two</ul></section></article>
+        <div>{NOISE}</div>"""
     assert extract(page) == f"Title {TEXT} End one two"
 
 
