@@ -119,7 +119,8 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     steps = _Screen(similarity, count_buckets(texts.sparkSession, n_bytes / TEXT_BYTES_PER_BUCKET))
-    posted = texts.mapInArrow(steps.post, packed_schema(_PACKED))
+    # In a fixed order, a task that runs again makes the same portions as the one that was lost.
+    posted = texts.sortWithinPartitions("doc_id").mapInArrow(steps.post, packed_schema(_PACKED))
     counted = per_bucket(posted, steps.count, packed_schema(_PACKED))
     judged = materialize(per_bucket(counted, steps.judge, _JUDGED))
 
