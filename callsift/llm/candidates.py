@@ -23,13 +23,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from callsift.llm.packed import count_buckets, pack, packed_schema, per_bucket, unpack
 from callsift.llm.pigeonhole import Similarity, Visit
 from callsift.llm.shingles import Shingles, run_starts
-from callsift.runtime import lookup_table, materialize
+from callsift.runtime import materialize
 
 SHINGLES_PER_PORTION = 300_000
 
 _NOBODY = np.iinfo(np.int64).max
-_KEYS = pa.list_(pa.int64())
-_ALLOCATED = pa.schema({"doc_id": pa.int64(), "group": pa.int64(), "probed": _KEYS, "listed": _KEYS})
+_ID, _KEYS = pa.int64(), pa.list_(pa.int64())
+_ALLOCATED = pa.schema({"doc_id": _ID, "group": _ID, "probed": _KEYS, "listed": _KEYS})
 
 
 class _Lists(NamedTuple):
@@ -114,7 +114,8 @@ class _Index:
     def probe(self, portion_and_replies: pa.Table) -> pa.Table:
         lists, rows = _Lists(*unpack(portion_and_replies, *_Lists._fields)).merged(), []
         for doc_id, own in self._entries(portion_and_replies):
-            probed, leaders, listed = map(np.concatenate, zip(*(one.allocate(lists) for one in own)))
+            per_visit = (entries.allocate(lists) for entries in own)
+            probed, leaders, listed = map(np.concatenate, zip(*per_visit))
             group = leaders.min(initial=doc_id)
             rows.append({"doc_id": doc_id, "group": group, "probed": probed, "listed": listed})
         return pa.Table.from_pylist(rows, _ALLOCATED)
@@ -148,7 +149,7 @@ def candidate_groups(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     probing = allocated.select("doc_id", "group", F.explode("probed").alias("list"))
     listed = allocated.select("doc_id", F.explode("listed").alias("list"), F.lit(False))
-    groups = lookup_table(probing.groupBy("list").agg(F.min("group").alias("group")))
+    groups = materialize(probing.groupBy("list").agg(F.min("group").alias("group")))
     members = probing.select("doc_id", "list", F.lit(True).alias("probes")).union(listed)
     grouped = members.join(groups, "list").groupBy("group", "doc_id")
     return grouped.agg(F.max("probes").alias("probes"))
