@@ -1,7 +1,7 @@
 """Connected components by alternating star contraction (Kiveris and others, SoCC 2014).
 
 The links of a centre only meet in a pre-aggregated minimum and in a join that Spark can split, so a
-very large component never fills one task. The number of rounds grows with the logarithm of its size.
+very large component never fills one task. Rounds grow with the logarithm of its size.
 """
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,7 @@ def connect(links: DataFrame) -> DataFrame:
     """Given two columns of ids, return each ``node`` with the smallest ``other`` that it reaches.
 
     The smallest node of a component has no row. Every round is stored in shared scratch space.
+    A node may have any number of larger neighbours, but should have few smaller ones.
     """
     while True:
         downward = links.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b"))

@@ -101,7 +101,7 @@ def _best_first() -> list[Column]:
 
 
 def _chain(routed: DataFrame, n_owners: int) -> DataFrame:
-    """In each owner's task, give every distinct text of a hash its own slot in that hash's chain."""
+    """In each owner's task, give every distinct text of a hash its own slot in the chain."""
     owned = routed.repartitionById(n_owners, "owner").withColumns(
         {
             "doc_id": F.col("record.doc_id"),

@@ -61,7 +61,9 @@ class Graph:
             nearest = _nodes(self._explore(queries, nearest, upper, 1)[:, 0])
         return nearest
 
-    def _explore(self, queries: np.ndarray, starts: np.ndarray, level: int, width: int) -> np.ndarray:
+    def _explore(
+        self, queries: np.ndarray, starts: np.ndarray, level: int, width: int
+    ) -> np.ndarray:
         """Expand each beam's nearest unexpanded node, until none is left."""
         links, active = self.layers[level], np.arange(len(queries))
         beams = np.full((len(queries), width), _VACANT)

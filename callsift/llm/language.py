@@ -1,7 +1,7 @@
 """Language identification by compression: a text is in the language that packs it smallest.
 
 Each language has a raw-content zstandard dictionary, made of its commonest words. A list of words
-serves better than running text, in which a quoted passage would draw all its copies to one language.
+serves better than running text, where a quoted passage would draw all its copies to one language.
 """
 
 from collections.abc import Mapping

@@ -68,7 +68,7 @@ def capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
 
 
 def apportion(sources: DataFrame, blocks_per_shard: int) -> DataFrame:
-    """Return ``key, seat, shard``: each source's ``n_seats``, dealt to shards by their quotients."""
+    """Return ``key, seat, shard``: each source's ``n_seats``, dealt to shards by quotient."""
     seats = enumerate_up_to(sources.select("key", "target", "n_seats"), F.col("n_seats"), "seat")
     quotient = F.col("target") / (2 * F.col("seat") + 1)
     ranked = number_rows(seats, [], [quotient.desc(), "key"], "rank")
@@ -85,8 +85,10 @@ def _lay_out(sizes: DataFrame, seed: int) -> DataFrame:
     return summed.select("key", "doc_id", "size", offset.alias("offset"))
 
 
-def _select(laid_out: DataFrame, sources: DataFrame, block: int, epochs: int, seed: int) -> DataFrame:
-    """Fill each source's seats with its blocks from a seeded one on, going round as often as needed.
+def _select(
+    laid_out: DataFrame, sources: DataFrame, block: int, epochs: int, seed: int
+) -> DataFrame:
+    """Fill each source's seats with its blocks from a seeded one on, going round if need be.
 
     Since the documents are shuffled, a run of blocks is a fair sample. It also cuts into only two.
     """
@@ -161,7 +163,7 @@ class Mix:
         return self.seats.groupBy("shard", "key.source").agg(F.count("*").alias("blocks"))
 
     def usage(self) -> DataFrame:
-        """Return per document its source's size and target, and its words ``taken`` with repeats."""
+        """Return per document its source's size and target, and its words ``taken`` in all."""
         taken = self.spans.groupBy("doc_id").agg(F.sum(F.expr("stop - start")).alias("taken"))
         with_targets = self.sizes.select("*", _source_key()).join(lookup_table(self.sources), "key")
         used = with_targets.join(taken, "doc_id", "left").fillna(0, "taken")

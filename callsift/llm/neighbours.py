@@ -130,8 +130,8 @@ class NeighbourIndex:
     """A stored index over rows of ``vec_id, embedding``.
 
     A vector that is null, empty or zero, has a null or non-finite component or lacks an id takes no
-    part, in the index or as a query. A repeated id counts once. Vectors are only compared with those
-    of their own length.
+    part, in the index or as a query. A repeated id counts once. Vectors are only compared with
+    those of their own length.
     """
 
     spark: SparkSession
@@ -177,7 +177,8 @@ class NeighbourIndex:
             .agg(members["vec_id"].alias("ids"), F.flatten(members["embedding"]).alias("vectors"))
         )
         numbers = shards.groupBy("dimension").agg(F.collect_list("shard").alias("shard"))
-        sent = blocks.join(lookup_table(numbers), "dimension").withColumn("shard", F.explode("shard"))
+        addressed = blocks.join(lookup_table(numbers), "dimension")
+        sent = addressed.withColumn("shard", F.explode("shard"))
         found = (
             shards.unionByName(sent, allowMissingColumns=True)
             .repartitionById(shuffle_partitions(self.spark), "shard")

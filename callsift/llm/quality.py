@@ -141,14 +141,15 @@ class Ranker:
         Without a pair, all documents are equally strong.
         """
         known = one_row_per_id(measured.select("doc_id", "features"))
-        both = pairs.select("winner", "loser")
-        for side in both.columns:
+        sides = ("winner", "loser")
+        both = pairs.select(*sides)
+        for side in sides:
             both = both.join(known.toDF(side, f"{side}_features"), side)
-        order = [F.xxhash64("winner", "loser"), "winner", "loser"]
+        order = [F.xxhash64(*sides), *sides]
         sample = top_rows(materialize(both), order, max_pairs).toArrow()
         if not sample.num_rows:
             return cls()
-        winners, losers = (np.stack(sample[f"{s}_features"].to_numpy()) for s in ("winner", "loser"))
+        winners, losers = (np.stack(sample[f"{side}_features"].to_numpy()) for side in sides)
         everyone = np.concatenate([winners, losers])
         scale = np.maximum(everyone.std(axis=0), 0.05)
         weights = minimise_pairwise_loss((winners - losers) / scale, ridge) / scale

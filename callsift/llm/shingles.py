@@ -1,4 +1,4 @@
-"""The word shingles of a portion of texts, as hashes for searching and as exact ids for checking."""
+"""The word shingles of a portion of texts, as hashes to search by and exact ids to check by."""
 
 from typing import NamedTuple, Self
 

@@ -21,8 +21,8 @@ def document(doc_id: int | None, text: str | None, lang: str | None = None, sour
 def prose(n_words: int, seed: int, lang: str = "ka") -> str:
     """Return a text in one of the invented languages."""
     chance = random.Random(f"{lang}{seed}")
-    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 4))) for _ in range(n_words))
-    return " ".join(words)
+    words = (chance.choices(SYLLABLES[lang], k=chance.randint(2, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(text: str, n_edits: int, seed: int) -> str:

@@ -46,7 +46,7 @@ def brute_force(texts: list[str | None], similarity: Similarity = Similarity())
 
 
 def pairs_around(threshold: Fraction) -> list[str]:
-    """For every size of union, two texts with just enough words in common, and two with one less."""
+    """For every size, two texts with just enough words in common, and two with one less."""
     chance, texts = random.Random(0), []
     for union in range(1, 130):
         enough = -(-union * threshold.numerator // threshold.denominator)

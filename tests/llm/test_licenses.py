@@ -96,7 +96,9 @@ def test_findings_combine_into_terms(documents):
         "<!-- SPDX-License-Identifier: MIT -->\nSPDX-License-Identifier: MPL-2.0.": (
             (["mit", "mpl-2"], "weak_copyleft", 1.0)
         ),
-        "SPDX-License-Identifier: MIT\nPictures: CC BY-NC": (["cc-by-nc", "mit"], "restricted", 1.0),
+        "SPDX-License-Identifier: MIT\nPictures: CC BY-NC": (
+            (["cc-by-nc", "mit"], "restricted", 1.0)
+        ),
         "All rights reserved. Under the MIT license.": (
             (["all-rights-reserved", "mit"], "permissive", 0.8)
         ),
@@ -104,7 +106,8 @@ def test_findings_combine_into_terms(documents):
         "SPDX-License-Identifier": ([], "unknown", 0.4),
         "nothing here": ([], None, 0.0),
     }
-    found = tuples(scan_licenses(documents(enumerate(cases))), "doc_id", "labels", "terms", "confidence")
+    scanned = scan_licenses(documents(enumerate(cases)))
+    found = tuples(scanned, "doc_id", "labels", "terms", "confidence")
     assert [row[1:] for row in found] == list(cases.values())
 
 

@@ -39,7 +39,8 @@ def test_shards_get_highest_quotient_quotas_of_full_blocks(frame, many_slices):
         return mixing.Mix.plan(sizes, weights, 1.1, block_size=50, blocks_per_shard=17, seed=seed)
 
     mix = plan(frame(docs, SIZES))
-    targets, seats, quotas = dict(mix.sources.select("key.source", "target").collect()), Counter(), Counter()
+    targets = dict(mix.sources.select("key.source", "target").collect())
+    seats, quotas = Counter(), Counter()
     for seat in range(mix.seats.count()):
         winner = max(targets, key=lambda source: targets[source] / (2 * seats[source] + 1))
         seats[winner] += 1

@@ -48,7 +48,8 @@ def test_shards_merge_with_a_third_as_copies_and_a_tight_cluster(embeddings, fol
     vectors[::3] = vectors[0]
     vectors[1::6] = vectors[1] + 1e-3 * chance.normal(size=(500, 16))
     rows = embeddings(enumerate(vectors.tolist()))
-    index, asked = NeighbourIndex.build(rows, folder, rows_per_shard=700), rows.where("vec_id < 300")
+    index = NeighbourIndex.build(rows, folder, rows_per_shard=700)
+    asked = rows.where("vec_id < 300")
     truth, found = brute_force(vectors, range(300)), index.search(asked).collect()
     recall = len({(row.query_id, row.vec_id) for row in found} & truth) / len(truth)
     assert recall > 0.97 and index.recall(asked) == pytest.approx(recall)

@@ -17,7 +17,8 @@ def test_true_weights_are_recovered_from_noisy_preferences():
     chance, truth = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = chance.normal(size=(50_000, 3))
     first_wins = chance.random(50_000) < 1 / (1 + np.exp(-differences @ truth))
-    fitted = quality.minimise_pairwise_loss(differences * np.where(first_wins, 1, -1)[:, None], 1e-9)
+    differences[~first_wins] *= -1
+    fitted = quality.minimise_pairwise_loss(differences, 1e-9)
     assert fitted == pytest.approx(truth, abs=0.05)
 
 
