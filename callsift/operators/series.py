@@ -89,9 +89,9 @@ def _look_ahead_rows(handovers: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_p95(values: np.ndarray, depths: np.ndarray, width: int) -> np.ndarray:
-    """For each value after the first ``width``, give the p95 of the last ``depth`` up to it."""
-    windows = sliding_window_view(values, width)[1:].copy()
+def _p95_at(values: np.ndarray, ends: np.ndarray, depths: np.ndarray, width: int) -> np.ndarray:
+    """At some places after the first ``width`` values, give the p95 of the last ``depth``."""
+    windows = sliding_window_view(values, width)[ends + 1]
     windows[np.arange(width) < (width - depths)[:, None]] = np.inf
     windows.sort()
     return windows[np.arange(len(depths)), depths * 95 // 100]
@@ -100,7 +100,7 @@ def _trailing_p95(values: np.ndarray, depths: np.ndarray, width: int) -> np.ndar
 def _slide(
     batches: Iterator[pa.RecordBatch], settings: MonitorSettings
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``p95_ms`` and ``positives`` over the rows up to each row, one Arrow batch at a time.
+    """Add ``p95_ms`` and ``positives`` to each ``wanted`` row, one Arrow batch at a time.
 
     A sliding frame in Spark would rebuild its list for every row. Here only a window's worth of
     values is carried from batch to batch. The running counts say how far back a row may look, so
@@ -110,23 +110,28 @@ def _slide(
     latencies, answers = np.zeros(width), np.zeros(reach + 1, np.int64)
     for batch in batches:
         latencies = np.concatenate([latencies[-width:], batch["latency_ms"].to_numpy()])
-        p95 = _trailing_p95(latencies, np.minimum(batch["n_requests"].to_numpy(), width), width)
+        places = np.flatnonzero(batch["wanted"].to_numpy(zero_copy_only=False))
+        wanted = batch.take(places)
+        p95 = _p95_at(latencies, places, np.minimum(wanted["n_requests"].to_numpy(), width), width)
 
         predictions = batch["prediction"]
         answers = np.concatenate([answers[-reach - 1 :], predictions.drop_null().to_numpy()])
-        latest = reach + np.cumsum(predictions.is_valid().to_numpy(zero_copy_only=False))
+        latest = reach + np.cumsum(predictions.is_valid().to_numpy(zero_copy_only=False))[places]
         running = np.cumsum(answers)
-        positives = running[latest] - running[latest - batch["samples"].to_numpy()]
+        positives = running[latest] - running[latest - wanted["samples"].to_numpy()]
 
         names = [*batch.schema.names, "p95_ms", "positives"]
-        yield pa.record_batch([*batch.columns, p95, positives], names)
+        yield pa.record_batch([*wanted.columns, p95, positives], names)
 
 
-def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -> DataFrame:
+def metric_series(
+    log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR, only: Column | bool = True
+) -> DataFrame:
     """Return each distinct request with its ``step`` and its instance's figures at that step.
 
     The figures are ``p95_ms``, ``error_rate``, ``positive_rate`` and ``drift_score``. They stand
-    until ``next_ts``, the time of the instance's next request.
+    until ``next_ts``, the time of the instance's next request. With ``only``, a condition on
+    ``ts`` and ``next_ts``, the other requests count but get no figures or row of their own.
     """
     requests = thin_copies(monitored_columns(log).drop("confidence"), "event_id")
     hashed = requests.withColumn("_hash", F.xxhash64(INSTANCE))
@@ -149,12 +154,13 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
         .withColumn("next_ts", F.lead("ts").over(in_slice))
         .withColumns({name: F.sum(name).over(so_far) for name in _COUNTS})
         .withColumn("samples", F.least("n_answers", F.lit(settings.predictions)))
+        .withColumn("wanted", F.col("event_id").isNotNull() & only)
         .sortWithinPartitions(SLICE, INSTANCE, POSITION)
     )
     added = {"p95_ms": F.lit(0.0), "positives": F.lit(0).cast("bigint")}
     slid = counted.mapInArrow(partial(_slide, settings=settings), counted.withColumns(added).schema)
     positive_rate = settings.positive_rate(F.col("positives"), F.col("samples"))
-    return slid.where(F.col("event_id").isNotNull()).select(
+    return slid.select(
         "event_id",
         INSTANCE,
         "ts",
@@ -167,10 +173,13 @@ def metric_series(log: DataFrame, settings: MonitorSettings = DEFAULT_MONITOR) -
     )
 
 
-def periodic_snapshots(series: DataFrame, seconds: int = HOUR) -> DataFrame:
-    """Keep each instance's figures at the end of every UTC period in which it had a request."""
+def periodic_snapshots(log: DataFrame, seconds: int = HOUR) -> DataFrame:
+    """Give each instance's figures at the end of every UTC period in which it had a request."""
     period_end = period_start(F.col("ts"), seconds, later=1)
-    return series.groupBy(INSTANCE, period_end.alias("snapshot_at")).agg(
-        F.max("step").alias("requests_total"),
-        *(F.max_by(name, "step").alias(name) for name in ("error_rate", "p95_ms", "positive_rate")),
+    is_last = F.col("next_ts").isNull() | (F.col("next_ts") >= period_end)
+    return metric_series(log, only=is_last).select(
+        INSTANCE,
+        period_end.alias("snapshot_at"),
+        F.col("step").alias("requests_total"),
+        *("error_rate", "p95_ms", "positive_rate"),
     )

@@ -68,7 +68,7 @@ def extend_snapshot_history(
     A line is never changed. While the log still grows, pass ``until`` to hold back the hours that
     end after it.
     """
-    snapshots = series.periodic_snapshots(series.metric_series(log))
+    snapshots = series.periodic_snapshots(log)
     if until is not None:
         snapshots = snapshots.where(F.col("snapshot_at") <= until)
     return workspace.log("snapshot_history", "csv").append_new(snapshots, [INSTANCE, "snapshot_at"])

@@ -19,7 +19,6 @@ from callsift.sources.filesystem import TransientFolder, size_in_bytes
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_TOP_CANDIDATES = 2_000_000
-MAX_SKETCHES = 2_000
 PARALLEL_JOBS = 6
 
 # What a row costs in a hash table, besides its values.
@@ -134,13 +133,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Deal narrow rows from very many tasks to fewer, since all their sketches meet in one.
+    """Merge a scan's many small tasks, since the quantile sketches of all tasks meet in one.
 
-    The scan itself keeps its width.
+    Several tasks are left for every core of the cluster, so the scan still keeps them all busy.
     """
-    n_partitions = shuffle_partitions(rows.sparkSession)
-    too_many = rows.rdd.getNumPartitions() > max(n_partitions, MAX_SKETCHES)
-    return rows.repartition(n_partitions) if too_many else rows
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism))
 
 
 def _bytes_in_memory(rows: DataFrame) -> int:

@@ -38,7 +38,8 @@ def replay(
             due = _undelivered(rows, job.inbox)
             deliveries = max(MIN_DELIVERIES, math.ceil(due.count() / largest))
             number = value_slice(due, arrival.cast("double"), deliveries)
-            due.withColumn("delivery", number).write.parquet(f"{staging}/rows", None, "delivery")
+            numbered = due.withColumn("delivery", number)
+            numbered.write.partitionBy("delivery").parquet(f"{staging}/rows")
         with job.running(every="50 milliseconds") as queries:
             for delivery in range(deliveries):
                 staged = f"{staging}/rows/delivery={delivery}"

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import MANY_SLICES, assert_same_rows, data_set, physical_plan, run_sql
 
@@ -21,15 +22,36 @@ def queries_with_sql():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+def assert_scalable_plan(rows):
+    plan = physical_plan(rows)
+    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+
+
 def compare(spark, data_dir, query, sql):
     result = query(spark, data_dir)
     assert_same_rows(result.toArrow(), run_sql(sql, data_dir))
-    plan = physical_plan(result)
-    assert [operator for operator in UNWANTED_OPERATORS if operator in plan] == []
+    assert_scalable_plan(result)
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Check the plan of everything that a job stores, since its result only reads that back."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_scalable_plan(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir):
+def comparisons(request, spark, awkward_dir, checked_writes):
     """Start this module's selected tests side by side, since each mostly waits for small jobs.
 
     The awkward tables are also cut into many slices, and read in another time zone.

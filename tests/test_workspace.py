@@ -152,11 +152,10 @@ def test_top_rows_are_the_same_when_found_by_ranges(spark, many_slices, monkeypa
     assert top.collect() == [(n,) for n in range(999, 799, -1)]
 
 
-def test_a_wide_scan_stays_wide_before_its_sketches_are_made(spark, monkeypatch):
-    monkeypatch.setattr(runtime, "MAX_SKETCHES", 5)
-    dealt = runtime.for_sketching(spark.range(100, numPartitions=50))
-    assert "splits=50" in physical_plan(dealt) and "Coalesce" not in physical_plan(dealt)
-    assert dealt.rdd.getNumPartitions() == runtime.shuffle_partitions(spark)
+def test_sketching_leaves_several_tasks_for_every_core(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        merged = runtime.for_sketching(spark.range(1_000, numPartitions=500))
+    assert merged.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
 
 
 def test_too_many_rows_fail_rather_than_being_cut(spark):
