@@ -28,9 +28,10 @@ TEXT_BYTES_PER_BUCKET = 16 << 20
 _VISIT_BITS = 8
 # The owner of a signature that is known to have several.
 _MANY = 0
+_UNLIMITED = 1 << 62
 _DOCUMENT = ("doc_id", "size", "high", "low")
 _PACKED = ("signature", "owner", "tallied", "n_shared", "spare", *_DOCUMENT)
-_JUDGED = ", ".join(f"{name} bigint" for name in (*_DOCUMENT, "suspect"))
+_FINDINGS = ", ".join(f"{name} bigint" for name in (*_DOCUMENT, "suspect"))
 
 
 def _find_shared(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +49,7 @@ def _find_shared(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray
 
 @dataclass(frozen=True)
 class _Screen:
-    """The three steps between the shuffles. Documents ride along, so texts are read only once."""
+    """The three steps between the shuffles. Documents ride along, so texts are shingled once."""
 
     similarity: Similarity
     n_buckets: int
@@ -64,10 +65,10 @@ class _Screen:
         riders = bucket.filter(bucket["signature"].is_null()).cast(counted.schema)
         return pa.concat_tables([counted, riders])
 
-    def judge(self, bucket: pa.Table) -> pa.Table:
+    def conclude(self, bucket: pa.Table) -> pa.Table:
         """Name the sets that share more subsets than they can spare, and unpack the documents."""
         tallies = pa.table(unpack(bucket, "tallied", "n_shared", "spare"), ["owner", "n", "spare"])
-        totals = tallies.group_by("owner", False).aggregate([("n", "sum"), ("spare", "min")])
+        totals = tallies.group_by("owner").aggregate([("n", "sum"), ("spare", "min")])
         lacking = totals["n_sum"].to_numpy() > totals["spare_min"].to_numpy()
         suspects = pa.table({"suspect": totals["owner"].to_numpy()[lacking] >> _VISIT_BITS})
         documents = pa.table(unpack(bucket, *_DOCUMENT), _DOCUMENT)
@@ -104,7 +105,7 @@ class _Screen:
         yield pack({"signature": signatures, "owner": owners}, signatures % self.n_buckets, _PACKED)
 
     def _tallies(
-        self, owners: np.ndarray, n_shared: np.ndarray, spare: np.ndarray | int = 1 << 62
+        self, owners: np.ndarray, n_shared: np.ndarray, spare: np.ndarray | int = _UNLIMITED
     ) -> pa.RecordBatch:
         columns = {"tallied": owners, "n_shared": n_shared, "spare": np.resize(spare, len(owners))}
         return pack(columns, (owners >> _VISIT_BITS) % self.n_buckets, _PACKED)
@@ -122,11 +123,11 @@ def screen(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # In a fixed order, a task that runs again makes the same portions as the one that was lost.
     posted = texts.sortWithinPartitions("doc_id").mapInArrow(steps.post, packed_schema(_PACKED))
     counted = per_bucket(posted, steps.count, packed_schema(_PACKED))
-    judged = materialize(per_bucket(counted, steps.judge, _JUDGED))
+    findings = materialize(per_bucket(counted, steps.conclude, _FINDINGS))
 
-    documents = judged.select(*_DOCUMENT).dropna()
+    documents = findings.select(*_DOCUMENT).dropna()
     sets = documents.where("size > 0").groupBy("high", "low").agg(F.min("doc_id").alias("first"))
-    suspects = judged.select("suspect").dropna().distinct()
+    suspects = findings.select("suspect").dropna().distinct()
     is_named = F.shiftright("low", _VISIT_BITS) == F.col("suspect")
     sets = materialize(sets.join(suspects, is_named, "left"))
     return documents.join(sets, ["high", "low"], "left").select(
