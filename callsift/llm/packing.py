@@ -78,7 +78,8 @@ def pack(
     """
     longest, length = max(costs), F.col("length")
     sized = documents.select(F.col("doc_id").cast("bigint"), length.cast("bigint"))
-    counted = materialize(sized.where(length > 0).groupBy("doc_id", "length").count())
+    # An earlier filter would be pushed below the length, and measure every text a second time.
+    counted = materialize(sized.groupBy("doc_id", "length").count()).where(length > 0)
     per_copy = F.ceil(length / longest)
     n_pieces = counted.agg(F.sum(per_copy * F.col("count"))).first()[0] or 1
     doc_offset = F.col("number") % per_copy * longest
