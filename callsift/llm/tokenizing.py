@@ -1,8 +1,8 @@
 """Turning texts into token ids with the ``tokenizers`` library, each distinct word only once."""
 
 import json
-import os
 import re
+import string
 from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,12 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from callsift.llm.texts import Words, offsets_of
 
+# A worker remembers the first so many words, among which are the common ones.
 MAX_REMEMBERED_WORDS = 1_000_000
 MAX_REMEMBERED_LENGTH = 64
 
@@ -26,31 +28,45 @@ _WORD_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_WORD_SPLITTER = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
-_LETTERS_THEN_PUNCTUATION = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PUNCTUATION = '!"#$%&()*+,-./:;?'
+_WORDS_PER_CALL = 128
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     settings = json.loads(tokenizer.to_str())
     return (
         (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (settings["pre_tokenizer"] or {}).get("pretokenizers", [])[:1] == [_WORD_SPLITTER]
+        and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and all(re.fullmatch(r"<\S+>", added["content"]) for added in settings["added_tokens"])
         and not settings["model"].get("dropout")
     )
 
 
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Part a word such as "Word," into "word" and ",". Others stay whole, with an empty tail."""
+    stems, tails = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LATIN_LETTERS)
+    n_bytes = [pc.binary_length(part) for part in (words, stems, tails)]
+    is_plain = pc.equal(n_bytes[0], pc.add(*n_bytes[1:]))
+    stems = pc.if_else(is_plain, pc.utf8_lower(stems), words)
+    return pa.concat_arrays([stems, pc.if_else(is_plain, tails, "")])
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Encodes texts inside a task, exactly as the tokenizer does without added special tokens.
 
-    Where the tokenizer treats each word alone, only unseen words are handed to it, which is some
-    ten times faster. A worker keeps a broadcast value between tasks, and with it the seen words.
+    Where the tokenizer treats each word alone, only unseen words are handed to it, which is many
+    times faster. A worker keeps a broadcast value between tasks, and with it the seen words.
     """
 
     shared: Broadcast[tuple[Tokenizer, dict[str, bytes]]]
@@ -60,41 +76,39 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the ids of each of some non-null texts."""
         if not self.word_by_word:
-            return [np.frombuffer(self._ids([text.as_py()])[0], self.dtype) for text in texts]
+            return [np.array(self._in_full(text.as_py()), self.dtype) for text in texts]
         words = Words.of(texts)
-        pieces = self._ids_of_words(words.distinct.to_pylist())
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.dtype.itemsize
-        flat = np.frombuffer(b"".join(pieces), self.dtype)
-        in_order = pa.LargeListArray.from_arrays(offsets_of(lengths), flat).take(words.codes)
+        parts = _stems_and_tails(words.distinct).dictionary_encode()
+        side_by_side = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        per_part = self._ids_of(parts.dictionary).take(side_by_side)
+        per_word = pa.LargeListArray.from_arrays(per_part.offsets[::2], per_part.values)
+        in_order = per_word.take(words.codes)
         ends = in_order.offsets.to_numpy()[np.cumsum(words.counts)]
         return np.split(in_order.flatten().to_numpy(), ends)[:-1]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        # Spark runs a task on every core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def _in_full(self, text: str) -> list[int]:
         tokenizer, _ = self.shared.value
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings]
-
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        _, seen = self.shared.value
-        if len(seen) > MAX_REMEMBERED_WORDS:
-            seen.clear()
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_of(self, distinct: pa.Array) -> pa.LargeListArray:
+        """A run of small letters needs no normalising or splitting, only the model's merges."""
+        tokenizer, seen = self.shared.value
+        merge, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+        small_letters = _LATIN_LETTERS.lower()
+        as_bytes = {ord(letter): split(letter)[0][0] for letter in small_letters}
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         pieces = list(map(seen.get, words))
-        missing = [index for index, piece in enumerate(pieces) if piece is None]
-        stems, tails = [], []
-        for index in missing:
-            plain = _LETTERS_THEN_PUNCTUATION.fullmatch(words[index])
-            stems.append(plain[1].lower() if plain else words[index])
-            tails.append(plain[2] if plain else "")
-        unseen = [part for part in {*stems, *tails} if part not in seen]
-        seen.update(zip(unseen, self._ids(unseen), strict=True))
-        for index, stem, tail in zip(missing, stems, tails, strict=True):
-            pieces[index] = seen[stem] + seen[tail]
-        for part in unseen:
-            if len(part) > MAX_REMEMBERED_LENGTH:
-                del seen[part]
-        return pieces
+        for index in [index for index, piece in enumerate(pieces) if piece is None]:
+            if (word := words[index]).strip(small_letters):
+                ids = self._in_full(word)
+            else:
+                ids = [token.id for token in merge(word.translate(as_bytes))]
+            pieces[index] = array(self.dtype.char, ids).tobytes()
+            if len(word) <= MAX_REMEMBERED_LENGTH and len(seen) < MAX_REMEMBERED_WORDS:
+                seen[word] = pieces[index]
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.dtype.itemsize
+        flat = np.frombuffer(b"".join(pieces), self.dtype)
+        return pa.LargeListArray.from_arrays(offsets_of(lengths), flat)
 
 
 @contextmanager

@@ -21,7 +21,7 @@ from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import data_set, tuples
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [*"aAJIéÉßİΣ.,!'-<|7 \n\t \x85\x1č̸", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"aAJIàíéÉßİΣ.,!'-<|7 \n\t \x85\x1č̸", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_file(name: str) -> str:
