@@ -27,6 +27,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for module in (corpus, models, calls, evaluation, monitoring, speech)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_")
+    and function.__module__ == module.__name__
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 STREAMS = {
