@@ -7,6 +7,7 @@ inside its row, so the same code serves training, batch scoring and streams.
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -102,6 +103,12 @@ def fit_vocabulary(examples: DataFrame, settings: Settings) -> FittedVocabulary:
     return fit_vocabularies(examples, [(settings, None)])[0]
 
 
+@lru_cache(maxsize=2)
+def _term_counter(vocabulary: tuple[str, ...]) -> CountVectorizerModel:
+    """The terms cross to the JVM one by one, so a job that trains and scores sends them once."""
+    return CountVectorizerModel.from_vocabulary(list(vocabulary), "terms", "counts")
+
+
 class TermSpace:
     """One numbering of the terms of several vocabularies.
 
@@ -115,7 +122,7 @@ class TermSpace:
             raise ValueError(f"{len(self.terms):,} terms are too many to send to every executor")
         self.ngram_max = 2 if any(" " in term for term in self.terms) else 1
         self._index = {term: index for index, term in enumerate(self.terms or [_EVERY_TEXT])}
-        self._counter = CountVectorizerModel.from_vocabulary(list(self._index), "terms", "counts")
+        self._counter = _term_counter(tuple(self._index))
 
     def positions(self, vocabulary: Vocabulary) -> list[int]:
         """Return where a vocabulary's terms stand in the space's vectors."""
