@@ -2,13 +2,14 @@
 
 ``pigeonhole`` explains the signatures. ``screening`` rules out most documents in one pass,
 ``candidates`` indexes the others and probes at the least cost, and ``verification`` compares their
-words. No link is lost to a cap or a sample.
+words. No link is lost to a cap or a sample. ``link_counts`` also counts each document's links.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callsift.llm.candidates import candidate_groups
+from callsift.llm.link_counts import count_links
 from callsift.llm.pigeonhole import Similarity
 from callsift.llm.rows import one_row_per_id
 from callsift.llm.screening import screen
@@ -19,32 +20,46 @@ from callsift.runtime import keep_result, lookup_table, materialize
 NEAR_DUPLICATE = Similarity()
 
 
-def _components(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _join(texts: DataFrame, similarity: Similarity, with_link_counts: bool) -> DataFrame:
     spark = texts.sparkSession
     sets = keep_result(spark, lambda: screen(texts, similarity))
     wanted = lookup_table(sets.where("is_suspect").select("doc_id", "size"))
     suspects = materialize(texts.join(wanted, "doc_id"))
     members = keep_result(spark, lambda: candidate_groups(suspects, similarity))
     roots = verified_components(members, suspects, similarity).toDF("representative", "root")
-    return sets.join(roots, "representative", "left").select(
+    found = sets.join(roots, "representative", "left")
+    columns = (
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "representative").alias("component_id"),
     )
+    if not with_link_counts:
+        return found.select(*columns)
+
+    per_set = sets.groupBy("representative", "size").count()
+    copies = materialize(per_set.toDF("doc_id", "size", "n_copies"))
+    counted = copies.join(count_links(members, suspects, copies, similarity), "doc_id", "left")
+    n_links = (F.col("n_copies") - 1 + F.zeroifnull("n_others")).alias("n_links")
+    linked = counted.select(F.col("doc_id").alias("representative"), n_links).where("n_links > 0")
+    found = found.join(lookup_table(linked), "representative", "left").fillna(0, "n_links")
+    return found.select(*columns, "n_links")
 
 
 def near_duplicate_components(
-    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE
+    docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE, with_link_counts: bool = False
 ) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id``: the smallest id that each reaches by links.
 
+    ``with_link_counts`` adds ``n_links``: the other documents, copies included, that each is linked
+    with directly. That takes a comparison for every two different texts in a family of near copies.
+
     A text with fewer words than a shingle is one shingle. A null or blank text has none, and is
     linked with nothing. A similarity right on the threshold is a link. A repeated id gives one row,
     and a row without an id none.
     """
     distinct = one_row_per_id(docs.where(F.col("doc_id").isNotNull()))
     texts = distinct.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    return keep_result(docs.sparkSession, lambda: _components(texts, similarity))
+    return keep_result(docs.sparkSession, lambda: _join(texts, similarity, with_link_counts))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:

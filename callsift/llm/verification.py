@@ -7,6 +7,8 @@ largest component are compared with the rest.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,13 +46,21 @@ def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.
     return shared
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    tile = tile.sort_by("doc_id")
+def compare_tile(
+    tile: pa.Table, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the positions of a tile's two blocks, and which of their pairs are linked."""
     sets = Shingles.of(tile["text"].combine_chunks(), similarity.width).exact_sets()
     sizes = np.array(list(map(len, sets)))
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_row", "in_column"))
     linked = similarity.holds(overlaps(sets, left, right), sizes[left, None] + sizes[right])
-    roots = np.arange(len(sets))
+    return left, right, linked
+
+
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    tile = tile.sort_by("doc_id")
+    left, right, linked = compare_tile(tile, similarity)
+    roots = np.arange(len(tile))
     for row in np.flatnonzero(linked.any(axis=1)):
         joined = roots[np.append(right[linked[row]], left[row])]
         roots[np.isin(roots, joined)] = joined.min()
@@ -58,18 +68,26 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"node": ids, "other": ids[roots]}).filter(ids != ids[roots])
 
 
-def _links(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def per_tile(
+    tiles: DataFrame, suspects: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Fetch each member's text once, and send it to its ``tiles``, which go to tasks in turn."""
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, similarity)
+    def apply(tile: pa.Table) -> pa.Table:
+        return step(tile)
 
-    dealt = tiles.join(suspects, "doc_id").select("group", "doc_id", "text", F.inline("tiles"))
+    carried = tiles.drop("tiles").columns
+    dealt = tiles.join(suspects, "doc_id").select(*carried, "text", F.inline("tiles"))
     n_tasks, column = shuffle_partitions(dealt.sparkSession), F.col("column")
     in_turn = F.hash("group") + whole_quotient(column * (column + 1), 2) + F.col("row")
     spread = dealt.withColumn("task", F.pmod(in_turn, n_tasks).cast("int"))
     by_tile = spread.repartitionById(n_tasks, "task").groupBy("task", "group", "row", "column")
-    return by_tile.applyInArrow(link, "node bigint, other bigint")
+    return by_tile.applyInArrow(apply, schema)
+
+
+def _links(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    link = partial(_link_tile, similarity=similarity)
+    return per_tile(tiles, suspects, link, "node bigint, other bigint")
 
 
 def _tile(row: Column, column: Column, in_row: Column, in_column: Column) -> Column:
@@ -77,7 +95,15 @@ def _tile(row: Column, column: Column, in_row: Column, in_column: Column) -> Col
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _n_blocks(members: DataFrame, counted: Column) -> Column:
+def tiles_with(own: Column, first: Column, stop: Column) -> Column:
+    """List the tiles in which a member's block meets those from ``first`` to before ``stop``."""
+    return F.transform(
+        F.sequence(first, stop - 1),
+        lambda met: _tile(F.least(own, met), F.greatest(own, met), own <= met, own >= met),
+    )
+
+
+def count_blocks(members: DataFrame, counted: Column) -> Column:
     """Aggregate to the number of blocks that some members of a group need."""
     weight = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     to_fit = F.ceil(F.sum(F.when(counted, F.least(weight, F.lit(1.0)))))
@@ -110,7 +136,7 @@ def _tiles_across_blocks(members: DataFrame, known: DataFrame) -> DataFrame:
     kind = F.when(F.col("component") == F.col("core"), probes).otherwise(3 - probes)
     placed = placed.join(cores, "group").withColumn("kind", kind)
 
-    counts = [_n_blocks(placed, F.col("kind") == number) for number in range(4)]
+    counts = [count_blocks(placed, F.col("kind") == number) for number in range(4)]
     bounds = F.array(*(sum(counts[:number], F.lit(0)) for number in range(5))).alias("bounds")
     placed = placed.join(lookup_table(placed.groupBy("group").agg(bounds)), "group")
 
@@ -119,10 +145,7 @@ def _tiles_across_blocks(members: DataFrame, known: DataFrame) -> DataFrame:
 
     own = bound(0, 1, 2, 3) + F.pmod(F.xxhash64("doc_id"), bound(1, 2, 3, 4) - bound(0, 1, 2, 3))
     first, stop = bound(2, 2, 0, 1), bound(3, 4, 4, 3)
-    tiles = F.transform(
-        F.sequence(first, stop - 1),
-        lambda met: _tile(F.least(own, met), F.greatest(own, met), own <= met, own >= met),
-    )
+    tiles = tiles_with(own, first, stop)
     return placed.where(first < stop).select("group", "doc_id", tiles.alias("tiles"))
 
 
@@ -131,7 +154,7 @@ def verified_components(
 ) -> DataFrame:
     """Return the components of all true links within the groups, in the form of ``connect``."""
     members = materialize(members.join(suspects.select("doc_id", "size"), "doc_id"))
-    blocks = members.groupBy("group").agg(_n_blocks(members, F.lit(True)).alias("n_blocks"))
+    blocks = members.groupBy("group").agg(count_blocks(members, F.lit(True)).alias("n_blocks"))
     members = members.join(lookup_table(blocks), "group")
     known = connect(_links(_tiles_within_blocks(members), suspects, similarity))
     divided = members.where(F.col("n_blocks") > 1)

@@ -1,6 +1,7 @@
 """The Jaccard join finds exactly the components that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -45,6 +46,12 @@ def brute_force(texts: list[str | None], similarity: Similarity = Similarity())
     return [(doc_id, len(sets[doc_id]), root) for doc_id, root in roots.items()]
 
 
+def with_link_counts(texts: list[str | None], similarity: Similarity) -> list[tuple]:
+    links = all_links([shingle_set(text, similarity.width) for text in texts], similarity.threshold)
+    counts = Counter(doc_id for link in links for doc_id in link)
+    return [(*row, counts[row[0]]) for row in brute_force(texts, similarity)]
+
+
 def pairs_around(threshold: Fraction) -> list[str]:
     """For every size, two texts with just enough words in common, and two with one less."""
     chance, texts = random.Random(0), []
@@ -93,6 +100,17 @@ def test_large_groups_are_tiled_without_loss(documents, many_slices, monkeypatch
     assert tuples(found) == brute_force(texts)
 
 
+def test_each_link_counts_once_across_groups_tiles_and_copies(documents, monkeypatch):
+    monkeypatch.setattr(verification, "BLOCK_DOCUMENTS", 25)
+    chance, similarity = random.Random(2), Similarity(1)
+    sets = (chance.sample(range(20), chance.randint(1, 19)) for _ in range(300))
+    texts = [" ".join(map(str, words)) for words in sets]
+    texts += [*texts[:40], *[texts[0]] * 150, None, None, "", " ", "alone"]
+    docs = documents([*enumerate(texts), (0, texts[0]), (None, texts[0])])
+    found = near_duplicate_components(docs, similarity, with_link_counts=True)
+    assert tuples(found) == with_link_counts(texts, similarity)
+
+
 def test_copies_and_common_passages_make_no_suspects(documents):
     texts = [f"{prose(60, 0)} {prose(300, 1 + n % 100)}" for n in range(300)]
     docs = documents(enumerate(texts)).select("doc_id", "text").repartition(5)
@@ -114,6 +132,7 @@ def test_odd_rows(documents):
 
 def test_no_rows(documents):
     assert drop_near_duplicates(documents([])).isEmpty()
+    assert near_duplicate_components(documents([]), with_link_counts=True).isEmpty()
 
 
 def test_components_of_a_long_path_a_star_and_loops(frame):
