@@ -6,8 +6,11 @@ writes its range as a file. Everything runs in the JVM, and the texts are shuffl
 
 Splitting cannot part the copies of one text. A hash that would overfill a bucket by itself gets
 overflow pages, which are dealt over the owners; one entry per page is compared afterwards.
+
+The directory is stored too, so that later deliveries can be looked up in just their buckets.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -21,11 +24,15 @@ from callsift.llm.texts import WHITE_SPACE, or_empty
 from callsift.runtime import lookup_table, materialize, scratch_scope, shuffle_partitions
 
 BUCKETS_PER_OWNER = 4
+# There is an owner per shuffle partition, and more where one would get over this much text.
+OWNER_BYTES = 512 << 20
 MIN_BUCKET_BYTES = 16 << 10
 # The directory has at most 2 ** MAX_DEPTH entries, whatever the size of the corpus.
 MAX_DEPTH = 20
 
 _ROW_BYTES = 128
+# A look-up that needs more buckets than this reads them all.
+_FEW_BUCKETS = 1_000
 _SLOT = ["hash", "page", "slot"]
 
 
@@ -69,11 +76,12 @@ def _prefix(depth: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - depth).cast("int") if depth else F.lit(0)
 
 
-def _route(hashed: DataFrame, n_owners: int) -> DataFrame:
-    """Size the directory on the hashes alone, and add each row's bucket, page and owner."""
+def _route(hashed: DataFrame) -> tuple[list[int], DataFrame]:
+    """Size the directory on the hashes alone; return it, and the rows dealt to their owners."""
     size = F.octet_length(or_empty("record.text")) + _ROW_BYTES
     per_hash = materialize(hashed.groupBy("hash").agg(F.sum(size).alias("load")))
     total = per_hash.agg(F.sum("load")).first()[0] or 0
+    n_owners = max(shuffle_partitions(hashed.sparkSession), math.ceil(total / OWNER_BYTES))
     capacity = max(MIN_BUCKET_BYTES, total // (BUCKETS_PER_OWNER * n_owners))
     depth = min(MAX_DEPTH, (total // capacity).bit_length() + 3)
     overflows = F.col("load") > capacity
@@ -87,22 +95,23 @@ def _route(hashed: DataFrame, n_owners: int) -> DataFrame:
     n_pages = F.ceil(F.col("load") / capacity).alias("n_pages")
     paged = lookup_table(per_hash.where(overflows).select("hash", n_pages))
     page = F.pmod(F.xxhash64("record.doc_id"), "n_pages").cast("int")
-    return hashed.join(paged, "hash", "left").select(
+    routed = hashed.join(paged, "hash", "left").select(
         "hash",
         "record",
         array_literal(directory, "int")[entry].alias("bucket"),
         page.alias("page"),
         ((owner + F.zeroifnull(page)) % n_owners).alias("owner"),
     )
+    return directory, routed.repartitionById(n_owners, "owner")
 
 
 def _best_first() -> list[Column]:
     return [F.desc("n_chars"), F.asc_nulls_last("doc_id")]
 
 
-def _chain(routed: DataFrame, n_owners: int) -> DataFrame:
+def _chain(routed: DataFrame) -> DataFrame:
     """In each owner's task, give every distinct text of a hash its own slot in the chain."""
-    owned = routed.repartitionById(n_owners, "owner").withColumns(
+    owned = routed.withColumns(
         {
             "doc_id": F.col("record.doc_id"),
             "key": comparison_key("record.text").cast("binary"),
@@ -141,10 +150,14 @@ def _merge_pages(buckets: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DuplicateIndex:
-    """A stored index: a narrow row per document, and the whole record of each one that stays."""
+    """A stored index: a narrow row per document, and the whole record of each one that stays.
+
+    To open one again, pass its path, and its ``hash_of`` if that was not the usual one.
+    """
 
     spark: SparkSession
     path: str
+    hash_of: Callable[[Column], Column] = F.xxhash64
 
     @classmethod
     def build(
@@ -156,24 +169,50 @@ class DuplicateIndex:
         one with the smallest id; a null id comes last. Null, empty and blank texts are all equal.
         A repeated row is a copy like any other. No rows give an empty index.
         """
-        index = cls(docs.sparkSession, path)
-        n_owners = shuffle_partitions(index.spark)
+        index = cls(docs.sparkSession, path, hash_of)
         hashed = docs.select(
             hash_of(comparison_key("text")).alias("hash"), F.struct("*").alias("record")
         )
         with scratch_scope():
-            _chain(_route(hashed, n_owners), n_owners).write.parquet(f"{path}/buckets")
+            directory, routed = _route(hashed)
+            _chain(routed).write.parquet(f"{path}/buckets")
+        entries = F.posexplode(array_literal(directory, "int")).alias("entry", "bucket")
+        index.spark.range(1, numPartitions=1).select(entries).write.parquet(f"{path}/directory")
         _merge_pages(index._read("buckets")).write.parquet(f"{path}/overflow")
         return index
 
     def verdicts(self) -> DataFrame:
         """Return per indexed row ``doc_id, keep_id, group_size, kept`` and ``text_sha256``."""
-        return self._resolved().drop("record")
+        return self._resolved().drop("bucket", "hash", "record")
 
     def kept_documents(self) -> DataFrame:
         """Return the rows that stay, with all their columns."""
         return self._resolved().where("kept").select("record.*")
 
+    def look_up(self, docs: DataFrame) -> DataFrame:
+        """Return per row ``doc_id, is_known`` and the ``keep_id`` of an equal indexed text, if any.
+
+        Each distinct text is compared once, by its bytes, with the chain of its hash. A null or
+        blank text equals the empty one. Repeated rows and rows without an id are answered too.
+        """
+        key = comparison_key("text")
+        asked = docs.select(self.hash_of(key).alias("hash"), key.cast("binary").alias("key"))
+        stored = self._resolved().where(F.col("kept") & self._in_buckets_of(asked))
+        chains = stored.withColumn("key", comparison_key("record.text").cast("binary"))
+        found = chains.join(asked.distinct(), ["hash", "key"]).withColumn("is_known", F.lit(True))
+        known = lookup_table(found.select("text_sha256", "is_known", "keep_id"))
+        digests = docs.select("doc_id", F.sha2(key, 256).alias("text_sha256"))
+        answered = digests.join(known, "text_sha256", "left").fillna(False, "is_known")
+        return answered.select("doc_id", "is_known", "keep_id")
+
+    def _in_buckets_of(self, hashed: DataFrame) -> Column:
+        """Ask the directory where some hashes lie, as a filter by which Parquet skips the rest."""
+        directory = self._read("directory")
+        entries = hashed.select(_prefix(directory.count().bit_length() - 1).alias("entry"))
+        buckets = directory.join(entries.distinct(), "entry").select("bucket").distinct()
+        numbers = [row.bucket for row in buckets.take(_FEW_BUCKETS + 1)]
+        return F.col("bucket").isin(numbers) if len(numbers) <= _FEW_BUCKETS else F.lit(True)
+
     def _read(self, part: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{part}")
 
@@ -184,6 +223,5 @@ class DuplicateIndex:
             F.coalesce("merged.keep_id", "keep_id").alias("keep_id"),
             F.coalesce("merged.group_size", "group_size").alias("group_size"),
             (F.col("kept") & F.coalesce("merged.kept", F.lit(True))).alias("kept"),
-            "text_sha256",
-            "record",
+            *("text_sha256", "bucket", "hash", "record"),
         )

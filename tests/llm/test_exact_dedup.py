@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from callsift.llm import queries, queries_sql
+from callsift.llm import exact_dedup, queries, queries_sql
 from callsift.llm.exact_dedup import DuplicateIndex, assign_owners, grow_directory
 from tests.llm.corpora import ODD_TEXTS, VERY_LONG, prose
 from tests.support import assert_same_rows, data_set, run_sql, tuples
@@ -60,6 +60,27 @@ def test_a_third_of_all_rows_as_copies_stays_spread(spark, documents, folder, ma
     assert {n_files for _, n_files in files_per_bucket.collect()} == {1}
 
 
+def test_owners_grow_with_the_corpus(spark, documents, folder, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "OWNER_BYTES", 80_000)
+    rows = [(n, prose(60, n % 1_500)) for n in range(2_000)]
+    assert tuples(DuplicateIndex.build(documents(rows), folder).verdicts()) == brute_force(rows)
+    assert len(spark.read.parquet(f"{folder}/buckets").inputFiles()) > 10
+
+
+@pytest.mark.parametrize("hash_name", ["sound", "three values"])
+def test_a_later_delivery_is_looked_up(spark, documents, folder, monkeypatch, hash_name):
+    rows = [*((n, prose(60, n if n % 3 else 0)) for n in range(600)), (600, None)]
+    DuplicateIndex.build(documents(rows), folder, HASHES[hash_name])
+    index = DuplicateIndex(spark, folder, HASHES[hash_name])
+    hot, spaced = prose(60, 0), prose(60, 7).replace(" ", "\n\n")
+    later = documents([(None, "new"), (1, hot), (1, hot), (2, spaced), (3, f"{hot}!"), (4, " ")])
+    expected = [(None, None), (1, 0), (1, 0), (2, 7), (3, None), (4, 600)]
+    expected = [(doc_id, keep_id is not None, keep_id) for doc_id, keep_id in expected]
+    assert tuples(index.look_up(later)) == expected
+    monkeypatch.setattr(exact_dedup, "_FEW_BUCKETS", 0)
+    assert tuples(index.look_up(later)) == expected
+
+
 def test_a_missing_id_comes_last(documents, folder):
     index = DuplicateIndex.build(documents([(None, "a"), (5, "a"), (None, "b")]), folder)
     found = tuples(index.verdicts(), "doc_id", "keep_id", "kept")
@@ -69,6 +90,8 @@ def test_a_missing_id_comes_last(documents, folder):
 def test_no_rows(documents, folder):
     index = DuplicateIndex.build(documents([]), folder)
     assert index.verdicts().isEmpty() and index.kept_documents().columns == documents([]).columns
+    assert tuples(index.look_up(documents([(1, "a")]))) == [(1, False, None)]
+    assert index.look_up(documents([])).isEmpty()
 
 
 def test_the_query_matches_its_sql(spark):
