@@ -25,8 +25,11 @@ from callsift.runtime import materialized, shuffle_partitions
 from callsift.sources import filesystem
 
 FRAME_BYTES = 32 << 10
+FILE_BYTES = 256 << 20
 LEVEL = 3
 
+# What it costs to remember a document until its file is finished.
+_LISTING_BYTES = 128
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("frame", "<u4")])
 _FILES = "file string, first_doc_id bigint, n_docs bigint, n_tokens bigint"
 _TOKENS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -68,6 +71,17 @@ def read_file(
             yield int(table["doc_id"][row]), int(starts[row]), ids[begin:end]
 
 
+def _one_file_of(
+    documents: Iterator[tuple[int, bytes]], file_bytes: int
+) -> Iterator[tuple[int, bytes]]:
+    """Take documents until a file is full, and leave the others in the iterator."""
+    for doc_id, ids in documents:
+        yield doc_id, ids
+        file_bytes -= len(ids) + _LISTING_BYTES
+        if file_bytes <= 0:
+            return
+
+
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, folder = filesystem.for_tasks(root)
     rows, held = [], 0
@@ -99,8 +113,12 @@ class TokenStore:
         tokenizer_file: str,
         end_id: int,
         frame_bytes: int = FRAME_BYTES,
+        file_bytes: int = FILE_BYTES,
     ) -> Self:
-        """Tokenize whole texts into a new folder, in order of ``doc_id``, a file per task.
+        """Tokenize whole texts into a new folder, in order of ``doc_id``.
+
+        A task starts a new file after about ``file_bytes`` of unpacked ids. That bounds the tables
+        that writers and readers hold in memory, however few the tasks are.
 
         Every document ends in ``end_id``, so a null or empty text is that id alone. A document is
         never divided over frames; with a ``frame_bytes`` of 1 each has its own. A repeated id is
@@ -121,13 +139,13 @@ class TokenStore:
 
         def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             documents = encoded(batches)
-            if first := next(documents, None):
-                name = f"tokens-{TaskContext.get().partitionId():08d}.zst"
+            for number, first in enumerate(documents):
+                name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.zst"
                 system, folder = filesystem.for_tasks(root)
                 system.create_dir(folder)
                 with filesystem.whole_file(system, f"{folder}/{name}") as stream:
-                    documents = chain([first], documents)
-                    table = write_file(stream, documents, encoder.dtype.itemsize, frame_bytes)
+                    content = _one_file_of(chain([first], documents), file_bytes)
+                    table = write_file(stream, content, encoder.dtype.itemsize, frame_bytes)
                 counts = {"n_docs": [len(table)], "n_tokens": [int(table["n_tokens"].sum())]}
                 yield pa.record_batch({"file": [name], "first_doc_id": [first[0]], **counts})
 
@@ -157,7 +175,7 @@ class TokenStore:
         return files.mapInArrow(lambda batches: _read_files(root, batches), _TOKENS)
 
     def _by_file(self, wanted: DataFrame) -> DataFrame:
-        """Gather the wanted ids per file, by bisecting one number for each task that wrote."""
+        """Gather the wanted ids per file, by bisecting the first id of each."""
         firsts = sorted(row[0] for row in self.manifest().select("first_doc_id").collect())
         bounds = array_literal(firsts, "bigint")
         passed = count_leading(bounds, lambda first: first <= F.col("doc_id"), len(firsts))

@@ -74,6 +74,18 @@ def test_round_trip(documents, frame, tmp_path, name, end_id, dtype, odd):
     assert len(files) > 1 and unpacked == np.concatenate(expected).astype(dtype).tobytes()
 
 
+def test_full_files_are_continued_in_new_ones(documents, folder):
+    texts = [prose(3_000 if n == 20 else 100, n) for n in range(40)]
+    docs = documents(enumerate(texts))
+    store = TokenStore.write(docs, folder, tokenizer_file(WORD_BPE), 2, file_bytes=2_000)
+    expected = plain_ids(WORD_BPE, texts, 2)
+    starts = np.cumsum([0, *map(len, expected)])
+    listed = [(n, starts[n], np.array(ids, "<u4").tobytes()) for n, ids in enumerate(expected)]
+    assert tuples(store.read(), "doc_id", "start", "ids") == listed
+    assert tuples(store.read(docs.where("doc_id % 5 = 0")), "doc_id", "start", "ids") == listed[::5]
+    assert max(tuples(store.manifest(), "n_docs")) <= (4,)
+
+
 def test_damage_only_matters_to_the_frame_that_has_it():
     stream = io.BytesIO()
     write_file(stream, [(n, bytes([n, 0]) * 50) for n in range(3)], id_bytes=2, frame_bytes=1)
