@@ -18,6 +18,7 @@ COSTS = {length: 128 + length + length**2 / 32_768 for length in (512, 1024, 204
 # Enough pieces to fill nearly every gap, and few enough for any task.
 PIECES_PER_SHARD = 10_000
 
+_ID_BYTES = 4
 _PIECE = ["doc_id", "copy", "doc_offset", "length"]
 _PLACED = (
     "doc_id bigint, copy bigint, doc_offset bigint, length bigint, "
@@ -103,3 +104,30 @@ def pack(
     draw = F.xxhash64(*_PIECE, F.lit(seed))
     dealt = pieces.withColumn("shard", F.pmod(draw, math.ceil(n_pieces / pieces_per_shard)))
     return dealt.groupBy("shard").applyInArrow(pack_shard, _PLACED)
+
+
+def fill_sequences(placed: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
+    """Put the token ids where ``pack`` placed them, giving a row per training sequence.
+
+    ``tokens`` has one row of ``doc_id, ids`` per document, as ``TokenStore.read`` returns them. The
+    ``ids`` of a sequence have the same form, padded to its ``sequence_length``. ``doc_ids`` and
+    ``starts`` say where its pieces begin and ``n_tokens`` where they end, for attention masks.
+
+    A piece whose ids are missing or too few fails the job, since all after it would be misplaced.
+    No pieces give no sequences.
+    """
+    n_bytes = F.col("length") * _ID_BYTES
+    piece = F.substring("ids", F.col("doc_offset") * _ID_BYTES + 1, n_bytes)
+    complaint = F.format_string("document %s has fewer ids than were packed", "doc_id")
+    checked = F.when(F.length(piece) == n_bytes, piece).otherwise(F.raise_error(complaint))
+    with_ids = placed.join(tokens.select("doc_id", "ids"), "doc_id", "left")
+    places = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id")))
+    content = F.expr("listagg(ids) WITHIN GROUP (ORDER BY sequence_offset)")
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    sequences = with_ids.withColumn("ids", checked).groupBy("sequence_id", "sequence_length")
+    return sequences.agg(
+        F.sum("length").alias("n_tokens"),
+        places["doc_id"].alias("doc_ids"),
+        places["sequence_offset"].alias("starts"),
+        F.rpad(content, F.col("sequence_length") * _ID_BYTES, padding).alias("ids"),
+    )

@@ -3,12 +3,15 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from callsift.llm import queries
-from callsift.llm.packing import COSTS, best_fit, pack
+from callsift.llm.packing import COSTS, best_fit, fill_sequences, pack
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import data_set, tuples
 
@@ -75,6 +78,31 @@ def test_every_token_has_one_place_whatever_the_partitions(frame, many_slices):
     assert shards.agg(F.max("count")).first()[0] < 1_200
 
 
+def test_filled_sequences_hold_each_piece_in_its_place(frame, many_slices):
+    chance, pad_id = np.random.default_rng(0), 70_001
+    ids = {n: chance.integers(0, 70_000, chance.integers(1, 40), "<u4") for n in range(100)}
+    rows = [(n, one.tobytes(), len(one)) for n, one in ids.items()]
+    tokens = frame(rows, "doc_id bigint, ids binary, length bigint")
+    placed = pack(tokens.union(tokens.where("doc_id < 30")), SMALL_COSTS, pieces_per_shard=50)
+    pieces = defaultdict(list)
+    for row in placed.orderBy("sequence_offset").collect():
+        pieces[row.sequence_id].append(row)
+
+    sequences = fill_sequences(placed, tokens, pad_id).collect()
+    assert sorted(row.sequence_id for row in sequences) == sorted(pieces)
+    for sequence in sequences:
+        own = pieces[sequence.sequence_id]
+        content = [one for row in own for one in ids[row.doc_id][row.doc_offset :][: row.length]]
+        padding = [pad_id] * (sequence.sequence_length - sequence.n_tokens)
+        assert np.frombuffer(sequence.ids, "<u4").tolist() == content + padding
+        assert sequence.doc_ids == [row.doc_id for row in own]
+        assert sequence.starts == [row.sequence_offset for row in own]
+
+    assert fill_sequences(placed.limit(0), tokens, pad_id).isEmpty()
+    with pytest.raises(SparkRuntimeException, match="document 7 has fewer ids"):
+        fill_sequences(placed, tokens.where("doc_id != 7"), pad_id).collect()
+
+
 def test_odd_texts_and_no_rows(documents):
     packed = queries.pack_words(documents(enumerate(ODD_TEXTS))).groupBy("doc_id").sum("length")
     assert [total for _, total in sorted(packed.collect())] == [1, 1, 1, 4, 2, 3, 2, 700_001]
