@@ -38,6 +38,8 @@ FURNITURE_WORDS = set(
 # Class names such as "has-sidebar" describe the surroundings, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A block with the headline and this share of a page's text wraps the page, whatever it is called.
+_WRAPPER_SHARE = 0.9
 
 
 @dataclass(slots=True)
@@ -84,10 +86,11 @@ class _TreeBuilder(HTMLParser):
 
         _, block, in_link, is_unseen = self._stack[-1]
         attributes = {name: value or "" for name, value in attrs}
-        is_furniture = self._is_furniture(tag, attributes)
+        kind = "main" if tag in ("div", "section") and attributes.get("role") == "main" else tag
+        is_furniture = self._is_furniture(kind, attributes)
         is_link = tag == "a" and "href" in attributes
         if is_block and not is_unseen:
-            self.nodes.append(Node(tag, block, is_furniture, attributes.get("class", ""), tags=1))
+            self.nodes.append(Node(kind, block, is_furniture, attributes.get("class", ""), tags=1))
             block, self._run = len(self.nodes) - 1, None
         elif is_link or tag in CONTROLS:
             self.nodes[block].tags += 1
@@ -132,6 +135,8 @@ class _TreeBuilder(HTMLParser):
         if attributes:
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
                 return True
+            if tag == "main":
+                return False
             names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
             own = " ".join(name for name in names if not _DESCRIPTIVE_NAME.match(name))
             marks |= FURNITURE_WORDS & {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}
@@ -142,9 +147,13 @@ class _TreeBuilder(HTMLParser):
 def _unmark_wrappers(nodes: list[Node]) -> None:
     """Some pages wrap everything in a form, or in a block that is named after its sidebar."""
     around_main, around_headline = set(), set()
-    for index in reversed(range(len(nodes))):
+    chars = [node.chars for node in nodes]
+    nearly_all = _WRAPPER_SHARE * sum(chars)
+    for index in reversed(range(1, len(nodes))):
         node, has_headline = nodes[index], index in around_headline
-        if index in around_main or (node.tag == "form" and has_headline):
+        chars[node.parent] += chars[index]
+        wraps = node.tag == "form" or (node.tag not in FURNITURE and chars[index] >= nearly_all)
+        if index in around_main or (wraps and has_headline):
             node.is_furniture = False
         if index in around_main or node.tag == "main" or (node.tag == "article" and has_headline):
             around_main.add(node.parent)

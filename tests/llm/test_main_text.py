@@ -48,6 +48,11 @@ LAYOUTS = {
         f"<div class=part>{blocks(PARAGRAPHS[5:])}</div>"
     ),
     "wrapped": f"<form><div class='left-sidebar'><nav>{MENU}</nav><main>{BODY}</main></div></form>",
+    "main with a layout class": f"{MENU}<main class=sidebar-left>{BODY}</main><p>{NOISE}",
+    "main by role": (
+        f"<div class=menu-open><div role=main>{BODY}</div><div>{blocks([NOISE] * 30)}</div></div>"
+    ),
+    "hidden second main": f"<main hidden>{blocks([NOISE] * 30)}</main><main>{BODY}</main>",
     "descriptive class": f"<div class='post has-comments tag-social'>{BODY}</div>{MENU}",
     "unclosed": f"<title>t</title><nav>{MENU}</nav><div><p><b>" + "<br><p>".join(PARAGRAPHS),
     "only breaks": f"{MENU}<div>{'<br><br>'.join(PARAGRAPHS)}</div><footer>{NOISE}</footer>",
@@ -66,6 +71,13 @@ def test_an_article_keeps_its_headline_and_short_sections():
     assert extract(page) == f"Title {TEXT} End one two"
 
 
+@pytest.mark.parametrize("wrapper", ["div class=sidebar-right", "article class=comments-open"])
+def test_a_wrapper_named_like_furniture_keeps_its_text(wrapper):
+    page = f"""<div class=header><h1>Site</h1></div><{wrapper}><h1>Title</h1><div>{BODY}</div>
+        <div class=sidebar>{NOISE}</div>"""
+    assert extract(page) == f"Title {TEXT}"
+
+
 def test_text_is_decoded_once_and_joined_by_blocks():
     page = """<style>p{}</style><script>x = "</p>";</script><div><p>a &amp;amp; &#233;&lt;b&gt;
         <!-- no --> un<b>bro</b>ken <a href=x>link</a>, 1 < 2</p><p>next&nbsp; one</div>"""
