@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by Euclidean distance, from a small-world graph per shard.
 
 Vectors are dealt into shards of bounded size by a hash of their id, so no cluster makes a large
-one. A shard is stored as one row of flat arrays. Queries travel to the shards in blocks, each shard
-answers with its nearest few, and those are merged per query.
+one. A shard is stored as one row of flat arrays. To search, a task loads a slab of shards, and the
+queries pass by in blocks. Each shard answers with its nearest few. Those are merged within the slab
+and then per query, so queries and answers are shuffled once per slab and not once per shard.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -25,7 +27,10 @@ ROWS_PER_SHARD = 8_192
 DEGREE = 16
 BUILD_BEAM = 64
 SEARCH_BEAM = 128
+SLAB_BYTES = 192 << 20
 
+# A loaded row holds each component in double and in single precision, besides its id and links.
+_COMPONENT_BYTES, _ROW_BYTES = 12, 160
 _SHARD = (
     "dimension int, shard int, vectors array<double>, ids array<bigint>, id_starts array<bigint>, "
     "layer_sizes array<bigint>, neighbours array<array<int>>"
@@ -114,15 +119,35 @@ class _Shard:
         return ids[best], distances[best]
 
 
+def _merge(answers: list[pa.RecordBatch], k: int) -> pa.Table:
+    order = [(name, "ascending") for name in ("query_id", "distance", "vec_id")]
+    found = pa.Table.from_batches(answers).sort_by(order)
+    askers = found["query_id"].to_numpy()
+    return found.filter(np.arange(len(askers)) - askers.searchsorted(askers) < k)
+
+
 def _answer_blocks(
     k: int, beam_width: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each shard comes ahead of the blocks of queries that it is to answer."""
-    for row in (row for batch in batches for row in batch.to_struct_array()):
-        if row["block"].is_valid:
-            yield shard.answer(row, k, beam_width)
-        else:
-            shard = _Shard(row)
+    """The shards of each slab come ahead of the blocks of queries that they are to answer."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, slab in groupby(rows, lambda row: (row["slab"].as_py(), row["dimension"].as_py())):
+        shards = []
+        for row in slab:
+            if not row["block"].is_valid:
+                shards.append(_Shard(row))
+            elif shards:
+                answers = [shard.answer(row, k, beam_width) for shard in shards]
+                yield from _merge(answers, k).to_batches()
+
+
+def _count_slabs(shards: DataFrame) -> DataFrame:
+    """Give each dimension ``n_slabs``: enough to fit in memory, and to give every task one."""
+    row_bytes = F.col("dimension").cast("bigint") * _COMPONENT_BYTES + _ROW_BYTES
+    to_fit = F.ceil(F.sum(F.size("ids") * row_bytes) / SLAB_BYTES)
+    wanted = F.greatest(to_fit, F.lit(shuffle_partitions(shards.sparkSession)))
+    n_slabs = F.least(wanted, F.max("shard") + 1).cast("int")
+    return lookup_table(shards.groupBy("dimension").agg(n_slabs.alias("n_slabs")))
 
 
 @dataclass(frozen=True)
@@ -176,13 +201,14 @@ class NeighbourIndex:
             .groupBy("dimension", "block")
             .agg(members["vec_id"].alias("ids"), F.flatten(members["embedding"]).alias("vectors"))
         )
-        numbers = shards.groupBy("dimension").agg(F.collect_list("shard").alias("shard"))
-        addressed = blocks.join(lookup_table(numbers), "dimension")
-        sent = addressed.withColumn("shard", F.explode("shard"))
+        slabs = _count_slabs(shards)
+        loaded = shards.join(slabs, "dimension").withColumn("slab", F.pmod("shard", "n_slabs"))
+        every_slab = F.explode(F.sequence(F.lit(0), F.col("n_slabs") - 1))
+        sent = blocks.join(slabs, "dimension").withColumn("slab", every_slab)
         found = (
-            shards.unionByName(sent, allowMissingColumns=True)
-            .repartitionById(shuffle_partitions(self.spark), "shard")
-            .sortWithinPartitions("shard", "dimension", F.asc_nulls_first("block"))
+            loaded.unionByName(sent, allowMissingColumns=True)
+            .repartitionById(shuffle_partitions(self.spark), "slab")
+            .sortWithinPartitions("slab", "dimension", F.asc_nulls_first("block"))
             .mapInArrow(partial(_answer_blocks, k, beam_width), _FOUND)
         )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))

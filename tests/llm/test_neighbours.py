@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from callsift.llm import queries
+from callsift.llm import neighbours, queries
 from callsift.llm.hnsw import NO_NODE, Graph
 from callsift.llm.neighbours import BUILD_BEAM, DEGREE, ROWS_PER_SHARD, SEARCH_BEAM, NeighbourIndex
-from tests.support import data_set, tuples
+from tests.support import data_set, session_settings, tuples
 
 VECTORS = "vec_id bigint, embedding array<double>, shard string, dimension string"
 
@@ -58,6 +58,17 @@ def test_shards_merge_with_a_third_as_copies_and_a_tight_cluster(embeddings, fol
         assert row.distance == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]))
 
 
+@pytest.mark.parametrize("slab_bytes", [1, 5_000, 1 << 30])
+def test_the_size_of_the_slabs_changes_nothing(spark, embeddings, folder, monkeypatch, slab_bytes):
+    monkeypatch.setattr(neighbours, "SLAB_BYTES", slab_bytes)
+    vectors = np.random.default_rng(2).integers(1, 4, size=(60, 3)).astype(float)
+    rows = embeddings([*enumerate(vectors.tolist()), (60, [1.0]), (61, [2.0])])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        found = NeighbourIndex.build(rows, folder, rows_per_shard=2).search(rows)
+        pairs = tuples(found, "query_id", "vec_id")
+    assert pairs == sorted(brute_force(vectors, range(60)) | {(60, 61), (61, 60)})
+
+
 def test_odd_vectors_ties_and_fewer_than_asked(embeddings, folder):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(1, [1.0, 1.0]), (3, [1.0, 2.0]), (2, [2.0, 1.0]), (4, [1e38, 1.0]), (5, [7.0])]
