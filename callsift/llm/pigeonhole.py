@@ -20,6 +20,8 @@ from callsift.llm.shingles import scramble
 _BAND_GROWTH = 1.6
 # Segments per allowed difference. The surplus makes up for empty ones and for shared passages.
 _SEGMENT_SURPLUS = 1.2
+# Keeps the products of a threshold and a set size far within 64 bits.
+_MAX_DENOMINATOR = 1_000_000
 
 
 class Visit(NamedTuple):
@@ -44,12 +46,17 @@ class Visit(NamedTuple):
 
 @dataclass(frozen=True)
 class Similarity:
-    """When two texts are linked: the words per shingle, and the least Jaccard similarity."""
+    """When two texts are linked: the words per shingle, and the least Jaccard similarity.
+
+    The threshold is kept as the nearest simple fraction, so 0.8 means exactly four fifths.
+    """
 
     width: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: Fraction | float = Fraction(4, 5)
 
     def __post_init__(self) -> None:
+        simple = Fraction(self.threshold).limit_denominator(_MAX_DENOMINATOR)
+        object.__setattr__(self, "threshold", simple)
         if self.width < 1 or not 0 < self.threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
 

@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from callsift.llm import queries, queries_sql, verification
@@ -71,6 +72,12 @@ def test_no_link_on_the_threshold_is_lost_at_any_size(documents, threshold):
     assert tuples(found) == brute_force(texts, similarity)
 
 
+def test_a_float_threshold_is_the_fraction_that_it_stands_for():
+    assert Similarity(5, 0.8) == Similarity() and Similarity(5, 2 / 3).threshold == Fraction(2, 3)
+    overlaps, both_sizes = np.array([4, 2_100, 10]), np.array([9, 4_200, 3_000])
+    assert Similarity(5, 0.8).holds(overlaps, both_sizes).tolist() == [True, True, False]
+
+
 def test_every_link_lies_in_a_candidate_group_when_all_words_are_common(documents):
     chance, similarity = random.Random(1), Similarity(1)
     sets = [set(chance.sample(range(24), chance.randint(1, 22))) for _ in range(300)]
