@@ -25,16 +25,15 @@ def _large_star(links: DataFrame, surroundings: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and the centres that it points to with the smallest of them."""
-    centres = links.groupBy("node").agg(F.collect_set("other").alias("centres"))
-    everyone = F.explode(F.array_append("centres", F.col("node")))
-    return centres.select(everyone, F.array_min("centres"))
+    smallest = links.groupBy("node").agg(F.min("other").alias("smallest"))
+    return links.join(smallest, "node").select("other", "smallest").union(smallest)
 
 
 def connect(links: DataFrame) -> DataFrame:
     """Given two columns of ids, return each ``node`` with the smallest ``other`` that it reaches.
 
     The smallest node of a component has no row. Every round is stored in shared scratch space.
-    A node may have any number of larger neighbours, but should have few smaller ones.
+    A node may have any number of neighbours.
     """
     while True:
         downward = links.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b"))
