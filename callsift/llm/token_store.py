@@ -21,12 +21,14 @@ from callsift.llm.rows import one_row_per_id
 from callsift.llm.seekable import FrameReader, FrameWriter
 from callsift.llm.texts import PORTION_BYTES, offsets_of, or_empty, portions
 from callsift.llm.tokenizing import shared_encoder
-from callsift.runtime import materialized, shuffle_partitions
+from callsift.runtime import lookup_table, materialize, materialized, shuffle_partitions
 from callsift.sources import filesystem
 
 FRAME_BYTES = 32 << 10
 FILE_BYTES = 256 << 20
 LEVEL = 3
+# A file that is asked for more ids than this is read in several parts.
+IDS_PER_READ = 500_000
 
 # What it costs to remember a document until its file is finished.
 _LISTING_BYTES = 128
@@ -168,16 +170,20 @@ class TokenStore:
         little-endian 32-bit integers. A frame that fails its checksum fails the job.
         """
         files, root = self.manifest(), filesystem.qualified(self.spark, self.path)
-        if wanted is None:
-            files = files.repartition(max(1, files.count()))
-        else:
-            files = files.join(self._by_file(wanted), "first_doc_id")
-        return files.mapInArrow(lambda batches: _read_files(root, batches), _TOKENS)
+        reads = files if wanted is None else files.join(self._by_file(wanted), "first_doc_id")
+        # These rows are tiny beside the work that they stand for, so Spark would use too few tasks.
+        spread = reads.repartition(max(1, files.count()))
+        return spread.mapInArrow(lambda batches: _read_files(root, batches), _TOKENS)
 
     def _by_file(self, wanted: DataFrame) -> DataFrame:
-        """Gather the wanted ids per file, by bisecting the first id of each."""
+        """Gather the wanted ids in bounded lists per file, by bisecting the first id of each."""
         firsts = sorted(row[0] for row in self.manifest().select("first_doc_id").collect())
         bounds = array_literal(firsts, "bigint")
         passed = count_leading(bounds, lambda first: first <= F.col("doc_id"), len(firsts))
-        by_file = wanted.groupBy(F.get(bounds, passed - 1).alias("first_doc_id"))
-        return by_file.agg(F.collect_set("doc_id").alias("wanted"))
+        file = F.get(bounds, passed - 1).alias("first_doc_id")
+        located = materialize(wanted.select("doc_id").distinct().select("doc_id", file))
+        n_parts = F.ceil(F.count("*") / IDS_PER_READ).alias("n_parts")
+        parts = lookup_table(located.groupBy("first_doc_id").agg(n_parts))
+        part = F.pmod(F.xxhash64("doc_id"), "n_parts").alias("part")
+        by_part = located.join(parts, "first_doc_id").groupBy("first_doc_id", part)
+        return by_part.agg(F.sort_array(F.collect_list("doc_id")).alias("wanted"))

@@ -86,6 +86,15 @@ def test_full_files_are_continued_in_new_ones(documents, folder):
     assert max(tuples(store.manifest(), "n_docs")) <= (4,)
 
 
+def test_very_many_wanted_ids_are_read_in_parts(spark, documents, folder, monkeypatch):
+    monkeypatch.setattr("callsift.llm.token_store.IDS_PER_READ", 100)
+    docs = documents((n, prose(20, n)) for n in range(40))
+    store = TokenStore.write(docs, folder, tokenizer_file(WORD_BPE), 2)
+    wanted = spark.range(20_000).selectExpr("id % 5000 AS doc_id")
+    assert tuples(store.read(wanted)) == tuples(store.read())
+    assert max(len(row.wanted) for row in store._by_file(wanted).collect()) < 200
+
+
 def test_damage_only_matters_to_the_frame_that_has_it():
     stream = io.BytesIO()
     write_file(stream, [(n, bytes([n, 0]) * 50) for n in range(3)], id_bytes=2, frame_bytes=1)
