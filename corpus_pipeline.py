@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return rows of their input unchanged, whatever other columns those have. No rows give no rows.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,11 @@ from callsift.llm.exact_dedup import DuplicateIndex
 from callsift.llm.jaccard_join import drop_near_duplicates
 from callsift.llm.language import LanguageModel
 from callsift.llm.queries import pack_words, standard_mix
+from callsift.llm.staging import run_stages
 from callsift.runtime import keep_result, scratch_folder
+from callsift.session import build_session
 from callsift.sources.tables import read_parquet, table_path
+from callsift.sources.workspace import Workspace
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = keep_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run all stages, keep each result under a root, and resume there after a stop."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--root", required=True, help="path or URI under which the output is kept")
+    arguments = parser.parse_args()
+    run_stages(Workspace(build_session(), arguments.root), arguments.data, STAGES).show()
+
+
+if __name__ == "__main__":
+    main()
