@@ -11,11 +11,15 @@ TEXT = "#text"
 # Elements of HTML, by how they behave.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s
-    samp small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr
+    picture q ruby s samp small span strike strong sub sup time tt u var wbr""".split()
+)
+UNSEEN = set(
+    """audio canvas datalist iframe noembed noframes noscript object script style svg template title
+    video""".split()
 )
-UNSEEN = set("audio canvas iframe noscript object script style svg template title video".split())
 CONTROLS = {"button", "select", "textarea"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Open elements that a start tag ends, besides a paragraph.
 ENDED_BY = {
     "li": {"li"},
@@ -26,18 +30,23 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 # Elements, and words of a class, id or role, by which a page marks its own furniture.
-FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+FURNITURE = {"aside", "dialog", "footer", "form", "header", "menu", "nav", "search"}
 FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar""".split()
+    """ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup promo related replies reply share side sidebar signup social sponsor sponsored subscribe
+    toolbar topbar""".split()
 )
+# Those of them that also name topics, as in a section with the anchor "side-effects".
+TOPIC_WORDS = set("consent cookies copyright foot modal navigation share side social".split())
+# Words that make a header that of the article, as in "entry-header".
+ARTICLE_WORDS = {"article", "entry", "post"}
 
 # Class names such as "has-sidebar" describe the surroundings, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile(r"<!--|<[a-zA-Z/!?][^>]*\Z")
 # A block with the headline and this share of a page's text wraps the page, whatever it is called.
 _WRAPPER_SHARE = 0.9
 
@@ -65,6 +74,11 @@ class _Open(NamedTuple):
     is_unseen: bool
 
 
+def _words_of(names: str) -> set[str]:
+    own = " ".join(name for name in names.split() if not _DESCRIPTIVE_NAME.match(name))
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -78,7 +92,8 @@ class _TreeBuilder(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        is_block = not (tag in INLINE or tag in UNSEEN or tag in CONTROLS)
+        is_inline = tag in INLINE or ("-" in tag and self._is_inside("p"))
+        is_block = not (is_inline or tag in UNSEEN or tag in CONTROLS)
         while is_block and not self._in_embedded() and self._ends_open_block(tag):
             self.handle_endtag(self.nodes[self._stack[-1].block].tag)
         if tag == "a" == self._stack[-1].tag:
@@ -95,7 +110,7 @@ class _TreeBuilder(HTMLParser):
         elif is_link or tag in CONTROLS:
             self.nodes[block].tags += 1
             self.nodes[block].link_tags += 1
-        is_unseen |= not is_block and (is_furniture or tag not in INLINE)
+        is_unseen |= not is_block and (is_furniture or not is_inline)
         self._stack.append(_Open(tag, block, in_link or is_link, is_unseen))
         self._n_open[tag] += 1
 
@@ -123,25 +138,39 @@ class _TreeBuilder(HTMLParser):
         self._run.chars += chars
         self._run.link_chars += chars * inside.in_link
 
+    def _is_inside(self, *tags: str) -> bool:
+        return any(self._n_open[tag] for tag in tags)
+
     def _in_embedded(self) -> bool:
-        return self._stack[-1].is_unseen and any(self._n_open[tag] for tag in UNSEEN | CONTROLS)
+        return self._stack[-1].is_unseen and self._is_inside(*UNSEEN, *CONTROLS)
 
     def _ends_open_block(self, tag: str) -> bool:
         current = self.nodes[self._stack[-1].block].tag
         return current == "p" or current in ENDED_BY.get(tag, ())
 
     def _is_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
-        marks = FURNITURE & {tag}
-        if attributes:
-            if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
-                return True
-            if tag == "main":
-                return False
-            names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-            own = " ".join(name for name in names if not _DESCRIPTIVE_NAME.match(name))
-            marks |= FURNITURE_WORDS & {w.lower() for w in re.findall("[A-Z]?[a-z]+|[A-Z]+", own)}
-        # The header of an article holds its headline.
-        return bool(marks - {"header"} if self._n_open["article"] else marks)
+        if not attributes and tag not in FURNITURE:
+            return False
+        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+            return True
+        # In a listing, classes such as "comment" only choose a colour.
+        if tag == "main" or (tag in INLINE and self._is_inside("pre", "code")):
+            return False
+        words = _words_of(" ".join(attributes.get(key, "") for key in ("class", "role")))
+        words |= self._telling_words(tag, _words_of(attributes.get("id", "")))
+        marks = (FURNITURE & {tag, attributes.get("role")}) | (FURNITURE_WORDS & words)
+        # A header within the content holds its headline, or the column names of a table.
+        if words & ARTICLE_WORDS or self._is_inside("article", "main"):
+            marks.discard("header")
+        return bool(marks)
+
+    def _telling_words(self, tag: str, id_words: set[str]) -> set[str]:
+        """Within the content, an id may be just an anchor that repeats a heading."""
+        if not self._is_inside("article", "main") or id_words <= FURNITURE_WORDS:
+            return id_words
+        if tag in HEADINGS:
+            return set()
+        return id_words - TOPIC_WORDS if tag == "section" else id_words
 
 
 def _unmark_wrappers(nodes: list[Node]) -> None:
@@ -169,7 +198,9 @@ def parse(html: str) -> list[Node]:
     builder = _TreeBuilder()
     # Browsers read "<![" as the start of a comment; Python's parser may raise on it.
     builder.feed(html.replace("<![", "<!_["))
-    builder.close()
+    # On a page that was cut off inside a tag or comment, closing would turn that into text.
+    if not _UNFINISHED_MARKUP.match(builder.rawdata):
+        builder.close()
     nodes = builder.nodes
     _unmark_wrappers(nodes)
     for node in nodes[1:]:

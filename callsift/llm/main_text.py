@@ -50,13 +50,22 @@ def _density_sums(nodes: list[Node], density: list[float]) -> list[float]:
 
 
 def _continuations(nodes: list[Node], main: int) -> Iterator[int]:
-    """Yield the headline beside the main block, and the blocks that are marked up just like it."""
-    own = nodes[main]
+    """Yield the headline beside the main block, and the blocks that are marked up just like it.
+
+    Directly inside a ``main`` element, the lead between the headline and that block comes too.
+    """
+    own, in_lead = nodes[main], False
     is_distinctive = own.class_names or own.tag == "section"
     for index, node in enumerate(nodes):
+        if node.parent != own.parent:
+            continue
         is_alike = is_distinctive and (node.tag, node.class_names) == (own.tag, own.class_names)
-        if node.parent == own.parent and (is_alike or (node.tag == "h1" and index < main)):
+        may_head = node.tag in ("h1", "header") or "-header" in node.class_names
+        is_headline = may_head and any(inner.tag == "h1" for inner in nodes[index : node.end])
+        is_lead = in_lead and node.link_chars <= MENU_LINK_SHARE * node.chars
+        if is_alike or (index < main and (is_headline or is_lead)):
             yield index
+        in_lead |= is_headline and nodes[own.parent].tag == "main"
 
 
 def _content_roots(nodes: list[Node]) -> set[int]:

@@ -55,6 +55,13 @@ LAYOUTS = {
     "hidden second main": f"<main hidden>{blocks([NOISE] * 30)}</main><main>{BODY}</main>",
     "descriptive class": f"<div class='post has-comments tag-social'>{BODY}</div>{MENU}",
     "unclosed": f"<title>t</title><nav>{MENU}</nav><div><p><b>" + "<br><p>".join(PARAGRAPHS),
+    "furniture by role": (
+        f"<article>{BODY}<div role=search>{NOISE}</div><div role=alertdialog>{NOISE}</div>"
+        f"<section id=social-share>{NOISE}</section><section id=reader-comments>{NOISE}</section>"
+        f"<h2 id=comments>Comments</h2><noframes>{NOISE}</noframes></article>"
+    ),
+    "cut off in a tag": f"<article>{BODY}<a href='/next",
+    "cut off in a comment": f"<article>{BODY}<!-- <p>{NOISE}",
     "only breaks": f"{MENU}<div>{'<br><br>'.join(PARAGRAPHS)}</div><footer>{NOISE}</footer>",
 }
 
@@ -71,6 +78,33 @@ def test_an_article_keeps_its_headline_and_short_sections():
     assert extract(page) == f"Title {TEXT} End one two"
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ("<section id=side-effects><h2>Side effects</h2><p>few</section>", "Side effects few"),
+        ("<h2 id=related-work>Related work</h2>", "Related work"),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
+        ("<table><tr class=header><th>Name<tr><td>x</table>", "Name x"),
+        ("<p>un<tool-tip>bro</tool-tip>ken", "unbroken"),
+    ],
+)
+def test_parts_of_an_article_are_not_taken_for_furniture(part, text):
+    assert extract(f"{MENU}<article>{BODY}{part}</article>") == f"{TEXT} {text}"
+
+
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<main><header><h1>Title</h1>lead</header>",
+        f"<main><h1>Title</h1>{MENU}<div class=ad>{NOISE}</div><p>lead</p>",
+        "<div><div class=entry-header><h1>Title</h1>lead</div>",
+    ],
+    ids=["header of main", "lead in main", "header of an entry"],
+)
+def test_headline_and_lead_are_kept(opening):
+    assert extract(f"<header><h1>Site</h1></header>{opening}<div>{BODY}") == f"Title lead {TEXT}"
+
+
 @pytest.mark.parametrize("wrapper", ["div class=sidebar-right", "article class=comments-open"])
 def test_a_wrapper_named_like_furniture_keeps_its_text(wrapper):
     page = f"""<div class=header><h1>Site</h1></div><{wrapper}><h1>Title</h1><div>{BODY}</div>
