@@ -36,7 +36,9 @@ LINKING_EXCEPTIONS = (
 
 _TERMS_OF_FAMILY = {family: terms for terms, families in FAMILIES.items() for family in families}
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_IDENTIFIER = r"[a-z0-9][a-z0-9.:-]*\+?"
+_IDENTIFIER = r"[a-z0-9](?:[a-z0-9.:-]*[a-z0-9])?\+?"
+_TOKEN = re.compile(rf"{_IDENTIFIER}|\S")
+_NEXT_IN_LIST = re.compile(rf"[\s,/]*({_IDENTIFIER})")
 
 
 class Grant(NamedTuple):
@@ -62,10 +64,27 @@ def terms_of(label: str) -> Terms:
     return _TERMS_OF_FAMILY.get(_family(label), Terms.UNKNOWN)
 
 
+def leading_expression(line: str) -> str:
+    """Return the expression with which a line of ASCII starts, without the prose that follows.
+
+    A known licence that follows without an operator is not prose. It stays, and makes the
+    expression malformed, so that ``MIT, GPL-3.0`` is never taken for ``MIT``.
+    """
+    lowered, end, wants_operand = line.lower(), 0, True
+    for token in _TOKEN.finditer(lowered):
+        if not wants_operand and token[0] not in (*_PRECEDENCE, ")"):
+            break
+        end, wants_operand = token.end(), token[0] in (*_PRECEDENCE, "(")
+    listed = _NEXT_IN_LIST.match(lowered, end)
+    if listed and terms_of(label_of(listed[1])) != Terms.UNKNOWN:
+        end = listed.end()
+    return line[:end].strip()
+
+
 def to_postfix(expression: str) -> list[str]:
     """Put operators after their operands, by the shunting-yard method, or raise ``ValueError``."""
     output, waiting, wants_operand = [], [], True
-    for token in re.findall(rf"{_IDENTIFIER}|\S", expression.lower()):
+    for token in _TOKEN.findall(expression.lower()):
         follows_operand = token in _PRECEDENCE or token == ")"
         if follows_operand == wants_operand:
             raise ValueError(f"misplaced {token!r}")

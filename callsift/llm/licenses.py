@@ -7,7 +7,7 @@ import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 
-from callsift.llm.license_expressions import Terms, evaluate, terms_of
+from callsift.llm.license_expressions import Terms, evaluate, leading_expression, terms_of
 from callsift.llm.texts import map_text
 
 # Wordings of licence notices, with the label that each one gives.
@@ -15,11 +15,16 @@ NOTICES = {
     "under the mit license": "mit",
     "permission is hereby granted free of charge": "mit",
     "apache license version 2": "apache-2",
+    "apache license 2 0": "apache-2",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "gnu general public license version 2": "gpl-2",
+    "gnu general public license v2": "gpl-2",
+    "gplv2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "gnu general public license v3": "gpl-3",
+    "gplv3": "gpl-3",
     "gnu general public license as published": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
@@ -52,7 +57,7 @@ _FOLD = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
 # What follows a tag on its line, up to the end of a comment or the next tag.
-_TAG_VALUE = re.compile(rb"[ \t]*:?((?:(?!-->|spdx.license)[\w.:+() \t-])*)", re.IGNORECASE)
+_TAG_VALUE = re.compile(rb"[ \t]*:?((?:(?!-->|spdx.license)[\w.,/:+() \t-])*)", re.IGNORECASE)
 
 
 def _spaced(words: list[bytes]) -> str:
@@ -107,7 +112,7 @@ def _tag_values(raw: bytes, folded: bytes, starts: list[int]) -> Iterator[tuple[
         word_ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
         for start in starts:
             value = _TAG_VALUE.match(raw, word_ends[start + TAG.count(" ")])[1]
-            yield start, value.decode().strip(" \t.")
+            yield start, leading_expression(value.decode())
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:

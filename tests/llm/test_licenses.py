@@ -103,6 +103,13 @@ def test_findings_combine_into_terms(documents):
             (["all-rights-reserved", "mit"], "permissive", 0.8)
         ),
         "All rights reserved.": (["all-rights-reserved"], "reserved", 0.8),
+        "SPDX-License-Identifier: MIT. And the text goes on.": (["mit"], "permissive", 1.0),
+        "SPDX-License-Identifier: (ISC AND GPL-2.0+) Copyright 2020, see a/b": (
+            (["gpl-2", "isc"], "copyleft", 1.0)
+        ),
+        "SPDX-License-Identifier: MIT, GPL-3.0": ([], "unknown", 0.4),
+        "SPDX-License-Identifier: MIT GPL-3.0": ([], "unknown", 0.4),
+        "GNU General Public License v3.0": (["gpl-3"], "copyleft", 0.8),
         "SPDX-License-Identifier": ([], "unknown", 0.4),
         "nothing here": ([], None, 0.0),
     }
