@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from callsift.functions import sound
 from callsift.operators.audio import read_samples
-from callsift.runtime import collect_bounded, local_frame
+from callsift.runtime import collect_bounded, local_frame, shuffle_partitions
+from callsift.sources.addresses import address, fetch_rows
 from callsift.sources.tables import SCHEMAS
 
 MAX_TOKENS = 10_000
@@ -98,18 +99,25 @@ def label_frames(clips: DataFrame, model: SpeechModel) -> DataFrame:
     return labelled.select("clip_id", "file_path", "labelled.*")
 
 
-def tune_once(labelled: DataFrame, model: SpeechModel, seed: int) -> SpeechModel:
+def locate_frames(stored: DataFrame) -> DataFrame:
+    """Give each clip of a stored ``label_frames`` table the ``address`` of its frames."""
+    return stored.select("clip_id", "status", address().alias("address"))
+
+
+def tune_once(located: DataFrame, model: SpeechModel, seed: int) -> SpeechModel:
     """Train for one epoch: gradient descent on every shard of clips, then the mean of the results.
 
     Shards are drawn by a hash of the clip id, so the outcome does not depend on the partitioning.
+    Only the rows of ``locate_frames`` are dealt out; each shard fetches its frames from storage.
     """
-    used = labelled.where(F.col("status") == "used")
+    used = located.where(F.col("status") == "used")
     n_shards = math.ceil(used.count() / CLIPS_PER_SHARD)
     if not n_shards:
         return model
 
-    def descend(shard: pa.Table) -> pa.Table:
-        shard, weights = shard.sort_by("clip_id"), model.weights.copy()
+    def descend(members: pa.Table) -> pa.Table:
+        shard = fetch_rows(members.sort_by("clip_id")["address"], ["frames", "tokens"])
+        weights = model.weights.copy()
         tokens = np.frombuffer(b"".join(shard["tokens"].to_pylist()), "<i4")
         frames = np.frombuffer(b"".join(shard["frames"].to_pylist()), ("<f4", sound.MEL_BANDS))
         frames = np.column_stack([frames, np.ones(len(frames))])
@@ -125,7 +133,9 @@ def tune_once(labelled: DataFrame, model: SpeechModel, seed: int) -> SpeechModel
             weights -= LEARNING_RATE * errors.T @ whitened[step] / len(step)
         return pa.table({"weights": [weights.ravel()], "n_frames": [float(len(tokens))]})
 
-    dealt = used.withColumn("shard", F.pmod(F.xxhash64("clip_id", F.lit(seed)), n_shards))
+    drawn = used.withColumn("shard", F.pmod(F.xxhash64("clip_id", F.lit(seed)), n_shards))
+    # Addresses are so small that Spark, left to choose, would give them all to one task.
+    dealt = drawn.repartition(min(n_shards, shuffle_partitions(used.sparkSession)), "shard")
     tuned = dealt.groupBy("shard").applyInArrow(descend, "weights array<double>, n_frames double")
     mean = tuned.agg(Summarizer.mean(array_to_vector(tuned.weights), tuned.n_frames)).first()[0]
     return replace(model, weights=mean.toArray().reshape(model.weights.shape))

@@ -17,9 +17,11 @@ _BULKY_ROWS = {
 }
 
 
-def store_clips(workspace: Workspace, name: str, clips: DataFrame) -> DataFrame:
+def store_clips(
+    workspace: Workspace, name: str, clips: DataFrame, options: dict[str, str] | None = None
+) -> DataFrame:
     """Store rows that hold audio or its features as the table ``speech/NAME``."""
-    return workspace.table(f"speech/{name}").replace(clips, options=_BULKY_ROWS)
+    return workspace.table(f"speech/{name}").replace(clips, options=_BULKY_ROWS | (options or {}))
 
 
 def write_catalog(workspace: Workspace, listing: DataFrame, root: str) -> DataFrame:

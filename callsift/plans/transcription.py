@@ -13,6 +13,7 @@ from callsift.operators.recognition import SpeechModel
 from callsift.operators.transcripts import AFTER_TUNING, BEFORE_TUNING
 from callsift.plans.speech import evaluate_models, store_clips
 from callsift.runtime import materialize, union_all
+from callsift.sources.addresses import SINGLE_ROW_GROUPS
 from callsift.sources.workspace import Workspace
 
 TRAINING_FOLDERS = ("public", "synthetic")
@@ -36,15 +37,16 @@ def finetune(
     frames = workspace.table(f"speech/{run}/frames")
     if not frames.exists():
         labelled = recognition.label_frames(clips.where(_folder().isin(*TRAINING_FOLDERS)), base)
-        store_clips(workspace, f"{run}/frames", labelled)
-    labelled, checkpoints = frames.read(), workspace.log(f"speech/{run}/checkpoints")
+        store_clips(workspace, f"{run}/frames", labelled, SINGLE_ROW_GROUPS)
+    located = materialize(recognition.locate_frames(frames.read()))
+    checkpoints = workspace.log(f"speech/{run}/checkpoints")
     n_done = checkpoints.next_batch_id()
     model = SpeechModel.from_table(checkpoints.read_batch(n_done - 1)) if n_done else base
     for epoch in range(n_done, epochs):
-        model = recognition.tune_once(labelled, model, seed=epoch)
+        model = recognition.tune_once(located, model, seed=epoch)
         checkpoints.append(model.to_table(workspace.spark), epoch)
     workspace.table("speech/model").replace(model.to_table(workspace.spark))
-    n_clips = dict(labelled.groupBy("status").count().collect())
+    n_clips = dict(located.groupBy("status").count().collect())
     workspace.record("speech/finetune", run=run, epochs=epochs, clips=n_clips)
     return model
 

@@ -4,12 +4,14 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from callsift.functions import wav
 from callsift.operators import audio, recognition
 from callsift.operators.recognition import SpeechModel
 from callsift.plans import transcription
 from callsift.queries import speech
+from callsift.sources.addresses import SINGLE_ROW_GROUPS, address, fetch_rows
 from callsift.sources.tables import read_table
 from tests import brute_force
 from tests.support import TINY_MODEL, at, clip, data_set, tone, tuples
@@ -89,6 +91,31 @@ def test_a_stopped_run_resumes_to_the_same_model(workspace, base, clips, monkeyp
     np.testing.assert_allclose(resumed.weights, straight.weights)
 
 
+def test_an_epoch_shuffles_no_frames_and_keeps_several_tasks(workspace, base, clips, monkeypatch):
+    apply, dealt = GroupedData.applyInArrow, []
+
+    def note_and_apply(groups, *arguments):
+        dealt.append(groups._df)
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", note_and_apply)
+    transcription.finetune(workspace, "run", base, clips, epochs=1)
+    [rows] = dealt
+    assert rows.toArrow().nbytes < 1_000 * rows.count()
+    assert rows.rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("options", [SINGLE_ROW_GROUPS, {"parquet.block.row.count.limit": "7"}])
+def test_rows_are_fetched_by_their_addresses_in_any_layout(workspace, frame, options):
+    rows = frame([(n, bytes([n]) * n) for n in range(150)], "n int, content binary").coalesce(1)
+    table = workspace.table("100% of the clips + é")
+    table.replace(rows, options=options)
+    wanted = table.read().where("n % 3 > 0").withColumn("address", address()).toArrow()
+    wanted = wanted.sort_by([("n", "descending")])
+    fetched = fetch_rows(wanted["address"], ["content"])
+    assert fetched["content"].to_pylist() == [bytes([n]) * n for n in range(149, 0, -1) if n % 3]
+
+
 def test_tuning_mends_the_accent_on_held_out_clips(spark):
     before, after = sorted(speech.speech_finetune(spark, data_set("sf0.01")).collect())
     assert (before.model_name, after.model_name) == ("base", "tuned")
