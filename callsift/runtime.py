@@ -111,7 +111,8 @@ def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> Data
 
     Each task hands in its own first rows. If those could be too many for one place, the rows are
     cut into ranges instead, and only the ranges that reach the limit are read on. Either way all
-    tasks stay at work. The rows should be stored or cached, since they are counted.
+    tasks stay at work, and collecting the result fetches no more than ``limit`` rows. The rows
+    should be stored or cached, since they are counted.
     """
     if rows.rdd.getNumPartitions() * limit > MAX_TOP_CANDIDATES < rows.count():
         ranges = rows.repartitionByRange(*order)
@@ -120,7 +121,8 @@ def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> Data
         reached = ranges.groupBy("_range").count().withColumn("before", before)
         last = reached.where(F.col("before") < limit).agg(F.max("_range")).first()[0]
         rows = ranges.where(F.col("_range") <= last).drop("_range")
-    return rows.orderBy(*order).limit(limit)
+    # Collecting a plan that ends in the limit would fetch every task's candidates to merge them.
+    return rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -153,3 +153,15 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def result_limit(spark: SparkSession, size: str) -> Iterator[None]:
+    """During a ``with`` block, fail any job whose tasks return more than this in all."""
+    settings, key = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = settings.get(key, "1g")
+    settings.set(key, size)
+    try:
+        yield
+    finally:
+        settings.set(key, before)

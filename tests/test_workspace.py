@@ -16,7 +16,7 @@ from callsift.sources import filesystem
 from callsift.sources.file_tree import unpack_files
 from callsift.sources.tables import read_parquet
 from callsift.sources.workspace import StoredTable
-from tests.support import at, counting, physical_plan, session_settings, tuples
+from tests.support import at, counting, physical_plan, result_limit, session_settings, tuples
 
 PAIR = "key string, value int"
 
@@ -152,6 +152,13 @@ def test_top_rows_are_the_same_when_found_by_ranges(spark, many_slices, monkeypa
     assert top.collect() == [(n,) for n in range(999, 799, -1)]
 
 
+def test_collecting_top_rows_fetches_only_those_however_many_tasks_compete(spark):
+    rows = spark.range(40_000, numPartitions=40).withColumn("text", F.sha2(F.hex("id"), 256))
+    with result_limit(spark, "1m"):
+        top = runtime.top_rows(rows, [F.desc("id")], 1_000).collect()
+    assert [row.id for row in top] == list(range(39_999, 38_999, -1))
+
+
 def test_sketching_leaves_several_tasks_for_every_core(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
         merged = runtime.for_sketching(spark.range(1_000, numPartitions=500))
