@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from functools import cache
+from itertools import product
 from os.path import getsize
 from unittest.mock import Mock
 
@@ -24,7 +25,15 @@ from callsift.sources.tables import read_table
 from callsift.sources.workspace import Workspace
 from tests import brute_force
 from tests.brute_force import ExactModel
-from tests.support import REVIEW_FILES, data_set, log_row, tuples, write_delivery
+from tests.support import (
+    REVIEW_FILES,
+    data_set,
+    log_row,
+    result_limit,
+    session_settings,
+    tuples,
+    write_delivery,
+)
 
 OLD_MODEL = LinearModel(Vocabulary(("old",), (1.0,)), (1.0,), 0.0)
 
@@ -379,6 +388,17 @@ def test_many_drifting_instances_start_one_retraining(workspace, check_drift, tm
     assert fetch.call_count == 1 and ModelStore(workspace).has(IN_SERVICE)
 
 
+def test_retraining_on_many_terms_collects_only_those_it_keeps(workspace, check_drift, tmp_path):
+    # Every positive review ends in the same 38,416 made-up words.
+    words = " ".join(map("".join, product("abcdefghijklmn", repeat=4)))
+    files = {name: text + words * ("pos" in name) for name, text in REVIEW_FILES.items()}
+    many_tasks = session_settings(workspace.spark, {"spark.sql.shuffle.partitions": 16})
+    with many_tasks, result_limit(workspace.spark, "500k"):
+        outcome = check_drift([], 1, lambda: write_delivery(tmp_path, files))
+    assert outcome.n_train == 16
+    assert len(ModelStore(workspace).load(retraining.CANDIDATE).coef) == FULL.max_features
+
+
 def test_a_drop_in_recall_triggers_and_a_failed_run_is_on_record(workspace, check_drift):
     with pytest.raises(OSError):
         check_drift([], 1, Mock(side_effect=OSError))
