@@ -2,71 +2,116 @@
 
 Requests are condensed in the task that holds them before they travel to their instance's state, so
 a busy instance never makes a busy task. The state is a condensed log as well.
+
+The state is updated once per instance and batch. On so few rows, pandas would spend far longer on
+each column and call than on the values, so requests arrive packed in one column and NumPy merges.
 """
 
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from callsift.operators.monitoring import INSTANCE, MonitorSettings
 
 _COUNTERS = ["requests_total", "requests_errors"]
 _BATCHES_AT_ONCE = 32
+# Stand for a missing id or time, which then never counts as the newest or as the first.
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+
+Log = dict[str, np.ndarray]
+
+
+def _condense_numbered(log: Log, sizes: dict[str, int]) -> Log:
+    """Condense plain columns, in which instances are numbers from 0."""
+    order = np.lexsort((log["event_id"], log["ts"], log[INSTANCE]))[::-1]
+    log = {name: column[order] for name, column in log.items()}
+    is_newest = np.diff(log[INSTANCE], prepend=-1) != 0
+    starts, owners = np.flatnonzero(is_newest), is_newest.cumsum() - 1
+    is_kept = is_newest.copy()
+    for name, size in sizes.items():
+        measured = ~np.isnan(log[name])
+        n_before = measured.cumsum() - measured
+        is_kept |= measured & (n_before - n_before[starts][owners] < size)
+    for name in _COUNTERS:
+        log[name] = np.add.reduceat(log[name], starts)[owners] * is_newest
+    log["first_ts"] = np.minimum.reduceat(log["first_ts"], starts)[owners]
+    return {name: column[is_kept] for name, column in log.items()}
 
 
 def condense(parts: Iterable[pd.DataFrame], sizes: dict[str, int]) -> pd.DataFrame:
-    """Keep, newest first, the rows that lie in some window. The newest takes over all counts."""
-    rows = pd.concat(parts).sort_values(["ts", "event_id"], ascending=False, ignore_index=True)
-    instances = rows.groupby(INSTANCE, sort=False)
-    is_newest = ~rows[INSTANCE].duplicated()
-    measured = rows[list(sizes)].notna()
-    is_recent = measured & measured.groupby(rows[INSTANCE]).cumsum().le(list(sizes.values()))
-    counts = {name: instances[name].transform("sum") * is_newest for name in _COUNTERS}
-    rows = rows.assign(**counts, first_ts=instances["first_ts"].transform("min"))
-    return rows[is_newest | is_recent.any(axis=1)]
+    """Keep the rows that lie in some window: instance by instance, and newest first.
+
+    An instance's newest row takes over all its counts.
+    """
+    rows = pd.concat(parts)
+    numbers, names = pd.factorize(rows.pop(INSTANCE), use_na_sentinel=False)
+    log = {name: column.to_numpy() for name, column in rows.items()}
+    kept = _condense_numbered({INSTANCE: numbers, **log}, sizes)
+    return pd.DataFrame(kept | {INSTANCE: names[kept[INSTANCE]]})
+
+
+def pack(condensed: pd.DataFrame, record: np.dtype) -> pa.RecordBatch:
+    """Give each instance one row, with its ``requests`` as the bytes of an array of records."""
+    records = np.rec.fromarrays([condensed[name] for name in record.names], record)
+    starts = np.flatnonzero(~condensed[INSTANCE].duplicated())
+    offsets = np.append(starts, len(records)).astype(np.int64) * record.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    requests = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).cast(pa.binary())
+    names = pa.array(condensed[INSTANCE].iloc[starts], pa.string())
+    return pa.record_batch({INSTANCE: names, "requests": requests})
 
 
 def running_summaries(requests: DataFrame, settings: MonitorSettings) -> DataFrame:
     """Turn a stream of distinct ``monitored_columns`` into the summaries that they change."""
     sizes = settings.window_sizes()
 
-    def condense_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def condense_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(batches, _BATCHES_AT_ONCE):
-            yield condense(some, sizes)
+            yield pack(condense([pa.Table.from_batches(some).to_pandas()], sizes), record)
 
     def update(key: tuple, news: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        parts = list(news)
-        if state.exists:
-            parts.append(pd.DataFrame({INSTANCE: key[0], **dict(zip(kept.names, state.get))}))
-        rows = condense(parts, sizes)
-        state.update(tuple(rows[name].tolist() for name in kept.names))
-        recent = {name: [rows[name].dropna().to_numpy()[:size]] for name, size in sizes.items()}
-        yield rows[:1].assign(**recent)
+        packed = b"".join(b"".join(part["requests"].to_numpy()) for part in news)
+        records = np.frombuffer(packed, record)
+        log = {name: records[name] for name in kept.names}
+        for name, values in zip(kept.names, state.getOption or ()):
+            log[name] = np.concatenate([log[name], np.array(values, record[name])])
+        log = _condense_numbered({INSTANCE: np.zeros(len(log["ts"]), int), **log}, sizes)
+        state.update(tuple(log[name].tolist() for name in kept.names))
+        newest = {name: column[0].item() for name, column in log.items()} | {INSTANCE: key[0]}
+        recent = {name: log[name][~np.isnan(log[name])][:size] for name, size in sizes.items()}
+        summary = np.fromiter(map((newest | recent).get, given.names), object)
+        yield pd.DataFrame(summary[np.newaxis], columns=header, dtype=object)
 
     numeric = requests.select(
         INSTANCE,
-        "event_id",
-        *(F.unix_micros("ts").alias(name) for name in ("ts", "first_ts")),
+        F.coalesce("event_id", F.lit(_LOWEST)).alias("event_id"),
+        F.coalesce(F.unix_micros("ts"), F.lit(_LOWEST)).alias("ts"),
+        F.coalesce(F.unix_micros("ts"), F.lit(_HIGHEST)).alias("first_ts"),
         F.lit(1).cast("bigint").alias("requests_total"),
-        F.col("is_error").cast("bigint").alias("requests_errors"),
+        F.zeroifnull(F.col("is_error").cast("bigint")).alias("requests_errors"),
         *(F.col(name).cast("double") for name in sizes),
     )
-    kept = numeric.select(*(F.array(name).alias(name) for name in numeric.columns[1:])).schema
+    kept = StructType([StructField(f.name, ArrayType(f.dataType)) for f in numeric.schema[1:]])
     given = numeric.withColumns({name: F.array(name) for name in sizes}).schema
+    record = np.dtype([(name, "<f8" if name in sizes else "<i8") for name in kept.names])
+    header = pd.Index(given.names)
     updates = (
-        numeric.mapInPandas(condense_task, numeric.schema)
+        numeric.mapInArrow(condense_task, f"{INSTANCE} string, requests binary")
         .groupBy(INSTANCE)
         .applyInPandasWithState(update, given, kept, "update", GroupStateTimeout.NoTimeout)
     )
     return updates.select(
         INSTANCE,
         *_COUNTERS,
-        F.timestamp_micros("first_ts").alias("first_ts"),
-        F.timestamp_micros("ts").alias("last_ts"),
+        F.timestamp_micros(F.nullif("first_ts", F.lit(_HIGHEST))).alias("first_ts"),
+        F.timestamp_micros(F.nullif("ts", F.lit(_LOWEST))).alias("last_ts"),
         *(
             F.transform(name, lambda value: F.struct(value.alias("value"))).alias(f"recent_{name}")
             for name in sizes

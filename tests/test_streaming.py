@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 from unittest.mock import ANY
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -22,8 +23,17 @@ from callsift.streaming.calls import AnalysisStream, ScoringAlertStream, Scoring
 from callsift.streaming.cleaning import CleaningStream
 from callsift.streaming.monitors import AlertStream, InputDriftStream, MonitorStream, RateStream
 from callsift.streaming.replay import replay
-from callsift.streaming.summaries import condense
-from tests.support import TINY_MODEL, assert_same_rows, at, data_set, log_row, run_sql, tuples
+from callsift.streaming.summaries import condense, pack
+from tests.support import (
+    TINY_MODEL,
+    assert_same_rows,
+    at,
+    data_set,
+    log_row,
+    run_sql,
+    session_settings,
+    tuples,
+)
 
 DAY = 86_400
 EARLY = [log_row(n, latency=n, prediction=n % 2) for n in range(250)]
@@ -144,6 +154,31 @@ def test_a_busy_instance_leaves_a_task_with_only_its_windows():
     assert (kept.requests_total.sum(), kept.first_ts.min()) == (9_000, 0)
 
 
+def test_each_instance_leaves_a_task_as_one_row():
+    log = pd.DataFrame({"ts": range(9), "event_id": range(9), "first_ts": range(9)})
+    log = log.assign(instance_name=[*"abaabacba"], requests_total=1, requests_errors=0, latency=1.0)
+    record = np.dtype([("ts", "<i8"), ("first_ts", "<i8"), ("requests_total", "<i8")])
+    names, requests = pack(condense([log], {"latency": 2}), record).to_pydict().values()
+    assert sorted(zip(names, (np.frombuffer(one, record).tolist() for one in requests))) == [
+        ("a", [(8, 0, 5), (5, 0, 0)]),
+        ("b", [(7, 1, 3), (4, 1, 0)]),
+        ("c", [(6, 6, 1)]),
+    ]
+
+
+def test_interleaved_instances_keep_their_own_windows_in_small_pieces(spark, deliver, table):
+    log = [
+        log_row(n, f"i{n % 7}", n % 11, 0, n, n % 5 == 0, n % 2, n / 2048 if n % 3 else None)
+        for n in range(1_500)
+    ]
+    settings = monitoring.MonitorSettings(latencies=9, confidences=4, predictions=12)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        for rows in (log[1::2], log):
+            job = deliver(MonitorStream, rows, settings)
+    expected = monitoring.snapshots(table("request_log", log), settings).drop("last_ts")
+    assert tuples(job.result()) == tuples(expected)
+
+
 def test_output_without_its_checkpoint_is_not_continued(workspace, table):
     job = CleaningStream(workspace, workspace.path("inbox"))
     job.output.append(table("raw_reviews", []), 0)
