@@ -1,5 +1,6 @@
 """Scratch space, lineage cuts and size checks: what keeps the jobs safe on a cluster."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ PARALLEL_JOBS = 6
 
 # What a row costs in a hash table, besides its values.
 _ROW_OVERHEAD_BYTES = 32
+# An increasing id holds a row's place within its task in the lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -106,21 +109,35 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def _top_of_each_task(rows: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
+    place = F.monotonically_increasing_id() % _IDS_PER_TASK
+    placed = rows.sortWithinPartitions(*order).withColumn("_place", place)
+    return placed.where(F.col("_place") < limit).drop("_place")
+
+
+def _leading_ranges(rows: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
+    # Spark collects a sample for every range, so there are only as many as the rows call for.
+    n_ranges = math.ceil(rows.count() / MAX_TOP_CANDIDATES)
+    if n_ranges <= 1:
+        return rows
+    ranges = rows.repartitionByRange(n_ranges, *order)
+    ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    reached = ranges.groupBy("_range").count().withColumn("before", before)
+    last = reached.where(F.col("before") < limit).agg(F.max("_range")).first()[0]
+    return ranges.where(F.col("_range") <= last).drop("_range")
+
+
 def top_rows(rows: DataFrame, order: Sequence[str | Column], limit: int) -> DataFrame:
     """Keep the first rows in an order.
 
-    Each task hands in its own first rows. If those could be too many for one place, the rows are
-    cut into ranges instead, and only the ranges that reach the limit are read on. Either way all
-    tasks stay at work, and collecting the result fetches no more than ``limit`` rows. The rows
-    should be stored or cached, since they are counted.
+    Each task hands in its own first rows. If those are too many for one place, they are cut into
+    ranges, and only the ranges that reach the limit are read on. Either way all tasks share one
+    pass over the rows, and collecting the result fetches no more than ``limit`` of them. The rows
+    should be stored or cached, since their tasks are counted.
     """
-    if rows.rdd.getNumPartitions() * limit > MAX_TOP_CANDIDATES < rows.count():
-        ranges = rows.repartitionByRange(*order)
-        ranges = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-        before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-        reached = ranges.groupBy("_range").count().withColumn("before", before)
-        last = reached.where(F.col("before") < limit).agg(F.max("_range")).first()[0]
-        rows = ranges.where(F.col("_range") <= last).drop("_range")
+    if rows.rdd.getNumPartitions() * limit > MAX_TOP_CANDIDATES:
+        rows = _leading_ranges(materialize(_top_of_each_task(rows, order, limit)), order, limit)
     # Collecting a plan that ends in the limit would fetch every task's candidates to merge them.
     return rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
 

@@ -159,6 +159,28 @@ def test_collecting_top_rows_fetches_only_those_however_many_tasks_compete(spark
     assert [row.id for row in top] == list(range(39_999, 38_999, -1))
 
 
+def test_the_sample_behind_top_rows_does_not_grow_with_the_partition_setting(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TOP_CANDIDATES", 400)
+    rows = spark.range(40_000, numPartitions=20).withColumn("text", F.sha2(F.hex("id"), 256))
+    many_tasks = session_settings(spark, {"spark.sql.shuffle.partitions": 100})
+    with many_tasks, result_limit(spark, "500k"):
+        top = runtime.top_rows(rows, [F.desc("text")], 100).collect()
+    assert top == sorted(rows.collect(), key=lambda row: row.text, reverse=True)[:100]
+
+
+@pytest.mark.parametrize("limit", [1, 7, 40, 500])
+def test_top_rows_of_many_tasks_keep_their_order_with_nulls_and_copies(spark, monkeypatch, limit):
+    monkeypatch.setattr(runtime, "MAX_TOP_CANDIDATES", 10)
+    number = F.col("id")
+    rows = spark.range(300, numPartitions=13).select(
+        F.nullif(F.floor(number / 25), F.lit(4)).alias("key"), (number % 10).alias("value")
+    )
+    order = [F.desc_nulls_first("key"), "value"]
+    for some in (rows, rows.where("key = 0 and value = 3"), rows.where("value > 9")):
+        expected = some.orderBy(*order).collect()[:limit]
+        assert runtime.top_rows(some, order, limit).collect() == expected
+
+
 def test_sketching_leaves_several_tasks_for_every_core(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
         merged = runtime.for_sketching(spark.range(1_000, numPartitions=500))
