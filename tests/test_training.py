@@ -399,6 +399,20 @@ def test_retraining_on_many_terms_collects_only_those_it_keeps(workspace, check_
     assert len(ModelStore(workspace).load(retraining.CANDIDATE).coef) == FULL.max_features
 
 
+def test_retraining_on_many_partitions_collects_no_large_sample_of_terms(
+    workspace, check_drift, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("callsift.runtime.MAX_TOP_CANDIDATES", 20_000)
+    # Every positive review ends in the same 20,736 made-up words.
+    words = " ".join(map("".join, product("abcdefghijkl", repeat=4)))
+    files = {name: text + words * ("pos" in name) for name, text in REVIEW_FILES.items()}
+    many_tasks = session_settings(workspace.spark, {"spark.sql.shuffle.partitions": 48})
+    with many_tasks, result_limit(workspace.spark, "700k"):
+        outcome = check_drift([], 1, lambda: write_delivery(tmp_path, files))
+    assert outcome.n_train == 16
+    assert len(ModelStore(workspace).load(retraining.CANDIDATE).coef) == FULL.max_features
+
+
 def test_a_drop_in_recall_triggers_and_a_failed_run_is_on_record(workspace, check_drift):
     with pytest.raises(OSError):
         check_drift([], 1, Mock(side_effect=OSError))
