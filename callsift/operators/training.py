@@ -175,10 +175,20 @@ class Trainer:
             F.lit(4 / (c * _BALLAST_VALUE**2)).alias("copies"),
         )
 
+    def _solver_tasks(self) -> int:
+        """Return how many tasks share each step of a fit.
+
+        Every task reports back at every step, and more rows also take more steps. So once each
+        core has a task, the tasks grow in size, and in number only when they are full.
+        """
+        n_rows, cores = self.sizes.n_rows, self.counted.sparkSession.sparkContext.defaultParallelism
+        tasks_per_core = math.ceil(n_rows / (cores * CACHED_ROWS_PER_CORE))
+        return min(math.ceil(n_rows / MIN_ROWS_PER_TASK), cores * tasks_per_core)
+
     def _fit(
         self, estimator: LogisticRegression | LinearSVC, vocabulary: Vocabulary, c: float
     ) -> LinearModel:
-        (n_rows, negatives, positives), prior = self.sizes, self.sizes.log_odds()
+        (_, negatives, positives), prior = self.sizes, self.sizes.log_odds()
         if not vocabulary.terms:
             return LinearModel(vocabulary, (), prior)
         # MLlib penalises against the mean loss, and would otherwise penalise rescaled features.
@@ -186,7 +196,7 @@ class Trainer:
             regParam=1 / (c * (negatives + positives)), standardization=False, weightCol="copies"
         )
         weighed = self.space.weigh(self.counted, vocabulary).select("features", "label", "copies")
-        n_tasks = math.ceil(n_rows / MIN_ROWS_PER_TASK)
+        n_tasks = self._solver_tasks()
         fitted = estimator.fit(weighed.unionByName(self._ballast(c)).coalesce(n_tasks))
         summary = fitted.summary() if isinstance(estimator, LinearSVC) else fitted.summary
         name, n_steps = type(estimator).__name__, summary.totalIterations

@@ -173,6 +173,25 @@ def test_rare_terms_of_long_texts_do_not_stall_the_solver(spark, monkeypatch, ca
     assert "had not converged" not in caplog.text
 
 
+@pytest.mark.parametrize("tasks_per_core", [1, 2])
+def test_solver_steps_take_a_task_per_core_until_those_are_full(
+    spark, inputs, exact, monkeypatch, tasks_per_core
+):
+    examples, context = training_examples(*inputs).repartition(32), spark.sparkContext
+    n_tasks, tracker = tasks_per_core * context.defaultParallelism, context.statusTracker()
+    room = examples.count() // n_tasks + 1
+    monkeypatch.setattr("callsift.operators.training.MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr("callsift.operators.training.CACHED_ROWS_PER_CORE", room)
+    task_per_file = session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
+    with task_per_file, prepare(examples, [FULL]) as trainer:
+        earlier = set(tracker.getJobIdsForGroup())
+        model = trainer.logistic_regression(FULL)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(one.numTasks for one in stages if one and "treeAggregate" in one.name) == n_tasks
+    np.testing.assert_allclose(model.coef, exact(FULL).coef, atol=5e-3)
+
+
 def test_a_site_with_one_class_gets_no_model(workspace, made_up):
     lopsided = [("so good", 1, "a"), ("so bad", 0, "b")]
     with pytest.raises(ValueError, match="no site"):
